@@ -19,7 +19,7 @@ from lull.sources.tables import read_table
 from lull.streaming.batches import running, start_batches
 from lull.streaming.monitors import HourlyMetrics, NeverIdleAlerts
 from lull.streaming.reload import SettingChanges
-from lull.streaming.service import ConflationService
+from lull.streaming.service import RECORD_SCHEMA, ConflationService
 from lull.streaming.wall_clock import WallClockStream
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def stream_wall_clock_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
     Where records end depends on timing; what they add up to does not.
     """
     workspace = Workspace(spark, "wall-clock")
-    records, replay = workspace.table("records"), _replay(spark, sf_dir)
+    records, replay = workspace.table("records", RECORD_SCHEMA), _replay(spark, sf_dir)
     settings = Settings(conflation_interval=0.1)
     service = ConflationService(spark, workspace.path("service"), records.append, settings)
     stream = WallClockStream(service, replay.stream(), tick=0.1)

@@ -33,12 +33,13 @@ from lull.streaming.reload import Period, SettingChanges
 # Sees each batch as pushed, its usable events as traced through the timers, and its label.
 Monitor = Callable[[DataFrame, DataFrame, str], object]
 
-_GROUP_SCHEMA = (
+RECORD_SCHEMA = (
     "id string, opened_at timestamp, first_seq bigint, first_event_timestamp timestamp, "
     "last_at timestamp, final_seq bigint, last_event_timestamp timestamp, final_payload string, "
     "conflation_timestamp timestamp, emit_reason string, total_events bigint, "
-    "clock_skew_events bigint, out_of_order_events bigint, is_pending boolean"
+    "clock_skew_events bigint, out_of_order_events bigint"
 )
+_GROUP_SCHEMA = f"{RECORD_SCHEMA}, is_pending boolean"
 _EMITTED_MARKER = "_EMITTED"
 
 
