@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lull.functions.columns import with_costly
 from lull.functions.instants import MINUTE, SECOND, micros_between, to_micros
 from lull.functions.timestamps import stored_local_time
 from lull.operators.bursts import ARRIVAL_TIME, conflate
@@ -122,14 +123,11 @@ def write_delays(entries: DataFrame) -> DataFrame:
     Zones are whole quarter hours and delays are shorter, so one difference gives both.
     """
     quarter_hour = 15 * MINUTE
-    written = stored_local_time(F.col("written_local"))
-    difference = F.col("difference")
+    stamped = with_costly(entries, written=stored_local_time(F.col("written_local")))
+    difference = micros_between("conflation_timestamp", "written")
     delay = F.pmod(difference, F.lit(quarter_hour))
-    zoned = (
-        entries.select(micros_between("conflation_timestamp", written).alias("difference"))
-        .dropna()
-        .withColumn("utc_offset_minutes", F.round((difference - delay) / MINUTE).cast("long"))
-    )
+    zone_minutes = F.round((difference - delay) / MINUTE).cast("long")
+    zoned = stamped.dropna(subset="written").withColumn("utc_offset_minutes", zone_minutes)
     return (
         distribution(zoned, ["utc_offset_minutes"], delay)
         .groupBy("utc_offset_minutes")

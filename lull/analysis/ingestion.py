@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lull.functions.columns import with_costly
 from lull.functions.instants import HOUR, floor_to, utc_date
-from lull.functions.json_values import strict_json_array, with_parsed
 from lull.operators.timeline import Timeline, min_before
 from lull.operators.validation import VALID, validate_values
 from lull.session import materialize
-from lull.sources.files import file_status
+from lull.sources.files import with_status
 
 
 def outcomes_per_day(judged: DataFrame) -> DataFrame:
@@ -56,16 +56,9 @@ def failures_per_hour(events: DataFrame, malformed: DataFrame, alert_percent: in
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status and yield and, as ``copy_of``, the first upload with the same text."""
-    text, elements = F.col("file_text"), F.col("elements")
-    described = with_parsed(files, elements=strict_json_array(text)).select(
-        "file_id",
-        "landed_at",
-        file_status(text, elements).alias("status"),
-        F.sha2(text, 256).alias("digest"),
-        elements,
-    )
+    described = with_costly(with_status(files), digest=F.sha2("file_text", 256))
     per_file = ["file_id", "landed_at", "status", "digest"]
-    exploded = described.select(*per_file, F.posexplode_outer(elements).alias("pos", "element"))
+    exploded = described.select(*per_file, F.posexplode_outer("elements").alias("pos", "element"))
     yields = (
         validate_values(exploded, "element")
         .groupBy(*per_file)
@@ -88,12 +81,11 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 def merged_spellings(judged: DataFrame) -> DataFrame:
     """Ids that valid messages spelled in several ways, such as padded or as a number."""
-    is_string = F.col("id_json").startswith('"')
-    was_padded = is_string & (F.parse_json("id_json").cast("string") != F.col("id"))
+    is_string, was_padded = F.col("id_is_string"), F.col("raw_id") != F.col("id")
     messages = F.col("count")
     return (
         judged.filter(F.col("outcome") == VALID)
-        .groupBy("id", "id_json")
+        .groupBy("id", "raw_id", "id_is_string")
         .count()
         .groupBy("id")
         .agg(

@@ -18,7 +18,7 @@ def field_profile(rows: DataFrame) -> DataFrame:
     )
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_name"))
     return (
-        fields.groupBy("field_name", json_type(F.to_json("value")).alias("json_type"))
+        fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("occurrences"),
             F.count_distinct("id").alias("unique_ids"),

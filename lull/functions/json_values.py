@@ -10,56 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lull.functions.columns import looked_up, with_costly
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
 
-# The first character of compact JSON text tells the value's type; all others start a number.
-_TYPE_BY_INITIAL = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
+# The JSON types behind Spark's names for what a variant holds; all others are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that parse text, evaluating each of them once per row.
-
-    A plain projection would be inlined into every later filter and branch that mentions it; the
-    output of a generator is not. This also lets the session's ``VARIANT`` parser accept repeated
-    members, of which the last one counts; Spark has no per-expression option for that.
-    """
-    rows.sparkSession.conf.set(_LAST_MEMBER_WINS, "true")
-    parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(parsed)))
-
-
-def strict_json(text: Column) -> Column:
-    """The value of a text that is exactly one RFC 8259 value, otherwise null."""
-    checksum = F.xxhash64(text).cast("string")
+def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the value of a text that is exactly one RFC 8259 value, or null."""
+    checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-    return _first_if_followed_by(pair.try_cast("array<variant>"), checksum)
+    is_sole = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
+    return _with_first(rows, name, pair, F.when(is_sole, F.variant_get("_pair", "$[0]", "variant")))
 
 
-def strict_json_array(text: Column) -> Column:
-    """The elements of a text that is exactly one JSON array, otherwise null.
+def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the elements of a text that is exactly one JSON array, or null.
 
     Each element becomes a value of its own, so the size limit of ``VARIANT`` does not apply to the
     array as a whole.
     """
-    checksum = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
-    return _first_if_followed_by(F.from_json(wrapped, "array<array<variant>>", _STRICT), checksum)
+    checksum = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
+    pair = F.from_json(wrapped, "array<array<variant>>", _STRICT)
+    is_sole = F.get(F.get("_pair", 1), 0).try_cast("bigint") == checksum
+    return _with_first(rows, name, pair, F.when(is_sole, F.get("_pair", 0)))
 
 
-def _first_if_followed_by(values: Column, checksum: Column) -> Column:
-    # The lambda binds the parsed values, which would otherwise be parsed at each mention.
-    def first(parsed: Column) -> Column:
-        return F.when(F.to_json(F.get(parsed, 1)) == checksum, F.get(parsed, 0))
+def _with_first(rows: DataFrame, name: str, pair: Column, first: Column) -> DataFrame:
+    # Of repeated members the last one counts. Spark offers that only as a session setting.
+    rows.sparkSession.conf.set(_LAST_MEMBER_WINS, "true")
+    return with_costly(rows, _pair=pair, **{name: first}).drop("_pair")
+
 
-    return F.transform(F.array(values), first)[0]
+def with_unquoted(rows: DataFrame, name: str) -> DataFrame:
+    """Undo double encoding in the column ``name``: a string holding one object becomes it."""
+    inner = F.col("_inner")
+    parsed = with_json(rows, "_inner", string_value(F.col(name)))
+    decoded = with_costly(parsed, _decoded=F.when(is_object(inner), inner).otherwise(F.col(name)))
+    return decoded.drop("_inner", name).withColumnRenamed("_decoded", name)
 
 
 def member(value: Column, name: str) -> Column:
@@ -72,19 +70,17 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def json_type(json_text: Column) -> Column:
-    """Name the type of a value from its compact JSON text."""
-    names = F.create_map(*(F.lit(part) for entry in _TYPE_BY_INITIAL.items() for part in entry))
-    named = F.try_element_at(names, F.substring(json_text, 1, 1))
-    return F.when(json_text.isNotNull(), F.coalesce(named, F.lit("number")))
+def is_object(value: Column) -> Column:
+    """Tell whether a value is an object, without looking at its members."""
+    return value.try_cast("struct<>").isNotNull()
 
 
-def string_value(value: Column) -> Column:
-    """The decoded content of a JSON string; null for any other value."""
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+def json_type(value: Column) -> Column:
+    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.when(value.isNotNull(), F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number")))
 
 
-def unquoted_object(value: Column) -> Column:
-    """Undo double encoding: a string holding exactly one JSON object becomes that object."""
-    inner = strict_json(string_value(value))
-    return F.when(F.to_json(inner).startswith("{"), inner).otherwise(value)
+def string_value(value: Column) -> Column:
+    """The decoded content of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

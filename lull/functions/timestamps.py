@@ -17,30 +17,32 @@ _ISO = (
     r"\A(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
     r"(?:[T ](?<hour>\d\d)(?<colon>:?)(?<minute>\d\d)"
     r"(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
+    r"(?:Z|(?<sign>[+-])(?<zoneHour>[01]\d|2[0-3]):?(?<zoneMinute>[0-5]\d))?)?\z"
 )
-_ISO_DIGITS = "${year}${month}${day}${hour}${minute}${second}${fraction}"
+_LOCAL_DIGITS = "${year}${month}${day}${hour}${minute}${second}${fraction}"
+_ZONE_DIGITS = "${sign}0${zoneHour}${zoneMinute}"
 _DIGIT_GROUPS = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{6})"
-_TRAILING_OFFSET = r"[+-]\d\d:?\d\d\z"
+
+# The usual spelling, which the cast reads correctly and several times faster.
+_CASTABLE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:0\d|1[0-7]):[0-5]\d)\z"
 
 # The one spelling that the sinks write.
-_STORED_LOCAL = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?"
-_STORED_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_STORED = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?[+-]\d\d:\d\d\z"
 
 # Microseconds since the epoch at the start of year 1 and at the end of year 9999.
 _FIRST_MICROS = -62_135_596_800_000_000
 _LAST_MICROS = 253_402_300_799_999_999
 
 
-def event_instant(value: Column, value_type: Column) -> Column:
-    """The instant that a JSON value of the given type stands for, or null.
+def event_instant(text: Column, value_type: Column) -> Column:
+    """The instant that a JSON value, given by its decoded text and its type, stands for, or null.
 
     Strings are ISO 8601, numbers are Unix seconds, and true and false count as 1 and 0.
     """
     return (
-        F.when(value_type == "string", iso_instant(value.try_cast("string")))
-        .when(value_type == "number", unix_instant(F.to_json(value)))
-        .when(value_type == "boolean", F.timestamp_seconds(value.try_cast("boolean").cast("int")))
+        F.when(value_type == "string", iso_instant(text))
+        .when(value_type == "number", unix_instant(text))
+        .when(value_type == "boolean", F.timestamp_seconds((text == "true").cast("int")))
     )
 
 
@@ -50,16 +52,19 @@ def timestamp_status(instant: Column, value_type: Column) -> Column:
         F.when(instant.isNotNull(), "ok")
         .when(value_type == "string", "invalid_iso")
         .when(value_type == "number", "out_of_range")
-        .otherwise("unsupported_type")
+        .when(value_type.isNotNull(), "unsupported_type")
     )
 
 
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text. No zone means UTC, no time midnight; fractions are cut to six digits."""
-    digits = F.rpad(F.regexp_replace(text, _ISO, _ISO_DIGITS), 20, "0")
-    local = F.regexp_replace(digits, _DIGIT_GROUPS, "$1-$2-$3T$4:$5:$6.$7")
-    offset = F.regexp_extract(F.right(text, F.lit(6)), _TRAILING_OFFSET, 0)
-    return F.when(text.rlike(_ISO), _at_offset(local, offset))
+    digits = F.rpad(F.regexp_replace(text, _ISO, _LOCAL_DIGITS), 20, "0")
+    local = F.regexp_replace(digits, _DIGIT_GROUPS, "$1-$2-$3T$4:$5:$6.$7Z").try_cast("timestamp")
+    signed_hhmm = F.regexp_replace(text, _ISO, _ZONE_DIGITS).try_cast("long")
+    zone_minutes = signed_hhmm - 40 * (signed_hhmm / 100).cast("long")
+    return F.when(text.rlike(_CASTABLE), text.try_cast("timestamp")).when(
+        text.rlike(_ISO), shifted(local, zone_minutes * -MINUTE)
+    )
 
 
 def unix_instant(number_text: Column, unit: int = SECOND) -> Column:
@@ -71,16 +76,9 @@ def unix_instant(number_text: Column, unit: int = SECOND) -> Column:
 
 def stored_instant(text: Column) -> Column:
     """Parse a time as the sinks write it, with any offset; every other spelling gives null."""
-    instant = _at_offset(F.left(text, F.length(text) - 6), F.right(text, F.lit(6)))
-    return F.when(text.rlike(rf"{_STORED_LOCAL}{_STORED_OFFSET}\z"), instant)
+    return F.when(text.rlike(_STORED), iso_instant(text))
 
 
 def stored_local_time(text: Column) -> Column:
     """Parse an envelope's zoneless write time as if it were UTC."""
-    return F.when(text.rlike(rf"{_STORED_LOCAL}\z"), _at_offset(text, F.lit("")))
-
-
-def _at_offset(local: Column, offset: Column) -> Column:
-    signed_hhmm = F.when(offset == "", 0).otherwise(F.replace(offset, F.lit(":")).try_cast("long"))
-    minutes = (signed_hhmm / 100).cast("long") * 60 + signed_hhmm % 100
-    return shifted(F.concat(local, F.lit("Z")).try_cast("timestamp"), -minutes * MINUTE)
+    return stored_instant(F.concat(text, F.lit("+00:00")))

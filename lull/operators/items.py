@@ -10,8 +10,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lull.functions.columns import with_costly
 from lull.functions.instants import iso_text
-from lull.functions.json_values import with_parsed
 from lull.functions.timestamps import stored_instant
 
 DEFAULT_TABLE_NAME = "conflated_events"
@@ -81,12 +81,13 @@ def flattened(envelopes: DataFrame) -> DataFrame:
 
 def decoded(envelopes: DataFrame) -> DataFrame:
     """Replace ``item`` with typed columns, each null if damaged, and ``sound`` if none is."""
-    values = {name: F.col("item")[name][tag] for name, tag in ATTRIBUTES.items()}
-    digits = values["event_count"]
-    values["event_count"] = F.when(digits.rlike(r"\A(?!0+\z)\d{1,9}\z"), digits.try_cast("long"))
-    values.update({name: stored_instant(values[name]) for name in _TIMES})
+    texts = flattened(envelopes).withColumnsRenamed({name: f"_{name}" for name in _TIMES})
+    typed = with_costly(texts, **{name: stored_instant(F.col(f"_{name}")) for name in _TIMES})
+    digits = F.col("event_count")
+    count = F.when(digits.rlike(r"\A(?!0+\z)\d{1,9}\z"), digits.try_cast("long"))
     sound = reduce(and_, (F.col(name).isNotNull() for name in ATTRIBUTES))
-    return with_parsed(envelopes, **values).drop("item").withColumn("sound", sound)
+    others = [name for name in envelopes.columns if name != "item"]
+    return typed.withColumn("event_count", count).select(*others, *ATTRIBUTES, sound.alias("sound"))
 
 
 def sound_entries(envelopes: DataFrame) -> DataFrame:

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lull.functions.json_values import member, members, strict_json, string_value, with_parsed
+from lull.functions.columns import with_costly
+from lull.functions.json_values import member, members, string_value, with_json
 
 
 def with_string_member(events: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the payload's top-level string of that name, or null."""
-    parsed = with_parsed(events, _member=member(strict_json(F.col("payload")), name))
-    return parsed.withColumn(name, string_value(F.col("_member"))).drop("_member")
+    parsed = with_json(events, "_payload", F.col("payload"))
+    text = {name: string_value(F.col("_member"))}
+    extracted = with_costly(parsed, _member=member(F.col("_payload"), name), **text)
+    return extracted.drop("_payload", "_member")
 
 
-def with_members(rows: DataFrame, payload: str = "payload") -> DataFrame:
+def with_members(rows: DataFrame) -> DataFrame:
     """Add ``members``: the payload's top-level values by name; null unless it is one object."""
-    return with_parsed(rows, members=members(strict_json(F.col(payload))))
+    parsed = with_json(rows, "_payload", F.col("payload"))
+    return with_costly(parsed, members=members(F.col("_payload"))).drop("_payload")

@@ -131,8 +131,8 @@ class Timeline:
         cuts_type = ArrayType(positions.schema["position"].dataType)
         cuts = F.from_json(F.lit(found.cuts), cuts_type, _EXACT_JSON)
         is_hot = key_hash.isin(found.hot_keys)
-        slice_no = F.when(is_hot, _cuts_reached(cuts, found.cut_count, position)).otherwise(0)
-        return cls(rows.withColumn("slice", slice_no), tuple(keys), tuple(order), is_hot)
+        sliced = _with_slice(rows, F.when(is_hot, position), cuts, found.cut_count)
+        return cls(sliced, tuple(keys), tuple(order), is_hot)
 
     @classmethod
     def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -219,12 +219,14 @@ def _sample_cuts(positions: DataFrame) -> Row | None:
     return found if found.cut_count else None
 
 
-def _cuts_reached(cuts: Column, cut_count: int, position: Column) -> Column:
-    """Count the cuts at or before ``position`` by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(cut_count.bit_length()))))
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add ``slice``, the number of cuts at or before ``position``, or 0 where that is null.
 
-    def advance(reached: Column, step: Column) -> Column:
-        further = reached + step
-        return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(reached)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    This is a binary search with one projection per step; unlike a lambda, those are compiled.
+    """
+    searched = rows.withColumns({"_position": position, "slice": F.lit(0)})
+    for bit in reversed(range(cut_count.bit_length())):
+        further = F.col("slice") + (1 << bit)
+        reached = F.try_element_at(cuts, further) <= F.col("_position")
+        searched = searched.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
+    return searched.drop("_position")

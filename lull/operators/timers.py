@@ -201,22 +201,19 @@ def new_events(traced: DataFrame) -> DataFrame:
 
 
 def numbered(records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Add ``record_no``, from 1 per key in the order of emission, to stored records."""
-    ranked = records.withColumn("rank", emission_order(records))
-    counted = Timeline.of(ranked, keys, ["rank"]).scan(record_no=sum_before(F.lit(1)))
-    return counted.withColumn("record_no", F.col("record_no") + 1).drop("rank")
+    """Add ``record_no``, from 1 per key in the order of emission, to the stored output of a stream."""
+    timeline = Timeline.of(records, keys, [emission_order(records)])
+    counted = timeline.scan(record_no=sum_before(F.lit(1)))
+    return counted.withColumn("record_no", F.col("record_no") + 1)
 
 
-def emission_order(records: DataFrame) -> Column:
-    """A value by which one id's records sort in the order in which they were emitted.
+def emission_order(records: DataFrame) -> str:
+    """The column by which one id's records sort in the order in which they were emitted.
 
-    Records follow their last events. Only copies of one event can end several records; the record
-    that began first, and then the one that was forced out, comes first.
+    The emission time is enough only without an event limit; forced records can share an instant.
     """
-    if "record_no" in records.columns:
-        return F.col("record_no")
-    order = ("last_at", "final_seq", "opened_at", "first_seq", "conflation_timestamp", "emit_reason")
-    return F.struct(*(name for name in order if name in records.columns))
+    candidates = ("record_no", "emit_order", "conflation_timestamp")
+    return next(name for name in candidates if name in records.columns)
 
 
 def _held_or(rows: DataFrame, field: str, own: Column) -> Column:

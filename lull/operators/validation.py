@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lull.functions.columns import looked_up, with_costly
 from lull.functions.instants import MILLISECOND, iso_text
-from lull.functions.json_values import json_type, member, strict_json, unquoted_object, with_parsed
+from lull.functions.json_values import is_object, json_type, member, with_json, with_unquoted
 from lull.functions.timestamps import event_instant, timestamp_status, unix_instant
 
 VALID = "valid"
@@ -35,7 +36,7 @@ _EMPTY_IDS = ("null", "false", "0", "0.0", "-0.0", "[]", "{}")
 _UNKNOWN_ID = "unknown"
 _EVENT_COLUMNS = ("id", "event_ts", "payload")
 _FAULT_COLUMNS = ("event_data", "detail", "logged_id")
-_INSPECTION_COLUMNS = ("id_json", "timestamp_status", "parsed_ts")
+_INSPECTION_COLUMNS = ("raw_id", "id_is_string", "timestamp_status", "parsed_ts")
 
 
 def validate_text(messages: DataFrame, text: str = "body", repair: bool = False) -> DataFrame:
@@ -44,11 +45,10 @@ def validate_text(messages: DataFrame, text: str = "body", repair: bool = False)
     With ``repair``, an event or payload that was encoded twice is decoded, and a number too large
     for Unix seconds is read as Unix milliseconds.
     """
-    parsed = with_parsed(messages, _sent=strict_json(F.col(text)))
+    parsed = with_json(messages, "_sent", F.col(text))
     if repair:
-        parsed = with_parsed(parsed, _repaired=unquoted_object(F.col("_sent")))
-    value = F.col("_repaired" if repair else "_sent")
-    return _judge(parsed, value, F.col(text), messages.columns, repair)
+        parsed = with_unquoted(parsed, "_sent")
+    return _judge(parsed, F.col("_sent"), F.col(text), messages.columns, repair)
 
 
 def validate_values(rows: DataFrame, value: str) -> DataFrame:
@@ -60,8 +60,8 @@ def validate_values(rows: DataFrame, value: str) -> DataFrame:
         the normalised event; null unless valid
     ``event_data``, ``detail``, ``logged_id``
         the input, the offending type or value, and an id that is safe to log; null if valid
-    ``id_json``, ``timestamp_status``, ``parsed_ts``
-        the id as sent and the fate of the timestamp, whatever the outcome
+    ``raw_id``, ``id_is_string``, ``timestamp_status``, ``parsed_ts``
+        the id before trimming and the fate of the timestamp, whatever the outcome
     """
     others = [name for name in rows.columns if name != value]
     return _judge(rows, F.col(value), F.to_json(value), others, repair=False)
@@ -93,10 +93,9 @@ def valid_events(judged: DataFrame) -> DataFrame:
 
 def dead_letters(judged: DataFrame, failed_at: Column | None = None) -> DataFrame:
     """The malformed rows with their ``error`` text and ``failed_at``, by default the present."""
-    errors = F.create_map(*(F.lit(part) for entry in ERRORS.items() for part in entry))
     return (
         judged.filter(F.col("outcome") != VALID)
-        .withColumn("error", F.concat(F.lit(ERROR_PREFIX), errors[F.col("outcome")]))
+        .withColumn("error", F.concat(F.lit(ERROR_PREFIX), looked_up(F.col("outcome"), ERRORS)))
         .withColumn("failed_at", F.current_timestamp() if failed_at is None else failed_at)
         .drop(*_EVENT_COLUMNS, *_INSPECTION_COLUMNS)
     )
@@ -110,79 +109,67 @@ def without_inspection(judged: DataFrame) -> DataFrame:
 def _judge(
     rows: DataFrame, value: Column, original: Column, keep: list[str], repair: bool
 ) -> DataFrame:
-    id_json, id_type, time_json = F.col("_id_json"), F.col("_id_type"), F.col("_time_json")
-    payload, instant, outcome = F.col("_payload"), F.col("_instant"), F.col("_outcome")
+    raw_id, id_is_string, time_type = F.col("raw_id"), F.col("id_is_string"), F.col("_time_type")
+    payload, instant, outcome = F.col("_payload"), F.col("_instant"), F.col("outcome")
     first_broken_rule = (
-        F.when(~F.col("_is_object"), "not_object")
-        .when(id_json.isNull(), "missing_id")
-        .when(time_json.isNull(), "missing_timestamp")
+        F.when(raw_id.isNull(), F.when(is_object(value), "missing_id").otherwise("not_object"))
+        .when(time_type.isNull(), "missing_timestamp")
         .when(payload.isNull(), "missing_payload")
-        .when(id_json.isin(*_EMPTY_IDS) | (F.col("_id") == ""), "empty_id")
+        .when((F.col("_id") == "") | (~id_is_string & raw_id.isin(*_EMPTY_IDS)), "empty_id")
         .when(instant.isNull(), "bad_timestamp")
-        .when(~payload.startswith("{"), "bad_payload")
+        .when(~is_object(payload), "bad_payload")
         .otherwise(VALID)
     )
-    status = timestamp_status(instant, json_type(time_json))
-    sent_type = F.coalesce(json_type(F.to_json(value)), F.lit("no single JSON value"))
+    status = timestamp_status(instant, time_type)
+    not_an_object = F.when(outcome == "bad_payload", payload).otherwise(value)
+    found_type = F.coalesce(json_type(not_an_object), F.lit("no single JSON value"))
     detail = (
-        F.when(outcome == "not_object", F.concat(F.lit("got "), sent_type))
+        F.when(outcome.isin("not_object", "bad_payload"), F.concat(F.lit("got "), found_type))
         .when(outcome == "empty_id", F.concat(F.lit("got "), id_json))
-        .when(outcome == "bad_timestamp", F.concat(status, F.lit(": "), time_json))
-        .when(outcome == "bad_payload", F.concat(F.lit("got "), json_type(payload)))
-    )
-    logged_id = (
-        F.when(id_type == "string", member(value, "id").try_cast("string"))
-        .when(id_json.rlike(r"\A-?[1-9]\d*\z"), id_json)
-        .otherwise(_UNKNOWN_ID)
+        .when(outcome == "bad_timestamp", F.concat(status, F.lit(": "), "_time_text"))
     )
+    is_loggable = id_is_string | raw_id.rlike(r"\A-?[1-9]\d*\z")
     is_valid = outcome == VALID
-    return (
-        _with_members(rows, value, repair)
-        .withColumn("_outcome", first_broken_rule)
-        .select(
-            *keep,
-            outcome.alias("outcome"),
-            F.when(is_valid, F.col("_id")).alias("id"),
-            F.when(is_valid, instant).alias("event_ts"),
-            F.when(is_valid, payload).alias("payload"),
-            F.when(~is_valid, original).alias("event_data"),
-            detail.alias("detail"),
-            F.when(~is_valid, logged_id).alias("logged_id"),
-            id_json.alias("id_json"),
-            F.when(time_json.isNotNull(), status).alias("timestamp_status"),
-            instant.alias("parsed_ts"),
-        )
+    judged = with_costly(_with_members(rows, value, repair), outcome=first_broken_rule)
+    return judged.select(
+        *keep,
+        outcome,
+        F.when(is_valid, F.col("_id")).alias("id"),
+        F.when(is_valid, instant).alias("event_ts"),
+        F.when(is_valid, F.to_json(payload)).alias("payload"),
+        F.when(~is_valid, original).alias("event_data"),
+        detail.alias("detail"),
+        F.when(~is_valid, F.when(is_loggable, raw_id).otherwise(_UNKNOWN_ID)).alias("logged_id"),
+        raw_id,
+        id_is_string,
+        status.alias("timestamp_status"),
+        instant.alias("parsed_ts"),
     )
 
 
 def _with_members(rows: DataFrame, value: Column, repair: bool) -> DataFrame:
-    """Extract the three members as JSON text, then normalise the id and the timestamp."""
-    sent_id, sent_time, payload = (member(value, name) for name in ("id", "timestamp", "payload"))
-    extracted = with_parsed(
+    """Extract the three members, and normalise the id and the timestamp."""
+    sent_id, id_type = F.col("_sent_id"), F.col("_id_type")
+    sent_time, time_text, time_type = F.col("_sent_time"), F.col("_time_text"), F.col("_time_type")
+    # A variant prints 7.0 as 7, which is a different id.
+    lost_point = F.when(id_type.rlike(r"\ADECIMAL\((\d|1[0-8]),0\)"), ".0").otherwise("")
+    id_as_json = F.concat(F.to_json(sent_id), lost_point)
+    is_string = F.col("id_is_string")
+    extracted = with_costly(
         rows,
-        _id_json=_id_json(sent_id),
-        _time_json=F.to_json(sent_time),
-        _payload=F.to_json(unquoted_object(payload) if repair else payload),
-    )
-    id_json, time_json = F.col("_id_json"), F.col("_time_json")
-    id_type, time_type = json_type(id_json), json_type(time_json)
-    instant = event_instant(sent_time, time_type)
-    if repair:
-        as_millis = F.when(time_type == "number", unix_instant(time_json, MILLISECOND))
-        instant = F.coalesce(instant, as_millis)
-    trimmed = F.btrim(sent_id.try_cast("string"), F.lit(WHITE_SPACE))
-    return with_parsed(
-        extracted,
-        _is_object=id_json.isNotNull() | F.to_json(value).startswith("{").eqNullSafe(True),
-        _id_type=id_type,
-        _id=F.when(id_type == "string", trimmed).otherwise(id_json),
-        _instant=instant,
+        _sent_id=member(value, "id"),
+        _id_type=F.schema_of_variant(sent_id),
+        id_is_string=id_type == "STRING",
+        raw_id=F.when(is_string, sent_id.cast("string")).otherwise(id_as_json),
+        _id=F.btrim("raw_id", F.lit(WHITE_SPACE)),
+        _sent_time=member(value, "timestamp"),
+        _time_text=sent_time.try_cast("string"),
+        _time_type=json_type(sent_time),
+        _instant=event_instant(time_text, time_type),
+        _payload=member(value, "payload"),
     )
-
-
-def _id_json(sent_id: Column) -> Column:
-    """The id's JSON text. ``VARIANT`` prints ``7.0`` as ``7``, which is a different id."""
-    text = F.to_json(sent_id)
-    lost_its_point = F.schema_of_variant(sent_id).rlike(r"\ADECIMAL\((\d|1[0-8]),0\)")
-    with_point = F.concat(text, F.lit(".0"))
-    return F.when(~text.startswith('"') & lost_its_point, with_point).otherwise(text)
+    if not repair:
+        return extracted
+    as_millis = F.when(time_type == "number", unix_instant(time_text, MILLISECOND))
+    repaired = with_costly(with_unquoted(extracted, "_payload"), _as_millis=as_millis)
+    return repaired.withColumn("_instant", F.coalesce("_instant", "_as_millis"))

@@ -1,4 +1,4 @@
-"""The configuration of a batch run."""
+"""The configuration of a run."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from lull.folders import safe_name
 from lull.operators.items import DEFAULT_TABLE_NAME
 from lull.settings import DEFAULTS, Settings
+from lull.sinks.emitters import Emitter, EnvelopeFolder, ItemTable, RecordLog
 
 DEFAULT_INPUT = "input.json"
 
@@ -21,6 +25,7 @@ _SINK_BY_TYPE = {
     "file": ENVELOPE_FOLDER,
     "dynamodb": KEYED_TABLE,
 }
+_EMITTERS = {ENVELOPE_FOLDER: EnvelopeFolder, KEYED_TABLE: ItemTable, LOG: RecordLog}
 
 
 @dataclass(frozen=True)
@@ -55,3 +60,7 @@ class RunConfig:
             sink=sink,
             sink_target=values.get("sink_target") or named or DEFAULT_TABLE_NAME,
         )
+
+    def emitter(self, spark: SparkSession, output_dir: str) -> Emitter:
+        """The chosen sink, writing to ``<output_dir>/<sink>/<sink_target>``."""
+        return _EMITTERS[self.sink](spark, f"{output_dir}/{self.sink}/{safe_name(self.sink_target)}")

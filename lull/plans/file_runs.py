@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 
 from lull.folders import safe_name
 from lull.operators.timers import conflate_run
-from lull.plans.config import ENVELOPE_FOLDER, KEYED_TABLE, LOG, RunConfig
+from lull.plans.config import RunConfig
 from lull.session import cached, spread
 from lull.settings import DEFAULTS, Settings
-from lull.sinks.emitters import Emitter, EnvelopeFolder, ItemTable, RecordLog
+from lull.sinks.emitters import Emitter
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
 from lull.sources.files import judged_elements
 
 log = logging.getLogger(__name__)
 
-_EMITTERS = {ENVELOPE_FOLDER: EnvelopeFolder, KEYED_TABLE: ItemTable, LOG: RecordLog}
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -48,8 +46,7 @@ def run(
     ``<output_dir>/dead_letters``.
     """
     spark = files.sparkSession
-    target = f"{output_dir}/{config.sink}/{safe_name(config.sink_target)}"
-    emitter = _EMITTERS[config.sink](spark, target)
+    emitter = config.emitter(spark, output_dir)
     quarantine = Table(spark, f"{output_dir}/dead_letters")
     started_at = F.lit(now or datetime.now(UTC))
     return _run(files, ["id"], started_at, config.settings, emitter, quarantine, label=None)

@@ -17,8 +17,8 @@ from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
 from lull.sources.replay import FileReplay, Replay
 from lull.sources.tables import read_table
-from lull.streaming.batches import BatchHandler, running
-from lull.streaming.feed import RedeliveryFilter, start_feed
+from lull.streaming.batches import BatchHandler, running, start_batches
+from lull.streaming.feed import RedeliveryFilter, validating
 from lull.streaming.service import ConflationService
 from lull.streaming.upserts import start_file_drops
 
@@ -96,6 +96,6 @@ def _consume_feed(
     redeliveries: RedeliveryFilter | None = None,
 ) -> None:
     replay = Replay(read_table(spark, sf_dir, "feed_messages"), "received_at")
-    query = start_feed(replay.stream(), checkpoint, consumer, quarantine, redeliveries)
-    with running(query):
+    handler = validating(consumer, quarantine, redeliveries)
+    with running(start_batches(replay.stream(), checkpoint, handler)) as query:
         replay.play(query.processAllAvailable)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lull.analysis.burst_end import BurstEndModel, EarlyEmission, labelled_arrivals
 from lull.functions.instants import SECOND, micros_between, to_micros
 from lull.operators.bursts import ARRIVAL_TIME, RECORD_COLUMNS
-from lull.operators.timers import WARNING_COUNTS, emission_order, numbered
+from lull.operators.timers import WARNING_COUNTS, numbered
 from lull.queries.common import END_OF_TRAINING, STOP, Workspace, pushed_events
 from lull.settings import DEFAULT_INTERVAL, Settings
 from lull.sources.replay import Replay
@@ -20,7 +20,7 @@ from lull.streaming.batches import running, start_batches
 from lull.streaming.monitors import HourlyMetrics, NeverIdleAlerts
 from lull.streaming.reload import SettingChanges
 from lull.streaming.service import RECORD_SCHEMA, ConflationService
-from lull.streaming.wall_clock import WallClockStream
+from lull.streaming.wall_clock import WallClock
 
 log = logging.getLogger(__name__)
 
@@ -126,18 +126,17 @@ def stream_wall_clock_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
     records, replay = workspace.table("records", RECORD_SCHEMA), _replay(spark, sf_dir)
     settings = Settings(conflation_interval=0.1)
     service = ConflationService(spark, workspace.path("service"), records.append, settings)
-    stream = WallClockStream(service, replay.stream(), tick=0.1)
-    with running(stream.query):
-        replay.play(stream.catch_up)
-        stream.await_idle()
-
-    emitted = records.read()
-    order = emission_order(emitted)
-    return emitted.groupBy("id").agg(
-        F.min_by("first_event_timestamp", order).alias("first_event_timestamp"),
-        F.max_by("last_event_timestamp", order).alias("last_event_timestamp"),
+    clock = WallClock(service)
+    with running(clock.start(replay.stream(), tick=0.1)):
+        replay.play(clock.catch_up)
+        clock.await_idle()
+
+    per_id = records.read().groupBy("id")
+    return per_id.agg(
+        F.min_by("first_event_timestamp", "emit_order").alias("first_event_timestamp"),
+        F.max_by("last_event_timestamp", "emit_order").alias("last_event_timestamp"),
         F.sum("total_events").alias("total_events"),
-        F.max_by("final_payload", order).alias("final_payload"),
+        F.max_by("final_payload", "emit_order").alias("final_payload"),
         F.count("*").alias("records"),
     )
 

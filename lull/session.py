@@ -21,10 +21,15 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Unlike the default encoding, this one has column statistics, so filters on time skip data.
+PARQUET_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Without this, a cached result keeps every shuffle partition and is written as that many files.
+_CACHE_CONF = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended configuration, overridden by ``conf``."""
@@ -32,6 +37,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings of ``conf`` that the user has left unset."""
+    unset = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a new path inside the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{_shared_folder(spark).rstrip('/')}/lull/{purpose}-{uuid.uuid4().hex}"
@@ -56,7 +74,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    with defaults(spark, PARQUET_CONF):
+        rows.write.parquet(path)
     Folder(spark, path).remove_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -67,8 +86,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with defaults(rows.sparkSession, _CACHE_CONF):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -45,20 +45,16 @@ class EnvelopeFolder:
         extra: Sequence[str] = (),
     ) -> None:
         self.table = Table(spark, path, "json")
+        self.records_written = 0
         self._table_name = table_name
         self._replace_next = overwrite
         self._extra = extra
 
     def __call__(self, records: DataFrame, label: str | None = None) -> None:
         write = self.table.replace if self._replace_next else self.table.append
-        write(to_envelopes(records, self._table_name, self._extra), label)
+        self.records_written += write(to_envelopes(records, self._table_name, self._extra), label)
         self._replace_next = False
 
-    @property
-    def records_written(self) -> int:
-        """The number of envelopes that this emitter has written."""
-        return self.table.rows_written
-
 
 class ItemTable:
     """Puts compact items into a table keyed by id, where each put replaces the whole item.

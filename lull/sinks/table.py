@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lull.folders import Folder
-from lull.session import small_table
+from lull.session import PARQUET_CONF, defaults, small_table
 
 _COMMIT = re.compile(r"commit=(\d{10})-(append|replace)-([\w.-]+)", re.ASCII)
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -118,11 +119,9 @@ class Table:
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
 
         written = Observation()
-        (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.folder.path}/{commit.name}", self._format)
-        )
+        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_MARK_SUCCESS)
+        with defaults(rows.sparkSession, PARQUET_CONF):
+            writer.save(f"{self.folder.path}/{commit.name}", self._format)
         self._schema = self._schema or rows.schema
         self._written_here.add(commit)
         count = written.get["rows"]

@@ -6,11 +6,11 @@ files split anywhere and suit large volumes better.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lull.folders import Folder
-from lull.functions.json_values import strict_json, strict_json_array
+from lull.functions.json_values import with_json, with_json_array
 from lull.operators.items import ENVELOPE_SCHEMA
 from lull.operators.validation import validate_values
 from lull.session import small_table
@@ -63,22 +63,25 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
 def judged_elements(files: DataFrame) -> DataFrame:
     """Validate each top-level element, at ``pos`` from 0, of the files that are JSON arrays.
 
-    Any other file gives no rows; :func:`file_status` tells why.
+    Any other file gives no rows; :func:`with_status` tells why.
     """
     others = [name for name in files.columns if name != "file_text"]
-    elements = F.posexplode(strict_json_array(F.col("file_text"))).alias("pos", "element")
-    exploded = files.select(*others, elements).withColumn("pos", F.col("pos").cast("long"))
-    return validate_values(exploded, "element")
+    parsed = with_json_array(files, "elements", F.col("file_text"))
+    exploded = parsed.select(*others, F.posexplode("elements").alias("pos", "element"))
+    return validate_values(exploded.withColumn("pos", F.col("pos").cast("long")), "element")
 
 
-def file_status(text: Column, elements: Column) -> Column:
-    """``ok`` if a file's text gave an array of ``elements``, or else what is wrong with it."""
-    return (
-        F.when(elements.isNotNull(), "ok")
+def with_status(files: DataFrame) -> DataFrame:
+    """Add each file's ``elements`` and its ``status``: ``ok``, or why it is no JSON array."""
+    text, is_array = F.col("file_text"), F.col("elements").isNotNull()
+    parsed = with_json(with_json_array(files, "elements", text), "root", F.when(~is_array, text))
+    status = (
+        F.when(is_array, "ok")
         .when(text.isNull(), "missing")
-        .when(strict_json(text).isNull(), "invalid_json")
+        .when(F.col("root").isNull(), "invalid_json")
         .otherwise("not_a_list")
     )
+    return parsed.withColumn("status", status).drop("root")
 
 
 def _watcher(spark: SparkSession, max_files: int | None):

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lull.folders import Folder
 from lull.functions.instants import epoch_micros
-from lull.session import scratch_path
+from lull.session import PARQUET_CONF, defaults, scratch_path
 from lull.sources.files import stream_event_files
 
 # Longer logs are played in more deliveries, so that a micro-batch stays in step with the cluster.
 _ROWS_PER_CORE = 2_000_000
+_MIN_ROWS_PER_FILE = 20_000
 
 
 class Replay:
@@ -34,9 +35,13 @@ class Replay:
         self._spark = log.sparkSession
         self._schema = log.schema
         self._folder = Folder(self._spark, scratch_path(self._spark, "replay"))
-        self._ends = sorted({*_even_cuts(log, clock, deliveries), *map(epoch_micros, stops)})
         self._played = 0
 
+        cores, total = self._spark.sparkContext.defaultParallelism, log.count()
+        parts = max(deliveries, math.ceil(total / (_ROWS_PER_CORE * cores)))
+        self._ends = sorted({*_even_cuts(log, clock, parts), *map(epoch_micros, stops)})
+        self._rows_per_file = max(_MIN_ROWS_PER_FILE, total // (parts * cores * 2))
+
         ends = F.lit(self._ends).cast("array<bigint>")
         delivery = F.size(F.filter(ends, lambda end: end < F.unix_micros(clock)))
         self._stage(log.withColumn("delivery", delivery), f"{self._folder.path}/staged")
@@ -70,7 +75,9 @@ class Replay:
                 catch_up()
 
     def _stage(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy("delivery").parquet(path)
+        writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", self._rows_per_file)
+        with defaults(self._spark, PARQUET_CONF):
+            writer.parquet(path)
 
 
 class FileReplay(Replay):
@@ -89,10 +96,8 @@ class FileReplay(Replay):
         texts.write.partitionBy("delivery", "file_id").text(path)
 
 
-def _even_cuts(log: DataFrame, clock: str, at_least: int) -> list[int]:
+def _even_cuts(log: DataFrame, clock: str, parts: int) -> list[int]:
     """Instants, in microseconds, that divide the log into parts of similar size."""
-    rows_per_part = _ROWS_PER_CORE * log.sparkSession.sparkContext.defaultParallelism
-    parts = max(at_least, math.ceil(log.count() / rows_per_part))
     if parts <= 1:
         return []
     shares = [part / parts for part in range(1, parts)]

@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lull.operators.bursts import ARRIVAL_TIME, as_groups, merge_nearby
 from lull.operators.validation import validate_text
 from lull.session import spread
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
-from lull.streaming.batches import BatchHandler, start_batches
+from lull.streaming.batches import BatchHandler
 
 log = logging.getLogger(__name__)
 
 DEFAULT_REDELIVERY_WINDOW = 300.0
+_EVENT_NAMES = {"msg_no": "seq", "received_at": ARRIVAL_TIME}
 
 
 class RedeliveryFilter:
@@ -79,15 +78,10 @@ class RedeliveryFilter:
         )
 
 
-def start_feed(
-    messages: DataFrame,
-    checkpoint: str,
-    consumer: BatchHandler,
-    quarantine: Table,
-    redeliveries: RedeliveryFilter | None = None,
-    **trigger: Any,
-) -> StreamingQuery:
-    """Validate a message stream: typed events go to ``consumer``, the rest to ``quarantine``.
+def validating(
+    consumer: BatchHandler, quarantine: Table, redeliveries: RedeliveryFilter | None = None
+) -> BatchHandler:
+    """A handler for batches of messages: events go to ``consumer``, the rest to ``quarantine``.
 
     The consumer may be a service's ``push`` or a table's ``append``. In its events ``msg_no``
     becomes ``seq`` and ``received_at`` becomes ``arrived_at``. Messages without a ``msg_no`` are
@@ -101,7 +95,7 @@ def start_feed(
         if redeliveries is not None:
             judged = judged.withColumn("digest", F.unhex(F.sha2("body", 256)))
         with quarantined(judged.drop("body"), quarantine, label, F.col("received_at")) as intake:
-            events = intake.events.withColumnsRenamed({"msg_no": "seq", "received_at": ARRIVAL_TIME})
+            events = intake.events.withColumnsRenamed(_EVENT_NAMES)
             consumer(events if redeliveries is None else redeliveries(events, label), label)
 
-    return start_batches(messages, checkpoint, handle, **trigger)
+    return handle

@@ -33,13 +33,17 @@ from lull.streaming.reload import Period, SettingChanges
 # Sees each batch as pushed, its usable events as traced through the timers, and its label.
 Monitor = Callable[[DataFrame, DataFrame, str], object]
 
-RECORD_SCHEMA = (
+_GROUP_COLUMNS = (
     "id string, opened_at timestamp, first_seq bigint, first_event_timestamp timestamp, "
     "last_at timestamp, final_seq bigint, last_event_timestamp timestamp, final_payload string, "
     "conflation_timestamp timestamp, emit_reason string, total_events bigint, "
     "clock_skew_events bigint, out_of_order_events bigint"
 )
-_GROUP_SCHEMA = f"{RECORD_SCHEMA}, is_pending boolean"
+RECORD_SCHEMA = f"{_GROUP_COLUMNS}, emit_order struct<step: bigint, period: int, record_no: bigint>"
+_STEP_SCHEMA = f"{_GROUP_COLUMNS}, period int, record_no bigint, is_pending boolean"
+
+# A step that only fires timers extends the label of the batch before it, which thus stays known.
+_TIMER_STEP = ".timers-"
 _EMITTED_MARKER = "_EMITTED"
 
 
@@ -61,8 +65,8 @@ class ConflationService:
     an id or a timestamp are skipped. No event is ever too late: one that turns up behind the clock
     joins its id's pending group or opens a new one.
 
-    Records carry the columns of :func:`~lull.operators.timers.records_of` except ``record_no``: an
-    id is forgotten once its record is out. :func:`~lull.operators.timers.numbered` adds it later.
+    Records have the columns of :data:`RECORD_SCHEMA`. An id is forgotten once its record is out, so
+    they are not numbered, but an id's records sort by ``emit_order``.
 
     Args:
         folder: where progress and pending groups are kept. A service that is created on the folder
@@ -81,7 +85,7 @@ class ConflationService:
         monitor: Monitor | None = None,
     ) -> None:
         self.checkpoint = f"{folder}/progress"
-        self._groups = Table(spark, f"{folder}/groups", schema=_GROUP_SCHEMA)
+        self._groups = Table(spark, f"{folder}/groups", schema=_STEP_SCHEMA)
         self._emitter = emitter
         self._settings = settings
         self._monitor = monitor
@@ -89,7 +93,7 @@ class ConflationService:
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Push every micro-batch of the streaming DataFrame ``events``."""
-        self._emit_last_step()
+        self.flush()
         return start_batches(events, self.checkpoint, self.push, **trigger)
 
     def push(self, events: DataFrame, label: str | None = None, at: datetime | None = None) -> None:
@@ -100,8 +104,8 @@ class ConflationService:
             at: treat all events as arriving at this instant, in the order of their ``arrived_at``.
         """
         label = label or uuid.uuid4().hex
-        self._emit_last_step()
-        if self._groups.has(label):
+        self.flush()
+        if label == self._latest_batch():
             return
         with cached(events):
             arrivals = F.unix_micros(ARRIVAL_TIME)
@@ -113,11 +117,19 @@ class ConflationService:
     def expire(self, now: datetime | None = None) -> None:
         """Fire the timers that are due by ``now``, inclusive, or let all of them run out."""
         still_running = F.lit(False) if now is None else F.col("conflation_timestamp") > now
-        self._step(self._open_groups().withColumn("is_pending", still_running))
+        self._fire_timers(lambda groups: groups.withColumn("is_pending", still_running))
 
     def drain(self, now: datetime) -> None:
         """Emit every pending group, forcing out at ``now`` those whose timers are due later."""
-        self._step(drained(self._open_groups(), now).withColumn("is_pending", F.lit(False)))
+        self._fire_timers(lambda groups: drained(groups, now).withColumn("is_pending", F.lit(False)))
+
+    def flush(self) -> None:
+        """Hand the records of the last step to the emitter, unless it has already taken them."""
+        for step in self._groups.live_commits():
+            marker = f"{step.name}/{_EMITTED_MARKER}"
+            if not self._groups.folder.exists(marker):
+                self._emitter(_as_records(self._groups.read(), step.number), step.label)
+                self._groups.folder.touch(marker)
 
     def shutdown(self, query: StreamingQuery, now: datetime) -> None:
         """Stop reading and leave nothing pending. A new start begins at the first unread event."""
@@ -128,6 +140,11 @@ class ConflationService:
         """The saved groups whose timers are running, one per id, valid until the next step."""
         return _as_pending(self._groups.read())
 
+    def next_timer(self) -> datetime | None:
+        """When the earliest running timer is due, if there is one."""
+        due = self.pending().agg(F.min(F.unix_micros("timer_due"))).first()[0]
+        return None if due is None else from_epoch_micros(due)
+
     def stats(self) -> ServiceStats:
         """Count what this object has emitted and what is pending now."""
         held = self.pending().agg(*_counters(F.lit(True))).first()
@@ -159,7 +176,9 @@ class ConflationService:
             # An event may still arrive at the very instant at which a timer is due.
             not_fired = F.col("conflation_timestamp") >= period.last
             is_pending = (F.col("emit_reason") == "idle") & not_fired
-            groups = records_of(traces[-1]).drop("record_no").withColumn("is_pending", is_pending)
+            groups = records_of(traces[-1]).withColumns(
+                {"period": F.lit(len(traces)), "is_pending": is_pending}
+            )
             if period is not periods[-1]:
                 groups = materialize(groups)
                 pending, groups = _as_pending(groups), groups.filter(~F.col("is_pending"))
@@ -168,30 +187,33 @@ class ConflationService:
             self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
         return reduce(DataFrame.unionByName, outcomes)
 
-    def _open_groups(self) -> DataFrame:
-        self._emit_last_step()
-        return self._groups.read().filter("is_pending")
+    def _latest_batch(self) -> str:
+        steps = self._groups.live_commits()
+        return steps[-1].label.partition(_TIMER_STEP)[0] if steps else ""
 
-    def _step(self, groups: DataFrame, label: str | None = None) -> None:
+    def _fire_timers(self, decide: Callable[[DataFrame], DataFrame]) -> None:
+        self.flush()
+        label = f"{self._latest_batch()}{_TIMER_STEP}{uuid.uuid4().hex}"
+        self._step(decide(self._groups.read().filter("is_pending")), label)
+
+    def _step(self, groups: DataFrame, label: str) -> None:
         """Store the outcome before emitting it, so that a failed emitter loses nothing."""
         counted = Observation()
         self._groups.replace(groups.observe(counted, *_counters(~F.col("is_pending"))), label)
         self._groups.prune()
         for name, count in counted.get.items():
             self._emitted[name] += count
-        self._emit_last_step()
+        self.flush()
 
-    def _emit_last_step(self) -> None:
-        for step in self._groups.live_commits():
-            marker = f"{step.name}/{_EMITTED_MARKER}"
-            if not self._groups.folder.exists(marker):
-                records = self._groups.read().filter(~F.col("is_pending")).drop("is_pending")
-                self._emitter(records, step.label)
-                self._groups.folder.touch(marker)
+
+def _as_records(groups: DataFrame, step: int) -> DataFrame:
+    order = F.struct(F.lit(step).cast("long").alias("step"), "period", "record_no")
+    finished = groups.filter(~F.col("is_pending")).withColumn("emit_order", order)
+    return finished.drop("period", "record_no", "is_pending")
 
 
 def _as_pending(groups: DataFrame) -> DataFrame:
-    pending = groups.filter("is_pending").drop("is_pending", "emit_reason")
+    pending = groups.filter("is_pending").drop("emit_reason", "period", "record_no", "is_pending")
     return pending.withColumnRenamed("conflation_timestamp", "timer_due")
 
 

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lull.folders import Folder
 from lull.functions.instants import to_micros
 from lull.operators.bursts import EVENT_TIME, FIRST_EVENT, LAST_EVENT, as_groups, drained
-from lull.session import SHUFFLE_PARTITIONS, cached, small_table
+from lull.session import SHUFFLE_PARTITIONS, cached, defaults, small_table
 from lull.settings import DEFAULT_INTERVAL, DEFAULT_SKEW_TOLERANCE
 from lull.sinks.emitters import Emitter
 from lull.streaming.batches import start_batches
@@ -77,7 +75,10 @@ class SessionStream:
         """Start, or carry on from the checkpoint."""
         if self._checkpoint.exists(_DRAINED_MARKER):
             raise RuntimeError(f"{self._checkpoint.path} was drained and would emit records twice")
-        with _stateful_conf(self._spark):
+        # Merging before the shuffle keeps a flooding id's events out of any single task. State
+        # partitions follow the cores because adaptive execution cannot resize them.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        with defaults(self._spark, {_MERGE_BEFORE_SHUFFLE: "true", SHUFFLE_PARTITIONS: cores}):
             return start_batches(self._records, self._checkpoint.path, self._emit, **trigger)
 
     def pending(self) -> DataFrame:
@@ -127,24 +128,3 @@ def _as_records(sessions: DataFrame) -> DataFrame:
         F.col("session_window.end").alias("conflation_timestamp"),
         F.lit("idle").alias("emit_reason"),
     )
-
-
-@contextmanager
-def _stateful_conf(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a query that is being started; a query keeps its own copy of the settings.
-
-    Merging sessions before the shuffle keeps a flooding id from sending its events to one task, and
-    state partitions follow the cluster's cores because adaptive execution cannot resize them.
-    """
-    defaults = {
-        _MERGE_BEFORE_SHUFFLE: "true",
-        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

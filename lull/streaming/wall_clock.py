@@ -2,78 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from lull.functions.instants import epoch_micros
-from lull.session import cached
-from lull.streaming.batches import start_batches
+from lull.streaming.batches import BatchHandler, start_batches
 from lull.streaming.service import ConflationService
 
 _POLL_SECONDS = 0.02
 
 
-class WallClockStream:
+class WallClock:
     """Runs a service whose timers start when an event is processed, whatever its ``arrived_at``.
 
-    A heartbeat source triggers a micro-batch every ``tick`` seconds, so timers fire even when no
-    events come. ``arrived_at`` and ``seq`` only give the order of the events.
-
-    Attributes:
-        query: the running query.
+    A heartbeat source triggers micro-batches at a steady pace, so timers fire even when no events
+    come. ``arrived_at`` and ``seq`` only give the order of the events.
     """
 
-    def __init__(self, service: ConflationService, events: DataFrame, tick: float = 1.0) -> None:
+    def __init__(self, service: ConflationService) -> None:
         self._service = service
-        self._next_due = self._earliest_timer()
+        self._query: StreamingQuery | None = None
+        self._next_due = service.next_timer()
         self._batches = 0
         self._last_quiet_batch = 0
 
-        ticks = events.sparkSession.readStream.load(
+    def start(
+        self, stream: DataFrame, handler: BatchHandler | None = None, tick: float = 1.0
+    ) -> StreamingQuery:
+        """Look at ``stream`` and at the timers every ``tick`` seconds.
+
+        Batches go to :meth:`push`, or to a ``handler`` that prepares them and then calls it.
+        """
+        ticks = stream.sparkSession.readStream.load(
             format="rate-micro-batch", rowsPerBatch=1, numPartitions=1
         )
         heartbeat = ticks.select(F.lit(True).alias("is_tick"))
-        self.query = start_batches(
-            events.unionByName(heartbeat, allowMissingColumns=True),
-            service.checkpoint,
-            self._handle,
+        self._service.flush()
+        self._query = start_batches(
+            stream.unionByName(heartbeat, allowMissingColumns=True),
+            self._service.checkpoint,
+            lambda batch, label: self._on_tick(batch, label, handler or self.push),
             processingTime=f"{round(tick * 1000)} milliseconds",
         )
+        return self._query
+
+    def push(self, events: DataFrame, label: str) -> None:
+        """Hand typed events to the service as arriving now."""
+        self._service.push(events, label, at=datetime.now(UTC))
+        self._next_due = self._service.next_timer()
 
     def catch_up(self) -> None:
-        """Wait until all events that are available now have been processed."""
+        """Wait until all input that is available now has been processed."""
         # The batch under way may have looked for input before this call, so it proves nothing.
         under_way = self._batches + 1
-        while self._last_quiet_batch <= under_way and self.query.isActive:
-            self.query.awaitTermination(_POLL_SECONDS)
-        self._raise_failure()
+        self._wait_until(lambda: self._last_quiet_batch > under_way)
 
     def await_idle(self) -> None:
-        """Wait until the available events have been processed and no timer is active."""
+        """Wait until the available input has been processed and no timer is active."""
         self.catch_up()
-        while self._next_due is not None and self.query.isActive:
-            self.query.awaitTermination(_POLL_SECONDS)
-        self._raise_failure()
+        self._wait_until(lambda: self._next_due is None)
 
-    def _raise_failure(self) -> None:
-        if failure := self.query.exception():
-            raise failure
+    def _wait_until(self, condition: Callable[[], bool]) -> None:
+        while not condition():
+            if self._query.awaitTermination(_POLL_SECONDS):
+                raise RuntimeError("The stream was stopped while it was being waited for")
 
-    def _handle(self, batch: DataFrame, label: str) -> None:
+    def _on_tick(self, batch: DataFrame, label: str, handler: BatchHandler) -> None:
+        rows = batch.filter(F.col("is_tick").isNull()).drop("is_tick")
+        is_quiet = rows.isEmpty()
         now = datetime.now(UTC)
-        with cached(batch.filter(F.col("is_tick").isNull()).drop("is_tick")) as events:
-            is_quiet = events.isEmpty()
-            if not is_quiet:
-                self._service.push(events, label, at=now)
-                self._next_due = self._earliest_timer()
-            elif self._next_due is not None and self._next_due <= epoch_micros(now):
-                self._service.expire(now)
-                self._next_due = self._earliest_timer()
+        if not is_quiet:
+            handler(rows, label)
+        if self._next_due is not None and self._next_due <= now:
+            self._service.expire(now)
+            self._next_due = self._service.next_timer()
         self._batches += 1
         if is_quiet:
             self._last_quiet_batch = self._batches
-
-    def _earliest_timer(self) -> int | None:
-        return self._service.pending().agg(F.min(F.unix_micros("timer_due"))).first()[0]

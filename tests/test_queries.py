@@ -1,12 +1,19 @@
-"""Every job with an exact result against its plain Python version."""
+"""Every job with an exact result against its plain Python version and, if it has one, its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import duckdb
 import pytest
 
 from lull.operators.timeline import MIN_SLICE_ROWS
+from lull.queries.sql import statements
 from tests.brute_force import records, reports
-from tests.support import all_queries, assert_same_rows, conf, rows_of
+from tests.brute_force.timers import plain_rows
+from tests.made_up_tables import COLUMNS
+from tests.support import all_queries, assert_same_rows
 
 QUERIES = all_queries()
+STATEMENTS = statements()
 
 # Judged by their accuracy in test_estimates.py.
 ESTIMATES = {
@@ -27,24 +34,59 @@ OPEN_COLUMNS = {
     "stream_wall_clock_timers": "records",
 }
 
+# Session settings by fixture. On the odd tables even small ids are split as if they were hot.
+DATASETS = {"sample_tables": {}, "odd_tables": {MIN_SLICE_ROWS: "2"}, "empty_tables": {}}
+
+
+def run_job(spark, name, folder, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = QUERIES[name](session, folder).toArrow()
+    assert not session.streams.active
+    return result
+
 
-def check(spark, name, tables):
-    result = QUERIES[name](spark, tables.folder)
+def stated_result(name, tables):
+    with duckdb.connect() as database:
+        for table in COLUMNS:
+            database.execute(f"CREATE VIEW {table} AS FROM '{tables.folder}/{table}.parquet'")
+        return database.sql(STATEMENTS[name]).to_arrow_table()
+
+
+def check(name, result, tables):
+    rows = plain_rows(result)
     brute_force = getattr(records, name, None) or getattr(reports, name)
-    columns = [column for column in result.columns if column != OPEN_COLUMNS.get(name)]
-    assert_same_rows(rows_of(result), brute_force(tables), columns)
-    assert not spark.streams.active
+    columns = [column for column in result.column_names if column != OPEN_COLUMNS.get(name)]
+    assert_same_rows(rows, brute_force(tables), columns)
+    if name in STATEMENTS:
+        stated = stated_result(name, tables)
+        assert stated.column_names == result.column_names
+        assert_same_rows(rows, plain_rows(stated), columns)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_rows_with_hot_ids_split(spark, odd_tables, name):
-    with conf(spark, {MIN_SLICE_ROWS: "2"}):
-        check(spark, name, odd_tables)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected jobs a few at a time, since on small data each mostly waits for planning."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(
+            run_job,
+            spark,
+            case["name"],
+            request.getfixturevalue(case["dataset"]).folder,
+            DATASETS[case["dataset"]],
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_exact_result(request, results, dataset, name):
+    check(name, results[name, dataset].result(), request.getfixturevalue(dataset))
 
 
 @pytest.mark.parametrize("name", sorted(ESTIMATES))
