@@ -149,6 +149,16 @@ class Timeline:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
+    @property
+    def sorted_rows(self) -> DataFrame:
+        """The rows as :attr:`window` needs them.
+
+        Columns derived from these are neither shuffled nor sorted, and several computations in one
+        query share the shuffle.
+        """
+        keys = self.slice_keys
+        return self.rows.repartition(*keys).sortWithinPartitions(*keys, *self.order)
+
     def transform(self, project: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a projection that is too costly to run while looking for hot keys."""
         return replace(self, rows=project(self.rows))

@@ -129,7 +129,7 @@ def trace(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
         the event before it in the group, and the warnings that it raises against that event
     """
     limit = min(settings.max_events_per_id or _NO_LIMIT, _NO_LIMIT)
-    rows, window = timeline.rows, timeline.window
+    rows, window = timeline.sorted_rows, timeline.window
     interval = F.lit(to_micros(settings.conflation_interval))
     if "interval_us" in rows.columns:
         interval = F.coalesce("interval_us", interval)

@@ -125,7 +125,7 @@ def _judge(
     found_type = F.coalesce(json_type(not_an_object), F.lit("no single JSON value"))
     detail = (
         F.when(outcome.isin("not_object", "bad_payload"), F.concat(F.lit("got "), found_type))
-        .when(outcome == "empty_id", F.concat(F.lit("got "), id_json))
+        .when(outcome == "empty_id", F.concat(F.lit("got "), F.to_json("_sent_id")))
         .when(outcome == "bad_timestamp", F.concat(status, F.lit(": "), "_time_text"))
     )
     is_loggable = id_is_string | raw_id.rlike(r"\A-?[1-9]\d*\z")

@@ -18,7 +18,7 @@ from lull.queries.common import STOP, load_logged_envelopes, load_stored_items,
 from lull.sinks.emitters import ItemTable
 from lull.sinks.keyed import KeyedTable
 from lull.sources.tables import read_table
-from tests.support import at, events_frame, tuples
+from tests.support import events_frame, tuples
 
 
 def event(key, second, **payload):

@@ -57,10 +57,10 @@ def test_the_first_broken_rule_wins(spark):
 
 
 def test_ids_are_trimmed_text(spark):
-    sent = [" a b　", 42, "42", 2**53 + 1, 10**30, 42.0, True, "0", "null", "​a"]
+    sent = [" a b\u3000", 42, "42", 2**53 + 1, 10**30, 42.0, True, "0", "null", "\u200ba"]
     result = judged(spark, *(GOOD | {"id": value} for value in sent))
     assert [key for _, key in tuples(result, "msg_no", "id")] == [
-        *("a b", "42", "42", str(2**53 + 1), str(10**30), "42.0", "true", "0", "null", "​a")
+        *("a b", "42", "42", str(2**53 + 1), str(10**30), "42.0", "true", "0", "null", "\u200ba")
     ]
 
 
