@@ -24,12 +24,13 @@ from lull.settings import DEFAULT_INTERVAL
 _PACE_BOUNDS = (0.01, 0.3, 3.0)
 _PRIOR_WEIGHT = 30
 
-# A model with more rates than this is joined by shuffling instead of being broadcast.
+# A model with more rates than this is not broadcast; a salted join splits the hot actions.
 _BROADCAST_RATES = 500_000
+_SALTS = 64
 
 
 def labelled_arrivals(events: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFrame:
-    """One row per distinct event with its ``action_key``, its ``pace`` and the label ``is_last``."""
+    """One row per distinct event with its ``action_key``, ``pace`` and label ``is_last``."""
     timeline = Timeline.of(events, ["id"], [ARRIVAL_TIME, "seq"]).transform(
         lambda rows: _with_action_key(rows).drop("payload")
     )
@@ -86,7 +87,11 @@ class BurstEndModel:
 
     def _look_up(self, rows: DataFrame, keys: list[str], rate: str) -> DataFrame:
         table = self.rates.select(*keys, rate).distinct()
-        return rows.join(F.broadcast(table) if self.size <= _BROADCAST_RATES else table, keys, "left")
+        if self.size <= _BROADCAST_RATES:
+            return rows.join(F.broadcast(table), keys, "left")
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64("id", "seq"), F.lit(_SALTS)))
+        copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
 @dataclass(frozen=True)

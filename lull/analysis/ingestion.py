@@ -10,7 +10,7 @@ from lull.functions.instants import HOUR, floor_to, utc_date
 from lull.operators.timeline import Timeline, min_before
 from lull.operators.validation import VALID, validate_values
 from lull.session import materialize
-from lull.sources.files import with_status
+from lull.sources.files import elements_of
 
 
 def outcomes_per_day(judged: DataFrame) -> DataFrame:
@@ -34,7 +34,9 @@ def outcomes_per_day(judged: DataFrame) -> DataFrame:
     )
 
 
-def failures_per_hour(events: DataFrame, malformed: DataFrame, alert_percent: int = 20) -> DataFrame:
+def failures_per_hour(
+    events: DataFrame, malformed: DataFrame, alert_percent: int = 20
+) -> DataFrame:
     """Count stored events and dead letters per hour, and alert where too many have failed."""
     outcomes = events.select("arrived_at", F.lit(VALID).alias("outcome")).union(
         malformed.select("failed_at", "outcome")
@@ -56,12 +58,10 @@ def failures_per_hour(events: DataFrame, malformed: DataFrame, alert_percent: in
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status and yield and, as ``copy_of``, the first upload with the same text."""
-    described = with_costly(with_status(files), digest=F.sha2("file_text", 256))
-    per_file = ["file_id", "landed_at", "status", "digest"]
-    exploded = described.select(*per_file, F.posexplode_outer("elements").alias("pos", "element"))
+    fingerprinted = with_costly(files, digest=F.sha2("file_text", 256))
     yields = (
-        validate_values(exploded, "element")
-        .groupBy(*per_file)
+        validate_values(elements_of(fingerprinted), "element")
+        .groupBy("file_id", "landed_at", "status", "digest")
         .agg(
             F.count("id").alias("successful"),
             (F.count("pos") - F.count("id")).alias("failed"),

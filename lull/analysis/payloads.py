@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lull.functions.json_values import json_type
-from lull.operators.bursts import as_groups, burst_number, cell_of, merge
+from lull.operators.bursts import burst_number, cell_of
 from lull.operators.payloads import with_members
 from lull.settings import DEFAULT_INTERVAL
 
@@ -36,17 +36,20 @@ def fields_lost(events: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFr
     contributes each name only once per interval.
     """
     in_cells = events.withColumn("cell", cell_of("event_ts", interval))
-    last_event = F.max(F.struct(F.col("last_at").alias("event_ts"), F.col("final_seq").alias("seq")))
+    newest = F.max(F.struct("event_ts", "seq"))
+    burst_end = F.max("newest").over(Window.partitionBy("id", "burst"))
     bursts = (
-        merge(as_groups(in_cells.withColumn("payload", F.lit(""))), ["id", "cell"])
+        in_cells.groupBy("id", "cell")
+        .agg(F.min("event_ts").alias("opened_at"), newest.alias("newest"))
+        .withColumn("last_at", F.col("newest.event_ts"))
         .withColumn("burst", burst_number(interval))
-        .select("id", "cell", last_event.over(Window.partitionBy("id", "burst")).alias("burst_end"))
+        .select("id", "cell", burst_end.alias("burst_end"))
     )
     sightings = (
         with_members(in_cells)
         .withColumn("field_name", F.explode(F.map_keys("members")))
         .groupBy("id", "cell", "field_name")
-        .agg(F.max(F.struct("event_ts", "seq")).alias("last_seen"))
+        .agg(newest.alias("last_seen"))
     )
     lost = F.count_if(F.col("last_seen") < F.col("burst_end"))
     return (

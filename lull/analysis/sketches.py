@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lull.analysis.tuning import with_gaps
@@ -31,11 +31,16 @@ def unique_ids_from(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "arrival_day",
         "events",
-        F.hll_sketch_estimate("sketch").alias("unique_ids"),
-        F.hll_sketch_estimate(to_date).alias("unique_ids_to_date"),
+        _estimate(F.col("sketch")).alias("unique_ids"),
+        _estimate(to_date).alias("unique_ids_to_date"),
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    # Until a sketch has been merged, its estimate depends on the order in which the ids came.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def gap_quantiles(events: DataFrame, percents: Sequence[int], error: float = 1e-4) -> DataFrame:
     """Per day, quantiles of the time between an id's arrivals, within ``error`` of their rank."""
     shares = [percent / 100 for percent in percents]

@@ -142,11 +142,12 @@ def waits_per_day(
     events: DataFrame, interval: float = DEFAULT_INTERVAL, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
     """Mean, exact percentiles and maximum of the time from an event's arrival to its record."""
-    traced = lineage(events, interval, ARRIVAL_TIME).withColumn("arrival_day", utc_date("arrived_at"))
+    traced = lineage(events, interval, ARRIVAL_TIME)
+    dated = traced.withColumn("arrival_day", utc_date(ARRIVAL_TIME))
     wait = micros_between(ARRIVAL_TIME, "conflation_timestamp")
     total_wait = F.sum(F.col("value").cast("double") * F.col("weight"))
     return (
-        distribution(traced, ["arrival_day"], wait)
+        distribution(dated, ["arrival_day"], wait)
         .groupBy("arrival_day")
         .agg(
             F.sum("weight").alias("events"),

@@ -154,7 +154,7 @@ def evaluate_intervals(
     default: int = int(DEFAULT_INTERVAL),
     longest: int = 300,
 ) -> DataFrame:
-    """Per id of ``events``, the records from ``test_from`` on under its own and the default interval.
+    """Per id, the records from ``test_from`` on under its own and the default interval.
 
     Gaps are first counted by whole seconds, up to ``longest``, so the join sees few rows per id.
     """

@@ -61,5 +61,5 @@ def _parser() -> argparse.ArgumentParser:
         "serve: watch the folder input_file for files with one event per line until terminated",
     )
     parser.add_argument("--config", default="config.json", help="the JSON configuration")
-    parser.add_argument("--output", default="output", help="the folder for records and dead letters")
+    parser.add_argument("--output", default="output", help="the folder for all that is written")
     return parser

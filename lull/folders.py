@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._resolve().getFileSystem(hadoop_conf)
@@ -35,11 +37,15 @@ class Folder:
         """Tell whether the path, read as a glob pattern, matches a file or folder."""
         return bool(self._fs.globStatus(self._resolve()))
 
-    def names(self) -> list[str]:
-        """List the entries in name order; a folder that is not there has none."""
+    def names(self, pattern: str) -> list[str]:
+        """List, in name order, the entries whose whole name matches a regular expression."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._resolve()))
+        # Fetching the listing as one text avoids several calls into the JVM for every entry.
+        entries = self._fs.listStatus(self._resolve())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(match[1] for match in re.finditer(f"/({pattern})[,}}]", listing))
 
     def create(self, name: str = "") -> None:
         """Make the folder, or the subfolder ``name``."""

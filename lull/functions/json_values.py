@@ -78,7 +78,8 @@ def is_object(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.when(value.isNotNull(), F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number")))
+    name = F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number"))
+    return F.when(value.isNotNull(), name)
 
 
 def string_value(value: Column) -> Column:

@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lull.session import SHUFFLE_PARTITIONS, materialize
+from lull.functions.columns import with_costly
+from lull.session import SHUFFLE_PARTITIONS, materialize, small_table
 
+# A key with fewer rows than this is sorted in one task sooner than it could be split.
 MIN_SLICE_ROWS = "spark.lull.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 # Bounds the cuts that are collected, and with them the per-slice summaries that are broadcast.
 MAX_CUTS = 32_768
@@ -129,7 +131,9 @@ class Timeline:
             numbered = materialize(rows.withColumn("copy_no", F.monotonically_increasing_id()))
             return cls.of(numbered, keys, [*order, "copy_no"])
         cuts_type = ArrayType(positions.schema["position"].dataType)
-        cuts = F.from_json(F.lit(found.cuts), cuts_type, _EXACT_JSON)
+        # As a literal, thousands of cuts would swell the plan; a subquery keeps them as data.
+        as_text = small_table(rows.sparkSession, [(found.cuts,)], "cuts string").coalesce(1)
+        cuts = as_text.select(F.from_json("cuts", cuts_type, _EXACT_JSON)).scalar()
         is_hot = key_hash.isin(found.hot_keys)
         sliced = _with_slice(rows, F.when(is_hot, position), cuts, found.cut_count)
         return cls(sliced, tuple(keys), tuple(order), is_hot)
@@ -232,11 +236,14 @@ def _sample_cuts(positions: DataFrame) -> Row | None:
 def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
     """Add ``slice``, the number of cuts at or before ``position``, or 0 where that is null.
 
-    This is a binary search with one projection per step; unlike a lambda, those are compiled.
+    This is a binary search with one projection per step; unlike a lambda, those are compiled. The
+    result is fenced off, or the optimiser would expand the steps into one expression of
+    exponential size when it traces the slice as a join key.
     """
-    searched = rows.withColumns({"_position": position, "slice": F.lit(0)})
+    passed = F.col("_passed")
+    searched = rows.withColumns({"_position": position, "_passed": F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("slice") + (1 << bit)
+        further = passed + (1 << bit)
         reached = F.try_element_at(cuts, further) <= F.col("_position")
-        searched = searched.withColumn("slice", F.when(reached, further).otherwise(F.col("slice")))
-    return searched.drop("_position")
+        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+    return with_costly(searched, slice=passed).drop("_position", "_passed")

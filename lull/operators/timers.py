@@ -201,7 +201,7 @@ def new_events(traced: DataFrame) -> DataFrame:
 
 
 def numbered(records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Add ``record_no``, from 1 per key in the order of emission, to the stored output of a stream."""
+    """Add ``record_no``, from 1 per key in the order of emission, to a stream's stored output."""
     timeline = Timeline.of(records, keys, [emission_order(records)])
     counted = timeline.scan(record_no=sum_before(F.lit(1)))
     return counted.withColumn("record_no", F.col("record_no") + 1)

@@ -1 +1 @@
-"""Whole batch jobs, from raw input to stored output, composed of operators and sinks."""
+"""Whole jobs, from raw input to stored output, composed of operators and sinks."""

@@ -63,4 +63,5 @@ class RunConfig:
 
     def emitter(self, spark: SparkSession, output_dir: str) -> Emitter:
         """The chosen sink, writing to ``<output_dir>/<sink>/<sink_target>``."""
-        return _EMITTERS[self.sink](spark, f"{output_dir}/{self.sink}/{safe_name(self.sink_target)}")
+        path = f"{output_dir}/{self.sink}/{safe_name(self.sink_target)}"
+        return _EMITTERS[self.sink](spark, path)

@@ -30,7 +30,9 @@ class DailyConflation:
         open_groups: the groups that were pending at the end of the last run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: float = DEFAULT_INTERVAL) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: float = DEFAULT_INTERVAL
+    ) -> None:
         self.records = Table(spark, f"{folder}/records", schema=_RECORD_SCHEMA)
         self.open_groups = Table(spark, f"{folder}/open_groups")
         self._interval = interval

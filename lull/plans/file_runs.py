@@ -70,12 +70,12 @@ def run_each_file(
 def run_all(
     configs: Mapping[str, RunConfig], files: DataFrame, output_dir: str, at_once: int = 8
 ) -> dict[str, RunReport]:
-    """Run named configurations side by side, each on its part of ``files`` and in its own folder."""
+    """Run named configurations side by side, each on its part of ``files``, in its own folder."""
 
     def run_named(name: str) -> RunReport:
-        config, path = configs[name], F.col("file_path")
-        chosen = files.filter((path == config.input_file) | path.startswith(f"{config.input_file}/"))
-        return run(config, chosen, f"{output_dir}/{safe_name(name)}")
+        wanted, path = configs[name].input_file, F.col("file_path")
+        chosen = files.filter((path == wanted) | path.startswith(f"{wanted}/"))
+        return run(configs[name], chosen, f"{output_dir}/{safe_name(name)}")
 
     in_session = inheritable_thread_target(files.sparkSession)
     with ThreadPoolExecutor(at_once) as pool:

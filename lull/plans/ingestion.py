@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lull.operators.validation import validate_text
+from lull.operators.validation import dead_letters, validate_text
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
 
@@ -26,6 +26,12 @@ def ingest(
     return intake.successful, intake.failed
 
 
+def rebuild_dead_letters(messages: DataFrame, quarantine: Table) -> int:
+    """Make ``quarantine`` hold each malformed message once, however often this is run."""
+    judged = validate_text(messages).drop("body")
+    return quarantine.replace(dead_letters(judged, F.col("received_at")))
+
+
 def redrive(
     letters: DataFrame, recovered: Table, still_malformed: Table, label: str | None = None
 ) -> tuple[int, int]:

@@ -19,7 +19,11 @@ log = logging.getLogger(__name__)
 
 
 def serve(
-    config: RunConfig, messages: DataFrame, output_dir: str, stop: threading.Event, tick: float = 1.0
+    config: RunConfig,
+    messages: DataFrame,
+    output_dir: str,
+    stop: threading.Event,
+    tick: float = 1.0,
 ) -> ServiceStats:
     """Conflate a stream of messages into the configured sink until ``stop`` is set.
 

@@ -1,8 +1,12 @@
-"""Streaming jobs on raw input, fed by a replay of ``feed_messages`` or ``input_files``."""
+"""Streaming jobs on raw input, fed by a replay of ``feed_messages`` or ``input_files``.
+
+Each stream stops after every delivery and is started again from its checkpoint.
+"""
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +21,10 @@ from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
 from lull.sources.replay import FileReplay, Replay
 from lull.sources.tables import read_table
-from lull.streaming.batches import BatchHandler, running, start_batches
+from lull.streaming.batches import BatchHandler, process_available
 from lull.streaming.feed import RedeliveryFilter, validating
 from lull.streaming.service import ConflationService
-from lull.streaming.upserts import start_file_drops
+from lull.streaming.upserts import absorb_files
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +80,8 @@ def stream_file_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark, "file-drops")
     records, quarantine = KeyedTable(spark, workspace.path("records")), workspace.table("malformed")
     replay = FileReplay(read_table(spark, sf_dir, "input_files"))
-    query = start_file_drops(replay.stream(), workspace.path("progress"), records, quarantine)
-    with running(query):
-        replay.play(query.processAllAvailable)
+    handler = partial(absorb_files, records, quarantine)
+    _play_with_restarts(replay, workspace.path("progress"), handler)
     return records.read().select(
         *RECORD_COLUMNS[:-1],
         "files",
@@ -96,6 +99,8 @@ def _consume_feed(
     redeliveries: RedeliveryFilter | None = None,
 ) -> None:
     replay = Replay(read_table(spark, sf_dir, "feed_messages"), "received_at")
-    handler = validating(consumer, quarantine, redeliveries)
-    with running(start_batches(replay.stream(), checkpoint, handler)) as query:
-        replay.play(query.processAllAvailable)
+    _play_with_restarts(replay, checkpoint, validating(consumer, quarantine, redeliveries))
+
+
+def _play_with_restarts(replay: Replay, checkpoint: str, handler: BatchHandler) -> None:
+    replay.play(lambda: process_available(replay.stream(), checkpoint, handler))

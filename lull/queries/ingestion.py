@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lull.analysis.ingestion import audit_files, merged_spellings, outcomes_per_day
-from lull.operators.validation import VALID, dead_letters, validate_text
-from lull.plans.ingestion import ingest, redrive
+from lull.operators.validation import VALID, validate_text
+from lull.plans.ingestion import ingest, rebuild_dead_letters, redrive
 from lull.queries.common import Workspace
 from lull.session import spread
 from lull.sinks.table import Table
@@ -19,24 +19,20 @@ _EVENT = ("id", "event_ts", "payload")
 
 def validate_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message with its outcome and, if it is valid, its typed event."""
-    return _judged_feed(spark, sf_dir).select("msg_no", "outcome", *_EVENT)
+    return validate_text(_feed(spark, sf_dir)).select("msg_no", "outcome", *_EVENT)
 
 
 def parse_event_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The instant of every message that has a timestamp, or the reason why it has none."""
-    return (
-        _judged_feed(spark, sf_dir)
-        .select(
-            "msg_no", F.col("timestamp_status").alias("status"), F.col("parsed_ts").alias("event_ts")
-        )
-        .filter(F.col("status").isNotNull())
-    )
+    status, instant = F.col("timestamp_status"), F.col("parsed_ts")
+    with_timestamp = validate_text(_feed(spark, sf_dir)).filter(status.isNotNull())
+    return with_timestamp.select("msg_no", status.alias("status"), instant.alias("event_ts"))
 
 
 def feed_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the malformed messages with their text, their error and an id that is safe to log."""
-    letters = _store_dead_letters(spark, sf_dir, Workspace(spark, "dead-letters"))
-    return letters.read().select("msg_no", "event_data", "error", "detail", "logged_id", "failed_at")
+    letters = _store_dead_letters(spark, sf_dir, Workspace(spark, "dead-letters")).read()
+    return letters.select("msg_no", "event_data", "error", "detail", "logged_id", "failed_at")
 
 
 def redrive_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,8 +41,8 @@ def redrive_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
     letters = _store_dead_letters(spark, sf_dir, workspace)
     recovered, remaining = workspace.table("recovered"), workspace.table("remaining_dead_letters")
     redrive(letters.read(), recovered, remaining)
-    outcome_after = F.col("outcome").alias("outcome_after")
-    return _reunited(recovered, remaining).select("msg_no", "outcome_before", outcome_after, *_EVENT)
+    outcomes = _reunited(recovered, remaining).withColumnRenamed("outcome", "outcome_after")
+    return outcomes.select("msg_no", "outcome_before", "outcome_after", *_EVENT)
 
 
 def ingest_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +56,7 @@ def ingest_event_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages per day and outcome, to show which producer fault is growing."""
-    return outcomes_per_day(_judged_feed(spark, sf_dir))
+    return outcomes_per_day(validate_text(_feed(spark, sf_dir)))
 
 
 def input_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,16 +66,16 @@ def input_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def id_spelling_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids into which normalisation merges several raw spellings."""
-    return merged_spellings(_judged_feed(spark, sf_dir))
+    return merged_spellings(validate_text(_feed(spark, sf_dir)))
 
 
-def _judged_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return validate_text(spread(read_table(spark, sf_dir, "feed_messages"))).drop("body")
+def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread(read_table(spark, sf_dir, "feed_messages"))
 
 
 def _store_dead_letters(spark: SparkSession, sf_dir: str, workspace: Workspace) -> Table:
     letters = workspace.table("dead_letters")
-    letters.replace(dead_letters(_judged_feed(spark, sf_dir), F.col("received_at")))
+    rebuild_dead_letters(_feed(spark, sf_dir), letters)
     return letters
 
 

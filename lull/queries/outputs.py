@@ -60,7 +60,7 @@ def compact_put_item_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_log_into_keyed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring what the log has newer into a copy of the keyed table; tell what happened to each id."""
+    """Bring what the log has newer into a copy of the keyed table and list the outcome per id."""
     workspace = Workspace(spark, "merge-log")
     items = KeyedTable(spark, workspace.path("items"))
     load_stored_items(spark, sf_dir, items)

@@ -16,7 +16,7 @@ from lull.queries.common import END_OF_TRAINING, STOP, Workspace, pushed_events
 from lull.settings import DEFAULT_INTERVAL, Settings
 from lull.sources.replay import Replay
 from lull.sources.tables import read_table
-from lull.streaming.batches import running, start_batches
+from lull.streaming.batches import process_available, running, start_batches
 from lull.streaming.monitors import HourlyMetrics, NeverIdleAlerts
 from lull.streaming.reload import SettingChanges
 from lull.streaming.service import RECORD_SCHEMA, ConflationService
@@ -40,7 +40,7 @@ def live_push_conflation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shutdown_and_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shut the service down gracefully at the stop, then start it afresh on the remaining events."""
+    """Shut the service down gracefully at the stop, then start it afresh on the later events."""
     workspace = Workspace(spark, "shutdown")
     records, replay = workspace.table("records"), _replay(spark, sf_dir, STOP)
 
@@ -95,13 +95,14 @@ def stream_setting_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_hourly_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the service and return the hourly metrics that it published on the way."""
+    """Run the service, restarting it after each delivery, and return its hourly metrics."""
     workspace = Workspace(spark, "metrics")
     metrics = HourlyMetrics(workspace.table("metrics"))
     service = ConflationService(
         spark, workspace.path("service"), metrics.count_records, _UNLIMITED, metrics.count_arrivals
     )
-    _serve(service, _replay(spark, sf_dir))
+    replay = _replay(spark, sf_dir)
+    replay.play(lambda: process_available(replay.stream(), service.checkpoint, service.push))
     service.expire()
     return metrics.read()
 

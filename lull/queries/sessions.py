@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,13 @@ from lull.sources.replay import Replay
 from lull.sources.tables import read_table
 from lull.streaming.batches import running, start_batches
 from lull.streaming.sessions import SessionStream
-from lull.streaming.upserts import start_record_table
+from lull.streaming.upserts import absorb_events
 
 log = logging.getLogger(__name__)
 
 
 def stream_event_time_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Conflate by event time with bounded state, setting aside events outside the skew tolerance."""
+    """Conflate by event time with bounded state, setting aside events outside the tolerance."""
     workspace = Workspace(spark, "sessions")
     records, set_aside = workspace.table("records"), workspace.table("set_aside")
     replay = _replay(spark, sf_dir)
@@ -52,7 +53,8 @@ def stream_keep_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark, "keep-late")
     records = KeyedTable(spark, workspace.path("records"), RECORD_KEY)
     replay = _replay(spark, sf_dir)
-    with running(start_record_table(replay.stream(), workspace.path("progress"), records)) as query:
+    events, handler = usable(replay.stream()), partial(absorb_events, records)
+    with running(start_batches(events, workspace.path("progress"), handler)) as query:
         replay.play(query.processAllAvailable)
     return records.read().select(*RECORD_COLUMNS, "settled_at")
 

@@ -23,7 +23,8 @@ _SHARED = (
 
 def statements() -> dict[str, str]:
     """The complete SQL of every job that has some, by the job's name."""
-    sources = sorted(entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    names = sorted(entry.name for entry in files(__name__).iterdir())
+    sources = (name for name in names if name.endswith(".sql"))
     return {name.removesuffix(".sql"): _with_shared(_read(name)) for name in sources}
 
 

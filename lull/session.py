@@ -21,6 +21,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

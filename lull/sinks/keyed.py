@@ -18,6 +18,7 @@ class KeyedTable:
 
     A put writes only its own rows, so its cost follows the batch and not the table. Reading picks
     each key's newest version, and after ``compact_after`` puts the versions are folded together.
+    Files are sorted by the last key column, so that a range filter on it skips most of their pages.
     """
 
     def __init__(
@@ -37,22 +38,29 @@ class KeyedTable:
 
     def load(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, one per key, the whole content."""
-        self._versions.replace(rows, label)
+        self._versions.replace(self._sorted(rows), label)
 
     def put(self, rows: DataFrame, label: str | None = None, deleted: Column | None = None) -> int:
         """Insert or replace ``rows``, one per key; those that meet ``deleted`` remove their key."""
         changes = rows if deleted is None else rows.withColumn(_DELETED, deleted)
-        written = self._versions.append(changes, label)
+        written = self._versions.append(self._sorted(changes), label)
         if len(self._versions.live_commits()) > self._compact_after:
             self.compact()
         return written
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The present rows, or only those that agree with a row of key columns in ``matching``."""
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The present rows. Both restrictions are applied before versions are compared.
+
+        Args:
+            matching: rows of some key columns; only keys that agree with one of them are read.
+            where: must hold for all later versions of a key if it holds for one of them.
+        """
         commits = self._versions.live_commits()
         newest = self._versions.read_commits(commits[-1:]).drop("commit", _DELETED)
         stored_schema = newest.withColumn(_DELETED, F.lit(False)).schema
         rows = self._versions.read_commits(commits, stored_schema)
+        if where is not None:
+            rows = rows.filter(where)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(commits) > 1:
@@ -62,4 +70,7 @@ class KeyedTable:
     def compact(self) -> None:
         """Rewrite the table so that each key is stored once."""
         if len(self._versions.live_commits()) > 1:
-            self._versions.compact(self.read())
+            self._versions.compact(self._sorted(self.read()))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.keys[-1])

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from lull.folders import Folder
 from lull.session import PARQUET_CONF, defaults, small_table
 
-_COMMIT = re.compile(r"commit=(\d{10})-(append|replace)-([\w.-]+)", re.ASCII)
+_COMMIT = re.compile(r"commit=([0-9]{10})-(append|replace)-([A-Za-z0-9_.-]+)")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -109,7 +109,7 @@ class Table:
             self._written_here.remove(commit)
 
     def _attempts(self) -> list[Commit]:
-        matches = filter(None, map(_COMMIT.fullmatch, self.folder.names()))
+        matches = map(_COMMIT.fullmatch, self.folder.names(_COMMIT.pattern))
         return [Commit(int(match[1]), match[2], match[3]) for match in matches]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lull.folders import Folder
 from lull.functions.json_values import with_json, with_json_array
@@ -15,6 +16,7 @@ from lull.operators.items import ENVELOPE_SCHEMA
 from lull.operators.validation import validate_values
 from lull.session import small_table
 
+_LARGE_FILE_BYTES = 1 << 20
 _ANY_FILE = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 _FILE_SCHEMA = "file_id string, file_path string, landed_at timestamp, file_text string"
 _LINE_SCHEMA = "msg_no struct<file_path: string, block: bigint, line: bigint>, body string"
@@ -63,28 +65,41 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
 def judged_elements(files: DataFrame) -> DataFrame:
     """Validate each top-level element, at ``pos`` from 0, of the files that are JSON arrays.
 
-    Any other file gives no rows; :func:`with_status` tells why.
+    Any other file gives no rows; :func:`elements_of` tells why.
     """
-    others = [name for name in files.columns if name != "file_text"]
-    parsed = with_json_array(files, "elements", F.col("file_text"))
-    exploded = parsed.select(*others, F.posexplode("elements").alias("pos", "element"))
-    return validate_values(exploded.withColumn("pos", F.col("pos").cast("long")), "element")
+    return validate_values(elements_of(files).dropna(subset="pos").drop("status"), "element")
+
 
+def elements_of(files: DataFrame) -> DataFrame:
+    """Replace ``file_text`` with the file's ``status`` and one row per ``pos`` and ``element``.
+
+    The status is ``ok``, ``missing``, ``invalid_json`` or ``not_a_list``. A file without elements
+    keeps one row, with a null ``pos``. The elements of large files are spread over many tasks,
+    since validating them costs far more than parsing the file; the others are not shuffled.
+    """
+    is_large = F.zeroifnull(F.octet_length("file_text")) > _LARGE_FILE_BYTES
+    of_large_files = _exploded(files.filter(is_large)).repartition("file_id", "pos")
+    return _exploded(files.filter(~is_large)).union(of_large_files)
 
-def with_status(files: DataFrame) -> DataFrame:
-    """Add each file's ``elements`` and its ``status``: ``ok``, or why it is no JSON array."""
-    text, is_array = F.col("file_text"), F.col("elements").isNotNull()
-    parsed = with_json(with_json_array(files, "elements", text), "root", F.when(~is_array, text))
+
+def _exploded(files: DataFrame) -> DataFrame:
+    text, is_array = F.col("file_text"), F.col("_array").isNotNull()
+    parsed = with_json(with_json_array(files, "_array", text), "_other", F.when(~is_array, text))
     status = (
         F.when(is_array, "ok")
         .when(text.isNull(), "missing")
-        .when(F.col("root").isNull(), "invalid_json")
+        .when(F.col("_other").isNull(), "invalid_json")
         .otherwise("not_a_list")
     )
-    return parsed.withColumn("status", status).drop("root")
+    others = [name for name in files.columns if name != "file_text"]
+    return (
+        parsed.select(*others, status.alias("status"), "_array")
+        .select(*others, "status", F.posexplode_outer("_array").alias("pos", "element"))
+        .withColumn("pos", F.col("pos").cast("long"))
+    )
 
 
-def _watcher(spark: SparkSession, max_files: int | None):
+def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.options(**_ANY_FILE)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 

@@ -30,6 +30,12 @@ def start_batches(
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def process_available(stream: DataFrame, checkpoint: str, handler: BatchHandler) -> None:
+    """Start from ``checkpoint``, handle the input that has come since, and stop again."""
+    with running(start_batches(stream, checkpoint, handler, availableNow=True)) as query:
+        query.awaitTermination()
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop ``query`` when the block ends, however it ends."""

@@ -50,7 +50,7 @@ class HourlyMetrics:
 
 @dataclass(frozen=True)
 class NeverIdleAlerts:
-    """A monitor that alerts once per group, when an event keeps it open beyond ``patience`` seconds.
+    """A monitor that alerts once per group, when it is kept open beyond ``patience`` seconds.
 
     Downstream hears nothing about such an id, although it is the busiest.
     """

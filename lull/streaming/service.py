@@ -117,11 +117,11 @@ class ConflationService:
     def expire(self, now: datetime | None = None) -> None:
         """Fire the timers that are due by ``now``, inclusive, or let all of them run out."""
         still_running = F.lit(False) if now is None else F.col("conflation_timestamp") > now
-        self._fire_timers(lambda groups: groups.withColumn("is_pending", still_running))
+        self._fire_timers(lambda held: held.withColumn("is_pending", still_running))
 
     def drain(self, now: datetime) -> None:
         """Emit every pending group, forcing out at ``now`` those whose timers are due later."""
-        self._fire_timers(lambda groups: drained(groups, now).withColumn("is_pending", F.lit(False)))
+        self._fire_timers(lambda held: drained(held, now).withColumn("is_pending", F.lit(False)))
 
     def flush(self) -> None:
         """Hand the records of the last step to the emitter, unless it has already taken them."""

@@ -83,8 +83,7 @@ class SessionStream:
 
     def pending(self) -> DataFrame:
         """The open bursts in the saved state, as the records that they would become."""
-        commits = Folder(self._spark, f"{self._checkpoint.path}/commits").names()
-        if not any(name.isdigit() for name in commits):
+        if not Folder(self._spark, f"{self._checkpoint.path}/commits").names(r"\d+"):
             return small_table(self._spark, [], self._records.schema)
         state = self._spark.read.load(self._checkpoint.path, "statestore")
         return _as_records(state.select("value.*"))
@@ -102,7 +101,7 @@ class SessionStream:
         self._checkpoint.touch(_DRAINED_MARKER)
 
     def _emit(self, batch: DataFrame, label: str) -> None:
-        # Spark fails to cache a batch that is still sorted by session; coalescing forgets the order.
+        # Spark fails to cache a batch that is still sorted by session; coalescing drops the order.
         partitions = int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         with cached(batch.coalesce(partitions)) as records:
             # State is saved only when the batch is computed, even if the emitter skips a repeat.

@@ -1,23 +1,28 @@
-"""Streams that keep a keyed table of records up to date, so that nothing is ever too late."""
+"""Keeping a keyed table of records up to date, so that nothing is ever too late.
+
+With their tables bound by ``functools.partial``, these functions are handlers for micro-batches.
+"""
 
 from __future__ import annotations
 
-from typing import Any
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from lull.functions.instants import DAY, floor_to, to_micros
 from lull.operators.bursts import as_groups, merge, merge_nearby
 from lull.operators.changes import record_changes
-from lull.operators.cleaning import usable
 from lull.session import cached, spread
 from lull.settings import DEFAULT_INTERVAL
 from lull.sinks.keyed import KeyedTable
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
 from lull.sources.files import judged_elements
-from lull.streaming.batches import start_batches
+
+# A batch that touches more days than this is merged with all stored records of its ids.
+_MAX_DAYS_TO_FILTER = 128
 
 
 def absorb_events(
@@ -25,54 +30,51 @@ def absorb_events(
 ) -> None:
     """Merge events of any age into event-time records keyed by id and first timestamp.
 
-    Only the ids in the batch are looked up and only changed records are written. A record that was
-    extended backwards or merged into another is withdrawn. ``settled_at`` is a record's latest
-    arrival.
+    Only the ids and days of the batch are looked up, and only changed records are written. A record
+    that was extended backwards or merged into another is withdrawn. ``settled_at`` is a record's
+    latest arrival.
     """
     groups = as_groups(events).withColumn("settled_at", F.col("arrived_at"))
     measures = {"settled_at": F.max}
     if not records.exists():
         records.put(merge_nearby(groups, interval, measures=measures).drop("record_no"), label)
         return
-    with cached(records.read(matching=events.select("id"))) as stored:
+    with cached(records.read(events.select("id"), _within_reach(events, interval))) as stored:
         together = groups.unionByName(stored, allowMissingColumns=True)
         merged = merge_nearby(together, interval, measures=measures)
         changes = record_changes(stored, merged).select(stored.columns)
         records.put(changes, label, deleted=F.col("total_events").isNull())
 
 
-def start_record_table(
-    events: DataFrame,
-    checkpoint: str,
-    records: KeyedTable,
-    interval: float = DEFAULT_INTERVAL,
-    **trigger: Any,
-) -> StreamingQuery:
-    """Apply :func:`absorb_events` to every micro-batch of a stream of typed events."""
-
-    def handle(batch: DataFrame, label: str) -> None:
-        absorb_events(records, batch, label, interval)
-
-    return start_batches(usable(events), checkpoint, handle, **trigger)
-
-
-def start_file_drops(
-    files: DataFrame, checkpoint: str, records: KeyedTable, quarantine: Table, **trigger: Any
-) -> StreamingQuery:
-    """Keep one running record per id over a stream of JSON array files.
+def _within_reach(events: DataFrame, interval: float) -> Column | None:
+    """Select the records that come within ``interval`` of a day on which some event lies."""
+    event_days = events.select(F.unix_micros(floor_to("event_ts", DAY))).distinct()
+    days = {day for (day,) in event_days.take(_MAX_DAYS_TO_FILTER + 1)}
+    if len(days) > _MAX_DAYS_TO_FILTER:
+        return None
+    margin = to_micros(interval)
+    starts = sorted(day - margin for day in days if day - DAY not in days)
+    ends = sorted(day + DAY + margin for day in days if day + DAY not in days)
+    first, last = F.col("first_event_timestamp"), F.col("last_event_timestamp")
+    # Withdrawn records have no last timestamp, and must be read to hide their earlier versions.
+    overlaps = (
+        (first <= F.timestamp_micros(F.lit(end)))
+        & (last.isNull() | (last >= F.timestamp_micros(F.lit(start))))
+        for start, end in zip(starts, ends)
+    )
+    return reduce(or_, overlaps, F.lit(False))
+
+
+def absorb_files(records: KeyedTable, quarantine: Table, files: DataFrame, label: str) -> None:
+    """Merge JSON array files into one running record per id.
 
     ``final_seq`` holds the ``file_id`` and ``pos`` of the newest event, and ``files`` counts the
     files in which the id has occurred.
     """
-
-    def handle(batch: DataFrame, label: str) -> None:
-        judged = judged_elements(spread(batch.select("file_id", "file_text")))
-        with quarantined(judged, quarantine, label) as intake:
-            events = intake.events.withColumn("seq", F.struct("file_id", "pos"))
-            groups = merge(as_groups(events), ["id", "file_id"]).withColumn("files", F.lit(1))
-            if records.exists():
-                stored = records.read(matching=events.select("id"))
-                groups = groups.drop("file_id").unionByName(stored)
-            records.put(merge(groups, ["id"], {"files": F.sum}), label)
-
-    return start_batches(files, checkpoint, handle, **trigger)
+    judged = judged_elements(spread(files.select("file_id", "file_text")))
+    with quarantined(judged, quarantine, label) as intake:
+        events = intake.events.withColumn("seq", F.struct("file_id", "pos"))
+        groups = merge(as_groups(events), ["id", "file_id"]).withColumn("files", F.lit(1))
+        if records.exists():
+            groups = groups.drop("file_id").unionByName(records.read(events.select("id")))
+        records.put(merge(groups, ["id"], {"files": F.sum}), label)

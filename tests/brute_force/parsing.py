@@ -10,7 +10,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NOT_JSON = object()
 
 # Python also counts four separator control characters as space; Unicode does not.
-WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITE_SPACE = "".join(chr(n) for n in range(0x3001) if chr(n).isspace() and not 0x1C <= n <= 0x1F)
 ISO_SHAPE = re.compile(
     r"(\d{4}-\d\d-\d\d|\d{8})"
     r"([T ](\d\d:\d\d(:\d\d([.,]\d+)?)?|\d{4}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d:?[0-5]\d)?)?",

@@ -386,7 +386,8 @@ def reconflate_logged_records(t):
     def span(entry):
         return sorted((entry["first_event_timestamp"], entry["last_event_timestamp"]))
 
-    distinct = [min(c, key=itemgetter("entry_no")) for c in grouped(t.entries, SAME_RECORD).values()]
+    repeats = grouped(t.entries, SAME_RECORD).values()
+    distinct = [min(copies, key=itemgetter("entry_no")) for copies in repeats]
     for key, entries in grouped(distinct, "id").items():
         chains, reach = [], -NEVER
         for entry in sorted(entries, key=span):

@@ -76,6 +76,7 @@ PAYLOADS = [
     '{"note": "' + "\u00e9" * 2042 + '"}',
     '{"note": "' + "\u00e9" * 2043 + '"}',
 ]
+DAMAGED_COUNTS = ["0", "-1", "1.0", "\u0663", "1234567890", None]
 SENT_IDS = ["a", "a", " a", "\ta\u3000", "A", 42, "42", 2**53 + 1, 10**25, 1.5, 7.0, True, [0]]
 EMPTY_IDS = ["", " \u00a0", None, False, 0, 0.0, [], {}]
 ODD_TIMES = [
@@ -136,8 +137,8 @@ def odd_rows(seed, flood=0):
             (4, STOP + 7 * SECOND, float("nan"), 3),
         ],
         "events": [
-            (seq % 5, at and rng.choice([at, STOP + 6 * HOUR, STOP]), rng.choice([0, 1, None]), text)
-            for seq, _, at, _, text in events[:200]
+            (n % 5, at and rng.choice([at, STOP + 6 * HOUR, STOP]), rng.choice([0, 1, None]), text)
+            for n, _, at, _, text in events[:200]
         ],
     }
 
@@ -158,7 +159,8 @@ def _events(rng, flood):
     for key, arrivals in runs:
         for at in arrivals:
             sent = at if key == "hot" else rng.choice([at + rng.choice(OFFSETS)] * 20 + [None, -5])
-            row = (next(numbers), key, sent, at, rng.choice(PAYLOADS[: 6 if key == "hot" else None]))
+            payload = rng.choice(PAYLOADS[:6] if key == "hot" else PAYLOADS)
+            row = (next(numbers), key, sent, at, payload)
             yield from [row] * rng.choice([1] * 8 + [2, 5])
 
 
@@ -214,7 +216,7 @@ def _envelopes(rng):
     numbers = iter(rng.sample(range(10**4), 1000))
     for at in (at for _ in range(30) for at in _arrival_times(rng)):
         key = rng.choice(IDS[3:] * 3 + [None])
-        count = rng.choice(["1", "2", "007"] * 10 + ["0", "-1", "1.0", "\u0663", "1234567890", None])
+        count = rng.choice(["1", "2", "007"] * 10 + DAMAGED_COUNTS)
         last, payload = at + rng.choice([0, IDLE, -IDLE, HOUR]), rng.choice(PAYLOADS[:8])
         for _ in range(rng.choice([1, 1, 2, 3])):
             done = at + rng.choice([IDLE, IDLE, DAY])

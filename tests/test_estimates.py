@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
@@ -40,7 +41,8 @@ def test_unique_ids_are_within_five_percent(spark, tables):
 
 def test_sketches_of_many_ids_stay_small_and_merge(spark):
     events = spark.range(600_000).selectExpr(
-        "CAST(id % 400000 AS STRING) AS id", "timestamp_seconds(id DIV 200000 * 86400) AS arrived_at"
+        "CAST(id % 400000 AS STRING) AS id",
+        "timestamp_seconds(id DIV 200000 * 86400) AS arrived_at",
     )
     daily = sketches.daily_id_sketches(events)
     assert daily.agg(F.max(F.length("sketch"))).first()[0] < 40_000
@@ -48,6 +50,15 @@ def test_sketches_of_many_ids_stay_small_and_merge(spark):
     assert to_date == pytest.approx([200_000, 400_000, 400_000], rel=0.05)
 
 
+def test_neither_repeats_nor_order_change_an_estimate(spark):
+    events = spark.range(0, 50_000, 1, 1).selectExpr("id", "timestamp_seconds(0) AS arrived_at")
+    once, twice = (
+        tuples(sketches.unique_ids_from(sketches.daily_id_sketches(rows)).drop("events"))
+        for rows in (events, events.union(events).repartition(5))
+    )
+    assert once == twice
+
+
 def test_gap_quantiles_are_gaps_of_about_the_right_rank(spark, tables):
     days = grouped(gaps(tables.pushed), lambda gap: day_of(gap[0]["arrived_at"]))
     result = tuples(estimates.approx_gap_quantiles(spark, tables.folder))
@@ -92,13 +103,15 @@ def labelled(tables):
 def test_every_held_out_event_gets_its_label_and_a_probability(spark, tables):
     result = tuples(estimates.predict_burst_end(spark, tables.folder))
     _, held_out = labelled(tables)
-    assert [row[:3] for row in result] == sorted((r["seq"], r["id"], r["is_last"]) for r in held_out)
+    labels = sorted((row["seq"], row["id"], row["is_last"]) for row in held_out)
+    assert [row[:3] for row in result] == labels
     assert all(0 <= row[3] <= 1 for row in result)
 
 
 def test_the_burst_end_model_beats_rates_by_action(spark, sample_tables):
     training, held_out = labelled(sample_tables)
-    rates = {a: fmean(r["is_last"] for r in rows) for a, rows in grouped(training, action_of).items()}
+    by_action = grouped(training, action_of).items()
+    rates = {action: fmean(row["is_last"] for row in rows) for action, rows in by_action}
     overall = fmean(row["is_last"] for row in training)
     baseline = fmean((row["is_last"] - rates.get(action_of(row), overall)) ** 2 for row in held_out)
     scored = rows_of(estimates.predict_burst_end(spark, sample_tables.folder))
@@ -112,12 +125,19 @@ def test_the_burst_end_model_learns_nothing_from_later_arrivals(spark, odd_table
     assert tuples(full.rates) == tuples(blind.rates)
 
 
+def test_a_model_too_large_to_broadcast_scores_the_same(spark, odd_tables):
+    arrivals = labelled_arrivals(pushed_events(spark, odd_tables.folder))
+    model = BurstEndModel.fit(arrivals, END_OF_TRAINING)
+    assert tuples(replace(model, size=10**9).score(arrivals)) == tuples(model.score(arrivals))
+
+
 def test_early_emission_accounts_for_every_event_in_order(spark, odd_tables):
     records = grouped(rows_of(predictive_conflation(spark, odd_tables.folder)), "id")
     for key, events in grouped(odd_tables.pushed, "id").items():
         remaining = timers.in_order(events, "arrived_at")
         for record in sorted(records[key], key=lambda row: row["record_no"]):
-            last, remaining = remaining[record["total_events"] - 1], remaining[record["total_events"] :]
+            size = record["total_events"]
+            last, remaining = remaining[size - 1], remaining[size:]
             assert record["last_event_timestamp"] == last["event_ts"]
             assert record["final_payload"] == last["payload"]
         assert not remaining
@@ -154,7 +174,7 @@ def test_the_forecast_beats_yesterday(spark, sample_tables):
 def test_the_forecast_ignores_the_day_that_it_forecasts(spark):
     past = [("a", day * 86_400) for day in (0, 0, 1, 2, 2, 2)]
     quiet, busy = (
-        forecast_last_day(events_frame(spark, *past, *[("a", 3 * 86_400)] * load)) for load in (1, 50)
+        forecast_last_day(events_frame(spark, *past, *[("a", 3 * 86_400)] * n)) for n in (1, 50)
     )
     columns = ("hour_start", "forecast_events")
     assert tuples(quiet, *columns) == tuples(busy, *columns)

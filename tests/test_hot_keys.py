@@ -70,9 +70,20 @@ def test_even_keys_are_left_whole(spark):
     assert Timeline.of(rows, ["key"], ["seq"]).is_hot is None
 
 
+def test_thousands_of_cuts_keep_the_plan_small(spark, capsys):
+    with conf(spark, {"spark.sql.shuffle.partitions": "4096"}):
+        sliced = Timeline.of(spark.range(ROWS).withColumn("key", F.col("id") % 2), ["key"], ["id"])
+    scanned = sliced.scan(before=timeline.sum_before(F.lit(1)))
+    scanned.explain()
+    assert len(capsys.readouterr().out) < 100_000
+    assert sliced.rows.select("slice").distinct().count() > 10_000
+    assert scanned.filter("before != id DIV 2").isEmpty()
+
+
 def test_percentiles_of_one_huge_group_are_exact(spark):
-    values = distribution(spark.range(1, ROWS + 1).withColumn("key", F.lit(0)), ["key"], F.col("id"))
-    assert tuples(values.agg(percentile(1), percentile(50), percentile(100))) == [(300, 15000, ROWS)]
+    rows = spark.range(1, ROWS + 1).withColumn("key", F.lit(0))
+    percentiles = distribution(rows, ["key"], F.col("id")).agg(*map(percentile, (1, 50, 100)))
+    assert tuples(percentiles) == [(300, 15_000, ROWS)]
 
 
 @pytest.mark.parametrize("limit", [1, 2, 7, 50, None])
@@ -84,8 +95,8 @@ def test_cuts_may_fall_anywhere_in_a_burst(spark, limit):
     events = events_frame(spark, *arrivals)
 
     expected = (
-        group.record(clock_skew_events=len(group.skewed()), out_of_order_events=len(group.overtaken()))
-        for group in run_timers(rows_of(events), "arrived_at", 30 * SECOND, limit or NEVER)
+        g.record(clock_skew_events=len(g.skewed()), out_of_order_events=len(g.overtaken()))
+        for g in run_timers(rows_of(events), "arrived_at", 30 * SECOND, limit or NEVER)
     )
     records = conflate_capped(events, Settings(max_events_per_id=limit), ARRIVAL_TIME)
     columns = [*RECORD_COLUMNS, *WARNING_COUNTS, "record_no", "emit_reason"]

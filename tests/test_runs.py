@@ -13,10 +13,12 @@ from lull.operators.items import COMPACT_COLUMNS, flattened
 from lull.plans import rebuilds
 from lull.plans.daily import DailyConflation
 from lull.plans.file_runs import RunReport, run_each_file
+from lull.plans.ingestion import rebuild_dead_letters
 from lull.plans.log_upkeep import reconcile
 from lull.queries.common import STOP, load_logged_envelopes, load_stored_items, pushed_events
 from lull.sinks.emitters import ItemTable
 from lull.sinks.keyed import KeyedTable
+from lull.sources.files import judged_elements
 from lull.sources.tables import read_table
 from tests.support import events_frame, tuples
 
@@ -78,6 +80,21 @@ def test_a_backfill_from_line_files_can_be_rerun(spark, tmp_path):
     assert tuples(letters.read(), "event_data") == [("{made-up bad line",)]
 
 
+def test_a_large_file_is_validated_whole_by_several_tasks(spark, tmp_path):
+    (tmp_path / "export.json").write_text(json.dumps([event("a", 1, n=n) for n in range(60_000)]))
+    judged = judged_elements(read_event_files(spark, str(tmp_path)))
+    tasks = judged.withColumn("task", F.spark_partition_id())
+    in_place = F.count_if(F.col("payload") == F.format_string('{"n":%d}', "pos"))
+    valid, task_count = tasks.agg(in_place, F.count_distinct("task")).first()
+    assert valid == 60_000 and task_count > 1
+
+
+def test_rebuilding_the_dead_letters_adds_no_second_copy(spark, tmp_path, odd_tables):
+    messages = read_table(spark, odd_tables.folder, "feed_messages")
+    first, second = (rebuild_dead_letters(messages, Table(spark, str(tmp_path))) for _ in range(2))
+    assert 0 < first == second == Table(spark, str(tmp_path)).read().count()
+
+
 def test_a_file_run_leaves_earlier_envelopes_as_they_were(spark, tmp_path, sample_tables):
     sink = EnvelopeFolder(spark, f"{tmp_path}/out")
     load_logged_envelopes(spark, sample_tables.folder, sink.table)
@@ -104,7 +121,8 @@ def test_merging_the_log_again_changes_no_item(spark, tmp_path, odd_tables):
     log = read_table(spark, odd_tables.folder, "put_item_log")
     merged = tuples(reconcile(log, items, damaged), *COMPACT_COLUMNS)
     assert tuples(items.read()) == merged
-    assert set(tuples(reconcile(log, items, damaged), "merge_action")) == {("kept",), ("untouched",)}
+    actions = tuples(reconcile(log, items, damaged), "merge_action")
+    assert set(actions) == {("kept",), ("untouched",)}
     assert damaged.read().count() == log.count() - len(odd_tables.entries)
 
 

@@ -67,7 +67,8 @@ def test_ids_are_trimmed_text(spark):
 def test_each_repair_is_applied_once(spark):
     broken = GOOD | {"timestamp": 1735741385000, "payload": '{"n": 1}'}
     twice = json.dumps(json.dumps(broken))
-    result = judged(spark, twice, json.dumps(twice), GOOD | {"timestamp": 1735741385e9}, repair=True)
+    in_nanoseconds = GOOD | {"timestamp": 1735741385e9}
+    result = judged(spark, twice, json.dumps(twice), in_nanoseconds, repair=True)
     assert tuples(result, "msg_no", "outcome", "event_ts", "payload") == [
         (0, "valid", at(5), '{"n":1}'),
         (1, "not_object", None, None),
@@ -84,7 +85,9 @@ def damaged(draw, document):
     return text[:start] + junk + text[start + draw(st.integers(0, 2)) :]
 
 
-FUZZ = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck), database=None)
+FUZZ = settings(
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 @FUZZ
