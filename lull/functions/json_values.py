@@ -30,7 +30,8 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
     is_sole = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
-    return _with_first(rows, name, pair, F.when(is_sole, F.variant_get("_pair", "$[0]", "variant")))
+    value = F.when(is_sole & F.is_valid_utf8(text), F.variant_get("_pair", "$[0]", "variant"))
+    return _with_first(rows, name, pair, value)
 
 
 def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -43,7 +44,7 @@ def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
     wrapped = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
     pair = F.from_json(wrapped, "array<array<variant>>", _STRICT)
     is_sole = F.get(F.get("_pair", 1), 0).try_cast("bigint") == checksum
-    return _with_first(rows, name, pair, F.when(is_sole, F.get("_pair", 0)))
+    return _with_first(rows, name, pair, F.when(is_sole & F.is_valid_utf8(text), F.get("_pair", 0)))
 
 
 def _with_first(rows: DataFrame, name: str, pair: Column, first: Column) -> DataFrame:

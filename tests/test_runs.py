@@ -58,8 +58,9 @@ def test_missing_and_unreadable_input_is_empty(spark, tmp_path):
     (inbox / "text.json").write_text("not json")
     (inbox / "object.json").write_text(json.dumps(event("a", 1)))
     (inbox / "cut.json").write_text(json.dumps([event("a", 1), event("a", 2)])[:-9])
+    (inbox / "latin.json").write_bytes(b'[{"id": "\xfc", "timestamp": 1, "payload": {}}]')
     unreadable = run(RunConfig(), read_event_files(spark, str(inbox)), str(tmp_path / "out"))
-    assert unreadable == RunReport(3, 0, 0, 0, 0, 0)
+    assert unreadable == RunReport(4, 0, 0, 0, 0, 0)
 
 
 @pytest.mark.parametrize("text", [None, "{", "[]"])
