@@ -68,12 +68,13 @@ class ItemTable:
         self, spark: SparkSession, path: str, runs: Sequence[str] = (), extra: Sequence[str] = ()
     ) -> None:
         self.table = KeyedTable(spark, path)
+        self.items_written = 0
         self._runs = runs
         self._extra = extra
 
     def __call__(self, records: DataFrame, label: str | None = None) -> None:
         last_puts = latest_per_key(records, ["id"], [*self._runs, emission_order(records)])
-        self.table.put(to_compact_items(last_puts, self._extra), label)
+        self.items_written += self.table.put(to_compact_items(last_puts, self._extra), label)
 
 
 class RecordLog:

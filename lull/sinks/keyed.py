@@ -11,6 +11,7 @@ from lull.operators.latest import latest_per_key
 from lull.sinks.table import Table
 
 _DELETED = "is_deleted"
+_MAX_BROADCAST_BYTES = 64 << 20
 
 
 class KeyedTable:
@@ -62,7 +63,8 @@ class KeyedTable:
         if where is not None:
             rows = rows.filter(where)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            wanted = _broadcast_if_small(matching.distinct())
+            rows = rows.join(wanted, matching.columns, "left_semi")
         if len(commits) > 1:
             rows = latest_per_key(rows, self.keys, ["commit"])
         return rows.filter(~F.col(_DELETED).eqNullSafe(True)).select(newest.columns)
@@ -74,3 +76,9 @@ class KeyedTable:
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.keys[-1])
+
+
+def _broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure the keys to look up; if they are few, the table need not be shuffled to meet them."""
+    size = keys.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+    return F.broadcast(keys) if size <= _MAX_BROADCAST_BYTES else keys

@@ -31,7 +31,7 @@ class Replay:
     """
 
     def __init__(
-        self, log: DataFrame, clock: str, stops: Sequence[datetime] = (), deliveries: int = 2
+        self, log: DataFrame, clock: str, stops: Sequence[datetime] = (), deliveries: int = 3
     ) -> None:
         self._spark = log.sparkSession
         self._schema = log.schema
@@ -84,7 +84,7 @@ class Replay:
 class FileReplay(Replay):
     """Plays a table of ``file_id``, ``landed_at`` and ``file_text`` back as one file per row."""
 
-    def __init__(self, files: DataFrame, deliveries: int = 2) -> None:
+    def __init__(self, files: DataFrame, deliveries: int = 3) -> None:
         super().__init__(files, "landed_at", deliveries=deliveries)
 
     def stream(self) -> DataFrame:

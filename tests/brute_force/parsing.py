@@ -61,7 +61,7 @@ def shaped_time(text, shape):
 def unix_time(number, unit=SECOND):
     if abs(number) > 10**18:
         return None
-    instant = round(Decimal(repr(number + 0)) * unit)
+    instant = round(Decimal(repr(number) if isinstance(number, float) else number) * unit)
     in_calendar = micros("0001-01-01") <= instant <= micros("9999-12-31T23:59:59.999999")
     return instant if in_calendar else None
 

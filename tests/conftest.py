@@ -9,14 +9,17 @@ from tests.made_up_tables import odd_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone changes to summer time within the tested week."""
+    """A session that retries failed tasks, in a zone whose clocks change in the tested week."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
+        # Lets the many sessions of the tests share compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -70,7 +70,7 @@ def results(request, spark):
     """Runs the selected jobs a few at a time; on small data each mostly waits for planning."""
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["dataset"]): pool.submit(
             run_job,
