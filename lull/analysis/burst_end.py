@@ -7,6 +7,7 @@ action, so rare combinations do no harm. Training is one aggregation and scoring
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -20,6 +21,8 @@ from lull.operators.timeline import Timeline, following, previous
 from lull.session import materialize
 from lull.settings import DEFAULT_INTERVAL
 
+DEFAULT_GRACE = 1.0
+
 # Seconds since the previous event that separate the classes of pace within a burst.
 _PACE_BOUNDS = (0.01, 0.3, 3.0)
 _PRIOR_WEIGHT = 30
@@ -30,7 +33,11 @@ _SALTS = 64
 
 
 def labelled_arrivals(events: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFrame:
-    """One row per distinct event with its ``action_key``, ``pace`` and label ``is_last``."""
+    """One row per distinct event, with features and labels.
+
+    The features ``action_key`` and ``pace`` are known on arrival. The labels ``next_gap_us``, the
+    time until the id's next event if there is one, and ``is_last`` are known only afterwards.
+    """
     timeline = Timeline.of(events, ["id"], [ARRIVAL_TIME, "seq"]).transform(
         lambda rows: _with_action_key(rows).drop("payload")
     )
@@ -40,7 +47,8 @@ def labelled_arrivals(events: DataFrame, interval: float = DEFAULT_INTERVAL) ->
     bounds_passed = sum((since > to_micros(bound)).cast("int") for bound in _PACE_BOUNDS)
     pace = F.when(since <= to_micros(interval), bounds_passed).otherwise(-1)
     is_last = until.isNull() | (until > to_micros(interval))
-    return scanned.withColumns({"pace": pace, "is_last": is_last}).drop("before", "after")
+    labelled = scanned.withColumns({"pace": pace, "next_gap_us": until, "is_last": is_last})
+    return labelled.drop("before", "after")
 
 
 @dataclass(frozen=True)
@@ -108,16 +116,49 @@ class EarlyEmission:
     model: BurstEndModel
     active_from: datetime
     threshold: float = 0.75
-    grace: float = 1.0
+    grace: float = DEFAULT_GRACE
 
     def __call__(self, events: DataFrame) -> DataFrame:
         """Add ``interval_us``, which is null for the events that keep the normal timer."""
-        is_likely = (F.col("p_last") >= self.threshold) & (F.col(ARRIVAL_TIME) >= self.active_from)
-        interval = F.when(is_likely, to_micros(self.grace)).alias("interval_us")
-        return self.model.score(_with_action_key(events)).select(*events.columns, interval)
+        is_active = F.col(ARRIVAL_TIME) >= self.active_from
+        scored = self.model.score(_with_action_key(events, F.when(is_active, F.col("payload"))))
+        interval = F.when(is_active & (F.col("p_last") >= self.threshold), to_micros(self.grace))
+        return scored.select(*events.columns, interval.alias("interval_us"))
+
+
+def compare_thresholds(
+    model: BurstEndModel,
+    arrivals: DataFrame,
+    thresholds: Sequence[float],
+    interval: float = DEFAULT_INTERVAL,
+    grace: float = DEFAULT_GRACE,
+) -> DataFrame:
+    """What :class:`EarlyEmission` would do to :func:`labelled_arrivals` at each threshold.
+
+    Of the ``bursts``, ``hastened_records`` end sooner; ``mean_seconds_saved`` is the mean over all
+    of them. ``extra_records`` counts the wrong guesses, each of which splits a burst. The event
+    limit is left out of account.
+    """
+    is_last, bursts = F.col("is_last"), F.count_if("is_last")
+    splits = ~is_last & (F.col("next_gap_us") > to_micros(grace))
+
+    def outcome(threshold: float) -> Column:
+        is_shortened = F.col("p_last") >= threshold
+        hastened = F.count_if(is_shortened & is_last)
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            bursts.alias("bursts"),
+            hastened.alias("hastened_records"),
+            F.count_if(is_shortened & splits).alias("extra_records"),
+            F.try_divide(hastened * (interval - grace), bursts).alias("mean_seconds_saved"),
+        )
+
+    scored = model.score(arrivals.drop("pace"))
+    outcomes = scored.agg(F.array(*map(outcome, thresholds)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes")).filter(F.col("bursts") > 0)
 
 
-def _with_action_key(events: DataFrame) -> DataFrame:
+def _with_action_key(events: DataFrame, payload: Column | None = None) -> DataFrame:
     """Hash the action, so that model rows have a fixed size and events without one form a group."""
-    with_action = with_string_member(events, "action")
+    with_action = with_string_member(events, "action", payload)
     return with_action.withColumn("action_key", F.xxhash64("action")).drop("action")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lull.functions.instants import DAY, HOUR, floor_to, micros_between, shifted
 
 
-def forecast_last_day(rows: DataFrame, history_days: int = 7, recency: float = 0.25) -> DataFrame:
+def forecast_last_day(rows: DataFrame, history_days: int = 7, recency: float = 0.5) -> DataFrame:
     """Forecast each hour of the log's last UTC day from the days before it, beside the actual load.
 
     The forecast blends the median of the same hour over ``history_days``, which ignores a one-off

@@ -9,9 +9,9 @@ from lull.functions.columns import with_costly
 from lull.functions.json_values import member, members, string_value, with_json
 
 
-def with_string_member(events: DataFrame, name: str) -> DataFrame:
+def with_string_member(events: DataFrame, name: str, payload: Column | None = None) -> DataFrame:
     """Add the column ``name``: the payload's top-level string of that name, or null."""
-    parsed = with_json(events, "_payload", F.col("payload"))
+    parsed = with_json(events, "_payload", F.col("payload") if payload is None else payload)
     text = {name: string_value(F.col("_member"))}
     extracted = with_costly(parsed, _member=member(F.col("_payload"), name), **text)
     return extracted.drop("_payload", "_member")

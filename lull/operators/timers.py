@@ -2,8 +2,8 @@
 
 Cutting a burst after every n-th event, or comparing an event with the one before it, needs each
 event's exact place in its burst. :func:`trace` works that out with windows over a
-:class:`~lull.operators.timeline.Timeline`, and :func:`records_of` folds the traced events into
-records. Where neither is needed, :mod:`lull.operators.bursts` shuffles far less.
+:class:`~lull.operators.timeline.Timeline`, and :func:`records_of` folds the events into records.
+Where neither is needed, :mod:`lull.operators.bursts` shuffles far less.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def conflate_capped(
     A full group is forced out (``emit_reason`` ``cap``) by the next event that comes in time, so a
     burst of exactly the limit still ends as ``idle``.
     """
-    return records_of(trace(event_timeline(events, clock, keys), settings), keys)
+    return records_of(event_timeline(events, clock, keys), settings)
 
 
 def conflate_run(
@@ -49,8 +49,7 @@ def conflate_run(
     No timer can fire between such events, so only the event limit cuts. Forced records go out at
     ``started_at``, which must be the same for all events of a key, the others one interval later.
     """
-    timeline = event_timeline(events, EVENT_TIME, keys, at=started_at)
-    return records_of(trace(timeline, settings), keys)
+    return records_of(event_timeline(events, EVENT_TIME, keys, at=started_at), settings)
 
 
 def lineage(
@@ -112,10 +111,13 @@ def event_timeline(
     return Timeline.of(rows.withColumn("is_new", F.col("held").isNull()), keys, ["is_new", *order])
 
 
-def trace(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
+def trace(
+    timeline: Timeline, settings: Settings = DEFAULTS, notable: Column | None = None
+) -> DataFrame:
     """Follow every event of an :func:`event_timeline` through its key's timer.
 
-    Added columns:
+    If ``notable`` is given, only the events that meet it or open a group are returned. The added
+    columns are:
 
     ``record_no``, ``pos``
         the event's group, from 1 per key, and its place in the group, from 1
@@ -152,9 +154,9 @@ def trace(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
     goes_on = F.coalesce(F.col("next_at") <= F.col("timer_due"), F.lit(False))
     before = F.when(~opens, F.col("previous"))
     jump = F.coalesce(micros_between(before["event_ts"], "event_ts"), F.lit(0))
-    return placed.select(
+    traced = placed.select(
         *rows.columns,
-        (F.col("records_before") + F.count_if(opens).over(rows_so_far(window))).alias("record_no"),
+        "records_before",
         pos.alias("pos"),
         opens.alias("opens_group"),
         F.when(~goes_on, "idle").when(pos == limit, "cap").alias("emit_reason"),
@@ -166,10 +168,17 @@ def trace(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
         (F.abs(jump) > to_micros(settings.clock_skew_tolerance)).alias("is_skewed"),
         (jump < 0).alias("is_out_of_order"),
     )
+    if notable is not None:
+        traced = traced.filter(F.col("opens_group") | notable)
+    record_no = F.col("records_before") + F.count_if("opens_group").over(rows_so_far(window))
+    return traced.withColumn("record_no", record_no).drop("records_before")
 
 
-def records_of(traced: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """Fold traced events into groups with their warning counts, emission time and reason."""
+def records_of(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
+    """The groups of an :func:`event_timeline`, with warning counts, emission time and reason."""
+    # A group is fully described by its first and last event and those that raise a warning.
+    closes = F.col("emit_reason").isNotNull()
+    traced = trace(timeline, settings, closes | F.col("is_skewed") | F.col("is_out_of_order"))
     opening = F.struct(
         *(_held_or(traced, name, F.col(own)).alias(name) for name, own in zip(FIRST_EVENT, _EVENT))
     )
@@ -178,19 +187,21 @@ def records_of(traced: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         F.col("held_until").alias("conflation_timestamp"),
         "emit_reason",
     )
-    counts = {
-        "total_events": F.lit(1),
-        "clock_skew_events": F.col("is_skewed").cast("int"),
-        "out_of_order_events": F.col("is_out_of_order").cast("int"),
-    }
+    beyond_limit = _held_or(traced, "total_events", F.col("pos")) - F.col("pos")
+    warnings = (
+        F.sum(_held_or(traced, count, F.col(flag).cast("int"))).alias(count)
+        for count, flag in zip(WARNING_COUNTS, ("is_skewed", "is_out_of_order"))
+    )
+    keys = [*timeline.keys, "record_no"]
     return (
-        traced.groupBy(*keys, "record_no")
+        traced.groupBy(keys)
         .agg(
             F.max(F.when(F.col("opens_group"), opening)).alias("opening"),
-            F.max(F.when(F.col("emit_reason").isNotNull(), closing)).alias("closing"),
-            *(F.sum(_held_or(traced, name, one)).alias(name) for name, one in counts.items()),
+            F.max(F.when(closes, closing)).alias("closing"),
+            (F.max("pos") + F.max(beyond_limit)).alias("total_events"),
+            *warnings,
         )
-        .select(*keys, "record_no", "opening.*", "closing.*", *counts)
+        .select(*keys, "opening.*", "closing.*", "total_events", *WARNING_COUNTS)
     )
 
 

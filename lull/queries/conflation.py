@@ -20,7 +20,7 @@ from lull.operators.changes import RECORD_KEY
 from lull.operators.cleaning import deduplicated
 from lull.operators.payloads import with_string_member
 from lull.operators.takeover import newest_copies, resume
-from lull.operators.timers import event_timeline, lineage, records_of, trace
+from lull.operators.timers import event_timeline, lineage, records_of
 from lull.plans import rebuilds
 from lull.plans.daily import DailyConflation
 from lull.queries.common import RESTART, STOP, Workspace, pushed_events
@@ -64,7 +64,7 @@ def conflate_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Event-time records under the default event limit and under a limit of 100."""
     timeline = event_timeline(pushed_events(spark, sf_dir), EVENT_TIME)
     per_limit = (
-        records_of(trace(timeline, Settings(max_events_per_id=limit))).select(
+        records_of(timeline, Settings(max_events_per_id=limit)).select(
             F.lit(limit).alias("max_events"), "id", "record_no", *RECORD_COLUMNS[1:], "emit_reason"
         )
         for limit in (DEFAULT_MAX_EVENTS, 100)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lull.analysis import sketches, tuning
-from lull.analysis.burst_end import BurstEndModel, labelled_arrivals
+from lull.analysis.burst_end import BurstEndModel, compare_thresholds, labelled_arrivals
 from lull.analysis.forecast import forecast_last_day
 from lull.analysis.gap_mixture import fit_mixture
 from lull.queries.common import END_OF_TRAINING, Workspace, pushed_events
@@ -46,12 +46,23 @@ def learn_interval_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_burst_end(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each event after the training period, the probability that its id now goes idle."""
-    arrivals = materialize(labelled_arrivals(pushed_events(spark, sf_dir)))
-    model = BurstEndModel.fit(arrivals, END_OF_TRAINING)
-    held_out = arrivals.filter(F.col("arrived_at") >= END_OF_TRAINING)
+    model, held_out = _burst_end_model(spark, sf_dir)
     return model.score(held_out).select("seq", "id", "is_last", "p_last")
 
 
+def early_emission_tradeoff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time saved against extra records on held-out traffic, to choose when to emit early."""
+    model, held_out = _burst_end_model(spark, sf_dir)
+    return compare_thresholds(model, held_out, (0.2, 0.3, 0.5, 0.7, 0.75, 0.8, 0.9))
+
+
 def forecast_hourly_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The forecast and the actual load for each hour of the log's last day."""
     return forecast_last_day(read_table(spark, sf_dir, "object_events"))
+
+
+def _burst_end_model(spark: SparkSession, sf_dir: str) -> tuple[BurstEndModel, DataFrame]:
+    """The model of the training period, and the labelled arrivals after it."""
+    arrivals = materialize(labelled_arrivals(pushed_events(spark, sf_dir)))
+    held_out = arrivals.filter(F.col("arrived_at") >= END_OF_TRAINING)
+    return BurstEndModel.fit(arrivals, END_OF_TRAINING), held_out

@@ -87,10 +87,13 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        attempts = self._attempts()
-        unknown = set(attempts) - self._finished
-        self._finished.update(c for c in unknown if self.folder.exists(f"{c.name}/_SUCCESS"))
-        return [commit for commit in attempts if commit in self._finished]
+        finished = [
+            commit
+            for commit in self._attempts()
+            if commit in self._finished or self.folder.exists(f"{commit.name}/_SUCCESS")
+        ]
+        self._finished = set(finished)
+        return finished
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the present content."""

@@ -166,24 +166,25 @@ class ConflationService:
         """All groups, finished or not, after running ``events`` through the pending timers."""
         pending = self.pending() if self._groups.commits() else None
         all_at = None if at is None else F.lit(at)
-        traces, outcomes = [], []
+        timelines, outcomes = [], []
         for period in periods:
             arrivals = usable(events).withColumn("seq", F.col("seq").cast("long"))
             if len(periods) > 1:
                 arrivals = arrivals.filter(F.col(ARRIVAL_TIME).between(period.first, period.last))
             timeline = event_timeline(arrivals, ARRIVAL_TIME, pending=pending, at=all_at)
-            traces.append(trace(timeline, period.settings))
+            timelines.append(timeline)
             # An event may still arrive at the very instant at which a timer is due.
             not_fired = F.col("conflation_timestamp") >= period.last
             is_pending = (F.col("emit_reason") == "idle") & not_fired
-            groups = records_of(traces[-1]).withColumns(
-                {"period": F.lit(len(traces)), "is_pending": is_pending}
+            groups = records_of(timeline, period.settings).withColumns(
+                {"period": F.lit(len(timelines)), "is_pending": is_pending}
             )
             if period is not periods[-1]:
                 groups = materialize(groups)
                 pending, groups = _as_pending(groups), groups.filter(~F.col("is_pending"))
             outcomes.append(groups)
         if self._monitor is not None:
+            traces = (trace(line, period.settings) for line, period in zip(timelines, periods))
             self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
         return reduce(DataFrame.unionByName, outcomes)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lull.analysis import sketches
-from lull.analysis.burst_end import BurstEndModel, labelled_arrivals
+from lull.analysis.burst_end import BurstEndModel, EarlyEmission, labelled_arrivals
 from lull.analysis.forecast import forecast_last_day
 from lull.analysis.gap_mixture import fit_mixture
 from lull.queries import estimates
@@ -143,8 +143,9 @@ def test_early_emission_accounts_for_every_event_in_order(spark, odd_tables):
         assert not remaining
 
 
-def test_early_emission_saves_much_time_for_few_extra_records(spark, sample_tables):
-    records = rows_of(predictive_conflation(spark, sample_tables.folder))
+def test_early_emission_saves_much_time_for_the_few_extra_records_foreseen(spark, sample_tables):
+    folder = sample_tables.folder
+    records = rows_of(predictive_conflation(spark, folder))
     later = [row for row in records if row["conflation_timestamp"] >= timers.END_OF_TRAINING]
     plain = run_timers(sample_tables.pushed, "arrived_at")
     plain_count = sum(group.emitted_at >= timers.END_OF_TRAINING for group in plain)
@@ -152,6 +153,21 @@ def test_early_emission_saves_much_time_for_few_extra_records(spark, sample_tabl
     assert plain_count <= len(later) <= 1.15 * plain_count
     assert fmean(row["seconds_saved"] for row in later) > 5
 
+    outcomes = grouped(rows_of(estimates.early_emission_tradeoff(spark, folder)), "threshold")
+    (foreseen,) = outcomes[EarlyEmission.threshold]
+    early = sum(row["emit_reason"] == "predicted" for row in records)
+    assert foreseen["extra_records"] == len(records) - len(plain)
+    assert foreseen["extra_records"] + foreseen["hastened_records"] == early
+
+
+def test_a_higher_threshold_hastens_and_splits_fewer_bursts(spark, odd_tables):
+    _, bursts, hastened, extra, _ = zip(
+        *tuples(estimates.early_emission_tradeoff(spark, odd_tables.folder))
+    )
+    assert set(bursts) == {sum(row["is_last"] for row in labelled(odd_tables)[1])}
+    assert hastened[0] > 0 and list(hastened) == sorted(hastened, reverse=True)
+    assert extra[0] > 0 and list(extra) == sorted(extra, reverse=True)
+
 
 def test_the_forecast_covers_the_last_day(spark, tables):
     load = Counter(floor(row["arrived_at"], HOUR) for row in tables["object_events"])

@@ -20,6 +20,7 @@ ESTIMATES = {
     "approx_gap_quantiles",
     "approx_heavy_ids",
     "approx_unique_ids",
+    "early_emission_tradeoff",
     "forecast_hourly_load",
     "predict_burst_end",
     "predictive_conflation",
