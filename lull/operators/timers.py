@@ -76,7 +76,8 @@ def lineage(
         is_tail = F.col("tail.record_no") == F.col("record_no")
         ending = F.when(is_tail, F.col("tail.ending")).otherwise(ending)
     return ended.select(
-        *events.columns,
+        "id",
+        *_known_columns(events),
         "record_no",
         "pos",
         ending["pos"].alias("total_events"),
@@ -93,7 +94,7 @@ def event_timeline(
     pending: DataFrame | None = None,
     at: Column | None = None,
 ) -> Timeline:
-    """Put each key's events in the order of ``clock`` and ``seq``.
+    """Put each key's events in the order of ``clock`` and ``seq``, without foreign columns.
 
     Args:
         events: may carry ``interval_us`` to give single events a timer length of their own.
@@ -101,7 +102,8 @@ def event_timeline(
             event and has the rest of the group in the struct ``held``.
         at: when the events reach the timers, if they do so all at once and not at ``clock``.
     """
-    rows = events.withColumn("at", F.col(clock) if at is None else at)
+    timer_clock = F.col(clock) if at is None else at
+    rows = events.select(*keys, *_known_columns(events), timer_clock.alias("at"))
     order = ["at" if at is None else clock, "seq"]
     if pending is None:
         return Timeline.of(rows, keys, order)
@@ -227,6 +229,11 @@ def emission_order(records: DataFrame) -> str:
     return next(name for name in candidates if name in records.columns)
 
 
+def _known_columns(events: DataFrame) -> list[str]:
+    known = ("seq", "event_ts", "arrived_at", "payload", "interval_us")
+    return [name for name in known if name in events.columns]
+
+
 def _held_or(rows: DataFrame, field: str, own: Column) -> Column:
     """A field of the pending group that a row stands for, or else the event's own value."""
     return F.coalesce(F.col("held")[field], own) if "held" in rows.columns else own

@@ -79,6 +79,12 @@ def test_a_full_group_is_forced_out_by_the_next_event_only(spark):
     ]
 
 
+def test_a_callers_own_columns_do_not_interfere(spark):
+    events = events_frame(spark, *OUT_OF_ORDER)
+    wider = events.withColumns(dict.fromkeys(("pos", "at", "held", "slice", "weight"), F.lit("x")))
+    assert tuples(conflate_capped(wider)) == tuples(conflate_capped(events))
+
+
 def test_no_warning_is_raised_across_a_forced_cut(spark):
     events = events_frame(spark, ("a", 1000, 0), ("a", 0, 1), ("a", -1000, 2))
     records = conflate_capped(events, Settings(max_events_per_id=2), ARRIVAL_TIME)

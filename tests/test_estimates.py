@@ -160,11 +160,14 @@ def test_early_emission_saves_much_time_for_the_few_extra_records_foreseen(spark
     assert foreseen["extra_records"] + foreseen["hastened_records"] == early
 
 
-def test_a_higher_threshold_hastens_and_splits_fewer_bursts(spark, odd_tables):
-    _, bursts, hastened, extra, _ = zip(
-        *tuples(estimates.early_emission_tradeoff(spark, odd_tables.folder))
-    )
-    assert set(bursts) == {sum(row["is_last"] for row in labelled(odd_tables)[1])}
+def test_every_threshold_is_tried_on_all_held_out_bursts(spark, tables):
+    bursts = tuples(estimates.early_emission_tradeoff(spark, tables.folder), "bursts")
+    assert bursts == [(sum(row["is_last"] for row in labelled(tables)[1]),)] * 7
+
+
+def test_a_higher_threshold_hastens_and_splits_fewer_bursts(spark, sample_tables):
+    outcomes = tuples(estimates.early_emission_tradeoff(spark, sample_tables.folder))
+    _, _, hastened, extra, _ = zip(*outcomes)
     assert hastened[0] > 0 and list(hastened) == sorted(hastened, reverse=True)
     assert extra[0] > 0 and list(extra) == sorted(extra, reverse=True)
 
