@@ -1,4 +1,4 @@
-"""Event conflation on Apache Spark: one record per burst of an id's events."""
+"""One record per burst of an id's events, on Apache Spark."""
 
 from lull.operators.bursts import (
     ARRIVAL_TIME,
