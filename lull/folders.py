@@ -16,6 +16,11 @@ def safe_name(text: str) -> str:
     return encoded or "%"
 
 
+def literally(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the file system that Spark resolves ``path`` to."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lull.functions.instants import iso_text
-from lull.operators.items import DEFAULT_TABLE_NAME, to_compact_items, to_envelopes
+from lull.operators.items import DEFAULT_TABLE_NAME, ENVELOPE_SCHEMA, to_compact_items, to_envelopes
 from lull.operators.latest import latest_per_key
 from lull.operators.timers import emission_order
 from lull.session import cached
@@ -44,7 +44,7 @@ class EnvelopeFolder:
         overwrite: bool = False,
         extra: Sequence[str] = (),
     ) -> None:
-        self.table = Table(spark, path, "json")
+        self.table = Table(spark, path, "json", None if extra else ENVELOPE_SCHEMA)
         self.records_written = 0
         self._table_name = table_name
         self._replace_next = overwrite

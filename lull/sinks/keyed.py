@@ -11,7 +11,7 @@ from lull.operators.latest import latest_per_key
 from lull.sinks.table import Table
 
 _DELETED = "is_deleted"
-_MAX_BROADCAST_BYTES = 64 << 20
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 class KeyedTable:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lull.folders import Folder
+from lull.folders import Folder, literally
 from lull.session import PARQUET_CONF, defaults, small_table
 
 _COMMIT = re.compile(r"commit=([0-9]{10})-(append|replace)-([A-Za-z0-9_.-]+)")
@@ -82,7 +82,7 @@ class Table:
             if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
             return small_table(self.spark, [], schema).withColumn("commit", F.lit(""))
-        paths = [f"{self.folder.path}/{commit.name}" for commit in commits]
+        paths = [literally(f"{self.folder.path}/{commit.name}") for commit in commits]
         return self.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
 
     def commits(self) -> list[Commit]:

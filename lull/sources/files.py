@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lull.folders import Folder
+from lull.folders import Folder, literally
 from lull.functions.json_values import with_json, with_json_array
 from lull.operators.items import ENVELOPE_SCHEMA
 from lull.operators.validation import validate_values
@@ -28,9 +28,9 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
     The columns are ``file_id`` (here the file's URI), ``file_path``, ``landed_at`` and
     ``file_text``.
     """
-    if not Folder(spark, path).matches_anything():
+    if (pattern := _pattern_for(spark, path)) is None:
         return small_table(spark, [], _FILE_SCHEMA)
-    return _as_files(spark.read.options(**_ANY_FILE).text(path, wholetext=True))
+    return _as_files(spark.read.options(**_ANY_FILE).text(pattern, wholetext=True))
 
 
 def stream_event_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -40,14 +40,14 @@ def stream_event_files(spark: SparkSession, path: str, max_files: int | None = N
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """One message per line: its ``body``, and a ``msg_no`` that sorts by file and line."""
-    if not Folder(spark, path).matches_anything():
+    if (pattern := _pattern_for(spark, path)) is None:
         return small_table(spark, [], _LINE_SCHEMA)
     position = F.struct(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    lines = spark.read.options(**_ANY_FILE).text(path)
+    lines = spark.read.options(**_ANY_FILE).text(pattern)
     return lines.select(position.alias("msg_no"), F.col("value").alias("body"))
 
 
@@ -99,6 +99,14 @@ def _exploded(files: DataFrame) -> DataFrame:
     )
 
 
+def _pattern_for(spark: SparkSession, path: str) -> str | None:
+    """Take ``path`` as a name if that exists, or else as a glob; ``None`` if it finds nothing."""
+    folder = Folder(spark, path)
+    if folder.exists():
+        return literally(path)
+    return path if folder.matches_anything() else None
+
+
 def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.options(**_ANY_FILE)
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)

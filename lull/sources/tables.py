@@ -14,7 +14,7 @@ SCHEMAS = {
     "feed_messages": MESSAGE_SCHEMA,
     "input_files": "file_id bigint, file_path string, landed_at timestamp, file_text string",
     "put_item_log": (
-        f"entry_no bigint, operation string, table_name string, item {ITEM_TYPE}, "
+        f"entry_no bigint, operation string, table_name string, item {ITEM_TYPE.lower()}, "
         "written_local string"
     ),
     "stored_items": (
@@ -40,4 +40,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; a table without a declared schema brings its own."""
-    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
+    table = spark.read.load(f"{data_dir}/{name}.parquet", "parquet", SCHEMAS.get(name))
+    if name != "put_item_log":
+        return table
+    # Parquet spells the attributes' type tags in lower case; envelopes have them in upper case.
+    return table.withColumn("item", table["item"].cast(ITEM_TYPE))

@@ -20,7 +20,7 @@ from lull.sinks.emitters import ItemTable
 from lull.sinks.keyed import KeyedTable
 from lull.sources.files import judged_elements
 from lull.sources.tables import read_table
-from tests.support import events_frame, tuples
+from tests.support import conf, events_frame, tuples
 
 
 def event(key, second, **payload):
@@ -63,6 +63,21 @@ def test_missing_and_unreadable_input_is_empty(spark, tmp_path):
     assert unreadable == RunReport(4, 0, 0, 0, 0, 0)
 
 
+@pytest.mark.parametrize(("path", "found"), [("drop[1].json", 1), ("drop*.json", 2), ("x*", 0)])
+def test_input_is_named_literally_or_by_a_pattern(spark, tmp_path, path, found):
+    for name in ("drop[1].json", "drop2.json"):
+        (tmp_path / name).write_text("[]")
+    assert read_event_files(spark, f"{tmp_path}/{path}").count() == found
+
+
+def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
+    lines = [str(number) for number in range(5000)]
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+    with conf(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        messages = read_event_lines(spark, str(tmp_path)).orderBy("msg_no").collect()
+    assert [message["body"] for message in messages] == lines
+
+
 @pytest.mark.parametrize("text", [None, "{", "[]"])
 def test_an_unusable_configuration_file_means_the_defaults(tmp_path, text):
     if text is not None:

@@ -71,6 +71,12 @@ def test_names_from_data_stay_inside_their_folder(spark, tmp_path):
         Table(spark, str(tmp_path)).append(spark.range(1), "../x")
 
 
+def test_a_folder_name_is_no_pattern(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/run[1] {{a,b}}")
+    table.append(spark.range(2))
+    assert table.read().count() == 2
+
+
 def test_a_keyed_table_keeps_the_last_put_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), compact_after=3)
     table.load(pairs(spark, a=1, b=1, c=1))
