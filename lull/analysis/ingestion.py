@@ -60,7 +60,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status and yield and, as ``copy_of``, the first upload with the same text."""
     fingerprinted = with_costly(files, digest=F.sha2("file_text", 256))
     yields = (
-        validate_values(elements_of(fingerprinted), "element")
+        validate_values(elements_of(fingerprinted), "element", "text")
         .groupBy("file_id", "landed_at", "status", "digest")
         .agg(
             F.count("id").alias("successful"),

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from lull.functions.columns import looked_up, with_costly
 from lull.functions.instants import MILLISECOND, iso_text
-from lull.functions.json_values import is_object, json_type, member, with_json, with_unquoted
+from lull.functions.json_values import (
+    is_object,
+    json_type,
+    member,
+    string_value,
+    with_json,
+    with_unquoted,
+)
 from lull.functions.timestamps import event_instant, timestamp_status, unix_instant
 
 VALID = "valid"
@@ -46,13 +53,17 @@ def validate_text(messages: DataFrame, text: str = "body", repair: bool = False)
     for Unix seconds is read as Unix milliseconds.
     """
     parsed = with_json(messages, "_sent", F.col(text))
+    source = F.col(text)
     if repair:
-        parsed = with_unquoted(parsed, "_sent")
-    return _judge(parsed, F.col("_sent"), F.col(text), messages.columns, repair)
+        decoded_once = F.coalesce(string_value(F.col("_sent")), source)
+        parsed = with_unquoted(parsed.withColumn("_source", decoded_once), "_sent")
+        source = F.col("_source")
+    extracted = _with_members(parsed, F.col("_sent"), source, repair)
+    return _judge(extracted, F.col("_sent"), F.col(text), messages.columns)
 
 
-def validate_values(rows: DataFrame, value: str) -> DataFrame:
-    """Judge the ``VARIANT`` column ``value``, which the result replaces with these columns:
+def validate_values(rows: DataFrame, value: str, text: str) -> DataFrame:
+    """Judge a ``VARIANT`` column ``value`` whose JSON is in ``text``. Both are replaced with:
 
     ``outcome``
         ``valid`` or the first rule of :data:`ERRORS` that is broken
@@ -63,8 +74,9 @@ def validate_values(rows: DataFrame, value: str) -> DataFrame:
     ``raw_id``, ``id_is_string``, ``timestamp_status``, ``parsed_ts``
         the id before trimming and the fate of the timestamp, whatever the outcome
     """
-    others = [name for name in rows.columns if name != value]
-    return _judge(rows, F.col(value), F.to_json(value), others, repair=False)
+    others = [name for name in rows.columns if name not in (value, text)]
+    extracted = _with_members(rows, F.col(value), F.col(text), repair=False)
+    return _judge(extracted, F.col(value), F.col(text), others)
 
 
 def validate_typed(rows: DataFrame) -> DataFrame:
@@ -106,9 +118,7 @@ def without_inspection(judged: DataFrame) -> DataFrame:
     return judged.drop(*_INSPECTION_COLUMNS)
 
 
-def _judge(
-    rows: DataFrame, value: Column, original: Column, keep: list[str], repair: bool
-) -> DataFrame:
+def _judge(extracted: DataFrame, value: Column, original: Column, keep: list[str]) -> DataFrame:
     raw_id, id_is_string, time_type = F.col("raw_id"), F.col("id_is_string"), F.col("_time_type")
     payload, instant, outcome = F.col("_payload"), F.col("_instant"), F.col("outcome")
     first_broken_rule = (
@@ -130,13 +140,13 @@ def _judge(
     )
     is_loggable = id_is_string | raw_id.rlike(r"\A-?[1-9]\d*\z")
     is_valid = outcome == VALID
-    judged = with_costly(_with_members(rows, value, repair), outcome=first_broken_rule)
+    judged = with_costly(extracted, outcome=first_broken_rule)
     return judged.select(
         *keep,
         outcome,
         F.when(is_valid, F.col("_id")).alias("id"),
         F.when(is_valid, instant).alias("event_ts"),
-        F.when(is_valid, F.to_json(payload)).alias("payload"),
+        F.when(is_valid, F.coalesce("_payload_text", F.to_json(payload))).alias("payload"),
         F.when(~is_valid, original).alias("event_data"),
         detail.alias("detail"),
         F.when(~is_valid, F.when(is_loggable, raw_id).otherwise(_UNKNOWN_ID)).alias("logged_id"),
@@ -147,20 +157,21 @@ def _judge(
     )
 
 
-def _with_members(rows: DataFrame, value: Column, repair: bool) -> DataFrame:
-    """Extract the three members, and normalise the id and the timestamp."""
-    sent_id, id_type = F.col("_sent_id"), F.col("_id_type")
+def _with_members(rows: DataFrame, value: Column, text: Column, repair: bool) -> DataFrame:
+    """Extract the three members, and normalise the id and the timestamp.
+
+    Types come from ``value``. JSON that is passed on is copied from ``text``, because printing a
+    variant would reorder members and turn ``7.0`` into ``7``.
+    """
+    sent_id, is_string = F.col("_sent_id"), F.col("id_is_string")
     sent_time, time_text, time_type = F.col("_sent_time"), F.col("_time_text"), F.col("_time_type")
-    # A variant prints 7.0 as 7, which is a different id.
-    lost_point = F.when(id_type.rlike(r"\ADECIMAL\((\d|1[0-8]),0\)"), ".0").otherwise("")
-    id_as_json = F.concat(F.to_json(sent_id), lost_point)
-    is_string = F.col("id_is_string")
+    copied_id = F.when(~F.is_variant_null(sent_id), F.col("_id_text"))
+    id_as_json = F.coalesce(copied_id, F.to_json(sent_id))
     extracted = with_costly(
-        rows,
+        rows.select("*", F.json_tuple(text, "id", "payload").alias("_id_text", "_payload_text")),
         _sent_id=member(value, "id"),
-        _id_type=F.schema_of_variant(sent_id),
-        id_is_string=id_type == "STRING",
-        raw_id=F.when(is_string, sent_id.cast("string")).otherwise(id_as_json),
+        id_is_string=F.schema_of_variant(sent_id) == "STRING",
+        raw_id=F.when(is_string, sent_id.cast("string")).when(sent_id.isNotNull(), id_as_json),
         _id=F.btrim("raw_id", F.lit(WHITE_SPACE)),
         _sent_time=member(value, "timestamp"),
         _time_text=sent_time.try_cast("string"),
@@ -172,4 +183,9 @@ def _with_members(rows: DataFrame, value: Column, repair: bool) -> DataFrame:
         return extracted
     as_millis = F.when(time_type == "number", unix_instant(time_text, MILLISECOND))
     repaired = with_costly(with_unquoted(extracted, "_payload"), _as_millis=as_millis)
-    return repaired.withColumn("_instant", F.coalesce("_instant", "_as_millis"))
+    return repaired.withColumns(
+        {
+            "_instant": F.coalesce("_instant", "_as_millis"),
+            "_payload_text": F.get_json_object("_payload_text", "$"),
+        }
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lull.folders import Folder, literally
-from lull.functions.json_values import with_json, with_json_array
+from lull.functions.json_values import is_object, with_json, with_json_array
 from lull.operators.items import ENVELOPE_SCHEMA
 from lull.operators.validation import validate_values
 from lull.session import small_table
@@ -67,11 +67,12 @@ def judged_elements(files: DataFrame) -> DataFrame:
 
     Any other file gives no rows; :func:`elements_of` tells why.
     """
-    return validate_values(elements_of(files).dropna(subset="pos").drop("status"), "element")
+    elements = elements_of(files).dropna(subset="pos").drop("status")
+    return validate_values(elements, "element", "text")
 
 
 def elements_of(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with the file's ``status`` and one row per ``pos`` and ``element``.
+    """Replace ``file_text`` with a ``status`` and one row per ``pos``, ``element`` and ``text``.
 
     The status is ``ok``, ``missing``, ``invalid_json`` or ``not_a_list``. A file without elements
     keeps one row, with a null ``pos``. The elements of large files are spread over many tasks,
@@ -92,10 +93,15 @@ def _exploded(files: DataFrame) -> DataFrame:
         .otherwise("not_a_list")
     )
     others = [name for name in files.columns if name != "file_text"]
+    texts = F.from_json(F.when(is_array, text), "array<string>")
+    pairs = F.arrays_zip(F.col("_array").alias("element"), texts.alias("text"))
+    element = F.col("pair.element")
+    # Objects are copied as they were written; the copy of a string would lack its quotes.
+    element_text = F.when(is_object(element), F.col("pair.text")).otherwise(F.to_json(element))
     return (
-        parsed.select(*others, status.alias("status"), "_array")
-        .select(*others, "status", F.posexplode_outer("_array").alias("pos", "element"))
-        .withColumn("pos", F.col("pos").cast("long"))
+        parsed.select(*others, status.alias("status"), pairs.alias("pairs"))
+        .select(*others, "status", F.posexplode_outer("pairs").alias("pos", "pair"))
+        .select(*others, "status", F.col("pos").cast("long"), element, element_text.alias("text"))
     )
 
 

@@ -57,10 +57,29 @@ def test_the_first_broken_rule_wins(spark):
 
 
 def test_ids_are_trimmed_text(spark):
-    sent = [" a b\u3000", 42, "42", 2**53 + 1, 10**30, 42.0, True, "0", "null", "\u200ba"]
+    sent = [" a b\u3000", 42, "42", 2**53 + 1, 10**50, 42.0, True, "0", "null", "\u200ba"]
     result = judged(spark, *(GOOD | {"id": value} for value in sent))
     assert [key for _, key in tuples(result, "msg_no", "id")] == [
-        *("a b", "42", "42", str(2**53 + 1), str(10**30), "42.0", "true", "0", "null", "\u200ba")
+        *("a b", "42", "42", str(2**53 + 1), str(10**50), "42.0", "true", "0", "null", "\u200ba")
+    ]
+
+
+def test_payloads_keep_their_order_and_their_kinds_of_number(spark):
+    payload = {"z": 7.0, "a": [10**50, -0.0, 0.1], "m": {"y": None, "b": 'quoted "\u00e9"'}}
+    event, compact = GOOD | {"payload": payload}, {"separators": (",", ":"), "ensure_ascii": False}
+    files = small_table(spark, [(1, json.dumps([event]))], "file_id int, file_text string")
+    for result in (judged(spark, event), judged_elements(files)):
+        assert tuples(result, "payload") == [(json.dumps(payload, **compact),)]
+
+
+def test_the_last_of_repeated_members_counts_even_if_it_is_null(spark):
+    start = '{"id": 1, "timestamp": 1, "payload": {"n": 1}, '
+    endings = ('"id": null}', '"payload": null}', '"id": 2, "payload": {"n": 2}}')
+    result = judged(spark, *(start + ending for ending in endings))
+    assert tuples(result, "msg_no", "outcome", "id", "payload") == [
+        (0, "empty_id", None, None),
+        (1, "bad_payload", None, None),
+        (2, "valid", "2", '{"n":2}'),
     ]
 
 
