@@ -1,5 +1,9 @@
 """One record per burst of an id's events, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from lull.operators.bursts import (
     ARRIVAL_TIME,
     EVENT_TIME,
@@ -22,6 +26,9 @@ from lull.sources.typed import events_from
 from lull.streaming.service import ConflationService
 from lull.streaming.sessions import conflate_stream
 
+# Tasks carry the little Python that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ARRIVAL_TIME",
     "EVENT_TIME",

@@ -65,8 +65,8 @@ class Folder:
         if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
-    def remove(self, name: str) -> None:
-        """Delete a subfolder that the caller wrote earlier in this run."""
+    def remove(self, name: str = "") -> None:
+        """Delete the folder, or a subfolder, that the caller wrote earlier in this run."""
         self._fs.delete(self._resolve(name), True)
 
     def remove_on_exit(self) -> None:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lull.folders import Folder
+from lull.folders import Folder, literally
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -32,6 +33,8 @@ PARQUET_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Without this, a cached result keeps every shuffle partition and is written as that many files.
 _CACHE_CONF = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended configuration, overridden by ``conf``."""
@@ -72,14 +75,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
     Later passes then read only the columns they need and survive the loss of any executor. The
-    table is removed when the application exits.
+    table is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
     """
+    return _materialize(rows, _scope.get())
+
+
+def _materialize(rows: DataFrame, scope: list[Folder] | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    folder = Folder(spark, scratch_path(spark, "stage"))
     with defaults(spark, PARQUET_CONF):
-        rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.write.parquet(folder.path)
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(literally(folder.path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of a block, the scratch tables that this thread wrote within it.
+
+    Yields a variant of :func:`materialize` for results that must outlive the block.
+    """
+    outer, made = _scope.get(), []
+    token = _scope.set(made)
+    try:
+        yield lambda rows: _materialize(rows, outer)
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
