@@ -34,6 +34,10 @@ class Folder:
     def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its file system's scheme, which means the same everywhere."""
+        return self._fs.makeQualified(self._resolve()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Tell whether the folder, or the entry ``name`` in it, is there."""
         return self._fs.exists(self._resolve(name))
