@@ -1,10 +1,12 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack."""
 
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,12 +23,19 @@ def literally(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
+def task_file_system(path: str) -> tuple[FileSystem, str]:
+    """Resolve a path as Hadoop writes it for use in a Python task, which has no JVM to ask."""
+    if path.startswith("/"):
+        path = f"file:{path}"
+    # Hadoop has a name of its own for the S3 scheme, and does not escape paths.
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 class Folder:
-    """A folder on the file system that Spark resolves ``path`` to."""
+    """A folder on the Hadoop file system that Spark resolves ``path`` to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._resolve().getFileSystem(hadoop_conf)
@@ -42,19 +51,20 @@ class Folder:
         """Tell whether the folder, or the entry ``name`` in it, is there."""
         return self._fs.exists(self._resolve(name))
 
+    def file_size(self) -> int | None:
+        """The length in bytes if the path names a file, and not a folder or nothing."""
+        path = self._resolve()
+        return self._fs.getFileStatus(path).getLen() if self._fs.isFile(path) else None
+
     def matches_anything(self) -> bool:
         """Tell whether the path, read as a glob pattern, matches a file or folder."""
         return bool(self._fs.globStatus(self._resolve()))
 
-    def names(self, pattern: str) -> list[str]:
+    def names(self, pattern: str, within: str = "") -> list[str]:
         """List, in name order, the entries whose whole name matches a regular expression."""
-        if not self.exists():
-            return []
-        # Fetching the listing as one text avoids several calls into the JVM for every entry.
-        entries = self._fs.listStatus(self._resolve())
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(match[1] for match in re.finditer(f"/({pattern})[,}}]", listing))
+        entries = self._fs.listStatus(self._resolve(within)) if self.exists(within) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if re.fullmatch(pattern, name))
 
     def create(self, name: str = "") -> None:
         """Make the folder, or the subfolder ``name``."""
@@ -64,13 +74,32 @@ class Folder:
         """Make an empty marker file."""
         self._fs.createNewFile(self._resolve(name))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a new small file, which appears whole or not at all."""
+        unfinished = f"{name}.{uuid.uuid4().hex}.open"
+        stream = self._fs.create(self._resolve(unfinished))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(unfinished, name)
+
     def rename(self, name: str, new_name: str) -> None:
-        """Move an entry within the folder."""
-        if not self._fs.rename(self._resolve(name), self._resolve(new_name)):
+        """Move an entry within the folder to a name that is free."""
+        source, target = self._resolve(name), self._resolve(new_name)
+        if self._fs.exists(target) or not self._fs.rename(source, target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str = "") -> None:
-        """Delete the folder, or a subfolder, that the caller wrote earlier in this run."""
+        """Delete the folder, or an entry, that the caller wrote earlier in this run."""
         self._fs.delete(self._resolve(name), True)
 
     def remove_on_exit(self) -> None:

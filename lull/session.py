@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -25,6 +27,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams share compiled code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Keeps JSON with repeated members inside the JVM.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Unlike the default encoding, this one has column statistics, so filters on time skip data.
@@ -34,6 +40,8 @@ PARQUET_CONF = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _CACHE_CONF = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,15 +52,30 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those settings of ``conf`` that the user has left unset."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+    """For the length of a block, apply those settings of ``conf`` that the user has left unset.
+
+    Threads may share the session: a setting is taken back when the last block that uses it ends.
+    """
+    with _defaults_lock:
+        unset = {key for key in conf if spark.conf.get(key, None) is None}
+        ours = [key for key in conf if key in unset or (spark, key) in _defaults_in_use]
+        for key in ours:
+            spark.conf.set(key, conf[key])
+            _defaults_in_use[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in ours:
+                _defaults_in_use[spark, key] -= 1
+                if not _defaults_in_use[spark, key]:
+                    del _defaults_in_use[spark, key]
+                    spark.conf.unset(key)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run in this process, and so see this machine's folders."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -65,7 +88,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lull-"))
     return context.getCheckpointDir()

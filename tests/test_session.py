@@ -1,5 +1,6 @@
 """Scratch space, scoped settings and recovery from failed tasks."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lull import ARRIVAL_TIME, RECORD_COLUMNS, ConflationService, Settings, Table, conflate_capped
+from lull.folders import Folder
 from lull.operators.timeline import MIN_SLICE_ROWS
-from lull.session import CHECKPOINT_DIR, collect_at_most, defaults, materialize, scratch_path
+from lull.session import (
+    CHECKPOINT_DIR,
+    collect_at_most,
+    defaults,
+    materialize,
+    scratch_path,
+    scratch_scope,
+)
 from tests.support import conf, events_frame, tuples
 
 
@@ -32,6 +41,24 @@ def test_defaults_yield_to_the_user_and_are_taken_back(spark):
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 
+def test_a_default_lasts_until_the_last_block_that_uses_it_ends(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(defaults(spark, {key: "99"}))
+        second.enter_context(defaults(spark, {key: "99"}))
+        first.close()
+        assert spark.conf.get(key, None) == "99"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_scope_removes_its_scratch_tables_but_not_its_result(spark):
+    with scratch_scope() as keep:
+        scratch = materialize(spark.range(10))
+        files, result = scratch.inputFiles(), keep(scratch.filter("id < 3"))
+    assert result.count() == 3
+    assert files and not any(Folder(spark, path).exists() for path in files)
+
+
 def test_an_oversized_control_table_is_an_error_and_not_cut_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError):
