@@ -57,7 +57,7 @@ def fit_toxicity(
     *,
     max_docs_per_class: int = 20_000,
     max_ngrams: int = 100_000,
-    min_evidence: float = 20.0,
+    min_evidence: float = 12.0,
     min_rate_ratio: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of ``doc_id, text`` that ``doc_id, toxic`` labels 0 or 1.
@@ -158,7 +158,7 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
         .withColumn("count", F.lit(1))
     )
     sums = (
-        F.sum(F.when(F.col("toxic") == label, F.col(measure)).otherwise(0)).alias(f"{name}_{measure}")
+        F.expr(f"sum(if(toxic = {label}, {measure}, 0))").alias(f"{name}_{measure}")
         for label, name in enumerate(_CLASSES)
         for measure in ("count", "docs", "word_docs")
     )
@@ -176,7 +176,8 @@ def _estimate(bigrams: DataFrame, limit: int, min_evidence: float, min_ratio: fl
     total = np.array([n or 0 for n in words.agg(*(F.sum(f"{c}_count") for c in _CLASSES)).first()])
 
     def clearest(ngrams: DataFrame, *key: str) -> DataFrame:
-        weighed = ngrams.withColumn("evidence", _evidence((total + 1) / (total + 1).sum(), min_ratio))
+        shares = (total + 1) / (total + 1).sum()
+        weighed = ngrams.withColumn("evidence", _evidence(shares, min_ratio))
         clear = weighed.where(F.col("evidence") >= min_evidence)
         return clear.orderBy(F.desc("evidence"), *key).limit(limit)
 
@@ -218,7 +219,9 @@ def _by_class(table: pa.Table, measure: str) -> np.ndarray:
     return np.column_stack([table[f"{name}_{measure}"].to_numpy() for name in _CLASSES])
 
 
-def _logistic_curve(values: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> tuple[float, float]:
+def _logistic_curve(
+    values: np.ndarray, labels: np.ndarray, sizes: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept by Platt scaling, with each class weighted back to its full size."""
     weights = (sizes / np.maximum(np.bincount(labels, minlength=2), 1))[labels]
     targets = np.array([1 / (sizes[0] + 2), (sizes[1] + 1) / (sizes[1] + 2)])[labels]
