@@ -1,12 +1,12 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go, then near duplicates, then documents that quote a benchmark. Personal data in the
-rest is replaced, and the result is packed. Every stage takes ``(spark, docs, sf_dir)``, where
+Toxic documents go, then near duplicates, then documents that quote a benchmark. Personal data in
+the rest is replaced, and the result is packed. Every stage takes ``(spark, docs, sf_dir)``, where
 ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
 
-All stages but the last return the columns of ``docs``, extra ones included. Null and empty texts are
-clean: they pass every filter and are packed as one end token. Rows without a ``doc_id`` are dropped.
-Rows that share one stay or go together. An empty table gives an empty table.
+All stages but the last return the columns of ``docs``, extra ones included. Null and empty texts
+are clean: they pass every filter and are packed as one end token. Rows without a ``doc_id`` are
+dropped. Rows that share one stay or go together. An empty table gives an empty table.
 """
 
 from __future__ import annotations

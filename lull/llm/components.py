@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for the nodes that are not the smallest of their component.
     Each round hangs every node under its smallest neighbour, halves the paths so formed and moves
     the other links up to the parents, so even a chain takes logarithmically many rounds. There are
-    only partial aggregates and equi-joins, which Spark splits where a node has very many links.
+    only partial aggregates and joins with stored tables, which Spark splits around a hub.
     """
     one, other = (F.col(name) for name in links.columns)
     ordered = links.where(one != other).select(
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    parents = edges.groupBy("node").agg(F.min("component").alias("parent"))
+    parents = materialize(edges.groupBy("node").agg(F.min("component").alias("parent")))
     joined = (
         edges.distinct()
         .join(parents, "node")

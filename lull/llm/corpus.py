@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lull.session import materialize
+
 ROW_KEY = ["doc_id", "text_hash"]
 
 # Spark holds so many 64-bit ids in a hash table of about 100 MB.
@@ -55,5 +57,14 @@ def attach(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFra
     return concerned.unionByName(rows.join(ids, keys[0], "left_anti"), allowMissingColumns=True)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate by ``key`` back onto rows of which one key may have any share.
+
+    The summary is stored first. Spark splits a hot key over several tasks only if both sides come
+    straight from a shuffle, which the output of an aggregate does not.
+    """
+    return rows.join(materialize(summary), key, how)
+
+
 def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

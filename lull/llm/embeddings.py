@@ -73,7 +73,8 @@ def near_duplicates(
 def _link_counts(found: DataFrame, copies: DataFrame) -> DataFrame:
     """A copy has the links of its original, and one to each of its fellow copies."""
     direct = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    inherited = copies.where("vec_id != original").join(direct.toDF("original", "links"), "original")
+    later_copies = copies.where("vec_id != original")
+    inherited = later_copies.join(direct.toDF("original", "links"), "original")
     parts = direct.union(inherited.select("vec_id", "links"))
     parts = parts.union(copies.select("vec_id", F.col("copies") - 1))
     return parts.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
@@ -95,7 +96,8 @@ def _with_cells(vectors: DataFrame, plan: Plan, seed: int) -> DataFrame:
                 alike = batch.filter(dimensions == dimension)
                 planes = directions(plan.tables * plan.bits, dimension, seed)
                 sides = _matrix(alike["embedding"]) @ planes > 0
-                cells = sides.reshape(len(alike), plan.tables, plan.bits) @ 2 ** np.arange(plan.bits)
+                bits = sides.reshape(len(alike), plan.tables, plan.bits)
+                cells = bits @ 2 ** np.arange(plan.bits)
                 per_vector = np.full(len(alike), plan.tables)
                 yield alike.append_column("cells", lists(cells.ravel(), per_vector))
 
@@ -145,7 +147,8 @@ def _search_tile(tile: pa.Table, plan: Plan, threshold: float, seed: int) -> pa.
 
     links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
     roots = ids[_local_roots(len(ids), one, other)]
-    return pa.table({"vec_id": ids, "links": links.astype(np.int64), "root": roots}).filter(links > 0)
+    found = pa.table({"vec_id": ids, "links": links.astype(np.int64), "root": roots})
+    return found.filter(links > 0)
 
 
 def _local_roots(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ For class ``c``, with ``own`` the discounted count of a listed n-gram and zero f
     P_c(w)     = own_c(w) / N_c(. .)   + gamma_c    * P_shared(w)
 
 ``P_shared`` is proportional to the counts that neither class keeps, and each ``gamma`` is the mass
-that its level passes down. Only the log ratio of the two models is ever needed. ``P_shared`` cancels
-out of it for unlisted words, so the model's size depends on the listed n-grams alone.
+that its level passes down. Only the log ratio of the two models is ever needed. ``P_shared``
+cancels out of it for unlisted words, so the model's size depends on the listed n-grams alone.
 
 Counts are arrays with one column for the ordinary class and one for the toxic class.
 """
@@ -77,7 +77,8 @@ class LogRatios:
         lower = unigram(bigrams.word_counts, np.isin(bigrams.words, words.words))
 
         self.neutral = float(np.log(gamma[1] / gamma[0]))
-        self._words = _Table(words.words, _log_ratio(unigram(words.counts, np.ones(len(words.words)))))
+        of_listed = unigram(words.counts, np.ones(len(words.words), bool))
+        self._words = _Table(words.words, _log_ratio(of_listed))
         self._contexts = _Table(contexts, _log_ratio(context_gamma))
         self._bigrams = _Table(
             combine(bigrams.contexts, bigrams.words),

@@ -87,7 +87,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            parsed = [blocks_of(html.decode(errors="replace")) for html in chunk["html"].to_pylist()]
+            sources = (html.decode(errors="replace") for html in chunk["html"].to_pylist())
+            parsed = list(map(blocks_of, sources))
             kept = [content_blocks(blocks, rules) for blocks in parsed]
             yield pa.record_batch(
                 {

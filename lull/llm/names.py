@@ -54,8 +54,8 @@ SCRIPTS = (
 )
 
 # Given names that may stand in for each other: those of one script and gender.
-GIVEN_NAME_POOLS = tuple(pool.split() for script in SCRIPTS for pool in (script.female, script.male))
+GIVEN_NAME_POOLS = tuple(pool.split() for one in SCRIPTS for pool in (one.female, one.male))
 GIVEN_NAMES = tuple(name for pool in GIVEN_NAME_POOLS for name in pool)
 
 # Forms of address, after which capitalised words are a name.
-TITLES = ("Dr", "Frau", "Herr", "Madame", "Miss", "Mme", "Monsieur", "Mr", "Mrs", "Ms", "Prof", "Sra")
+TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sra".split()

@@ -18,15 +18,18 @@ from lull.llm.surrogates import given_name_swaps, keyed_digest, lay_out, propose
 from lull.session import materialize, scratch_scope
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 # Where several kinds match at one place, the first wins.
 PATTERNS = {
-    "email": rf"[\p{{L}}\p{{N}}]{_MAILBOX}{{0,127}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,12}}\p{{L}}{{2,24}}",
+    "email": (
+        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}\.){1,12}\p{L}{2,24}"
+    ),
     "card": r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+    "phone": (
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
+    ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
 }
 
@@ -56,7 +59,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     if not key:
         raise ValueError("The key must not be empty")
     rows = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        F.struct("*").alias("row"),
     )
     text = F.col("row.text")
     with scratch_scope() as keep:
@@ -66,7 +71,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         replacements = _replacements(mentions, key)
         edits = keep(found.select(*ROW_KEY, "names").join(replacements, ROW_KEY))
     gaps = F.split(text, _pattern(F.col("names")))
-    rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new))
+    rewritten = F.array_join(pieces, "")
     edited = F.col("row").withField("text", F.coalesce(rewritten, text))
     counted = edited.withField("n_replaced", F.coalesce(F.array_size("replacements"), F.lit(0)))
     return attach(rows, edits, ROW_KEY).select(F.inline(F.array(counted)))
@@ -82,7 +88,7 @@ def _pattern(names: Column) -> Column:
 def _mentions(rows: DataFrame) -> DataFrame:
     """For each distinct row with personal data: its people's ``names`` and all its ``mentions``."""
     full_names = F.array_join(F.regexp_extract_all("text", F.lit(_FULL_NAME), 0), " ")
-    names = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit([*TITLES]))
+    names = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
     # A generator keeps the optimiser from copying a search into the filter that follows it.
     named = rows.select("*", F.explode(F.array(names)).alias("names"))
     possible = named.where((F.size("names") > 0) | F.col("text").rlike(r"[@\d]"))
@@ -110,15 +116,17 @@ def _replacements(mentions: DataFrame, key: bytes) -> DataFrame:
         .when(F.col("surrogate").isNotNull(), lay_out(F.col("surrogate")))
         .otherwise(tag)
     )
-    numbered = assigned.select(*ROW_KEY, F.struct("number", replacement.alias("text")).alias("edit"))
-    return numbered.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_list("edit")).text.alias("replacements"))
+    numbered = assigned.select(*ROW_KEY, "number", replacement.alias("text"))
+    in_order = F.array_sort(F.collect_list(F.struct("number", "text")))
+    return numbered.groupBy(*ROW_KEY).agg(in_order.text.alias("replacements"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Give distinct rows of ``kind, entity`` a ``surrogate`` that nothing else has.
 
     A proposal stands unless it is an entity, a given name or an earlier surrogate; of equal
-    proposals the smallest entity's does. The others try again, and are left out if they always fail.
+    proposals the smallest entity's does. The others try again, and are left out if they always
+    fail.
     """
     waiting = materialize(entities)
     taken, rounds = waiting.select(F.col("entity").alias("surrogate")), []

@@ -88,7 +88,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words lost to fifty-word repeats, and a digest of those that stay."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents"))
     kept_words = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +121,9 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = materialize(archive.read().withColumn("payload_bytes", size).drop("payload", "url"))
     responses = records.where("record_type = 'response'")
     originals = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), "payload_bytes"
+        F.col("record_id").alias("refers_to_record"),
+        F.col("page_id").alias("refers_to"),
+        "payload_bytes",
     )
     revisits = records.drop("payload_bytes").join(originals.distinct(), "refers_to_record")
     return responses.unionByName(revisits, allowMissingColumns=True).select(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lull.llm.corpus import ROW_KEY, texts
+from lull.llm.corpus import ROW_KEY, texts, with_summary
 from lull.session import materialize, scratch_scope
 
 
@@ -35,7 +35,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
         certain=True,
@@ -43,7 +44,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}", certain=True),
     Rule("hex", r"[0-9a-f]{24,}", certain=True),
     # The published prefixes of common services' tokens, and the opening of a JSON web token.
-    Rule("vendor", r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abpr]-|[rs]k_live_|AIza)[\w-]{16,}"),
+    Rule("vendor", r"(?:gh[oprsu]_|github_pat_|glpat-|xox[abpr]-|[rs]k_live_|AIza)[\w-]{16,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6),
     Rule("opaque", r"(?<![\w+/])(?=[\w+/]{32})(?=[\w+/]*\d)(?=[\w+/]*[A-Z])[\w+/]++={0,2}"),
@@ -86,13 +87,14 @@ def scan_secrets(
             .when(F.col("n_owners") > 1, "shared")
             .otherwise("live")
         )
-        judged = candidates.join(_ownership(candidates), "secret_hash").withColumn("verdict", verdict)
+        owned = with_summary(candidates, _ownership(candidates), "secret_hash")
         finding = F.struct(
             *("start", "rule", "kind", "end", "certain"),
             *("secret_hash", "n_owners", "n_repositories", "verdict"),
         )
-        reported = judged.where("certain OR verdict = 'live'").groupBy(*ROW_KEY)
-        found = keep(reported.agg(F.array_sort(F.collect_set(finding)).alias("findings")))
+        reported = owned.withColumn("verdict", verdict).where("certain OR verdict = 'live'")
+        findings = F.array_sort(F.collect_set(finding)).alias("findings")
+        found = keep(reported.groupBy(*ROW_KEY).agg(findings))
     nothing = F.array().cast(found.schema["findings"].dataType)
     every_row = rows.select(*ROW_KEY).join(found, ROW_KEY, "left")
     return every_row.select("doc_id", F.coalesce("findings", nothing).alias("findings"))

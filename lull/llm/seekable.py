@@ -46,7 +46,8 @@ class SeekableWriter:
         """The whole file, with its seek table."""
         if self._open_frame:
             self._end_frame()
-        table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        footer = struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
+        table = b"".join(self._entries) + footer
         self._file += struct.pack(_PAIR, _SKIPPABLE_MAGIC, len(table)) + table
         return self._file
 

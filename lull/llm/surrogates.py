@@ -1,9 +1,9 @@
 """Keyed stand-ins for personal data, as column expressions.
 
 A mention is taken apart into a ``head`` and ``tail`` that stay (a country code, a top-level domain,
-a gendered ending) and a ``core`` that is replaced. The core's canonical form, its ``entity``, is the
-same however the mention is spelled. An entity gets a canonical surrogate of its own kind, which is
-then laid out like each mention.
+a gendered ending) and a ``core`` that is replaced. The core's canonical form, its ``entity``, is
+the same however the mention is spelled. An entity gets a canonical surrogate of its own kind, which
+is then laid out like each mention.
 """
 
 from __future__ import annotations
@@ -61,10 +61,10 @@ def given_name_swaps(key: bytes) -> dict[str, str]:
 def keyed_digest(key: bytes, message: Column) -> Column:
     """HMAC-SHA256 of a text, in hex."""
     short = hashlib.sha256(key).digest() if len(key) > _SHA256_BLOCK else key
-    inner, outer = (
-        F.lit(bytes(byte ^ pad for byte in short.ljust(_SHA256_BLOCK, b"\0"))) for pad in (0x36, 0x5C)
-    )
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
+    block = short.ljust(_SHA256_BLOCK, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
+    inner_digest = F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))
+    return F.sha2(F.concat(outer, inner_digest), 256)
 
 
 def propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:

@@ -16,18 +16,16 @@ from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lull.folders import Folder, literally
+from lull.folders import Folder, literally, task_file_system
 from lull.llm.arrays import chunks
-from lull.llm.corpus import attach
+from lull.llm.corpus import attach, with_summary
 from lull.llm.seekable import SeekableReader, SeekableWriter
 from lull.llm.warc_records import parse, record_id, serialize
 from lull.session import SHUFFLE_PARTITIONS, materialize, scratch_scope
@@ -135,7 +133,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     originals = keys.groupBy("content_key").agg(
         F.max("page_id").alias("original"), F.count("*").alias("copies")
     )
-    copies = keys.join(originals.where("copies > 1").drop("copies"), "content_key")
+    copies = with_summary(keys, originals.where("copies > 1").drop("copies"), "content_key")
     return materialize(copies.where("page_id < original").distinct())
 
 
@@ -149,14 +147,9 @@ def _records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[str
             yield own_id, page_id, record
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    # Hadoop has a name of its own for the S3 scheme, and does not escape paths.
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
 def _publish(folder: str, bundle: bytearray, entries: list[tuple]) -> pa.RecordBatch:
     """Store a bundle and return its rows of the index."""
-    files, path = _file_system(folder)
+    files, path = task_file_system(folder)
     name = f"{xxhash.xxh3_128_hexdigest(bundle)}.warc.zst"
     unfinished = f"{path}/.{uuid.uuid4().hex}.open"
     files.create_dir(path)
@@ -168,7 +161,7 @@ def _publish(folder: str, bundle: bytearray, entries: list[tuple]) -> pa.RecordB
 
 def _fetch(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read sorted index entries, opening each bundle and decompressing each frame once."""
-    files, path = _file_system(folder)
+    files, path = task_file_system(folder)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for name, in_bundle in groupby(entries, itemgetter("bundle")):
         with files.open_input_file(f"{path}/{name}") as file:

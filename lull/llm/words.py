@@ -124,4 +124,5 @@ class Words:
     def byte_span(self, text: int, start: int, end: int) -> tuple[int, int]:
         """The bytes of a text that its words ``start`` to ``end`` (exclusive) take up."""
         first, origin = self.first[text], self._text_starts[text] + 1
-        return self._edges[2 * (first + start)] - origin, self._edges[2 * (first + end) - 1] - origin
+        edges = self._edges[2 * (first + start) : 2 * (first + end)]
+        return edges[0] - origin, edges[-1] - origin
