@@ -4,10 +4,10 @@ Under any global order of shingles, two similar sets share one of their first fe
 do so under several orders (Rong et al., 2013): the first order forms buckets, the others filter the
 pairs that come out of them, and only pairs that pass every filter have their sets compared.
 
-Buckets are never expanded into all their pairs. Equal sets are collapsed beforehand. Then each round
-compares a few pivots of a bucket with the members outside their own component; the pivots leave, and
-a bucket that is all in one component is finished. A group of near copies so costs about one
-comparison per member, and a pair is passed over only if it is connected already.
+Buckets are never expanded into all their pairs. Equal sets are collapsed beforehand. Then each
+round compares a few pivots of a bucket with the members outside their own component; the pivots
+leave, and a bucket that is all in one component is finished. A group of near copies so costs about
+one comparison per member, and a pair is passed over only if it is connected already.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lull.llm.arrays import chunks, lists
 from lull.llm.components import connected_components, label
-from lull.llm.corpus import texts, with_ids
+from lull.llm.corpus import texts, with_ids, with_summary
 from lull.llm.shingles import SLOT_BITS, ShingleSets, slots
 from lull.session import materialize, scratch_scope
 
 _COUNTED_AT_ONCE = 1 << 22
 _PIVOT_GROWTH = 32
+_SHINGLES_PER_EXTRA_TOKEN = 32
 
 
 @dataclass(frozen=True)
@@ -100,16 +101,18 @@ def _frequency_levels(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def _profiles(rows: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """Every document's set size, set digest and prefix under the first order."""
+    """Every document's set size, set digest and lengthened prefix under the first order."""
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = ShingleSets(chunk["text"], similarity.width)
-            prefix = lists(*sets.prefixes(0, levels.value, similarity.percent))
+            extra = sets.sizes // _SHINGLES_PER_EXTRA_TOKEN
+            prefix = lists(*sets.prefixes(0, levels.value, similarity.percent, extra))
             columns = [chunk["doc_id"], sets.sizes, sets.digests(), prefix]
             yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "prefix"])
 
-    return rows.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, prefix array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, prefix array<long>"
+    return rows.mapInArrow(profile, schema)
 
 
 def _sets(rows: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
@@ -133,15 +136,18 @@ def _sets(rows: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFra
 def _copies(profiles: DataFrame) -> DataFrame:
     """The documents whose set the smaller id ``original`` has too."""
     digests = profiles.where("n_shingles > 0").select("doc_id", "digest")
-    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    return digests.join(firsts.where("n > 1").drop("n"), "digest").where("doc_id > original")
+    first, size = F.min("doc_id").alias("original"), F.count("*").alias("n")
+    firsts = digests.groupBy("digest").agg(first, size).where("n > 1").drop("n")
+    return with_summary(digests, firsts, "digest").where("doc_id > original")
 
 
 def _bucket_members(profiles: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     """A row for each document under each prefix token that another set has as well.
 
-    If this token is the first that two sets share, they overlap by at most what follows it.
-    ``max_partner`` is the largest set for which that suffices.
+    A document that shares fewer tokens than its lengthened prefix would with any partner has only
+    a stray phrase in common with others, and is left out. If a token is the first that two sets
+    share, they overlap by at most what follows it; ``max_partner`` is the largest set for which
+    that suffices.
     """
     postings = profiles.join(copies, ["doc_id", "digest"], "left_anti").select(
         "doc_id",
@@ -149,8 +155,16 @@ def _bucket_members(profiles: DataFrame, copies: DataFrame, percent: int) -> Dat
         F.posexplode("prefix").alias("position", "token"),
     )
     shared = postings.groupBy("token").count().where("count > 1")
-    bound = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
-    return postings.join(shared, "token", "left_semi").withColumn("max_partner", bound)
+    least_overlap = F.expr(f"(size * {percent} + 99) div 100")
+    max_partner = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
+    return (
+        with_summary(postings, shared, "token", "left_semi")
+        .withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+        .where(F.col("n_shared") > F.floor(least_overlap / _SHINGLES_PER_EXTRA_TOKEN))
+        .where(F.col("position") <= F.col("size") - least_overlap)
+        .withColumn("max_partner", max_partner)
+        .drop("n_shared")
+    )
 
 
 def _link_buckets(
@@ -188,7 +202,7 @@ def _choose_pivots(members: DataFrame, sampled: int) -> DataFrame:
         F.max("most_partner").alias("most_partner"),
         F.min("centre").doc_id.alias("centre"),
     )
-    viable = members.join(buckets.where("outsiders > 0"), "token").where(
+    viable = with_summary(members, buckets.where("outsiders > 0"), "token").where(
         "max_partner >= least_size AND size <= most_partner"
     )
     # One draw per document makes it a pivot in all its buckets of a size, so its pairs coincide.
@@ -214,7 +228,8 @@ def _pivot_pairs(buckets: DataFrame) -> DataFrame:
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Join ``doc_id`` and one more column to both ends of each pair, as ``mine`` and ``theirs``."""
-    return pairs.join(values.toDF("one", "mine"), "one").join(values.toDF("other", "theirs"), "other")
+    mine, theirs = values.toDF("one", "mine"), values.toDF("other", "theirs")
+    return pairs.join(mine, "one").join(theirs, "other")
 
 
 def _filtered(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class ShingleSets:
         hashes, counts = words.hashes(), words.counts
         missing = np.where(counts > 0, np.maximum(width - counts, 0), 0)
         if missing.any():
-            hashes, counts = np.insert(hashes, np.repeat(words.first[1:], missing), 0), counts + missing
+            hashes = np.insert(hashes, np.repeat(words.first[1:], missing), 0)
+            counts = counts + missing
         sizes = np.maximum(counts - width + 1, 0)
         values = gram_hashes(hashes, width)[ranges(offsets_of(counts)[:-1], sizes)]
         _sort_each(values, offsets_of(sizes))
@@ -48,17 +49,20 @@ class ShingleSets:
         bounds = pairwise(self._offsets.tolist())
         return [xxhash.xxh3_128_digest(self.values[start:end]) for start, end in bounds]
 
-    def prefixes(self, order: int, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    def prefixes(
+        self, order: int, levels: np.ndarray, percent: int, extra: np.ndarray | int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The first tokens of each set in the global order number ``order``, and their counts.
 
-        Two sets with a Jaccard similarity of ``percent`` share such a token, whatever the order.
+        Two sets with a Jaccard similarity of ``percent`` share such a token, whatever the order,
+        and one more for each ``extra`` token by which both prefixes are lengthened.
         All orders put rarer ``levels`` first; each shuffles the tokens of a level in its own way.
         """
         level = levels[slots(self.values)].astype(np.uint64)
         tokens = level << 64 - _LEVEL_BITS | combine(self.values, order) >> _LEVEL_BITS
         _sort_each(tokens, self._offsets)
         least_overlap = -(-self.sizes * percent // 100)
-        lengths = np.minimum(self.sizes, self.sizes - least_overlap + 1)
+        lengths = np.minimum(self.sizes, self.sizes - least_overlap + 1 + extra)
         return tokens[ranges(self._offsets[:-1], lengths)].view(np.int64), lengths
 
 
