@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lull.functions.columns import with_costly
 from lull.functions.instants import HOUR, floor_to, utc_date
 from lull.operators.timeline import Timeline, min_before
-from lull.operators.validation import VALID, validate_values
+from lull.operators.validation import VALID, validate_text
 from lull.session import materialize
 from lull.sources.files import elements_of
 
@@ -60,7 +60,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status and yield and, as ``copy_of``, the first upload with the same text."""
     fingerprinted = with_costly(files, digest=F.sha2("file_text", 256))
     yields = (
-        validate_values(elements_of(fingerprinted), "element", "text")
+        validate_text(elements_of(fingerprinted), "element")
         .groupBy("file_id", "landed_at", "status", "digest")
         .agg(
             F.count("id").alias("successful"),

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lull.functions.json_values import json_type
+from lull.functions.json_values import with_member_types
 from lull.operators.bursts import burst_number, cell_of
-from lull.operators.payloads import with_members
 from lull.settings import DEFAULT_INTERVAL
 
 
 def field_profile(rows: DataFrame) -> DataFrame:
     """How often, for how many ids and since when each top-level member occurs with each type."""
-    fields = with_members(rows).select(
-        "id", "arrived_at", F.explode("members").alias("field_name", "value")
+    fields = with_member_types(rows, "members", F.col("payload")).select(
+        "id", "arrived_at", F.explode("members").alias("field_name", "json_type")
     )
     real_types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("field_name"))
     return (
-        fields.groupBy("field_name", json_type(F.col("value")).alias("json_type"))
+        fields.groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("occurrences"),
             F.count_distinct("id").alias("unique_ids"),
@@ -46,7 +45,7 @@ def fields_lost(events: DataFrame, interval: float = DEFAULT_INTERVAL) -> DataFr
         .select("id", "cell", burst_end.alias("burst_end"))
     )
     sightings = (
-        with_members(in_cells)
+        with_member_types(in_cells, "members", F.col("payload"))
         .withColumn("field_name", F.explode(F.map_keys("members")))
         .groupBy("id", "cell", "field_name")
         .agg(newest.alias("last_seen"))

@@ -1,88 +1,104 @@
-"""Strict JSON parsing into ``VARIANT`` values, which keep ``"{}"`` apart from ``{}``.
+"""The type and top-level members of texts that are exactly one strict JSON value.
 
-Spark's parsers stop after the first value and ignore what follows it. To accept only texts that are
-exactly one value, a text is parsed as the first element of an array whose second element is the
-text's own checksum: the checksum comes back in second place only if nothing else stood before it.
+Texts are parsed inside the JVM into ``VARIANT`` values, which keep ``"{}"`` apart from ``{}``. Only
+those that Spark refuses or would alter get a second opinion from :mod:`lull.functions.json_source`.
+
+Spark's parser stops after the first value and ignores what follows it. A text is therefore parsed
+as the first element of an array whose second element is the text's own checksum: the checksum comes
+back in second place only if nothing else stood before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lull.functions.columns import looked_up, with_costly
+from lull.functions.json_source import outline
+
+# The JSON types behind Spark's names for what a variant holds; all others are objects or numbers.
+_JSON_TYPES = {"STRING": "string", "ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LAST_MEMBER_WINS = "spark.sql.variant.allowDuplicateKeys"
+_HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
+# Spark turns half a surrogate pair into a question mark. An escaped backslash may hide one.
+_LONE_SURROGATE = rf"{_HIGH}(?!{_LOW})|{_LOW}(?<!{_HIGH}{_LOW})|\\{_HIGH}"
 
-# The JSON types behind Spark's names for what a variant holds; all others are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
 
+def with_members(
+    rows: DataFrame, name: str, text: Column, members: Sequence[str], spelled: Sequence[str] = ()
+) -> DataFrame:
+    """Describe the JSON in ``text`` in the columns ``<name>_type`` and ``<name>_text``.
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the column ``name``: the value of a text that is exactly one RFC 8259 value, or null."""
+    The type is null unless the text is exactly one value, and the text is a string's content. For
+    each of ``members`` there are ``<name>_<member>_type`` and ``_text`` too, null if it is absent.
+    Of repeated members the last counts. The text of a member that is no string is its compact JSON,
+    where numbers keep their value as doubles do or, in the members ``spelled``, their very digits.
+    """
+    parsed, doubtful = _with_variant(rows, text), _is_doubtful(text)
+    if members:
+        copies = F.json_tuple(text, *members).alias(*(f"_copy_{member}" for member in members))
+        parsed = parsed.select("*", copies)
+    parsed = _described(parsed, name, F.col("_value"))
+    second_opinions = {name: F.col("_outline")}
+    for member in members:
+        prefix, copy = f"{name}_{member}", F.col(f"_copy_{member}")
+        # Printing a variant would reorder members and turn 7.0 into 7, but it keeps long decimals.
+        kinds = ["object", "array", "number"] if member in spelled else ["object", "array"]
+        copied = F.when(F.col(f"{prefix}_type").isin(kinds), copy)
+        value = F.try_variant_get("_value", f"$['{member}']", "variant")
+        parsed = _described(parsed, prefix, value, copied)
+        doubtful |= copied.rlike(r"[^-\d]") if member in spelled else copied.contains('Infinity"')
+        second_opinions[prefix] = F.col("_outline.members")[member]
+
+    settled = {
+        f"{prefix}_{field}": F.coalesce(opinion[field], f"{prefix}_{field}")
+        for prefix, opinion in second_opinions.items()
+        for field in ("type", "text")
+    }
+    slim = with_costly(parsed, _doubtful=doubtful).select(*rows.columns, *settled, "_doubtful")
+    reviewed = with_costly(slim, _outline=outline(F.when(F.col("_doubtful"), text)))
+    verdict = F.struct(*(column.alias(own) for own, column in settled.items()))
+    return reviewed.select(*rows.columns, F.inline(F.array(verdict)))
+
+
+def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the column ``name``: the type of each member by its name, if ``text`` is one object."""
+    parsed = _with_variant(rows, text)
+    reviewed = with_costly(parsed, _outline=outline(F.when(_is_doubtful(text), text)))
+    second = F.transform_values("_outline.members", lambda _, member: member["type"])
+    values = F.col("_value").try_cast("map<string,variant>")
+    first = F.transform_values(values, lambda _, value: _json_type(value))
+    return with_costly(reviewed, **{name: F.coalesce(second, first)}).drop("_value", "_outline")
+
+
+def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
     is_sole = F.try_variant_get("_pair", "$[1]", "bigint") == checksum
     value = F.when(is_sole & F.is_valid_utf8(text), F.variant_get("_pair", "$[0]", "variant"))
-    return _with_first(rows, name, pair, value)
-
-
-def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the column ``name``: the elements of a text that is exactly one JSON array, or null.
-
-    Each element becomes a value of its own, so the size limit of ``VARIANT`` does not apply to the
-    array as a whole.
-    """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(",["), checksum, F.lit("]]"))
-    pair = F.from_json(wrapped, "array<array<variant>>", _STRICT)
-    is_sole = F.get(F.get("_pair", 1), 0).try_cast("bigint") == checksum
-    return _with_first(rows, name, pair, F.when(is_sole & F.is_valid_utf8(text), F.get("_pair", 0)))
-
+    return with_costly(rows, _pair=pair, _value=value).drop("_pair")
 
-def _with_first(rows: DataFrame, name: str, pair: Column, first: Column) -> DataFrame:
-    # Of repeated members the last one counts. Spark offers that only as a session setting.
-    rows.sparkSession.conf.set(_LAST_MEMBER_WINS, "true")
-    return with_costly(rows, _pair=pair, **{name: first}).drop("_pair")
 
+def _is_doubtful(text: Column) -> Column:
+    return F.col("_value").isNull() | (text.contains("\\u") & text.rlike(_LONE_SURROGATE))
 
-def with_unquoted(rows: DataFrame, name: str) -> DataFrame:
-    """Undo double encoding in the column ``name``: a string holding one object becomes it."""
-    inner = F.col("_inner")
-    parsed = with_json(rows, "_inner", string_value(F.col(name)))
-    decoded = with_costly(parsed, _decoded=F.when(is_object(inner), inner).otherwise(F.col(name)))
-    return decoded.drop("_inner", name).withColumnRenamed("_decoded", name)
 
-
-def member(value: Column, name: str) -> Column:
-    """A top-level member. It is SQL null only if absent; JSON null stays a value."""
-    return F.try_variant_get(value, f"$['{name}']", "variant")
-
-
-def members(value: Column) -> Column:
-    """The top-level members of an object as a map; null for any other value."""
-    return value.try_cast("map<string,variant>")
-
-
-def is_object(value: Column) -> Column:
-    """Tell whether a value is an object, without looking at its members."""
-    return value.try_cast("struct<>").isNotNull()
-
-
-def json_type(value: Column) -> Column:
+def _json_type(value: Column) -> Column:
     """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     name = F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number"))
-    return F.when(value.isNotNull(), name)
-
-
-def string_value(value: Column) -> Column:
-    """The decoded content of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    # The cast tells an object without looking at its members.
+    return F.when(value.try_cast("struct<>").isNotNull(), "object").when(value.isNotNull(), name)
+
+
+def _described(
+    rows: DataFrame, prefix: str, value: Column, copy: Column | None = None
+) -> DataFrame:
+    """Add a value's ``<prefix>_type``, and as ``<prefix>_text`` its ``copy`` or a scalar's text."""
+    kind, own = F.col(f"{prefix}_type"), F.col("_own")
+    scalar = F.when(kind == "null", "null").when(~kind.isin("object", "array"), own.cast("string"))
+    text = scalar if copy is None else F.coalesce(copy, scalar)
+    columns = {"_own": value, f"{prefix}_type": _json_type(own), f"{prefix}_text": text}
+    return with_costly(rows, **columns).drop("_own")

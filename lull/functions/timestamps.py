@@ -7,20 +7,23 @@ only decides whether the date and time exist.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lull.functions.instants import MINUTE, SECOND, shifted
+from lull.functions.columns import with_costly
+from lull.functions.instants import DAY, MINUTE, SECOND, shifted
 
-# ISO 8601 calendar date, extended or compact, with optional time, seconds, fraction and zone.
+# ISO 8601 calendar date, extended or compact; hour, minute, second, fraction and zone are optional.
 _ISO = (
     r"\A(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
-    r"(?:[T ](?<hour>\d\d)(?<colon>:?)(?<minute>\d\d)"
-    r"(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?"
-    r"(?:Z|(?<sign>[+-])(?<zoneHour>[01]\d|2[0-3]):?(?<zoneMinute>[0-5]\d))?)?\z"
+    r"(?:[T ](?<hour>\d\d)"
+    r"(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r"(?:Z|(?<sign>[+-])(?<zoneHour>[01]\d|2[0-3])(?::?(?<zoneMinute>[0-5]\d))?)?)?\z"
 )
+# The week date that may stand in for the calendar date: year, dash, week and optional weekday.
+_WEEK_DATE = r"\A(?!0000)(\d{4})(-?)W(\d\d)(?:\2([1-7]))?(?=[T ]|\z)"
 _LOCAL_DIGITS = "${year}${month}${day}${hour}${minute}${second}${fraction}"
-_ZONE_DIGITS = "${sign}0${zoneHour}${zoneMinute}"
+_ZONE_DIGITS = "${sign}${zoneHour}${zoneMinute}"
 _DIGIT_GROUPS = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{6})"
 
 # The usual spelling, which the cast reads correctly and several times faster.
@@ -34,16 +37,24 @@ _FIRST_MICROS = -62_135_596_800_000_000
 _LAST_MICROS = 253_402_300_799_999_999
 
 
-def event_instant(text: Column, value_type: Column) -> Column:
-    """The instant that a JSON value, given by its decoded text and its type, stands for, or null.
+def with_instant(rows: DataFrame, name: str, text: Column, value_type: Column) -> DataFrame:
+    """Add the instant that a JSON value, given by its text and its type, stands for, or null.
 
     Strings are ISO 8601, numbers are Unix seconds, and true and false count as 1 and 0.
     """
-    return (
-        F.when(value_type == "string", iso_instant(text))
-        .when(value_type == "number", unix_instant(text))
+    calendar_text, as_number = F.col("_calendar_text"), F.col("_as_number")
+    instant = (
+        F.when(value_type == "string", iso_instant(calendar_text))
         .when(value_type == "boolean", F.timestamp_seconds((text == "true").cast("int")))
+        .otherwise(as_number)
+    )
+    parsed = with_costly(
+        rows,
+        _calendar_text=F.when(text.contains("W"), _with_calendar_date(text)).otherwise(text),
+        _as_number=F.when(value_type == "number", unix_instant(text)),
+        **{name: instant},
     )
+    return parsed.drop(calendar_text, as_number)
 
 
 def timestamp_status(instant: Column, value_type: Column) -> Column:
@@ -56,11 +67,21 @@ def timestamp_status(instant: Column, value_type: Column) -> Column:
     )
 
 
+def _with_calendar_date(text: Column) -> Column:
+    """Spell out the week date that a text begins with; null if there is no such day."""
+    year, week, weekday = (F.regexp_extract(text, _WEEK_DATE, n).try_cast("int") for n in (1, 3, 4))
+    # 4 January always lies in week 1.
+    in_week = F.date_add(F.make_date(year, F.lit(1), F.lit(4)), 7 * (week - 1))
+    day = F.date_add(F.trunc(in_week, "week"), F.coalesce(weekday, F.lit(1)) - 1)
+    spelled = F.concat(day.cast("string"), F.regexp_replace(text, _WEEK_DATE, ""))
+    return F.when(F.weekofyear(in_week) == week, spelled)
+
+
 def iso_instant(text: Column) -> Column:
     """Parse ISO 8601 text. No zone means UTC, no time midnight; fractions are cut to six digits."""
     digits = F.rpad(F.regexp_replace(text, _ISO, _LOCAL_DIGITS), 20, "0")
     local = F.regexp_replace(digits, _DIGIT_GROUPS, "$1-$2-$3T$4:$5:$6.$7Z").try_cast("timestamp")
-    signed_hhmm = F.regexp_replace(text, _ISO, _ZONE_DIGITS).try_cast("long")
+    signed_hhmm = F.rpad(F.regexp_replace(text, _ISO, _ZONE_DIGITS), 5, "0").try_cast("long")
     zone_minutes = signed_hhmm - 40 * (signed_hhmm / 100).cast("long")
     return F.when(text.rlike(_CASTABLE), text.try_cast("timestamp")).when(
         text.rlike(_ISO), shifted(local, zone_minutes * -MINUTE)
@@ -69,7 +90,10 @@ def iso_instant(text: Column) -> Column:
 
 def unix_instant(number_text: Column, unit: int = SECOND) -> Column:
     """Parse a count of ``unit`` microseconds since the epoch that lies in the years 1 to 9999."""
-    exact = number_text.try_cast("decimal(30,15)") * F.lit(unit).cast("decimal(7,0)")
+    # Rescaling a decimal takes as long as its exponent is large, so extremes are settled first.
+    size = F.abs(number_text.try_cast("double"))
+    moderate = F.when(size < 1e-15, "0").when(size < 1e15, number_text)
+    exact = moderate.try_cast("decimal(30,15)") * F.lit(unit).cast("decimal(7,0)")
     micros = F.bround(exact).try_cast("bigint")
     return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(micros))
 

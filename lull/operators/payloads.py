@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lull.functions.columns import with_costly
-from lull.functions.json_values import member, members, string_value, with_json
+from lull.functions.json_values import with_members
 
 
 def with_string_member(events: DataFrame, name: str, payload: Column | None = None) -> DataFrame:
     """Add the column ``name``: the payload's top-level string of that name, or null."""
-    parsed = with_json(events, "_payload", F.col("payload") if payload is None else payload)
-    text = {name: string_value(F.col("_member"))}
-    extracted = with_costly(parsed, _member=member(F.col("_payload"), name), **text)
-    return extracted.drop("_payload", "_member")
-
-
-def with_members(rows: DataFrame) -> DataFrame:
-    """Add ``members``: the payload's top-level values by name; null unless it is one object."""
-    parsed = with_json(rows, "_payload", F.col("payload"))
-    return with_costly(parsed, members=members(F.col("_payload"))).drop("_payload")
+    text = F.col("payload") if payload is None else payload
+    parsed = with_members(events, "_payload", text, [name])
+    content = F.when(F.col(f"_payload_{name}_type") == "string", F.col(f"_payload_{name}_text"))
+    return parsed.select(*events.columns, content.alias(name))

@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from lull.functions.columns import looked_up, with_costly
 from lull.functions.instants import MILLISECOND, iso_text
-from lull.functions.json_values import (
-    is_object,
-    json_type,
-    member,
-    string_value,
-    with_json,
-    with_unquoted,
-)
-from lull.functions.timestamps import event_instant, timestamp_status, unix_instant
+from lull.functions.json_values import with_members
+from lull.functions.timestamps import timestamp_status, unix_instant, with_instant
 
 VALID = "valid"
 
@@ -31,14 +24,15 @@ ERRORS = {
     "bad_payload": "Event payload must be a dictionary",
 }
 
-# The characters with the Unicode White_Space property.
+# What is trimmed from ids: the characters with the Unicode White_Space property, and the four
+# information separators.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+    "\u2028\u2029\u202f\u205f\u3000\x1c\x1d\x1e\x1f"
 )
 
 # Compact JSON of the values other than blank strings that count as an empty id.
-_EMPTY_IDS = ("null", "false", "0", "0.0", "-0.0", "[]", "{}")
+_EMPTY_ID = r"\A(?:null|false|-?[0.]+(?:[eE].*)?|\[\]|\{\})\z"
 
 _UNKNOWN_ID = "unknown"
 _EVENT_COLUMNS = ("id", "event_ts", "payload")
@@ -47,23 +41,7 @@ _INSPECTION_COLUMNS = ("raw_id", "id_is_string", "timestamp_status", "parsed_ts"
 
 
 def validate_text(messages: DataFrame, text: str = "body", repair: bool = False) -> DataFrame:
-    """Judge the JSON text in the column ``text``; see :func:`validate_values` for the result.
-
-    With ``repair``, an event or payload that was encoded twice is decoded, and a number too large
-    for Unix seconds is read as Unix milliseconds.
-    """
-    parsed = with_json(messages, "_sent", F.col(text))
-    source = F.col(text)
-    if repair:
-        decoded_once = F.coalesce(string_value(F.col("_sent")), source)
-        parsed = with_unquoted(parsed.withColumn("_source", decoded_once), "_sent")
-        source = F.col("_source")
-    extracted = _with_members(parsed, F.col("_sent"), source, repair)
-    return _judge(extracted, F.col("_sent"), F.col(text), messages.columns)
-
-
-def validate_values(rows: DataFrame, value: str, text: str) -> DataFrame:
-    """Judge a ``VARIANT`` column ``value`` whose JSON is in ``text``. Both are replaced with:
+    """Judge the JSON in the column ``text``, however large or deeply nested it is, and add:
 
     ``outcome``
         ``valid`` or the first rule of :data:`ERRORS` that is broken
@@ -73,10 +51,12 @@ def validate_values(rows: DataFrame, value: str, text: str) -> DataFrame:
         the input, the offending type or value, and an id that is safe to log; null if valid
     ``raw_id``, ``id_is_string``, ``timestamp_status``, ``parsed_ts``
         the id before trimming and the fate of the timestamp, whatever the outcome
+
+    With ``repair``, an event or payload that was encoded twice is decoded, and a number too large
+    for Unix seconds is read as Unix milliseconds.
     """
-    others = [name for name in rows.columns if name not in (value, text)]
-    extracted = _with_members(rows, F.col(value), F.col(text), repair=False)
-    return _judge(extracted, F.col(value), F.col(text), others)
+    parsed = (_repaired if repair else _parsed)(messages, F.col(text))
+    return _judge(parsed, F.col(text), messages.columns)
 
 
 def validate_typed(rows: DataFrame) -> DataFrame:
@@ -118,74 +98,66 @@ def without_inspection(judged: DataFrame) -> DataFrame:
     return judged.drop(*_INSPECTION_COLUMNS)
 
 
-def _judge(extracted: DataFrame, value: Column, original: Column, keep: list[str]) -> DataFrame:
-    raw_id, id_is_string, time_type = F.col("raw_id"), F.col("id_is_string"), F.col("_time_type")
-    payload, instant, outcome = F.col("_payload"), F.col("_instant"), F.col("outcome")
+def _parsed(rows: DataFrame, text: Column) -> DataFrame:
+    """Extract the three members, and normalise the id and the timestamp."""
+    sent = with_members(rows, "_sent", text, ["id", "timestamp", "payload"], spelled=["id"])
+    trimmed = with_costly(sent, _id=F.btrim("_sent_id_text", F.lit(WHITE_SPACE)))
+    time_text, time_type = F.col("_sent_timestamp_text"), F.col("_sent_timestamp_type")
+    return with_instant(trimmed, "_instant", time_text, time_type)
+
+
+def _repaired(rows: DataFrame, text: Column) -> DataFrame:
+    def content(name: str) -> Column:
+        return F.when(F.col(f"{name}_type") == "string", F.col(f"{name}_text"))
+
+    parsed = _parsed(with_members(rows, "_outer", text, []), F.coalesce(content("_outer"), text))
+    decoded = with_members(parsed, "_inner", content("_sent_payload"), [])
+    number = F.when(F.col("_sent_timestamp_type") == "number", F.col("_sent_timestamp_text"))
+    inner_object = F.when(F.col("_inner_type") == "object", "object")
+    return with_costly(decoded, _as_millis=unix_instant(number, MILLISECOND)).withColumns(
+        {
+            "_instant": F.coalesce("_instant", "_as_millis"),
+            "_sent_payload_type": F.coalesce(inner_object, "_sent_payload_type"),
+        }
+    )
+
+
+def _judge(parsed: DataFrame, original: Column, keep: list[str]) -> DataFrame:
+    raw_id, id_is_string = F.col("_sent_id_text"), F.col("_sent_id_type") == "string"
+    time_type, payload_type = F.col("_sent_timestamp_type"), F.col("_sent_payload_type")
+    instant, outcome = F.col("_instant"), F.col("outcome")
+    sent_type = F.coalesce("_sent_type", F.lit("no single JSON value"))
     first_broken_rule = (
-        F.when(raw_id.isNull(), F.when(is_object(value), "missing_id").otherwise("not_object"))
+        F.when(sent_type != "object", "not_object")
+        .when(raw_id.isNull(), "missing_id")
         .when(time_type.isNull(), "missing_timestamp")
-        .when(payload.isNull(), "missing_payload")
-        .when((F.col("_id") == "") | (~id_is_string & raw_id.isin(*_EMPTY_IDS)), "empty_id")
+        .when(payload_type.isNull(), "missing_payload")
+        .when((F.col("_id") == "") | (~id_is_string & raw_id.rlike(_EMPTY_ID)), "empty_id")
         .when(instant.isNull(), "bad_timestamp")
-        .when(~is_object(payload), "bad_payload")
+        .when(payload_type != "object", "bad_payload")
         .otherwise(VALID)
     )
     status = timestamp_status(instant, time_type)
-    not_an_object = F.when(outcome == "bad_payload", payload).otherwise(value)
-    found_type = F.coalesce(json_type(not_an_object), F.lit("no single JSON value"))
+    quote = F.when(id_is_string, '"').otherwise("")
     detail = (
-        F.when(outcome.isin("not_object", "bad_payload"), F.concat(F.lit("got "), found_type))
-        .when(outcome == "empty_id", F.concat(F.lit("got "), F.to_json("_sent_id")))
-        .when(outcome == "bad_timestamp", F.concat(status, F.lit(": "), "_time_text"))
+        F.when(outcome == "not_object", F.concat(F.lit("got "), sent_type))
+        .when(outcome == "bad_payload", F.concat(F.lit("got "), payload_type))
+        .when(outcome == "empty_id", F.concat(F.lit("got "), quote, raw_id, quote))
+        .when(outcome == "bad_timestamp", F.concat(status, F.lit(": "), "_sent_timestamp_text"))
     )
     is_loggable = id_is_string | raw_id.rlike(r"\A-?[1-9]\d*\z")
     is_valid = outcome == VALID
-    judged = with_costly(extracted, outcome=first_broken_rule)
-    return judged.select(
+    return with_costly(parsed, outcome=first_broken_rule).select(
         *keep,
         outcome,
         F.when(is_valid, F.col("_id")).alias("id"),
         F.when(is_valid, instant).alias("event_ts"),
-        F.when(is_valid, F.coalesce("_payload_text", F.to_json(payload))).alias("payload"),
+        F.when(is_valid, F.col("_sent_payload_text")).alias("payload"),
         F.when(~is_valid, original).alias("event_data"),
         detail.alias("detail"),
         F.when(~is_valid, F.when(is_loggable, raw_id).otherwise(_UNKNOWN_ID)).alias("logged_id"),
-        raw_id,
-        id_is_string,
+        raw_id.alias("raw_id"),
+        id_is_string.alias("id_is_string"),
         status.alias("timestamp_status"),
         instant.alias("parsed_ts"),
     )
-
-
-def _with_members(rows: DataFrame, value: Column, text: Column, repair: bool) -> DataFrame:
-    """Extract the three members, and normalise the id and the timestamp.
-
-    Types come from ``value``. JSON that is passed on is copied from ``text``, because printing a
-    variant would reorder members and turn ``7.0`` into ``7``.
-    """
-    sent_id, is_string = F.col("_sent_id"), F.col("id_is_string")
-    sent_time, time_text, time_type = F.col("_sent_time"), F.col("_time_text"), F.col("_time_type")
-    copied_id = F.when(~F.is_variant_null(sent_id), F.col("_id_text"))
-    id_as_json = F.coalesce(copied_id, F.to_json(sent_id))
-    extracted = with_costly(
-        rows.select("*", F.json_tuple(text, "id", "payload").alias("_id_text", "_payload_text")),
-        _sent_id=member(value, "id"),
-        id_is_string=F.schema_of_variant(sent_id) == "STRING",
-        raw_id=F.when(is_string, sent_id.cast("string")).when(sent_id.isNotNull(), id_as_json),
-        _id=F.btrim("raw_id", F.lit(WHITE_SPACE)),
-        _sent_time=member(value, "timestamp"),
-        _time_text=sent_time.try_cast("string"),
-        _time_type=json_type(sent_time),
-        _instant=event_instant(time_text, time_type),
-        _payload=member(value, "payload"),
-    )
-    if not repair:
-        return extracted
-    as_millis = F.when(time_type == "number", unix_instant(time_text, MILLISECOND))
-    repaired = with_costly(with_unquoted(extracted, "_payload"), _as_millis=as_millis)
-    return repaired.withColumns(
-        {
-            "_instant": F.coalesce("_instant", "_as_millis"),
-            "_payload_text": F.get_json_object("_payload_text", "$"),
-        }
-    )

@@ -1,36 +1,77 @@
 """Raw events in files: JSON arrays, or one event per line.
 
-An array file cannot be split, so each is parsed by one task and the work spreads over files. Line
-files split anywhere and suit large volumes better.
+An array file cannot be split, so each is cut into elements by one task and the work spreads over
+files. Line files split anywhere and suit large volumes better.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lull.folders import Folder, literally
-from lull.functions.json_values import is_object, with_json, with_json_array
-from lull.operators.items import ENVELOPE_SCHEMA
-from lull.operators.validation import validate_values
+from lull.folders import Folder, literally, task_file_system
+from lull.functions.columns import looked_up, with_costly
+from lull.functions.json_source import split_array
+from lull.operators.validation import validate_text
 from lull.session import small_table
 
+# The error text for each status of a file that gives no events.
+FILE_ERRORS = {
+    "missing": "Input file not found",
+    "invalid_json": "Invalid JSON in input file",
+    "not_a_list": "Input file must contain a list of events",
+}
+
 _LARGE_FILE_BYTES = 1 << 20
+_BYTES_PER_READ = 16 << 20
 _ANY_FILE = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 _FILE_SCHEMA = "file_id string, file_path string, landed_at timestamp, file_text string"
 _LINE_SCHEMA = "msg_no struct<file_path: string, block: bigint, line: bigint>, body string"
 
 
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or under ``path``; a path that is not there gives none.
+    """``file_id`` (here its URI), ``file_path``, ``landed_at`` and ``file_text`` of each file.
 
-    The columns are ``file_id`` (here the file's URI), ``file_path``, ``landed_at`` and
-    ``file_text``.
+    A ``path`` that names one file gives it whatever its name, and one that finds nothing gives a
+    missing file, with a null text. Within a folder or pattern, files that are empty or whose names
+    begin with ``.`` or ``_`` are markers and not input, as everywhere in Spark.
+    """
+    named = Folder(spark, path)
+    if (pattern := _pattern_for(named)) is None:
+        uri = named.qualified()
+        return small_table(spark, [(uri, uri, None, None)], _FILE_SCHEMA)
+    size = named.file_size()
+    if size == 0 or size and path.rpartition("/")[2].startswith((".", "_")):
+        listed = small_table(spark, [(named.qualified(), size)], "file_path string, file_size long")
+        landed = {"file_id": F.col("file_path"), "landed_at": F.current_timestamp()}
+        return read_listed_files(listed.coalesce(1).withColumns(landed))
+    texts = spark.read.options(**_ANY_FILE).text(pattern, wholetext=True)
+    return _as_files(texts, F.col("_metadata.file_size"))
+
+
+def read_listed_files(listed: DataFrame) -> DataFrame:
+    """Add ``file_text`` to rows with an absolute ``file_path``; null if no such file is there.
+
+    The tasks open the files themselves, so any number of paths can be given, with any names.
     """
-    if (pattern := _pattern_for(spark, path)) is None:
-        return small_table(spark, [], _FILE_SCHEMA)
-    return _as_files(spark.read.options(**_ANY_FILE).text(pattern, wholetext=True))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                contents.append(_content_of(path))
+                size += len(contents[-1] or b"")
+                if size >= _BYTES_PER_READ or end == len(batch):
+                    column = pa.array(contents, pa.binary())
+                    yield batch[end - len(contents) : end].append_column("file_text", column)
+                    contents, size = [], 0
+
+    files = listed.mapInArrow(read, f"{listed.schema.toDDL()}, file_text binary")
+    return files.withColumn("file_text", F.col("file_text").cast("string"))
 
 
 def stream_event_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -40,77 +81,107 @@ def stream_event_files(spark: SparkSession, path: str, max_files: int | None = N
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     """One message per line: its ``body``, and a ``msg_no`` that sorts by file and line."""
-    if (pattern := _pattern_for(spark, path)) is None:
+    if (pattern := _pattern_for(Folder(spark, path))) is None:
         return small_table(spark, [], _LINE_SCHEMA)
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-    )
     lines = spark.read.options(**_ANY_FILE).text(pattern)
-    return lines.select(position.alias("msg_no"), F.col("value").alias("body"))
+    return lines.select(row_position().alias("msg_no"), F.col("value").alias("body"))
 
 
 def stream_event_lines(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Watch a folder of line files. Each ``body`` counts as ``received_at`` its file's arrival."""
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    return _watcher(spark, max_files).text(path).select(received_at, F.col("value").alias("body"))
+    """Watch a folder of line files. Each ``body`` counts as ``received_at`` its file's arrival.
+
+    Streams cannot number their rows; :func:`numbered_lines` does that for each batch.
+    """
+    return (
+        _watcher(spark, max_files)
+        .text(path)
+        .select(
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.col("value").alias("body"),
+        )
+    )
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """Give a batch of :func:`stream_event_lines` the ``msg_no`` of :func:`read_event_lines`."""
+    return batch.withColumn("msg_no", row_position("split")).drop("split")
 
 
-def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read put-item envelopes from files that each hold one JSON array of them."""
-    return spark.read.json(path, ENVELOPE_SCHEMA, multiLine=True)
+def row_position(split: str = "_metadata") -> Column:
+    """A value by which the rows of a scan sort by file and then as they lie in it."""
+    return F.struct(
+        F.col(f"{split}.file_path").alias("file_path"),
+        F.col(f"{split}.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
 
 
 def judged_elements(files: DataFrame) -> DataFrame:
     """Validate each top-level element, at ``pos`` from 0, of the files that are JSON arrays.
 
-    Any other file gives no rows; :func:`elements_of` tells why.
+    Any other file gives no rows; :func:`judged_files` keeps a trace of it.
     """
-    elements = elements_of(files).dropna(subset="pos").drop("status")
-    return validate_values(elements, "element", "text")
+    return judged_files(files).dropna(subset="pos").drop("file_error")
+
+
+def judged_files(files: DataFrame) -> DataFrame:
+    """The :func:`judged_elements`, and a row without an ``outcome`` for each file that has none.
+
+    ``file_error`` tells why such a file was rejected, and is null if it is just an empty array.
+    """
+    judged = validate_text(elements_of(files), "element")
+    outcome = F.when(F.col("pos").isNotNull(), F.col("outcome"))
+    fate = {"outcome": outcome, "file_error": looked_up(F.col("status"), FILE_ERRORS)}
+    return judged.withColumns(fate).drop("element", "status")
 
 
 def elements_of(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` with a ``status`` and one row per ``pos``, ``element`` and ``text``.
+    """Replace ``file_text`` with a ``status`` and one row per ``pos`` and ``element``, as written.
 
-    The status is ``ok``, ``missing``, ``invalid_json`` or ``not_a_list``. A file without elements
-    keeps one row, with a null ``pos``. The elements of large files are spread over many tasks,
-    since validating them costs far more than parsing the file; the others are not shuffled.
+    The status is ``ok`` or one of :data:`FILE_ERRORS`. A file without elements keeps one row, with
+    a null ``pos``. Where ``file_size`` lets a scan pick them, the elements of large files are
+    spread over many tasks, since validating them costs far more than cutting the file up.
     """
-    is_large = F.zeroifnull(F.octet_length("file_text")) > _LARGE_FILE_BYTES
-    of_large_files = _exploded(files.filter(is_large)).repartition("file_id", "pos")
-    return _exploded(files.filter(~is_large)).union(of_large_files)
+    if "file_size" not in files.columns:
+        return _exploded(files)
+    is_large = F.col("file_size") > _LARGE_FILE_BYTES
+    parts = (files.filter(~is_large), files.filter(is_large))
+    small, large = (_exploded(part.drop("file_size")) for part in parts)
+    return small.union(large.repartition("file_id", "pos"))
 
 
 def _exploded(files: DataFrame) -> DataFrame:
-    text, is_array = F.col("file_text"), F.col("_array").isNotNull()
-    parsed = with_json(with_json_array(files, "_array", text), "_other", F.when(~is_array, text))
+    text, others = F.col("file_text"), [name for name in files.columns if name != "file_text"]
     status = (
-        F.when(is_array, "ok")
-        .when(text.isNull(), "missing")
-        .when(F.col("_other").isNull(), "invalid_json")
-        .otherwise("not_a_list")
+        F.when(F.col("_is_missing"), "missing")
+        .when(F.col("_split.type").isNull(), "invalid_json")
+        .when(F.col("_split.type") != "array", "not_a_list")
+        .otherwise("ok")
     )
-    others = [name for name in files.columns if name != "file_text"]
-    texts = F.from_json(F.when(is_array, text), "array<string>")
-    pairs = F.arrays_zip(F.col("_array").alias("element"), texts.alias("text"))
-    element = F.col("pair.element")
-    # Objects are copied as they were written; the copy of a string would lack its quotes.
-    element_text = F.when(is_object(element), F.col("pair.text")).otherwise(F.to_json(element))
     return (
-        parsed.select(*others, status.alias("status"), pairs.alias("pairs"))
-        .select(*others, "status", F.posexplode_outer("pairs").alias("pos", "pair"))
-        .select(*others, "status", F.col("pos").cast("long"), element, element_text.alias("text"))
+        with_costly(files.withColumn("_is_missing", text.isNull()), _split=split_array(text))
+        .select(*others, status.alias("status"), "_split.elements")
+        .select(*others, "status", F.posexplode_outer("elements").alias("pos", "element"))
+        .withColumn("pos", F.col("pos").cast("long"))
     )
 
 
-def _pattern_for(spark: SparkSession, path: str) -> str | None:
-    """Take ``path`` as a name if that exists, or else as a glob; ``None`` if it finds nothing."""
-    folder = Folder(spark, path)
-    if folder.exists():
-        return literally(path)
-    return path if folder.matches_anything() else None
+def _content_of(path: str | None) -> bytes | None:
+    if path is None:
+        return None
+    files, name = task_file_system(path)
+    if not files.get_file_info(name).is_file:
+        return None
+    with files.open_input_stream(name) as file:
+        return file.read()
+
+
+def _pattern_for(named: Folder) -> str | None:
+    """Take a path as a name if that exists, or else as a glob; ``None`` if it finds nothing."""
+    if named.exists():
+        return literally(named.path)
+    return named.path if named.matches_anything() else None
 
 
 def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
@@ -118,10 +189,11 @@ def _watcher(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
+def _as_files(texts: DataFrame, *more: Column) -> DataFrame:
     return texts.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("file_text"),
+        *more,
     )

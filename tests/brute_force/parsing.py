@@ -9,11 +9,9 @@ SECOND = 10**6
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NOT_JSON = object()
 
-# Python also counts four separator control characters as space; Unicode does not.
-WHITE_SPACE = "".join(chr(n) for n in range(0x3001) if chr(n).isspace() and not 0x1C <= n <= 0x1F)
 ISO_SHAPE = re.compile(
-    r"(\d{4}-\d\d-\d\d|\d{8})"
-    r"([T ](\d\d:\d\d(:\d\d([.,]\d+)?)?|\d{4}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d:?[0-5]\d)?)?",
+    r"(\d{4}-\d\d-\d\d|\d{8}|\d{4}-W\d\d(-\d)?|\d{4}W\d\d\d?)"
+    r"([T ](\d\d(:\d\d(:\d\d([.,]\d+)?)?)?|\d{4}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d(:?[0-5]\d)?)?)?",
     re.ASCII,
 )
 STORED_SHAPE = re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?[+-]\d\d:[0-5]\d", re.ASCII)
@@ -88,7 +86,7 @@ def judge(value):
             return rejected(f"missing_{name}")
     sent = value["id"]
     is_text = isinstance(sent, str)
-    key = sent.strip(WHITE_SPACE) if is_text else json.dumps(sent, separators=(",", ":"))
+    key = sent.strip() if is_text else json.dumps(sent, separators=(",", ":"))
     if not (sent and key):
         return rejected("empty_id")
     _, instant = parse_time(value["timestamp"])

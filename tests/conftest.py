@@ -44,4 +44,6 @@ def empty_tables(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))

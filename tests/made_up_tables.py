@@ -77,13 +77,14 @@ PAYLOADS = [
     '{"note": "' + "\u00e9" * 2043 + '"}',
 ]
 DAMAGED_COUNTS = ["0", "-1", "1.0", "\u0663", "1234567890", None]
-SENT_IDS = ["a", "a", " a", "\ta\u3000", "A", 42, "42", 2**53 + 1, 10**25, 1.5, 7.0, True, [0]]
+SENT_IDS = ["a", "a", " a", "\t\x1fa\u3000", "A", 42, "42", 2**53 + 1, 10**25, 1.5, 7.0, True, [0]]
 EMPTY_IDS = ["", " \u00a0", None, False, 0, 0.0, [], {}]
 ODD_TIMES = [
     *("2025-03-07", "20250307", "2025-03-07 12:00", "20250307T115959.123456789-0330"),
     *("2025-03-09T02:30:00", "2025-03-07T12:00:00+23:59", "1969-12-31T23:59:59.5Z", "0001-01-01"),
     *("2025-02-30", "2025-03-07T25:00", "2025-03-07T12:00:60", "2025-03", " 2025-03-07", "now", ""),
     *("1741348800", "2025-03-07T12:00:00 UTC", "2025-03-07Z", "0000-01-01", "2025-03-07\n"),
+    *("2025-W10-5T12", "2025W10", "2025-W53", "2025-03-07T17+05", "2025-066"),
     *(1741348800, 1741348800.25, 1741348800000, -1.5, 1e300, True, False, None, [], {"at": 1}),
 ]
 ODD_BODIES = [

@@ -89,7 +89,7 @@ def test_each_repair_is_applied_once(spark):
     in_nanoseconds = GOOD | {"timestamp": 1735741385e9}
     result = judged(spark, twice, json.dumps(twice), in_nanoseconds, repair=True)
     assert tuples(result, "msg_no", "outcome", "event_ts", "payload") == [
-        (0, "valid", at(5), '{"n":1}'),
+        (0, "valid", at(5), '{"n": 1}'),
         (1, "not_object", None, None),
         (2, "bad_timestamp", None, None),
     ]
