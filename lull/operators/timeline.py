@@ -118,8 +118,16 @@ class Timeline:
     is_hot: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Find and cut the hot keys. This reads the key and order columns straight away."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> Timeline:
+        """Find and cut the hot keys.
+
+        This reads the key and order columns straight away, unless the rows are known to number
+        ``at_most`` so few that no key can be hot.
+        """
+        if at_most is not None and at_most <= _min_slice_rows(rows):
+            return cls.whole(rows, keys, order)
         key_hash = F.xxhash64(*keys)
         position = F.struct(key_hash.alias("key_hash"), *order)
         positions = rows.select(position.alias("position"))
@@ -203,14 +211,17 @@ class Timeline:
         return self.attach(within, per_slice).withColumns(combined).select(columns)
 
 
+def _min_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _sample_cuts(positions: DataFrame) -> Row | None:
     """Take every n-th sampled position of a key as a cut, so that small keys get none."""
     spark = positions.sparkSession
     tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
     slices = min(tasks * _SLICES_PER_PARTITION, MAX_CUTS // 2)
     total = positions.count()
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, math.ceil(total / slices))
+    slice_rows = max(_min_slice_rows(positions), math.ceil(total / slices))
     if total <= slice_rows:
         return None
 

@@ -43,13 +43,15 @@ def conflate_run(
     started_at: Column,
     settings: Settings = DEFAULTS,
     keys: Sequence[str] = ("id",),
+    at_most: int | None = None,
 ) -> DataFrame:
     """Conflate a batch run, which sorts its events by time and takes them all in at once.
 
     No timer can fire between such events, so only the event limit cuts. Forced records go out at
     ``started_at``, which must be the same for all events of a key, the others one interval later.
     """
-    return records_of(event_timeline(events, EVENT_TIME, keys, at=started_at), settings)
+    timeline = event_timeline(events, EVENT_TIME, keys, at=started_at, at_most=at_most)
+    return records_of(timeline, settings)
 
 
 def lineage(
@@ -93,6 +95,7 @@ def event_timeline(
     keys: Sequence[str] = ("id",),
     pending: DataFrame | None = None,
     at: Column | None = None,
+    at_most: int | None = None,
 ) -> Timeline:
     """Put each key's events in the order of ``clock`` and ``seq``, without foreign columns.
 
@@ -101,25 +104,31 @@ def event_timeline(
         pending: at most one open group per key. It goes first, as a row that looks like its last
             event and has the rest of the group in the struct ``held``.
         at: when the events reach the timers, if they do so all at once and not at ``clock``.
+        at_most: a bound on the number of events and pending groups, if one is known.
     """
     timer_clock = F.col(clock) if at is None else at
     rows = events.select(*keys, *_known_columns(events), timer_clock.alias("at"))
     order = ["at" if at is None else clock, "seq"]
     if pending is None:
-        return Timeline.of(rows, keys, order)
+        return Timeline.of(rows, keys, order, at_most)
     as_event = (F.col(name).alias(own) for name, own in zip(LAST_EVENT, _EVENT))
     held = pending.select(*keys, *as_event, F.struct(*_HELD).alias("held"))
     rows = rows.unionByName(held, allowMissingColumns=True)
-    return Timeline.of(rows.withColumn("is_new", F.col("held").isNull()), keys, ["is_new", *order])
+    flagged = rows.withColumn("is_new", F.col("held").isNull())
+    return Timeline.of(flagged, keys, ["is_new", *order], at_most)
 
 
 def trace(
-    timeline: Timeline, settings: Settings = DEFAULTS, notable: Column | None = None
+    timeline: Timeline,
+    settings: Settings = DEFAULTS,
+    notable: Column | None = None,
+    limits: Sequence[int] = (),
 ) -> DataFrame:
     """Follow every event of an :func:`event_timeline` through its key's timer.
 
-    If ``notable`` is given, only the events that meet it or open a group are returned. The added
-    columns are:
+    If ``notable`` is given, only the events that meet it or open a group are returned. With
+    ``limits`` in place of the settings' event limit, events are placed in their bursts once and
+    returned once per limit, which is named in ``max_events``. The added columns are:
 
     ``record_no``, ``pos``
         the event's group, from 1 per key, and its place in the group, from 1
@@ -132,8 +141,10 @@ def trace(
     ``previous_at``, ``previous_event_ts``, ``is_skewed``, ``is_out_of_order``
         the event before it in the group, and the warnings that it raises against that event
     """
-    limit = min(settings.max_events_per_id or _NO_LIMIT, _NO_LIMIT)
+    sizes = [min(size or _NO_LIMIT, _NO_LIMIT) for size in limits or [settings.max_events_per_id]]
     rows, window = timeline.sorted_rows, timeline.window
+    if limits and "held" in rows.columns:
+        raise ValueError("Pending groups cannot go on under several limits")
     interval = F.lit(to_micros(settings.conflation_interval))
     if "interval_us" in rows.columns:
         interval = F.coalesce("interval_us", interval)
@@ -142,14 +153,19 @@ def trace(
             "timer_due": _held_or(rows, "timer_due", shifted("at", interval)),
             "opened_at": _held_or(rows, "opened_at", F.col("at")),
             # A group that outgrew a lowered limit counts as exactly full.
-            "weight": F.least(_held_or(rows, "total_events", F.lit(1)), F.lit(limit)),
+            "weight": F.least(_held_or(rows, "total_events", F.lit(1)), F.lit(sizes[0])),
         }
     )
     placed = _place(timed.withColumn("tail", F.struct("at", "event_ts", "timer_due")), window)
     if timeline.is_hot is None:
-        placed = placed.withColumn("records_before", F.lit(0))
+        placed = placed.withColumn("records_before", F.lit([0] * len(sizes)))
     else:
-        placed = _continue_across_slices(timeline, placed, limit)
+        placed = _continue_across_slices(timeline, placed, sizes)
+    index, limit, per_limit = 0, F.lit(sizes[0]), ["max_events"] * bool(limits)
+    if limits:
+        placed = placed.select("*", F.posexplode(F.lit(sizes)).alias("index", "max_events"))
+        index, limit = F.col("index"), F.col("max_events")
+        window = Window.partitionBy(*timeline.slice_keys, limit).orderBy("passed")
 
     opens = F.col("offset") % limit == 0
     pos = F.col("offset") % limit + F.col("weight")
@@ -158,7 +174,9 @@ def trace(
     jump = F.coalesce(micros_between(before["event_ts"], "event_ts"), F.lit(0))
     traced = placed.select(
         *rows.columns,
-        "records_before",
+        *per_limit,
+        "passed",
+        F.zeroifnull(F.col("records_before")[index]).alias("records_before"),
         pos.alias("pos"),
         opens.alias("opens_group"),
         F.when(~goes_on, "idle").when(pos == limit, "cap").alias("emit_reason"),
@@ -173,14 +191,20 @@ def trace(
     if notable is not None:
         traced = traced.filter(F.col("opens_group") | notable)
     record_no = F.col("records_before") + F.count_if("opens_group").over(rows_so_far(window))
-    return traced.withColumn("record_no", record_no).drop("records_before")
+    return traced.withColumn("record_no", record_no).drop("passed", "records_before")
+
 
+def records_of(
+    timeline: Timeline, settings: Settings = DEFAULTS, limits: Sequence[int] = ()
+) -> DataFrame:
+    """The groups of an :func:`event_timeline`, with warning counts, emission time and reason.
 
-def records_of(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
-    """The groups of an :func:`event_timeline`, with warning counts, emission time and reason."""
+    With ``limits``, the groups under each of these event limits, told apart by ``max_events``.
+    """
     # A group is fully described by its first and last event and those that raise a warning.
     closes = F.col("emit_reason").isNotNull()
-    traced = trace(timeline, settings, closes | F.col("is_skewed") | F.col("is_out_of_order"))
+    notable = closes | F.col("is_skewed") | F.col("is_out_of_order")
+    traced = trace(timeline, settings, notable, limits)
     opening = F.struct(
         *(_held_or(traced, name, F.col(own)).alias(name) for name, own in zip(FIRST_EVENT, _EVENT))
     )
@@ -194,7 +218,7 @@ def records_of(timeline: Timeline, settings: Settings = DEFAULTS) -> DataFrame:
         F.sum(_held_or(traced, count, F.col(flag).cast("int"))).alias(count)
         for count, flag in zip(WARNING_COUNTS, ("is_skewed", "is_out_of_order"))
     )
-    keys = [*timeline.keys, "record_no"]
+    keys = [*timeline.keys, *["max_events"] * bool(limits), "record_no"]
     return (
         traced.groupBy(keys)
         .agg(
@@ -264,11 +288,12 @@ def _place(runs: DataFrame, window: WindowSpec) -> DataFrame:
     return started.withColumn("offset", F.col("passed") - F.col("burst"))
 
 
-def _continue_across_slices(timeline: Timeline, placed: DataFrame, limit: int) -> DataFrame:
+def _continue_across_slices(timeline: Timeline, placed: DataFrame, limits: list[int]) -> DataFrame:
     """Correct places found within slices by what happened in the key's other slices.
 
     The part of a burst that lies in one slice is itself a run of events, so placing these runs
-    along the whole key tells each slice where it takes over.
+    along the whole key tells each slice where it takes over. ``records_before`` has one entry for
+    each of the ``limits``.
     """
     runs = (
         placed.filter(timeline.is_hot)
@@ -283,13 +308,15 @@ def _continue_across_slices(timeline: Timeline, placed: DataFrame, limit: int) -
         )
     )
     along_key = Window.partitionBy(*timeline.keys).orderBy("slice", "run")
-    groups_opened = F.expr(
-        f"(offset + weight + {limit - 1}) div {limit} - (offset + {limit - 1}) div {limit}"
+    groups_opened = (
+        F.expr(f"(offset + weight + {limit - 1}) div {limit} - (offset + {limit - 1}) div {limit}")
+        for limit in limits
     )
+    opened_before = [F.sum(groups).over(earlier_rows(along_key)) for groups in groups_opened]
     entry = F.struct("offset", "burst_opened_at", "previous", "records_before")
     per_slice = (
         _place(runs, along_key)
-        .withColumn("records_before", F.sum(groups_opened).over(earlier_rows(along_key)))
+        .withColumn("records_before", F.array(opened_before))
         .groupBy(*timeline.slice_keys)
         .agg(F.min_by(entry, "run").alias("entry"), F.max_by("next_at", "run").alias("exit_at"))
     )
@@ -300,6 +327,6 @@ def _continue_across_slices(timeline: Timeline, placed: DataFrame, limit: int) -
             "burst_opened_at": F.coalesce(taken_over["burst_opened_at"], "burst_opened_at"),
             "previous": F.coalesce("previous", "entry.previous"),
             "next_at": F.coalesce("next_at", "exit_at"),
-            "records_before": F.coalesce("entry.records_before", F.lit(0)),
+            "records_before": F.col("entry.records_before"),
         }
     )

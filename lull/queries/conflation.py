@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from lull.operators.timers import event_timeline, lineage, records_of
 from lull.plans import rebuilds
 from lull.plans.daily import DailyConflation
 from lull.queries.common import RESTART, STOP, Workspace, pushed_events
-from lull.settings import DEFAULT_MAX_EVENTS, Settings
+from lull.settings import DEFAULT_MAX_EVENTS
 from lull.sinks.keyed import KeyedTable
 from lull.sources.tables import read_table
 from lull.sources.typed import events_from
@@ -63,13 +61,8 @@ def conflate_typed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conflate_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Event-time records under the default event limit and under a limit of 100."""
     timeline = event_timeline(pushed_events(spark, sf_dir), EVENT_TIME)
-    per_limit = (
-        records_of(timeline, Settings(max_events_per_id=limit)).select(
-            F.lit(limit).alias("max_events"), "id", "record_no", *RECORD_COLUMNS[1:], "emit_reason"
-        )
-        for limit in (DEFAULT_MAX_EVENTS, 100)
-    )
-    return reduce(DataFrame.union, per_limit)
+    records = records_of(timeline, limits=(DEFAULT_MAX_EVENTS, 100))
+    return records.select("max_events", "id", "record_no", *RECORD_COLUMNS[1:], "emit_reason")
 
 
 def conflate_drop_late(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,7 +150,7 @@ def late_event_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the records known at the stop, correct them for later arrivals, list the changes."""
     events = pushed_events(spark, sf_dir)
     published = KeyedTable(spark, Workspace(spark, "corrections").path("published"), RECORD_KEY)
-    published.load(rebuilds.finished_records(events.filter(F.col(ARRIVAL_TIME) <= STOP), STOP))
+    published.put(rebuilds.finished_records(events.filter(F.col(ARRIVAL_TIME) <= STOP), STOP))
     changes = rebuilds.apply_corrections(published, rebuilds.finished_records(events, STOP))
     return changes.select(
         *RECORD_KEY,

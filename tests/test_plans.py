@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from lull import conflate_capped, judged_elements
 from lull.operators.timeline import MIN_SLICE_ROWS
+from lull.queries.common import pushed_events
+from lull.sources.tables import read_table
 from tests.support import all_queries, conf
 
 QUERIES = all_queries()
@@ -66,10 +69,25 @@ def test_with_hot_ids_events_are_shuffled_by_slice(plan_of):
 
 
 @pytest.mark.parametrize("name", ["validate_feed", "id_spelling_collisions", "payload_fields_lost"])
-def test_json_is_parsed_once_and_inside_the_jvm(plan_of, name):
+def test_json_is_parsed_once_in_the_jvm_and_python_sees_only_doubtful_texts(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    assert plan.count("Python") == plan.count("ArrowEvalPython") == 1
+    assert re.search(r"json_outline\((cast\()?CASE WHEN", plan)
+
+
+def test_array_files_are_scanned_and_split_once(spark, sample_tables, capsys):
+    judged_elements(read_table(spark, sample_tables.folder, "input_files")).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "json_elements(", "parseJson")] == [1, 1, 1]
+    assert not shuffles(plan)
+
+
+def test_events_are_placed_once_for_all_limits(spark, sample_tables, plan_of, capsys):
+    with conf(spark, {MIN_SLICE_ROWS: "100"}):
+        conflate_capped(pushed_events(spark, sample_tables.folder)).explain()
+    for_one_limit = capsys.readouterr().out.count("Window [")
+    assert plan_of("conflate_capped", split=True).count("Window [") == for_one_limit
 
 
 @pytest.mark.parametrize("name", ["validate_feed", "repeated_emissions", "conflate_capped"])
