@@ -26,6 +26,15 @@ def last_puts(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["id"], ["entry_no"], F.count("*").alias("puts"))
 
 
+def numbered_puts(entries: DataFrame) -> DataFrame:
+    """Add ``put_no``, from 1 per id in log order, and ``is_current`` on each id's last put."""
+    scanned = Timeline.of(materialize(entries), ["id"], ["entry_no"]).scan(
+        put_no=sum_before(F.lit(1)), is_current=following(F.col("id"))
+    )
+    last = F.col("is_current").isNull()
+    return scanned.withColumns({"put_no": F.col("put_no") + 1, "is_current": last})
+
+
 def version_history(entries: DataFrame) -> DataFrame:
     """Each entry as a version of its item, valid until the next one.
 

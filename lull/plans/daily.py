@@ -11,6 +11,7 @@ from lull.functions.instants import utc_date
 from lull.operators.bursts import ARRIVAL_TIME, RECORD_COLUMNS, as_groups, merge_nearby
 from lull.session import cached, collect_at_most
 from lull.settings import DEFAULT_INTERVAL
+from lull.sinks.journal import Journal
 from lull.sinks.table import Table
 
 _RECORD_SCHEMA = (
@@ -34,7 +35,7 @@ class DailyConflation:
         self, spark: SparkSession, folder: str, interval: float = DEFAULT_INTERVAL
     ) -> None:
         self.records = Table(spark, f"{folder}/records", schema=_RECORD_SCHEMA)
-        self.open_groups = Table(spark, f"{folder}/open_groups")
+        self.open_groups = Journal(spark, f"{folder}/open_groups")
         self._interval = interval
 
     def run_day(self, events: DataFrame, day: date) -> int:
@@ -44,16 +45,16 @@ class DailyConflation:
         one again changes nothing.
         """
         label = day.isoformat()
-        done = [commit.label for commit in self.open_groups.commits()]
-        if label in done:
+        last_day = self.open_groups.note.get("day")
+        if last_day and label <= last_day:
+            if not self.records.has(label):
+                raise ValueError(f"{label} cannot be run after {last_day}")
             return self.open_groups.read().count()
-        if done and label < done[-1]:
-            raise ValueError(f"{label} cannot be run after {done[-1]}")
 
         start = datetime.combine(day, time(), UTC)
         arrival, midnight = F.col(ARRIVAL_TIME), start + _ONE_DAY
         groups = as_groups(events.filter((arrival >= start) & (arrival < midnight)), ARRIVAL_TIME)
-        if done:
+        if last_day:
             groups = groups.unionByName(self.open_groups.read(), allowMissingColumns=True)
 
         is_due = F.col("conflation_timestamp") < midnight
@@ -61,7 +62,9 @@ class DailyConflation:
         with cached(merge_nearby(groups, self._interval)) as bursts:
             due = bursts.filter(is_due).withColumn("run_day", F.lit(label).cast("date"))
             self.records.append(due.select(*RECORD_COLUMNS, "run_day", carried_over), label)
-            return self.open_groups.replace(bursts.filter(~is_due), label)
+            table, still_open = self.open_groups.write(bursts.filter(~is_due))
+        self.open_groups.commit([table], day=label)
+        return still_open
 
     def catch_up(self, events: DataFrame) -> None:
         """Run every day on which events arrived or a group was still open."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lull.operators.changes import merge_newer
-from lull.operators.items import COMPACT_COLUMNS, decoded, sound_entries
-from lull.session import materialize
+from lull.operators.items import ATTRIBUTES, COMPACT_COLUMNS, decoded, sound_entries
+from lull.operators.put_log import numbered_puts
+from lull.session import materialize, scratch_scope
 from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
 
@@ -18,10 +19,24 @@ def quarantine_damaged(envelopes: DataFrame, quarantine: Table) -> int:
     return quarantine.replace(checked.filter(~F.col("sound")).select("written.*"))
 
 
+def compact_log(envelopes: DataFrame, current: Table, quarantine: Table) -> DataFrame:
+    """Make ``current`` hold each id's last sound put; return all sound puts with their numbers.
+
+    Damaged envelopes go to ``quarantine``. The log itself is left as it is.
+    """
+    with scratch_scope() as keep:
+        logged = materialize(envelopes)
+        quarantine_damaged(logged, quarantine)
+        puts = keep(numbered_puts(sound_entries(logged)))
+    current.replace(puts.filter("is_current").select(*ATTRIBUTES))
+    return puts
+
+
 def reconcile(envelopes: DataFrame, items: KeyedTable, quarantine: Table) -> DataFrame:
     """Put into ``items`` what the log has newer; return every item with its ``merge_action``."""
     quarantine_damaged(envelopes, quarantine)
     merged = materialize(merge_newer(sound_entries(envelopes), items.read()))
     changed = merged.filter(F.col("merge_action").isin("inserted", "updated"))
     items.put(changed.select(*COMPACT_COLUMNS))
+    items.compact()
     return merged

@@ -12,6 +12,7 @@ from lull.operators.bursts import RECORD_COLUMNS, conflate, conflate_as_of
 from lull.operators.changes import record_changes
 from lull.operators.cleaning import is_late
 from lull.operators.validation import validate_text, validate_typed
+from lull.plans.accounting import check_accounted
 from lull.session import materialize, spread
 from lull.settings import DEFAULT_INTERVAL, DEFAULT_SKEW_TOLERANCE
 from lull.sinks.keyed import KeyedTable
@@ -25,10 +26,6 @@ log = logging.getLogger(__name__)
 SOURCES = ("file", "feed", "push")
 
 
-class IncompleteBackfill(RuntimeError):
-    """The stored records and dead letters do not add up to the input."""
-
-
 def backfill(
     messages: DataFrame, records: Table, quarantine: Table, interval: float = DEFAULT_INTERVAL
 ) -> None:
@@ -42,10 +39,7 @@ def backfill(
         bursts = conflate(intake.events.withColumnRenamed("msg_no", "seq"), interval)
         records.replace(bursts.select(*RECORD_COLUMNS, F.col("final_seq").alias("final_msg_no")))
 
-    conflated = records.read().agg(F.zeroifnull(F.sum("total_events"))).first()[0]
-    malformed, expected = quarantine.read().count(), messages.count()
-    if conflated + malformed != expected:
-        raise IncompleteBackfill(f"{conflated} conflated and {malformed} malformed of {expected}")
+    check_accounted(records.read(), quarantine.read().count(), messages.count())
 
 
 def conflate_sources(
@@ -110,4 +104,5 @@ def apply_corrections(published: KeyedTable, corrected: DataFrame) -> DataFrame:
     """Bring ``published`` in line with ``corrected`` by writing only the changes; return those."""
     changes = materialize(record_changes(published.read(), corrected))
     published.put(changes.select(corrected.columns), deleted=F.col("total_events").isNull())
+    published.compact()
     return changes

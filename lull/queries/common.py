@@ -49,7 +49,7 @@ def pushed_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_stored_items(spark: SparkSession, sf_dir: str, items: KeyedTable, *extra: str) -> None:
     """Fill ``items`` with a copy of ``stored_items`` and null ``extra`` source numbers."""
     unknown = (F.lit(None).cast("long").alias(name) for name in extra)
-    items.load(read_table(spark, sf_dir, "stored_items").select("*", *unknown))
+    items.put(read_table(spark, sf_dir, "stored_items").select("*", *unknown))
 
 
 def load_logged_envelopes(spark: SparkSession, sf_dir: str, output: Table, *extra: str) -> None:

@@ -52,6 +52,7 @@ def feed_service_to_keyed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     service = ConflationService(spark, workspace.path("service"), sink)
     _consume_feed(spark, sf_dir, service.checkpoint, service.push, workspace.table("dead_letters"))
     service.expire()
+    sink.finish()
     return sink.table.read().withColumnRenamed("final_seq", "final_msg_no")
 
 
@@ -82,6 +83,7 @@ def stream_file_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay = FileReplay(read_table(spark, sf_dir, "input_files"))
     handler = partial(absorb_files, records, quarantine)
     _play_with_restarts(replay, workspace.path("progress"), handler)
+    records.compact()
     return records.read().select(
         *RECORD_COLUMNS[:-1],
         "files",

@@ -23,10 +23,10 @@ log = logging.getLogger(__name__)
 
 def overwrite_put_item_output(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the earlier output with the envelopes of one event-time run and read them back."""
-    sink = EnvelopeFolder(spark, Workspace(spark, "overwrite").path("envelopes"), overwrite=True)
-    load_logged_envelopes(spark, sf_dir, sink.table)
+    output = Workspace(spark, "overwrite").path("envelopes")
+    load_logged_envelopes(spark, sf_dir, EnvelopeFolder(spark, output).table)
+    sink = EnvelopeFolder(spark, output, overwrite=True)
     sink(conflate(pushed_events(spark, sf_dir)))
-    sink.table.prune()
     log.info("records_written: %d", sink.records_written)
 
     key, *attributes = ATTRIBUTES

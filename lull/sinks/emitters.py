@@ -20,8 +20,10 @@ from lull.operators.items import DEFAULT_TABLE_NAME, ENVELOPE_SCHEMA, to_compact
 from lull.operators.latest import latest_per_key
 from lull.operators.timers import emission_order
 from lull.session import cached
+from lull.sinks.journal import Journal
 from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
+from lull.sources.envelopes import read_envelope_log
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +31,14 @@ Emitter = Callable[[DataFrame, str], object]
 
 
 class EnvelopeFolder:
-    """Writes put-item envelopes to a folder of JSON lines.
+    """Writes put-item envelopes to a folder of JSON lines, each id's in the order of emission.
+
+    Every write goes to ``batch=<label>/run_no=<n>``, numbered from 1. JSON array files of envelopes
+    that lie directly in the folder count as the output of run 0.
 
     Args:
-        overwrite: the first batch replaces the earlier output; later ones add to it.
+        overwrite: the first batch replaces all earlier batches; later ones add to it.
+        runs: if a batch holds the records of several runs, the columns that order the runs.
         extra: record columns to store beside each item.
     """
 
@@ -42,19 +48,31 @@ class EnvelopeFolder:
         path: str,
         table_name: str = DEFAULT_TABLE_NAME,
         overwrite: bool = False,
+        runs: Sequence[str] = (),
         extra: Sequence[str] = (),
     ) -> None:
         self.table = Table(spark, path, "json", None if extra else ENVELOPE_SCHEMA)
         self.records_written = 0
+        self._numbers = Journal(spark, f"{path}/_runs")
         self._table_name = table_name
         self._replace_next = overwrite
+        self._runs = runs
         self._extra = extra
 
     def __call__(self, records: DataFrame, label: str | None = None) -> None:
+        order = ("id", *self._runs, emission_order(records))
+        ordered = records.repartition("id").sortWithinPartitions(*order)
+        envelopes = to_envelopes(ordered, self._table_name, self._extra)
+        if not (label and self.table.has(label)):
+            self._numbers.commit()
         write = self.table.replace if self._replace_next else self.table.append
-        self.records_written += write(to_envelopes(records, self._table_name, self._extra), label)
+        self.records_written += write(envelopes, label, f"run_no={self._numbers.number}")
         self._replace_next = False
 
+    def read_log(self) -> DataFrame:
+        """All envelopes, with their ``run_no`` and an ``entry_no`` that sorts in write order."""
+        return read_envelope_log(self.table.spark, self.table.folder.path)
+
 
 class ItemTable:
     """Puts compact items into a table keyed by id, where each put replaces the whole item.
@@ -76,6 +94,16 @@ class ItemTable:
         last_puts = latest_per_key(records, ["id"], [*self._runs, emission_order(records)])
         self.items_written += self.table.put(to_compact_items(last_puts, self._extra), label)
 
+    def finish(self) -> None:
+        """Bring the table up to date for plain Parquet readers."""
+        self.table.compact()
+
+
+def finish(emitter: Emitter) -> None:
+    """Tell an emitter that has a ``finish`` method that its run is over."""
+    if hasattr(emitter, "finish"):
+        emitter.finish()
+
 
 class RecordLog:
     """Only logs: one line of text per record, written by the executors to a folder."""

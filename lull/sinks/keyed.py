@@ -1,4 +1,4 @@
-"""A table that holds one row per key."""
+"""A Parquet table that holds one row per key, partitioned by a hash of the first key column."""
 
 from __future__ import annotations
 
@@ -6,20 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lull.folders import literally
 from lull.operators.latest import latest_per_key
-from lull.sinks.table import Table
+from lull.operators.lookup import Lookup
+from lull.sinks.output import Output, checked_label
 
-_DELETED = "is_deleted"
-_MAX_BROADCAST_BYTES = 16 << 20
+_BUCKET, _DELETED = "bucket", "is_deleted"
+_LAYOUT, _PUT, _FOLDED, _LABELS = "_layout", "_put-", "_folded", "_labels"
 
 
 class KeyedTable:
     """Rows that later puts replace or delete by key.
 
-    A put writes only its own rows, so its cost follows the batch and not the table. Reading picks
-    each key's newest version, and after ``compact_after`` puts the versions are folded together.
-    Files are sorted by the last key column, so that a range filter on it skips most of their pages.
+    A put writes only its own rows, into a hidden subfolder, and :meth:`read` takes it into account.
+    :meth:`compact` folds the puts into the ``bucket=<n>`` partitions that they touch; it runs after
+    ``compact_after`` puts and should end every job. Any Parquet reader finds one row per key there.
+
+    The first put fixes the columns and the number of ``buckets``. Allow about one per gigabyte.
     """
 
     def __init__(
@@ -28,24 +33,40 @@ class KeyedTable:
         path: str,
         keys: Sequence[str] = ("id",),
         compact_after: int = 32,
+        buckets: int = 8,
     ) -> None:
         self.keys = list(keys)
-        self._versions = Table(spark, path)
+        self._spark = spark
+        self._folder = Output(spark, path)
         self._compact_after = compact_after
+        self._buckets = buckets
 
     def exists(self) -> bool:
-        """Tell whether anything has been written yet."""
-        return bool(self._versions.commits())
-
-    def load(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows``, one per key, the whole content."""
-        self._versions.replace(self._sorted(rows), label)
+        """Tell whether anything has been put yet."""
+        return self._folder.exists(_LAYOUT)
 
     def put(self, rows: DataFrame, label: str | None = None, deleted: Column | None = None) -> int:
-        """Insert or replace ``rows``, one per key; those that meet ``deleted`` remove their key."""
-        changes = rows if deleted is None else rows.withColumn(_DELETED, deleted)
-        written = self._versions.append(self._sorted(changes), label)
-        if len(self._versions.live_commits()) > self._compact_after:
+        """Insert or replace ``rows``, one per key; those that meet ``deleted`` remove their key.
+
+        Returns their number, or 0 if a put with this ``label`` was made before.
+        """
+        label, puts = checked_label(label), self._puts()
+        if label in map(_label_of, puts) or self._folder.exists(f"{_LABELS}/{label}"):
+            return 0
+        if not self.exists():
+            self._folder.write_text(_LAYOUT, f"{self._buckets} {rows.schema.toNullable().toDDL()}")
+        number = int(puts[-1].split("-")[1]) + 1 if puts else 1
+        changes = rows.withColumns(
+            {
+                _BUCKET: self._bucket(),
+                _DELETED: F.lit(False) if deleted is None else deleted,
+                "put_no": F.lit(number),
+            }
+        )
+        # Sorted files let a range filter on the last key column skip most of their pages.
+        ordered = changes.sortWithinPartitions(self.keys[-1])
+        written = self._folder.publish(ordered, f"{_PUT}{number:06d}-{label}/rows")
+        if len(puts) >= self._compact_after:
             self.compact()
         return written
 
@@ -53,32 +74,63 @@ class KeyedTable:
         """The present rows. Both restrictions are applied before versions are compared.
 
         Args:
-            matching: rows of some key columns; only keys that agree with one of them are read.
+            matching: only keys whose first column has a value that it has there are read.
             where: must hold for all later versions of a key if it holds for one of them.
         """
-        commits = self._versions.live_commits()
-        newest = self._versions.read_commits(commits[-1:]).drop("commit", _DELETED)
-        stored_schema = newest.withColumn(_DELETED, F.lit(False)).schema
-        rows = self._versions.read_commits(commits, stored_schema)
+        versions = self._versions()
         if where is not None:
-            rows = rows.filter(where)
+            versions = versions.filter(where)
         if matching is not None:
-            wanted = _broadcast_if_small(matching.distinct())
-            rows = rows.join(wanted, matching.columns, "left_semi")
-        if len(commits) > 1:
-            rows = latest_per_key(rows, self.keys, ["commit"])
-        return rows.filter(~F.col(_DELETED).eqNullSafe(True)).select(newest.columns)
+            wanted = Lookup.of(matching, self.keys[0], self._bucket())
+            versions = wanted.apply(versions.filter(F.col(_BUCKET).isin(wanted.partitions)))
+        return self._newest(versions).drop(_BUCKET)
 
     def compact(self) -> None:
-        """Rewrite the table so that each key is stored once."""
-        if len(self._versions.live_commits()) > 1:
-            self._versions.compact(self._sorted(self.read()))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self.keys[-1])
-
-
-def _broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure the keys to look up; if they are few, the table need not be shuffled to meet them."""
-    size = keys.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    return F.broadcast(keys) if size <= _MAX_BROADCAST_BYTES else keys
+        """Rewrite the partitions that the waiting puts touch. After a crash it is simply redone."""
+        if not (puts := self._puts()):
+            return
+        touched = [bucket for (bucket,) in self._waiting().select(_BUCKET).distinct().collect()]
+        merged = self._newest(self._versions().filter(F.col(_BUCKET).isin(touched)))
+        ordered = merged.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, self.keys[-1])
+        self._folder.publish(ordered, _FOLDED, by=[_BUCKET])
+        for bucket in touched:
+            # A partition that has lost its last row is replaced by an empty one.
+            self._folder.create(f"{_FOLDED}/{_BUCKET}={bucket}")
+        self._swap_in_folded()
+        for put in puts:
+            self._folder.touch(f"{_LABELS}/{_label_of(put)}")
+            self._folder.retire(put)
+
+    def _swap_in_folded(self) -> None:
+        for partition in self._folder.names(f"{_BUCKET}=.*", within=_FOLDED):
+            self._folder.lift(_FOLDED, partition)
+        self._folder.retire(_FOLDED)
+
+    def _layout(self) -> tuple[int, StructType]:
+        buckets, columns = self._folder.read_text(_LAYOUT).split(" ", 1)
+        own = f"{_DELETED} boolean, put_no int, {_BUCKET} int"
+        return int(buckets), StructType.fromDDL(f"{columns}, {own}")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._layout()[0])).cast("int")
+
+    def _puts(self) -> list[str]:
+        return self._folder.names(f"{_PUT}.*")
+
+    def _waiting(self) -> DataFrame:
+        paths = [literally(f"{self._folder.path}/{put}/rows") for put in self._puts()]
+        return self._spark.read.schema(self._layout()[1]).parquet(*paths)
+
+    def _versions(self) -> DataFrame:
+        self._swap_in_folded()
+        folded = self._spark.read.schema(self._layout()[1]).parquet(literally(self._folder.path))
+        return folded.unionByName(self._waiting()) if self._puts() else folded
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = latest_per_key(versions, self.keys, ["put_no"]) if self._puts() else versions
+        present = newest.filter(~F.col(_DELETED).eqNullSafe(True))
+        return present.select(versions.drop(_DELETED, "put_no").columns)
+
+
+def _label_of(put: str) -> str:
+    return put.split("-", 2)[2]

@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Intake:
-    """The valid events of some input, and how many of its rows passed and failed."""
+    """Some ``judged`` input, its valid events, and how many of its rows passed and failed."""
 
+    judged: DataFrame
     events: DataFrame
     successful: int
     failed: int
@@ -44,4 +45,4 @@ def quarantined(
         write = quarantine.replace if replace else quarantine.append
         write(dead_letters(rows, failed_at), label)
         log.info("Validated input: %d successful, %d failed", successful, failed)
-        yield Intake(valid_events(rows), successful, failed)
+        yield Intake(rows, valid_events(rows), successful, failed)

@@ -1,40 +1,18 @@
-"""A folder of Spark output in which each write appears completely, once, or not at all.
+"""A folder of ordinary Spark output in which each write appears completely, once, or not at all.
 
-Each write is an ordinary Spark job into a subfolder of its own, ``commit=<number>-<kind>-<label>``,
-and counts once Spark has left its ``_SUCCESS`` marker there. The content is the newest ``replace``
-commit and the ``append`` commits after it. A write whose label is already committed is skipped,
-which makes a micro-batch or a daily run safe to repeat. A folder has one writer at a time.
+Each write is the subfolder ``batch=<label>``. A write whose subfolder is there already is skipped,
+which makes a micro-batch or a daily run safe to repeat, and costs the same however many came
+before.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lull.folders import Folder, literally
-from lull.session import PARQUET_CONF, defaults, small_table
-
-_COMMIT = re.compile(r"commit=([0-9]{10})-(append|replace)-([A-Za-z0-9_.-]+)")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One write to a :class:`Table`."""
-
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        """The name of its subfolder; names sort in the order of writing."""
-        return f"commit={self.number:010d}-{self.kind}-{self.label}"
+from lull.session import small_table
+from lull.sinks.output import Output, checked_label
 
 
 class Table:
@@ -48,85 +26,38 @@ class Table:
         schema: StructType | str | None = None,
     ) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Output(spark, path)
         self.rows_written = 0
         self._format = file_format
         self._schema = schema
-        self._finished: set[Commit] = set()
-        self._written_here: set[Commit] = set()
-
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add ``rows`` and return their number, which is 0 if ``label`` was committed before."""
-        return 0 if label and self.has(label) else self._write(rows, "append", label)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make ``rows`` the whole content. They may be computed from the present content."""
-        return 0 if label and self.has(label) else self._write(rows, "replace", label)
-
-    def compact(self, content: DataFrame) -> None:
-        """Store the present ``content`` as one commit.
-
-        It takes over the last label, so a repeat of that write is still recognised.
-        """
-        self._write(content, "replace", self.commits()[-1].label)
-        self.prune()
-
-    def read(self) -> DataFrame:
-        """The present content."""
-        return self.read_commits(self.live_commits()).drop("commit")
-
-    def read_commits(self, commits: list[Commit], schema: StructType | None = None) -> DataFrame:
-        """The rows of ``commits``, with a column ``commit`` that sorts in the order of writing."""
-        schema = schema or self._schema
-        if not commits:
-            if schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-            return small_table(self.spark, [], schema).withColumn("commit", F.lit(""))
-        paths = [literally(f"{self.folder.path}/{commit.name}") for commit in commits]
-        return self.spark.read.load(paths, self._format, schema, basePath=self.folder.path)
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        finished = [
-            commit
-            for commit in self._attempts()
-            if commit in self._finished or self.folder.exists(f"{commit.name}/_SUCCESS")
-        ]
-        self._finished = set(finished)
-        return finished
-
-    def live_commits(self) -> list[Commit]:
-        """The commits that make up the present content."""
-        commits = self.commits()
-        replacements = (i for i, commit in enumerate(commits) if commit.kind == "replace")
-        return commits[max(replacements, default=0) :]
 
     def has(self, label: str) -> bool:
-        """Tell whether a write with this label has been committed."""
-        return any(commit.label == label for commit in self.commits())
-
-    def prune(self) -> None:
-        """Delete the superseded commits that this object wrote; those of earlier runs stay."""
-        for commit in self._written_here - set(self.live_commits()):
-            self.folder.remove(commit.name)
-            self._written_here.remove(commit)
-
-    def _attempts(self) -> list[Commit]:
-        matches = map(_COMMIT.fullmatch, self.folder.names(_COMMIT.pattern))
-        return [Commit(int(match[1]), match[2], match[3]) for match in matches]
+        """Tell whether the write with this label is part of the table."""
+        return self.folder.exists(f"batch={label}")
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        commit = Commit(number, kind, label or uuid.uuid4().hex)
-        if not _COMMIT.fullmatch(commit.name):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_MARK_SUCCESS)
-        with defaults(rows.sparkSession, PARQUET_CONF):
-            writer.save(f"{self.folder.path}/{commit.name}", self._format)
+    def append(self, rows: DataFrame, label: str | None = None, subfolder: str = "") -> int:
+        """Add ``rows`` and return their number, which is 0 if the table has ``label`` already."""
+        label = checked_label(label)
         self._schema = self._schema or rows.schema
-        self._written_here.add(commit)
-        count = written.get["rows"]
+        if self.has(label):
+            return 0
+        count = self.folder.publish(rows, f"batch={label}/{subfolder}", self._format)
         self.rows_written += count
         return count
+
+    def replace(self, rows: DataFrame, label: str | None = None, subfolder: str = "") -> int:
+        """Append ``rows``, then retire every other batch. If this is cut short, repeat it."""
+        label = checked_label(label)
+        count = self.append(rows, label, subfolder)
+        for name in set(self.folder.names("batch=.*")) - {f"batch={label}"}:
+            self.folder.retire(name)
+        return count
+
+    def read(self, label: str | None = None) -> DataFrame:
+        """The present content, or the rows written under one ``label``."""
+        batches = f"{literally(self.folder.path)}/batch={label or '*'}"
+        if not Folder(self.spark, batches).matches_anything():
+            if self._schema is None:
+                raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
+            return small_table(self.spark, [], self._schema)
+        return self.spark.read.load(batches, self._format, self._schema, recursiveFileLookup=True)

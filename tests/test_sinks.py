@@ -1,16 +1,19 @@
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lull import EnvelopeFolder, ItemTable, Settings, Table, conflate, conflate_capped
-from lull.folders import safe_name
+from lull.folders import Folder, safe_name
 from lull.operators.items import decoded, flattened, to_envelopes
+from lull.plans.log_upkeep import compact_log
 from lull.session import small_table
 from lull.sinks.emitters import RecordLog, Retrying, TemporaryFailure
 from lull.sinks.keyed import KeyedTable
-from lull.sources.files import read_envelope_files
+from lull.sinks.output import Output
+from lull.sources.envelopes import read_envelope_files
 from tests.support import at, events_frame, tuples
 
 ENVELOPE = {
@@ -50,18 +53,26 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert tuples(table.read()) == [(5,), (6,)]
 
 
-def test_pruning_spares_what_others_wrote(spark, tmp_path):
+def test_replacing_deletes_only_what_the_same_run_wrote(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     Table(spark, str(tmp_path)).append(spark.range(1), "earlier")
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(2), "own")
     table.replace(spark.range(3), "newest")
-    table.prune()
-    assert [commit.label for commit in table.commits()] == ["earlier", "newest"]
-    assert (tmp_path / "notes.txt").exists()
+    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", "batch=newest", "_replaced"}
+    assert [path.stem for path in (tmp_path / "_replaced").iterdir()] == ["batch=earlier"]
     assert table.read().count() == 3
 
 
+def test_an_append_lists_no_earlier_write(spark, tmp_path, monkeypatch):
+    sink = EnvelopeFolder(spark, str(tmp_path))
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.delattr(Folder, "matches_anything")
+    for label in ("first", "second", "first"):
+        sink(conflate(events_frame(spark, ("a", 0))), label)
+    assert sink.records_written == 2
+
+
 def test_names_from_data_stay_inside_their_folder(spark, tmp_path):
     names = ["", ".", "..", "../x", "_hidden", "%", "%2E", "a/b", "a%2Fb"]
     segments = [safe_name(name) for name in names]
@@ -79,7 +90,7 @@ def test_a_folder_name_is_no_pattern(spark, tmp_path):
 
 def test_a_keyed_table_keeps_the_last_put_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), compact_after=3)
-    table.load(pairs(spark, a=1, b=1, c=1))
+    table.put(pairs(spark, a=1, b=1, c=1))
     table.put(pairs(spark, a=2, b=None), deleted=F.col("value").isNull())
     table.put(pairs(spark, c=None))
     assert tuples(KeyedTable(spark, str(tmp_path)).read()) == [("a", 2), ("c", None)]
@@ -87,10 +98,51 @@ def test_a_keyed_table_keeps_the_last_put_through_compaction(spark, tmp_path):
     table.put(pairs(spark, b=4), "compacts")
     assert table.put(pairs(spark, b=5), "compacts") == 0
     assert tuples(table.read(matching=pairs(spark, b=0, z=0).select("id"))) == [("b", 4)]
-    stored = spark.read.parquet(str(tmp_path)).drop("commit")
+    stored = spark.read.parquet(str(tmp_path)).drop("bucket")
     assert tuples(stored) == [("a", 2), ("b", 4), ("c", None)]
 
 
+def test_lookups_and_compaction_touch_only_their_partitions(spark, tmp_path, capsys):
+    filled = KeyedTable(spark, str(tmp_path), buckets=4)
+    filled.put(pairs(spark, **{f"k{n}": n for n in range(100)}))
+    filled.compact()
+    before = set(tmp_path.glob("bucket=*/part-*"))
+
+    table = KeyedTable(spark, str(tmp_path))
+    table.put(pairs(spark, k7=-1))
+    table.compact()
+    assert len(before) == 4 and len(before - set(tmp_path.glob("bucket=*/part-*"))) == 1
+    found = table.read(matching=pairs(spark, k7=0))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = \d", plan) and "EqualTo(id,k7)" in plan
+    assert tuples(found) == [("k7", -1)]
+
+
+@pytest.mark.parametrize("moves_before_crash", range(1, 5))
+def test_an_interrupted_compaction_loses_nothing(spark, tmp_path, monkeypatch, moves_before_crash):
+    table = KeyedTable(spark, str(tmp_path), buckets=2)
+    table.put(pairs(spark, a=1, b=1, c=1, d=1))
+    table.compact()
+    table.put(pairs(spark, a=2, b=2, c=2, d=2))
+    table.put(pairs(spark, a=3, b=None, c=None, d=None), "last", deleted=F.col("value").isNull())
+    retire, retired = Output.retire, []
+
+    def crashing(folder, name):
+        retired.extend([name] * folder.exists(name))
+        retire(folder, name)
+        if len(retired) == moves_before_crash:
+            raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Output, "retire", crashing)
+        table.compact()
+    reopened = KeyedTable(spark, str(tmp_path))
+    assert reopened.put(pairs(spark, a=4), "last") == 0
+    reopened.compact()
+    assert tuples(spark.read.parquet(str(tmp_path)).drop("bucket")) == [("a", 3)]
+
+
 def test_envelopes_have_typed_attributes(spark):
     envelopes = to_envelopes(conflate(events_frame(spark, ("a", 5), ("a", 15.25))), now=at(50))
     assert [row.asDict(recursive=True) for row in envelopes.collect()] == [ENVELOPE]
@@ -112,7 +164,22 @@ def test_overwriting_happens_once_per_run(spark, tmp_path, overwrite, kept):
     sink(conflate(events_frame(spark, ("c", 0))))
     assert sink.records_written == 2
     reopened = EnvelopeFolder(spark, str(tmp_path)).table
-    assert tuples(flattened(reopened.read()), "id") == [(key,) for key in kept]
+    for envelopes in (reopened.read(), spark.read.json(str(tmp_path))):
+        assert tuples(flattened(envelopes), "id") == [(key,) for key in kept]
+
+
+def test_the_output_is_compacted_in_write_order_whatever_its_times(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/earlier.json").write_text(json.dumps([ENVELOPE, {"made-up": "damage"}]))
+    for label, events in (("z", [("a", 900), ("a", 500)]), ("y", [("a", 100)])):
+        EnvelopeFolder(spark, f"{tmp_path}/out")(conflate(events_frame(spark, *events)), label)
+    current, damaged = Table(spark, f"{tmp_path}/current"), Table(spark, f"{tmp_path}/damaged")
+    puts = compact_log(EnvelopeFolder(spark, f"{tmp_path}/out").read_log(), current, damaged)
+    assert tuples(puts, "put_no", "run_no", "first_event_timestamp") == [
+        *((1, 0, at(5)), (2, 1, at(500)), (3, 1, at(900)), (4, 2, at(100)))
+    ]
+    assert tuples(spark.read.parquet(current.folder.path), "last_event_timestamp") == [(at(100),)]
+    assert damaged.read().count() == 1
 
 
 def test_the_last_of_simultaneous_records_becomes_the_item(spark, tmp_path):
