@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from lull.plans.config import RunConfig
+from lull.sinks.emitters import finish
 from lull.sinks.table import Table
 from lull.streaming.batches import running
 from lull.streaming.feed import validating
@@ -39,6 +40,7 @@ def serve(
         while not stop.is_set() and not query.awaitTermination(tick):
             continue
     service.drain(datetime.now(UTC))
+    finish(emitter)
     stats = service.stats()
     log.info("Service stopped: %s", stats)
     return stats

@@ -73,16 +73,6 @@ def crash_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return numbered(records.read()).select(*_NUMBERED_RECORD, spans_restart.alias("spans_restart"))
 
 
-def stream_pending_state(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop the service without draining and list the groups that its saved state holds."""
-    workspace = Workspace(spark, "pending-state")
-    emitter = workspace.table("records").append
-    service = ConflationService(spark, workspace.path("service"), emitter, _UNLIMITED)
-    _serve(service, _replay(spark, sf_dir, STOP), until=STOP)
-    service.expire(STOP)
-    return service.pending().select(*RECORD_COLUMNS[:-1], "timer_due")
-
-
 def stream_setting_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the service while ``setting_changes`` alters its interval and event limit."""
     workspace = Workspace(spark, "reload")

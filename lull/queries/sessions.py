@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from lull.operators.bursts import ARRIVAL_TIME, RECORD_COLUMNS
 from lull.operators.changes import RECORD_KEY
 from lull.operators.cleaning import is_untimely, usable
-from lull.queries.common import Workspace
+from lull.queries.common import STOP, Workspace
 from lull.settings import DEFAULT_SKEW_TOLERANCE
-from lull.sinks.emitters import Retrying, TemporaryFailure
+from lull.sinks.emitters import Emitter, Retrying, TemporaryFailure
 from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
 from lull.sources.replay import Replay
@@ -36,7 +36,9 @@ def stream_event_time_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     # One timely event may be ahead by the tolerance and the next one behind by as much.
     disorder = 2 * DEFAULT_SKEW_TOLERANCE
-    sessions = SessionStream(timely, workspace.path("state"), records.append, disorder=disorder)
+    sessions = SessionStream(
+        timely, workspace.path("state"), records.append, disorder=disorder, count_dropped=False
+    )
     with (
         running(sessions.start()) as conflating,
         running(start_batches(untimely, workspace.path("progress"), set_aside.append)) as diverting,
@@ -53,21 +55,33 @@ def stream_keep_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     workspace = Workspace(spark, "keep-late")
     records = KeyedTable(spark, workspace.path("records"), RECORD_KEY)
     replay = _replay(spark, sf_dir)
-    events, handler = usable(replay.stream()), partial(absorb_events, records)
+    events = usable(replay.stream()).withColumn("settled_at", F.col(ARRIVAL_TIME))
+    handler = partial(absorb_events, records, measures={"settled_at": F.max})
     with running(start_batches(events, workspace.path("progress"), handler)) as query:
         replay.play(query.processAllAvailable)
+    records.compact()
     return records.read().select(*RECORD_COLUMNS, "settled_at")
 
 
+def stream_pending_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stop the stream without draining and list the bursts that its saved state holds open."""
+    workspace = Workspace(spark, "pending-state")
+    replay = Replay(read_table(spark, sf_dir, "object_events"), ARRIVAL_TIME, [STOP])
+    sessions = _by_arrival(replay, workspace, workspace.table("records").append)
+    with running(sessions.start()) as query:
+        replay.play(query.processAllAvailable, until=STOP)
+    # The stream's clock stands at the last arrival; timers that ran out since then are not pending.
+    held = sessions.pending().withColumnRenamed("conflation_timestamp", "timer_due")
+    return held.filter(F.col("timer_due") > STOP).select(*RECORD_COLUMNS[:-1], "timer_due")
+
+
 def stream_emit_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliver live records to a store that throttles and refuses; tell where each one ended up."""
     workspace = Workspace(spark, "retries")
     delivered, refused = workspace.table("delivered"), workspace.table("refused")
     emitter = Retrying(_ThrottledStore(delivered), refused)
     replay = _replay(spark, sf_dir)
-    sessions = SessionStream(
-        usable(replay.stream()), workspace.path("state"), emitter, clock=ARRIVAL_TIME, disorder=0
-    )
+    sessions = _by_arrival(replay, workspace, emitter)
     with running(sessions.start()) as query:
         replay.play(query.processAllAvailable)
     sessions.drain()
@@ -98,5 +112,12 @@ class _ThrottledStore:
         return records.filter(~fits)
 
 
+def _by_arrival(replay: Replay, workspace: Workspace, emitter: Emitter) -> SessionStream:
+    events, state = usable(replay.stream()), workspace.path("state")
+    return SessionStream(
+        events, state, emitter, clock=ARRIVAL_TIME, disorder=0, count_dropped=False
+    )
+
+
 def _replay(spark: SparkSession, sf_dir: str) -> Replay:
     return Replay(read_table(spark, sf_dir, "object_events"), ARRIVAL_TIME)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lull.operators.bursts import ARRIVAL_TIME, as_groups, merge_nearby
 from lull.operators.validation import validate_text
 from lull.session import spread
+from lull.sinks.journal import Journal
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
 from lull.streaming.batches import BatchHandler
@@ -25,21 +26,22 @@ class RedeliveryFilter:
 
     A dropped copy renews the window too, so the copies of a body form bursts just as the events of
     an id do, and the first message of each burst is kept. A body is forgotten when its window ends.
-
-    Attributes:
-        dropped: the number of redeliveries that this object has dropped.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, window: float = DEFAULT_REDELIVERY_WINDOW
     ) -> None:
-        self.dropped = 0
-        self._bursts = Table(spark, folder)
+        self._bursts = Journal(spark, folder)
         self._window = window
 
+    @property
+    def dropped(self) -> int:
+        """The number of redeliveries dropped since the first start."""
+        return self._bursts.note.get("dropped", 0)
+
     def __call__(self, events: DataFrame, label: str) -> DataFrame:
         """The first deliveries among ``events``, which carry the ``digest`` of their body."""
-        if not self._bursts.has(label):
+        if label != self._bursts.note.get("label"):
             self._record(events, label)
         return (
             self._bursts.read()
@@ -55,14 +57,13 @@ class RedeliveryFilter:
 
     def _record(self, events: DataFrame, label: str) -> None:
         copies = as_groups(events, ARRIVAL_TIME).withColumn("seen_before", F.lit(False))
-        if self._bursts.commits():
+        if self._bursts.tables:
             copies = copies.unionByName(self._remembered(), allowMissingColumns=True)
         bursts = merge_nearby(copies, self._window, ["digest", "id"], {"seen_before": F.max})
         counted = Observation()
         dropped = F.zeroifnull(F.sum("total_events")) - F.count_if(~F.col("seen_before"))
-        self._bursts.replace(bursts.observe(counted, dropped.alias("dropped")), label)
-        self._bursts.prune()
-        self.dropped += counted.get["dropped"]
+        table, _ = self._bursts.write(bursts.observe(counted, dropped.alias("dropped")))
+        self._bursts.commit([table], label=label, dropped=self.dropped + counted.get["dropped"])
         log.info("Dropped %d redeliveries so far", self.dropped)
 
     def _remembered(self) -> DataFrame:

@@ -1,55 +1,46 @@
 """The conflation service: events are pushed in, timers are reset, records go to an emitter.
 
 Spark's keyed state would send all of a hot id's events through one task. The service therefore runs
-the batch operators, which split hot ids, on each micro-batch together with the groups that are
-still pending, and stores the outcome as a Parquet table. That table is all the state there is: one
-row per id with a running timer, which can be queried at any time and survives any crash.
+the batch operators, which split hot ids, on each micro-batch together with the pending groups that
+it affects, and stores the groups that changed. They can be queried at any time and survive any
+crash. Streams that need neither the event limit nor warnings can use
+:mod:`lull.streaming.sessions`.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lull.folders import Folder
 from lull.functions.instants import from_epoch_micros
 from lull.operators.bursts import ARRIVAL_TIME, drained
-from lull.operators.cleaning import usable
+from lull.operators.cleaning import is_usable, usable
 from lull.operators.timers import event_timeline, new_events, records_of, trace
-from lull.session import cached, materialize
+from lull.session import cached, materialize, scratch_scope
 from lull.settings import DEFAULTS, Settings
 from lull.sinks.emitters import Emitter
-from lull.sinks.table import Table
+from lull.sinks.output import checked_label
 from lull.streaming.batches import start_batches
+from lull.streaming.pending import GROUP_COLUMNS, PendingGroups
 from lull.streaming.reload import Period, SettingChanges
 
 # Sees each batch as pushed, its usable events as traced through the timers, and its label.
 Monitor = Callable[[DataFrame, DataFrame, str], object]
 
-_GROUP_COLUMNS = (
-    "id string, opened_at timestamp, first_seq bigint, first_event_timestamp timestamp, "
-    "last_at timestamp, final_seq bigint, last_event_timestamp timestamp, final_payload string, "
-    "conflation_timestamp timestamp, emit_reason string, total_events bigint, "
-    "clock_skew_events bigint, out_of_order_events bigint"
-)
-RECORD_SCHEMA = f"{_GROUP_COLUMNS}, emit_order struct<step: bigint, period: int, record_no: bigint>"
-_STEP_SCHEMA = f"{_GROUP_COLUMNS}, period int, record_no bigint, is_pending boolean"
-
-# A step that only fires timers extends the label of the batch before it, which thus stays known.
-_TIMER_STEP = ".timers-"
-_EMITTED_MARKER = "_EMITTED"
+RECORD_SCHEMA = f"{GROUP_COLUMNS}, emit_order struct<step: bigint, period: int, record_no: bigint>"
 
 
 @dataclass(frozen=True)
 class ServiceStats:
-    """Counters over the groups that one service object has emitted or still holds."""
+    """Counters over the whole life of a service, across its restarts."""
 
     total_events_processed: int
     total_conflated_records: int
@@ -85,11 +76,11 @@ class ConflationService:
         monitor: Monitor | None = None,
     ) -> None:
         self.checkpoint = f"{folder}/progress"
-        self._groups = Table(spark, f"{folder}/groups", schema=_STEP_SCHEMA)
+        self._groups = PendingGroups(spark, f"{folder}/groups")
+        self._emitted = Folder(spark, f"{folder}/emitted")
         self._emitter = emitter
         self._settings = settings
         self._monitor = monitor
-        self._emitted = {"records": 0, "events": 0, "skewed": 0}
 
     def start(self, events: DataFrame, **trigger: Any) -> StreamingQuery:
         """Push every micro-batch of the streaming DataFrame ``events``."""
@@ -100,36 +91,47 @@ class ConflationService:
         """Take in a batch and emit the groups whose timers ran out before its last arrival.
 
         Args:
-            label: names the batch; pushing the latest batch a second time changes nothing.
+            label: names the batch; pushing any batch a second time changes nothing.
             at: treat all events as arriving at this instant, in the order of their ``arrived_at``.
         """
-        label = label or uuid.uuid4().hex
+        label = checked_label(label)
         self.flush()
-        if label == self._latest_batch():
+        if self._emitted.exists(label):
             return
-        with cached(events):
+        with cached(events), scratch_scope():
             arrivals = F.unix_micros(ARRIVAL_TIME)
-            span = events.agg(F.min(arrivals), F.max(arrivals)).first()
+            summary = events.agg(F.min(arrivals), F.max(arrivals), F.count_if(is_usable()))
+            *span, taken = summary.first()
             if span[0] is not None:
                 first, last = (at, at) if at else map(from_epoch_micros, span)
-                self._step(self._advance(events, self._periods(first, last), label, at), label)
+                self._advance(events, taken, self._periods(first, last), label, at)
+        self.flush()
 
     def expire(self, now: datetime | None = None) -> None:
         """Fire the timers that are due by ``now``, inclusive, or let all of them run out."""
-        still_running = F.lit(False) if now is None else F.col("conflation_timestamp") > now
-        self._fire_timers(lambda held: held.withColumn("is_pending", still_running))
+        if now is None:
+            self._finish_all(self._groups.all())
+        elif self._groups.may_fire_before(clock := now + timedelta(microseconds=1)):
+            whole = self._groups.is_worth_rewriting(events=0)
+            held = self._groups.all() if whole else self._groups.affected(None, clock)
+            decided = held.withColumn("is_pending", F.col("conflation_timestamp") > now)
+            self._timer_step(decided, clock, whole)
 
     def drain(self, now: datetime) -> None:
         """Emit every pending group, forcing out at ``now`` those whose timers are due later."""
-        self._fire_timers(lambda held: drained(held, now).withColumn("is_pending", F.lit(False)))
+        self._finish_all(drained(self._groups.all(), now))
 
     def flush(self) -> None:
-        """Hand the records of the last step to the emitter, unless it has already taken them."""
-        for step in self._groups.live_commits():
-            marker = f"{step.name}/{_EMITTED_MARKER}"
-            if not self._groups.folder.exists(marker):
-                self._emitter(_as_records(self._groups.read(), step.number), step.label)
-                self._groups.folder.touch(marker)
+        """Hand the records of the last step to the emitter, unless it has already taken them.
+
+        A step is stored before it is emitted, so a failed emitter loses nothing.
+        """
+        label = self._groups.label
+        if label is not None and not self._emitted.exists(label):
+            order = ("step", "period", "record_no")
+            records = self._groups.last_records().withColumn("emit_order", F.struct(*order))
+            self._emitter(records.drop(*order, "is_pending"), label)
+            self._emitted.touch(label)
 
     def shutdown(self, query: StreamingQuery, now: datetime) -> None:
         """Stop reading and leave nothing pending. A new start begins at the first unread event."""
@@ -138,22 +140,18 @@ class ConflationService:
 
     def pending(self) -> DataFrame:
         """The saved groups whose timers are running, one per id, valid until the next step."""
-        return _as_pending(self._groups.read())
+        return _as_pending(self._groups.all())
 
-    def next_timer(self) -> datetime | None:
-        """When the earliest running timer is due, if there is one."""
-        due = self.pending().agg(F.min(F.unix_micros("timer_due"))).first()[0]
-        return None if due is None else from_epoch_micros(due)
+    def is_idle(self) -> bool:
+        """Whether every event has gone out in a record; answered without reading the groups."""
+        return self._groups.totals["taken"] == self._groups.totals["events"]
 
     def stats(self) -> ServiceStats:
-        """Count what this object has emitted and what is pending now."""
-        held = self.pending().agg(*_counters(F.lit(True))).first()
-        return ServiceStats(
-            total_events_processed=self._emitted["events"] + held["events"],
-            total_conflated_records=self._emitted["records"],
-            active_timers=held["records"],
-            clock_skew_events=self._emitted["skewed"] + held["skewed"],
-        )
+        """Count what has been emitted since the first start and what is pending now."""
+        totals = self._groups.totals
+        timers, skewed = self.pending().agg(F.count("*"), F.sum("clock_skew_events")).first()
+        warnings = totals["skewed"] + (skewed or 0)
+        return ServiceStats(totals["taken"], totals["records"], timers, warnings)
 
     def _periods(self, first: datetime, last: datetime) -> list[Period]:
         if isinstance(self._settings, Settings):
@@ -161,17 +159,23 @@ class ConflationService:
         return self._settings.periods(first, last)
 
     def _advance(
-        self, events: DataFrame, periods: list[Period], label: str, at: datetime | None
-    ) -> DataFrame:
-        """All groups, finished or not, after running ``events`` through the pending timers."""
-        pending = self.pending() if self._groups.commits() else None
+        self, events: DataFrame, taken: int, periods: list[Period], label: str, at: datetime | None
+    ) -> None:
+        """Run ``taken`` usable events through the timers, and store the groups that changed."""
+        clock, at_most = periods[-1].last, taken + self._groups.at_most
+        whole = self._groups.is_worth_rewriting(taken)
+        if whole:
+            pending = self.pending() if self._groups.at_most else None
+        else:
+            # Stored, because looking for hot ids and a monitor would each repeat the lookup.
+            pending = materialize(_as_pending(self._groups.affected(events.select("id"), clock)))
         all_at = None if at is None else F.lit(at)
         timelines, outcomes = [], []
         for period in periods:
             arrivals = usable(events).withColumn("seq", F.col("seq").cast("long"))
             if len(periods) > 1:
                 arrivals = arrivals.filter(F.col(ARRIVAL_TIME).between(period.first, period.last))
-            timeline = event_timeline(arrivals, ARRIVAL_TIME, pending=pending, at=all_at)
+            timeline = event_timeline(arrivals, ARRIVAL_TIME, ["id"], pending, all_at, at_most)
             timelines.append(timeline)
             # An event may still arrive at the very instant at which a timer is due.
             not_fired = F.col("conflation_timestamp") >= period.last
@@ -186,42 +190,18 @@ class ConflationService:
         if self._monitor is not None:
             traces = (trace(line, period.settings) for line, period in zip(timelines, periods))
             self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
-        return reduce(DataFrame.unionByName, outcomes)
+        self._groups.commit(reduce(DataFrame.unionByName, outcomes), label, clock, taken, whole)
 
-    def _latest_batch(self) -> str:
-        steps = self._groups.live_commits()
-        return steps[-1].label.partition(_TIMER_STEP)[0] if steps else ""
+    def _finish_all(self, held: DataFrame) -> None:
+        self._timer_step(held.withColumn("is_pending", F.lit(False)), clock=None, whole=True)
 
-    def _fire_timers(self, decide: Callable[[DataFrame], DataFrame]) -> None:
+    def _timer_step(self, groups: DataFrame, clock: datetime | None, whole: bool) -> None:
         self.flush()
-        label = f"{self._latest_batch()}{_TIMER_STEP}{uuid.uuid4().hex}"
-        self._step(decide(self._groups.read().filter("is_pending")), label)
-
-    def _step(self, groups: DataFrame, label: str) -> None:
-        """Store the outcome before emitting it, so that a failed emitter loses nothing."""
-        counted = Observation()
-        self._groups.replace(groups.observe(counted, *_counters(~F.col("is_pending"))), label)
-        self._groups.prune()
-        for name, count in counted.get.items():
-            self._emitted[name] += count
+        self._groups.commit(groups, checked_label(None), clock, 0, whole)
         self.flush()
 
 
-def _as_records(groups: DataFrame, step: int) -> DataFrame:
-    order = F.struct(F.lit(step).cast("long").alias("step"), "period", "record_no")
-    finished = groups.filter(~F.col("is_pending")).withColumn("emit_order", order)
-    return finished.drop("period", "record_no", "is_pending")
-
-
 def _as_pending(groups: DataFrame) -> DataFrame:
-    pending = groups.filter("is_pending").drop("emit_reason", "period", "record_no", "is_pending")
+    own = ("emit_reason", "step", "period", "record_no", "is_pending")
+    pending = groups.filter("is_pending").drop(*own)
     return pending.withColumnRenamed("conflation_timestamp", "timer_due")
-
-
-def _counters(counts: Column) -> list[Column]:
-    amounts = {
-        "records": F.lit(1),
-        "events": F.col("total_events"),
-        "skewed": F.col("clock_skew_events"),
-    }
-    return [F.zeroifnull(F.sum(F.when(counts, one))).alias(name) for name, one in amounts.items()]

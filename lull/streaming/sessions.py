@@ -16,10 +16,12 @@ from lull.operators.bursts import EVENT_TIME, FIRST_EVENT, LAST_EVENT, as_groups
 from lull.session import SHUFFLE_PARTITIONS, cached, defaults, small_table
 from lull.settings import DEFAULT_INTERVAL, DEFAULT_SKEW_TOLERANCE
 from lull.sinks.emitters import Emitter
+from lull.sinks.journal import Journal
 from lull.streaming.batches import start_batches
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _DRAINED_MARKER = "_DRAINED"
+_FOR_EVER = f"{10_000 * 366 * 24} hours"
 
 
 def conflate_stream(
@@ -32,30 +34,47 @@ def conflate_stream(
 
     A record goes out, and its state is dropped, once the stream has seen a ``clock`` time more than
     ``disorder`` seconds past the end of its timer. Events that lag further behind than that may be
-    dropped; Spark counts them as ``numRowsDroppedByWatermark``.
+    dropped; a :class:`SessionStream` counts them.
+    """
+    return _as_records(_sessions(events, interval, clock, disorder, tally=False))
+
+
+def _sessions(
+    events: DataFrame, interval: float, clock: str, disorder: float, tally: bool
+) -> DataFrame:
+    """With ``tally``, every event also joins one session that never ends, so never comes too late.
+
+    Spark counts what it drops only after merging, whereas this session counts events exactly, and
+    is saved together with the others.
     """
     # The extra millisecond keeps a burst open for an event that comes exactly when it is due.
     delay = f"{math.ceil(disorder * 1000) + 1} milliseconds"
-    session = F.session_window("clock", f"{to_micros(interval)} microseconds")
-    edges = as_groups(events, clock).select(
-        "id",
+    is_own = F.col("is_own")
+    gap = F.when(is_own, f"{to_micros(interval)} microseconds").otherwise(_FOR_EVER)
+    kinds = F.explode(F.lit([True, False] if tally else [True]))
+    copies = as_groups(events, clock).withColumn("is_own", kinds)
+    edges = copies.select(
+        is_own,
+        F.when(is_own, F.col("id")).alias("id"),
         F.col(clock).alias("clock"),
-        F.struct(*FIRST_EVENT).alias("first_event"),
-        F.struct(*LAST_EVENT).alias("last_event"),
+        F.when(is_own, F.struct(*FIRST_EVENT)).alias("first_event"),
+        F.when(is_own, F.struct(*LAST_EVENT)).alias("last_event"),
     )
-    sessions = edges.withWatermark("clock", delay).groupBy("id", session)
+    session = F.session_window("clock", gap)
+    sessions = edges.withWatermark("clock", delay).groupBy(is_own, "id", session)
     # The aggregates are named as the state store names them, so that both read alike.
-    return _as_records(
-        sessions.agg(
-            F.min("first_event").alias("min"),
-            F.max("last_event").alias("max"),
-            F.count("*").alias("count"),
-        )
+    return sessions.agg(
+        F.min("first_event").alias("min"),
+        F.max("last_event").alias("max"),
+        F.count("*").alias("count"),
     )
 
 
 class SessionStream:
-    """Runs :func:`conflate_stream` into an emitter and gives access to its saved state."""
+    """Runs :func:`conflate_stream` into an emitter and gives access to its saved state.
+
+    ``count_dropped`` may be switched off, which saves some work, if no event can be too late.
+    """
 
     def __init__(
         self,
@@ -65,10 +84,13 @@ class SessionStream:
         interval: float = DEFAULT_INTERVAL,
         clock: str = EVENT_TIME,
         disorder: float = DEFAULT_SKEW_TOLERANCE,
+        count_dropped: bool = True,
     ) -> None:
         self._spark = events.sparkSession
-        self._records = conflate_stream(events, interval, clock, disorder)
+        self._records = _as_records(_sessions(events, interval, clock, disorder, count_dropped))
+        self._count_dropped = count_dropped
         self._checkpoint = Folder(self._spark, checkpoint)
+        self._emitted = Journal(self._spark, f"{checkpoint}/emitted")
         self._emitter = emitter
 
     def start(self, **trigger: Any) -> StreamingQuery:
@@ -83,10 +105,20 @@ class SessionStream:
 
     def pending(self) -> DataFrame:
         """The open bursts in the saved state, as the records that they would become."""
-        if not Folder(self._spark, f"{self._checkpoint.path}/commits").names(r"\d+"):
+        if self._last_batch() is None:
             return small_table(self._spark, [], self._records.schema)
-        state = self._spark.read.load(self._checkpoint.path, "statestore")
-        return _as_records(state.select("value.*"))
+        return _as_records(self._state().filter("is_own"))
+
+    def events_dropped(self) -> int:
+        """The events that the watermark has dropped since the first start of the stopped stream."""
+        if not self._count_dropped:
+            raise RuntimeError("This stream was told not to count what it drops")
+        if (last_batch := self._last_batch()) is None:
+            return 0
+        not_pending = F.sum(F.when(F.col("is_own"), -F.col("count")).otherwise(F.col("count")))
+        note = {"batch": 0, "before": 0, "events": 0} | self._emitted.note
+        emitted = note["before"] + (note["events"] if note["batch"] <= last_batch else 0)
+        return self._state().agg(F.zeroifnull(not_pending)).first()[0] - emitted
 
     def drain(self, now: datetime | None = None) -> None:
         """Emit the open bursts of the stopped stream, which ends the life of its checkpoint.
@@ -105,17 +137,22 @@ class SessionStream:
         partitions = int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         with cached(batch.coalesce(partitions)) as records:
             # State is saved only when the batch is computed, even if the emitter skips a repeat.
-            if records.count():
+            events = records.agg(F.sum("total_events")).first()[0]
+            if events:
                 self._emitter(records, label)
+                self._count_emitted(int(label.rpartition(".")[2]), events)
 
+    def _count_emitted(self, batch: int, events: int) -> None:
+        note = self._emitted.note
+        if self._count_dropped and batch != note.get("batch"):
+            before = note.get("before", 0) + note.get("events", 0)
+            self._emitted.commit(batch=batch, before=before, events=events)
 
-def events_dropped(query: StreamingQuery) -> int:
-    """The rows that the watermark dropped in the query's recent batches.
+    def _last_batch(self) -> int | None:
+        return max(map(int, self._checkpoint.names(r"\d+", within="commits")), default=None)
 
-    Rows are counted after they have been merged into bursts, so this is a lower bound on events.
-    """
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
+    def _state(self) -> DataFrame:
+        return self._spark.read.load(self._checkpoint.path, "statestore").select("value.*")
 
 
 def _as_records(sessions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lull.functions.instants import DAY, floor_to, to_micros
-from lull.operators.bursts import as_groups, merge, merge_nearby
+from lull.operators.bursts import Measures, as_groups, merge, merge_nearby
 from lull.operators.changes import record_changes
 from lull.session import cached, spread
 from lull.settings import DEFAULT_INTERVAL
@@ -26,20 +26,22 @@ _MAX_DAYS_TO_FILTER = 128
 
 
 def absorb_events(
-    records: KeyedTable, events: DataFrame, label: str, interval: float = DEFAULT_INTERVAL
+    records: KeyedTable,
+    events: DataFrame,
+    label: str,
+    interval: float = DEFAULT_INTERVAL,
+    measures: Measures | None = None,
 ) -> None:
     """Merge events of any age into event-time records keyed by id and first timestamp.
 
     Only the ids and days of the batch are looked up, and only changed records are written. A record
-    that was extended backwards or merged into another is withdrawn. ``settled_at`` is a record's
-    latest arrival.
+    that was extended backwards or merged into another is withdrawn.
     """
-    groups = as_groups(events).withColumn("settled_at", F.col("arrived_at"))
-    measures = {"settled_at": F.max}
+    groups = as_groups(events)
     if not records.exists():
         records.put(merge_nearby(groups, interval, measures=measures).drop("record_no"), label)
         return
-    with cached(records.read(events.select("id"), _within_reach(events, interval))) as stored:
+    with cached(records.read(events, _within_reach(events, interval))) as stored:
         together = groups.unionByName(stored, allowMissingColumns=True)
         merged = merge_nearby(together, interval, measures=measures)
         changes = record_changes(stored, merged).select(stored.columns)
@@ -76,5 +78,5 @@ def absorb_files(records: KeyedTable, quarantine: Table, files: DataFrame, label
         events = intake.events.withColumn("seq", F.struct("file_id", "pos"))
         groups = merge(as_groups(events), ["id", "file_id"]).withColumn("files", F.lit(1))
         if records.exists():
-            groups = groups.drop("file_id").unionByName(records.read(events.select("id")))
+            groups = groups.drop("file_id").unionByName(records.read(events))
         records.put(merge(groups, ["id"], {"files": F.sum}), label)

@@ -25,7 +25,7 @@ class WallClock:
     def __init__(self, service: ConflationService) -> None:
         self._service = service
         self._query: StreamingQuery | None = None
-        self._next_due = service.next_timer()
+        self._is_idle = False
         self._batches = 0
         self._last_quiet_batch = 0
 
@@ -52,7 +52,6 @@ class WallClock:
     def push(self, events: DataFrame, label: str) -> None:
         """Hand typed events to the service as arriving now."""
         self._service.push(events, label, at=datetime.now(UTC))
-        self._next_due = self._service.next_timer()
 
     def catch_up(self) -> None:
         """Wait until all input that is available now has been processed."""
@@ -63,7 +62,7 @@ class WallClock:
     def await_idle(self) -> None:
         """Wait until the available input has been processed and no timer is active."""
         self.catch_up()
-        self._wait_until(lambda: self._next_due is None)
+        self._wait_until(lambda: self._is_idle)
 
     def _wait_until(self, condition: Callable[[], bool]) -> None:
         while not condition():
@@ -76,9 +75,8 @@ class WallClock:
         now = datetime.now(UTC)
         if not is_quiet:
             handler(rows, label)
-        if self._next_due is not None and self._next_due <= now:
-            self._service.expire(now)
-            self._next_due = self._service.next_timer()
+        self._service.expire(now)
+        self._is_idle = self._service.is_idle()
         self._batches += 1
         if is_quiet:
             self._last_quiet_batch = self._batches
