@@ -17,11 +17,17 @@ from lull.operators.timers import conflate_capped
 from lull.operators.validation import dead_letters, valid_events, validate_text
 from lull.plans.config import RunConfig
 from lull.plans.file_runs import run
+from lull.plans.follow import FeedFollower
 from lull.session import build_session
 from lull.settings import Settings
 from lull.sinks.emitters import EnvelopeFolder, ItemTable
 from lull.sinks.table import Table
-from lull.sources.files import judged_elements, read_event_files, read_event_lines
+from lull.sources.files import (
+    judged_elements,
+    read_event_files,
+    read_event_lines,
+    read_listed_files,
+)
 from lull.sources.typed import events_from
 from lull.streaming.service import ConflationService
 from lull.streaming.sessions import conflate_stream
@@ -35,6 +41,7 @@ __all__ = [
     "RECORD_COLUMNS",
     "ConflationService",
     "EnvelopeFolder",
+    "FeedFollower",
     "ItemTable",
     "RunConfig",
     "Settings",
@@ -51,6 +58,7 @@ __all__ = [
     "pending_as_of",
     "read_event_files",
     "read_event_lines",
+    "read_listed_files",
     "run",
     "valid_events",
     "validate_text",

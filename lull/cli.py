@@ -16,7 +16,7 @@ from typing import Any
 from lull.plans.config import RunConfig
 from lull.plans.file_runs import run
 from lull.plans.live import serve
-from lull.session import build_session
+from lull.session import build_session, is_local
 from lull.sources.files import read_event_files, stream_event_lines
 
 log = logging.getLogger(__name__)
@@ -34,21 +34,25 @@ def load_config(path: str) -> dict[str, Any]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the chosen command and print its statistics as one line of JSON."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     document = load_config(options.config)
     logging.getLogger("lull").setLevel(str(document.get("log_level") or "INFO").upper())
     config = RunConfig.from_mapping(document)
     spark = build_session()
+    if options.output is None and not is_local(spark):
+        parser.error("on a cluster, --output must name a folder that every executor can reach")
+    output = options.output or "output"
 
     if options.command == "run":
         files = read_event_files(spark, config.input_file)
-        outcome = run(config, files, options.output, datetime.now(UTC))
+        outcome = run(config, files, output, datetime.now(UTC))
     else:
         stop = threading.Event()
         for request in (signal.SIGINT, signal.SIGTERM):
             signal.signal(request, lambda *_: stop.set())
-        outcome = serve(config, stream_event_lines(spark, config.input_file), options.output, stop)
+        outcome = serve(config, stream_event_lines(spark, config.input_file), output, stop)
     print(json.dumps(asdict(outcome)))
 
 
@@ -61,5 +65,5 @@ def _parser() -> argparse.ArgumentParser:
         "serve: watch the folder input_file for files with one event per line until terminated",
     )
     parser.add_argument("--config", default="config.json", help="the JSON configuration")
-    parser.add_argument("--output", default="output", help="the folder for all that is written")
+    parser.add_argument("--output", help="the folder for all that is written; locally ./output")
     return parser

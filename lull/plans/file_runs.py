@@ -9,25 +9,26 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lull.folders import safe_name
 from lull.operators.timers import conflate_run
+from lull.plans.accounting import check_sum
 from lull.plans.config import RunConfig
 from lull.session import cached, spread
 from lull.settings import DEFAULTS, Settings
-from lull.sinks.emitters import Emitter
+from lull.sinks.emitters import Emitter, finish
 from lull.sinks.quarantine import quarantined
 from lull.sinks.table import Table
-from lull.sources.files import judged_elements
+from lull.sources.files import judged_files
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run read and wrote."""
+    """What a run read and wrote. ``rejected_files`` of the ``files`` were no JSON arrays."""
 
     files: int
     total_events_processed: int
@@ -35,6 +36,20 @@ class RunReport:
     unique_ids: int
     records_written: int
     clock_skew_events: int
+    rejected_files: int
+
+
+class Rejects:
+    """The trace that runs leave in ``folder`` of the input that gave no events.
+
+    Attributes:
+        elements: the table ``dead_letters``, of malformed elements with their text and error.
+        files: the table ``rejected_files``, of files that are missing or no JSON array.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.elements = Table(spark, f"{folder}/dead_letters")
+        self.files = Table(spark, f"{folder}/rejected_files")
 
 
 def run(
@@ -42,20 +57,29 @@ def run(
 ) -> RunReport:
     """Conflate ``files`` together, as one run that starts ``now``.
 
-    Records go to ``<output_dir>/<sink>/<sink_target>`` and malformed elements to
-    ``<output_dir>/dead_letters``.
+    Records go to ``<output_dir>/<sink>/<sink_target>``; see :class:`Rejects` for the rest.
     """
     spark = files.sparkSession
     emitter = config.emitter(spark, output_dir)
-    quarantine = Table(spark, f"{output_dir}/dead_letters")
+    return run_together(files, emitter, Rejects(spark, output_dir), config.settings, now)
+
+
+def run_together(
+    files: DataFrame,
+    emitter: Emitter,
+    rejects: Rejects,
+    settings: Settings = DEFAULTS,
+    now: datetime | None = None,
+) -> RunReport:
+    """Like :func:`run`, into any emitter. Records carry their last event's ``final_file_id``."""
     started_at = F.lit(now or datetime.now(UTC))
-    return _run(files, ["id"], started_at, config.settings, emitter, quarantine, label=None)
+    return _run(files, ["id"], started_at, settings, emitter, rejects, label=None)
 
 
 def run_each_file(
     files: DataFrame,
     emitter: Emitter,
-    quarantine: Table,
+    rejects: Rejects,
     settings: Settings = DEFAULTS,
     label: str | None = None,
 ) -> RunReport:
@@ -64,7 +88,7 @@ def run_each_file(
     Records carry ``landed_at``, ``file_id`` and ``final_pos``, their last event's array position.
     """
     keys = ["landed_at", "file_id", "id"]
-    return _run(files, keys, F.col("landed_at"), settings, emitter, quarantine, label)
+    return _run(files, keys, F.col("landed_at"), settings, emitter, rejects, label)
 
 
 def run_all(
@@ -89,18 +113,29 @@ def _run(
     started_at: Column,
     settings: Settings,
     emitter: Emitter,
-    quarantine: Table,
+    rejects: Rejects,
     label: str | None,
 ) -> RunReport:
-    elements = judged_elements(spread(files)).withColumn("started_at", started_at)
-    with quarantined(elements, quarantine, label, F.col("started_at")) as intake:
+    judged = judged_files(spread(files)).withColumn("started_at", started_at)
+    with quarantined(judged, rejects.elements, label, F.col("started_at")) as intake:
+        known = [name for name in ("file_id", "file_path") if name in files.columns]
+        rejected = intake.judged.select(*known, F.col("file_error").alias("error"))
+        rejects.files.append(rejected.dropna(subset="error").hint("rebalance"), label)
+        opens_file = F.zeroifnull("pos") == 0
+        counts = (F.count_if(opens_file), F.count("file_error"), F.count("pos"))
+        n_files, n_rejected, n_elements = intake.judged.agg(*counts).first()
+
         events = intake.events.withColumn("seq", F.struct("file_id", "pos"))
-        conflated = conflate_run(events, started_at, settings, keys)
-        with cached(conflated.withColumn("final_pos", F.col("final_seq.pos"))) as records:
+        final = {f"final_{name}": F.col("final_seq")[name] for name in ("file_id", "pos")}
+        conflated = conflate_run(events, started_at, settings, keys, intake.successful)
+        with cached(conflated.withColumns(final)) as records:
             emitter(records, label)
-            totals = records.agg(
-                F.count_distinct("id"), F.count("*"), F.zeroifnull(F.sum("clock_skew_events"))
-            ).first()
-    report = RunReport(files.count(), intake.successful, intake.failed, *totals)
+            sums = (F.zeroifnull(F.sum(name)) for name in ("clock_skew_events", "total_events"))
+            *totals, n_conflated = records.agg(F.count_distinct("id"), F.count("*"), *sums).first()
+    finish(emitter)
+    check_sum(n_conflated, intake.failed, n_elements)
+    if n_rejected:
+        log.error("Rejected %d of %d files; see %s", n_rejected, n_files, rejects.files.folder.path)
+    report = RunReport(n_files, intake.successful, intake.failed, *totals, n_rejected)
     log.info("Run finished: %s", report)
     return report

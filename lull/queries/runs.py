@@ -8,24 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lull.operators.items import ATTRIBUTES, flattened
 from lull.plans.config import RunConfig
-from lull.plans.file_runs import RunReport, run_all, run_each_file
+from lull.plans.file_runs import Rejects, RunReport, run_all, run_each_file
 from lull.queries.common import MAX_CONFIGS, Workspace, load_logged_envelopes, load_stored_items
 from lull.session import collect_at_most, small_table
 from lull.sinks.emitters import EnvelopeFolder, ItemTable
 from lull.sources.tables import read_table
 
+_RUN_ORDER = ("landed_at", "file_id")
+
 
 def file_run_to_put_item_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every file and append its envelopes to the earlier output; return the new envelopes."""
     workspace = Workspace(spark, "files-to-envelopes")
     source = ("file_id", "record_no", "final_pos")
-    sink = EnvelopeFolder(spark, workspace.path("envelopes"), extra=source)
+    sink = EnvelopeFolder(spark, workspace.path("envelopes"), runs=_RUN_ORDER, extra=source)
     load_logged_envelopes(spark, sf_dir, sink.table, *source)
-    run_each_file(read_table(spark, sf_dir, "input_files"), sink, workspace.table("dead_letters"))
+    files = read_table(spark, sf_dir, "input_files")
+    run_each_file(files, sink, Rejects(spark, workspace.path("rejects")), label="files")
 
-    appended = sink.table.read_commits(sink.table.commits()[1:])
     _, *attributes = ATTRIBUTES
-    return flattened(appended).select(
+    return flattened(sink.table.read("files")).select(
         "file_id", "id", "record_no", "operation", "table_name", *attributes, "final_pos"
     )
 
@@ -34,9 +36,10 @@ def file_run_to_keyed_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every file, in order of landing, into a copy of the keyed table; return that table."""
     workspace = Workspace(spark, "files-to-items")
     source = ("file_id", "final_pos")
-    sink = ItemTable(spark, workspace.path("items"), runs=("landed_at", "file_id"), extra=source)
+    sink = ItemTable(spark, workspace.path("items"), runs=_RUN_ORDER, extra=source)
     load_stored_items(spark, sf_dir, sink.table, *source)
-    run_each_file(read_table(spark, sf_dir, "input_files"), sink, workspace.table("dead_letters"))
+    files = read_table(spark, sf_dir, "input_files")
+    run_each_file(files, sink, Rejects(spark, workspace.path("rejects")))
     return sink.table.read()
 
 
@@ -49,4 +52,5 @@ def configured_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counters = ", ".join(f"{field.name} bigint" for field in fields(RunReport))
     results = [(name, configs[name].sink, *astuple(report)) for name, report in reports.items()]
-    return small_table(spark, results, f"config_name string, sink string, {counters}")
+    table = small_table(spark, results, f"config_name string, sink string, {counters}")
+    return table.drop("rejected_files")

@@ -11,8 +11,10 @@ from lull.cli import load_config, main
 from lull.operators.changes import RECORD_KEY
 from lull.operators.items import COMPACT_COLUMNS, flattened
 from lull.plans import rebuilds
+from lull.plans.accounting import UnaccountedInput
 from lull.plans.daily import DailyConflation
-from lull.plans.file_runs import RunReport, run_each_file
+from lull.plans.file_runs import Rejects, RunReport, run_each_file
+from lull.plans.follow import SIDES, FeedFollower
 from lull.plans.ingestion import rebuild_dead_letters
 from lull.plans.log_upkeep import reconcile
 from lull.queries.common import STOP, load_logged_envelopes, load_stored_items, pushed_events
@@ -39,7 +41,7 @@ def test_the_command_line_runs_a_configuration_end_to_end(spark, tmp_path, capsy
 
     main(["run", "--config", str(tmp_path / "config.json"), "--output", str(tmp_path / "out")])
 
-    assert RunReport(**json.loads(capsys.readouterr().out)) == RunReport(1, 4, 1, 2, 2, 0)
+    assert RunReport(**json.loads(capsys.readouterr().out)) == RunReport(1, 4, 1, 2, 2, 0, 0)
     written = flattened(spark.read.json(str(tmp_path / "out/envelope_folder/items")))
     assert tuples(written, "id", "event_count", "first_event_timestamp", "final_payload") == [
         ("a", "3", "2025-01-01T14:23:05+00:00", '{"n":3}'),
@@ -48,10 +50,10 @@ def test_the_command_line_runs_a_configuration_end_to_end(spark, tmp_path, capsy
     assert tuples(Table(spark, str(tmp_path / "out/dead_letters")).read(), "pos") == [(4,)]
 
 
-def test_missing_and_unreadable_input_is_empty(spark, tmp_path):
+def test_missing_and_unreadable_input_gives_no_events_but_leaves_a_trace(spark, tmp_path):
     inbox = tmp_path / "inbox"
     nothing = run(RunConfig(), read_event_files(spark, str(inbox)), str(tmp_path / "out"))
-    assert nothing == RunReport(0, 0, 0, 0, 0, 0)
+    assert nothing == RunReport(1, 0, 0, 0, 0, 0, rejected_files=1)
 
     inbox.mkdir()
     # Made-up broken files.
@@ -60,14 +62,35 @@ def test_missing_and_unreadable_input_is_empty(spark, tmp_path):
     (inbox / "cut.json").write_text(json.dumps([event("a", 1), event("a", 2)])[:-9])
     (inbox / "latin.json").write_bytes(b'[{"id": "\xfc", "timestamp": 1, "payload": {}}]')
     unreadable = run(RunConfig(), read_event_files(spark, str(inbox)), str(tmp_path / "out"))
-    assert unreadable == RunReport(4, 0, 0, 0, 0, 0)
+    assert unreadable == RunReport(4, 0, 0, 0, 0, 0, rejected_files=4)
+    rejected = Rejects(spark, str(tmp_path / "out")).files.read()
+    assert tuples(rejected, F.substring_index("file_path", "/", -1), "error") == [
+        ("cut.json", "Invalid JSON in input file"),
+        ("inbox", "Input file not found"),
+        ("latin.json", "Invalid JSON in input file"),
+        ("object.json", "Input file must contain a list of events"),
+        ("text.json", "Invalid JSON in input file"),
+    ]
+
+
+@pytest.mark.parametrize("name, text", [("_x.json", "[1]"), (".a b%.json", "[]"), ("x.json", "")])
+def test_a_file_that_is_named_is_read_whatever_its_name_or_size(spark, tmp_path, name, text):
+    (tmp_path / name).write_text(text)
+    assert tuples(read_event_files(spark, f"{tmp_path}/{name}"), "file_text") == [(text,)]
+
+
+def test_on_a_cluster_the_output_folder_must_be_given(spark, monkeypatch, capsys):
+    monkeypatch.setattr("lull.cli.is_local", lambda _: False)
+    with pytest.raises(SystemExit):
+        main(["run"])
+    assert "--output must name a folder" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(("path", "found"), [("drop[1].json", 1), ("drop*.json", 2), ("x*", 0)])
 def test_input_is_named_literally_or_by_a_pattern(spark, tmp_path, path, found):
     for name in ("drop[1].json", "drop2.json"):
         (tmp_path / name).write_text("[]")
-    assert read_event_files(spark, f"{tmp_path}/{path}").count() == found
+    assert read_event_files(spark, f"{tmp_path}/{path}").dropna(subset="file_text").count() == found
 
 
 def test_lines_keep_their_order_across_the_splits_of_a_file(spark, tmp_path):
@@ -96,6 +119,26 @@ def test_a_backfill_from_line_files_can_be_rerun(spark, tmp_path):
     assert tuples(letters.read(), "event_data") == [("{made-up bad line",)]
 
 
+def test_a_burst_spans_the_handover_from_archive_to_stream(spark, tmp_path):
+    files = {
+        "archive/1": [event("a", 0), event("a", 50, n=1)],
+        "inbox/1": [event("a", 50, n=2), "made-up bad line", event("a", 50, n=3)],
+        "inbox/2": [event("a", 25)],
+    }
+    for name, events in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(map(json.dumps, events)))
+        follower = FeedFollower(spark, f"{tmp_path}/out")
+        follower.catch_up(f"{tmp_path}/archive")
+        if name.startswith("inbox"):
+            follower.follow(f"{tmp_path}/inbox", availableNow=True).awaitTermination()
+    follower.finish(lines=6)
+    assert tuples(follower.records.read(), *SIDES, "final_payload") == [(2, 3, '{"n":3}')]
+    assert follower.dead_letters.read().first()["file_path"].endswith("inbox/1")
+    with pytest.raises(UnaccountedInput):
+        follower.finish(lines=7)
+
+
 def test_a_large_file_is_validated_whole_by_several_tasks(spark, tmp_path):
     (tmp_path / "export.json").write_text(json.dumps([event("a", 1, n=n) for n in range(60_000)]))
     judged = judged_elements(read_event_files(spark, str(tmp_path)))
@@ -116,7 +159,7 @@ def test_a_file_run_leaves_earlier_envelopes_as_they_were(spark, tmp_path, sampl
     load_logged_envelopes(spark, sample_tables.folder, sink.table)
     earlier = sink.table.read()
     files = read_table(spark, sample_tables.folder, "input_files")
-    report = run_each_file(files, sink, Table(spark, f"{tmp_path}/letters"))
+    report = run_each_file(files, sink, Rejects(spark, str(tmp_path)))
     assert earlier.exceptAll(sink.table.read()).isEmpty()
     assert sink.table.read().count() == earlier.count() + report.records_written
     assert sink.records_written == report.records_written
@@ -126,7 +169,7 @@ def test_a_second_file_run_leaves_the_keyed_table_the_same(spark, tmp_path, samp
     sink = ItemTable(spark, f"{tmp_path}/items", runs=("landed_at", "file_id"))
     files, contents = read_table(spark, sample_tables.folder, "input_files"), []
     for _ in range(2):
-        run_each_file(files, sink, Table(spark, f"{tmp_path}/letters"))
+        run_each_file(files, sink, Rejects(spark, str(tmp_path)))
         contents.append(tuples(sink.table.read()))
     assert contents[0] == contents[1]
 
@@ -145,7 +188,7 @@ def test_merging_the_log_again_changes_no_item(spark, tmp_path, odd_tables):
 def test_corrections_turn_the_published_records_into_the_new_ones(spark, tmp_path, odd_tables):
     events = pushed_events(spark, odd_tables.folder)
     published = KeyedTable(spark, str(tmp_path), RECORD_KEY)
-    published.load(rebuilds.finished_records(events.filter(F.col("arrived_at") <= STOP), STOP))
+    published.put(rebuilds.finished_records(events.filter(F.col("arrived_at") <= STOP), STOP))
     corrected = rebuilds.finished_records(events, STOP)
     assert not rebuilds.apply_corrections(published, corrected).isEmpty()
     assert tuples(published.read()) == tuples(corrected)
