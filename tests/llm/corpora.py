@@ -1,5 +1,6 @@
 """Small corpora of made-up prose, with copies, shared passages and odd rows."""
 
+import os
 import random
 
 from lull.session import small_table
@@ -26,6 +27,10 @@ CLASHING = """text_hash n_words spans start end component_id score token owner n
 prefix digest original payload findings n_links copies cells""".split()
 
 
+def tokenizer_file(name="word_bpe_49k.json"):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def prose(rng, length, vocabulary=2_000):
     """So many words, some of them longer than any block in which words are hashed."""
     numbers = (rng.randrange(vocabulary) for _ in range(length))
@@ -51,7 +56,8 @@ def mixed_corpus(seed):
         docs += [edited(rng, original, rng.randrange(9)) for _ in range(10)]
     for _ in range(25):
         docs.append(edited(rng, docs[-1], 3))
-    docs += [prose(rng, rng.randrange(15)) + passage + prose(rng, rng.randrange(15)) for _ in range(60)]
+    for _ in range(60):
+        docs.append(prose(rng, rng.randrange(15)) + passage + prose(rng, rng.randrange(15)))
     docs += [prose(rng, 120, vocabulary=2) for _ in range(10)]
     long = prose(rng, 120_000)
     docs += [long, edited(rng, long[-3_000:], 20)]
@@ -61,7 +67,8 @@ def mixed_corpus(seed):
 
 def frame(spark, rows, schema=DOCS):
     """The rows in three partitions, with extra columns whose names clash."""
-    return small_table(spark, rows, schema).selectExpr("*", *(f"7 AS {c}" for c in CLASHING)).repartition(3)
+    extra = (f"7 AS {name}" for name in CLASHING)
+    return small_table(spark, rows, schema).selectExpr("*", *extra).repartition(3)
 
 
 def by_id(result, *columns):

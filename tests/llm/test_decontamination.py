@@ -17,7 +17,8 @@ def test_hits_equal_those_of_a_full_search(spark, gram):
     rng, docs = random.Random(gram), mixed_corpus(gram)
     items = [(100, None), (101, "?!"), (102, "Two, WORDS"), (None, "one"), (103, "again " * 12)]
     items += [(104, " ".join(prose(rng, 14, vocabulary=2))), items[2]]
-    for item_id, (_, text) in enumerate(rng.sample(docs, 40) + [max(docs, key=lambda d: len(d[1] or ""))]):
+    longest = max(docs, key=lambda doc: len(doc[1] or ""))
+    for item_id, (_, text) in enumerate([*rng.sample(docs, 40), longest]):
         quoted = brute_force.split(text)[-rng.randrange(3, 40) :]
         items.append((item_id, "; ".join(edited(rng, ["x", *quoted], 1)).replace("w", "W")))
     rows = frame(spark, [*docs, docs[0], (None, "one")])

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from lull.llm import jaccard
 from lull.llm.jaccard import Similarity, jaccard_groups
 from tests.llm import brute_force

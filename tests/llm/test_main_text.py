@@ -36,7 +36,8 @@ def test_the_first_pass_judges_by_length_stop_words_and_links(html, label):
 
 
 def test_undecided_blocks_follow_their_neighbours():
-    blocks = ["Sign in", LINKS, MEDIUM, LINKS, "<h1>Flood</h1>", PROSE, "Why?", OTHER, MEDIUM, KEYWORDS]
+    blocks = ["Sign in", LINKS, MEDIUM, LINKS, "<h1>Flood</h1>"]
+    blocks += [PROSE, "Why?", OTHER, MEDIUM, KEYWORDS]
     html = "".join(f"<div>{block}</div>" for block in [*blocks, "Top", LINKS])
     assert main_text(html) == f"Flood {PROSE} Why? {OTHER} {MEDIUM}"
 
@@ -54,7 +55,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(opening):
 
 
 def test_an_article_keeps_its_title_short_lines_and_tables():
-    html = f"""<title>Site</title><div class="has-sidebar"><article><header><h1>Flood</h1>By A. Writer
+    html = f"""<title>Site</title><div class="has-sidebar"><article><header><h1>Flood</h1>By Me
         </header><p><b>Yes.<br>No.<p>{KEYWORDS}<table><tr><td>1<td>2</table>{LINKS}</article>
         <div>{OTHER}</div>"""
     assert main_text(html) == f"Flood Yes. No. {KEYWORDS} 1 2"
@@ -65,7 +66,8 @@ def test_a_teaser_does_not_displace_the_text():
 
 
 def test_references_white_space_and_inline_markup():
-    html = '<script>s="</p>"</script><article> a&amp;amp;<i>b</i>c&nbsp;\n&#x1F600; 1 < 2<!-- x --><![y]>'
+    html = '<script>s="</p>"</script><article> a&amp;amp;<i>b</i>c&nbsp;\n'
+    html += "&#x1F600; 1 < 2<!-- x --><![y]>"
     assert main_text(f"{html} &#{'9' * 5000};") == "a&amp;bc 😀 1 < 2 �"
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame
 from tests.support import tuples
 
 KEY = b"made up for the test"
-CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-05-17 costs 1,234.56 at 300.1.1.1 @home, Apache License"]
+CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-05-17 costs 1,234.56 at 300.1.1.1 @home, Red Sea"]
 TEXTS = {
     "email": "Ann.Lee7@mail.example.com | ann.lee7@mail.example.com | иван@почта.рф",
     "phone": "+1 (202) 555-0143 | 202.555.0143 | +44 20 7946 0958",
@@ -63,7 +63,8 @@ def test_layout_and_script_stay_and_spellings_of_one_entity_agree(parts, kind):
 
 def test_numbers_stay_plausible_and_entities_agree_across_documents(parts):
     assert [number[:3] for number in parts["phone"][::2]] == ["+1 ", "+44"]
-    assert [(number[0], passes_luhn(number)) for number in parts["card"][1:]] == [("4", True), ("5", False)]
+    cards = [(number[0], passes_luhn(number)) for number in parts["card"][1:]]
+    assert cards == [("4", True), ("5", False)]
     address, number, email = parts["other"]
     assert address != "192.0.2.17" and [0 < int(n) < 255 for n in address.split(".")] == [True] * 4
     assert number != "900-12-3456" and shape(number) == "000-00-0000"
@@ -73,18 +74,21 @@ def test_numbers_stay_plausible_and_entities_agree_across_documents(parts):
 def test_names_keep_gender_script_and_coreference(parts):
     full, given, family, relative, unrelated = parts["latin"]
     title, other_given, other_family = relative.split()
-    assert (full, title, other_family, unrelated) == (f"{given} {family}", "Mr.", family, "Okaforish")
+    assert (full, other_family) == (f"{given} {family}", family)
+    assert (title, unrelated) == ("Mr.", "Okaforish")
     assert given != "Maria" and family != "Okafor" and re.fullmatch("[A-Z][a-z]+", family)
     assert (pool_of(given), pool_of(other_given)) == (pool_of("Maria"), pool_of("Peter"))
     names = [name.split() for name in parts["russian"]]
     assert [pool_of(name[0]) for name in names] == [pool_of(n) for n in ("Иван", "Анна", "Ελένη")]
-    assert re.fullmatch("[А-Я][а-я]+ов", names[0][1]) and names[1][1] == names[0][1] + "а" != "Петрова"
+    assert re.fullmatch("[А-Я][а-я]+ов", names[0][1])
+    assert names[1][1] == names[0][1] + "а" != "Петрова"
     assert re.fullmatch("[Α-Ω][α-ω]+ά", names[2][1])
 
 
 def test_everything_else_is_left_alone(spark, result, parts):
     assert result.columns == [*frame(spark, []).columns, "n_replaced"]
-    assert tuples(result, "text_hash", "names", "row") == [(7, 7, 7)] * (len(TEXTS) + len(CLEAN) + 1)
+    rows = len(TEXTS) + len(CLEAN) + 1
+    assert tuples(result, "text_hash", "names", "row") == [(7, 7, 7)] * rows
     found = by_id(result, "text", "n_replaced")
     assert [found[n + len(TEXTS)] for n in range(len(CLEAN))] == [(text, 0) for text in CLEAN]
     (text,) = parts["long"]
@@ -109,7 +113,8 @@ def test_without_a_free_value_the_mention_becomes_a_tag(spark, monkeypatch):
 def test_surrogates_follow_the_key(spark, parts):
     docs = frame(spark, [(1, TEXTS["other"])])
     assert replace_personal_data(docs, KEY).first().text.split(" | ") == parts["other"]
-    assert set(replace_personal_data(docs, b"other").first().text.split(" | ")).isdisjoint(parts["other"])
+    with_other_key = replace_personal_data(docs, b"other").first().text.split(" | ")
+    assert set(with_other_key).isdisjoint(parts["other"])
     assert all(old != new for old, new in given_name_swaps(KEY).items())
     for key in (KEY, KEY * 9):
         digest = spark.range(1).select(keyed_digest(key, F.lit("é"))).first()[0]

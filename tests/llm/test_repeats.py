@@ -25,9 +25,10 @@ def test_removals_equal_those_of_a_full_search(spark, options):
 
 
 def test_the_layout_stays_and_windows_are_judged_on_the_input(spark):
-    docs = [(1, "a b c"), (2, "x\n a  b c d\ty"), (3, "b c d B c d"), (4, "p q r p q r"), (4, "p q r")]
+    unchanged = [(4, "p q r"), (4, "p q r p q r")]
+    docs = [(1, "a b c"), (2, "x\n a  b c d\ty"), (3, "b c d B c d"), *unchanged]
     result = remove_repeats(frame(spark, [*docs, (5, None)]), window=3, anchor_words=2)
-    expected = [(1, "a b c"), (2, "x\n  d\ty"), (3, " B c d"), (4, "p q r"), (4, "p q r p q r"), (5, "")]
+    expected = [(1, "a b c"), (2, "x\n  d\ty"), (3, " B c d"), *unchanged, (5, "")]
     assert tuples(result, "doc_id", "text") == expected
 
 

@@ -16,7 +16,7 @@ def token(seed):
 
 def test_certain_spans_equal_those_of_plain_patterns(spark):
     rng = random.Random(7)
-    parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "AKIA", "A1B2C3D4", "0123abcd4567ef"]
+    parts = "token PassWord api_key apikey ſecret AKIA A1B2C3D4 0123abcd4567ef".split()
     parts += ["=", ":", " = ", '"', "'", " ", "\n", "😀", "é", "abc", "."]
     texts = ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(300)] + ODD_TEXTS
     texts += ["token=token: abcdefg", "secret=" + "ab12" * 6, "😀 passwd: abcdef " * 5_000]

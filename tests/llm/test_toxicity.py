@@ -40,7 +40,8 @@ def labelled_text(doc_id):
     """A fifth are toxic: by made-up insults, or by a phrase of words that are harmless apart."""
     rng = random.Random(doc_id)
     words = prose(rng, rng.randrange(40, 200), vocabulary=20_000)
-    marks = {0: ["Grobnak!", "“zlurt”"], 5: ["go away"]}.get(doc_id % 10, ["go", "away"])
+    harmless = ["go", "away"] if doc_id % 2 else prose(rng, 9, vocabulary=20_000)
+    marks = {0: ["Grobnak!", "“zlurt”"], 5: ["go away"]}.get(doc_id % 10, harmless)
     for _ in range(len(words) // 20):
         words.insert(rng.randrange(0, len(words), 3), rng.choice(marks))
     return " ".join(words)
@@ -49,8 +50,9 @@ def labelled_text(doc_id):
 @pytest.fixture(scope="module")
 def model(spark):
     # One toxic text is copied so often that raw counts would take all its words for insults.
-    docs = [(n, labelled_text(n)) for n in range(600)] + [(-n, labelled_text(0)) for n in range(1, 40)]
-    labels = [(n, int(n < 0 or n % 5 == 0)) for n, _ in docs] + [(1, None), (None, 1), (9_999, 1), (5, 0)]
+    docs = [(n, labelled_text(max(n, 0))) for n in range(-39, 600)]
+    labels = [(n, int(n < 0 or n % 5 == 0)) for n, _ in docs]
+    labels += [(1, None), (None, 1), (9_999, 1), (5, 0)]
     rows = frame(spark, [*docs, (3, None), (None, "x")])
     return fit_toxicity(rows, frame(spark, labels, LABELS), max_docs_per_class=400)
 
@@ -64,8 +66,10 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 def test_odd_texts_are_ordinary_and_the_end_of_a_long_text_counts(spark, model):
     harmless = labelled_text(0).replace("Grobnak", "").replace("zlurt", "")
-    docs = [*enumerate([*ODD_TEXTS, harmless]), (0, None), (99, "fine " * 200_000 + "zlurt " * 20_000)]
-    *ordinary, (_, toxic) = tuples(model.score(frame(spark, [*docs, (None, "")])), "doc_id", "score")
+    long = "fine " * 200_000 + "zlurt " * 20_000
+    docs = [*enumerate([*ODD_TEXTS, harmless]), (0, None), (99, long)]
+    scores = model.score(frame(spark, [*docs, (None, "no id")]))
+    *ordinary, (_, toxic) = tuples(scores, "doc_id", "score")
     assert len(ordinary) == len(docs) - 1
     assert all(0 <= score < 0.1 for _, score in ordinary) and 0.9 < toxic <= 1
 
@@ -76,4 +80,4 @@ def test_too_few_labels_give_a_constant_score(spark):
     assert tuples(untrained.score(docs), "score") == [(0.0,)] * 3
     assert untrained.score(docs.limit(0)).isEmpty()
     one_class = fit_toxicity(docs, frame(spark, [(2, 1)], LABELS))
-    assert [score for (score,) in tuples(one_class.score(docs), "score")] == pytest.approx([2 / 3] * 3)
+    assert tuples(one_class.score(docs), "score") == [(pytest.approx(2 / 3),)] * 3

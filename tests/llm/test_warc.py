@@ -36,7 +36,8 @@ def archive(spark, folder):
     pages = [(n, urls[n % 3], html) for n, html in enumerate(HTMLS)]
     made = Archive(spark, str(folder))
     rows = frame(spark, [*pages, pages[60], (None, None, "no id")], PAGES)
-    made.write(rows, crawled_at=datetime(2025, 1, 1, tzinfo=UTC), frame_bytes=4_000, bundle_bytes=9_000)
+    crawled_at = datetime(2025, 1, 1, tzinfo=UTC)
+    made.write(rows, crawled_at=crawled_at, frame_bytes=4_000, bundle_bytes=9_000)
     return made
 
 
@@ -49,7 +50,8 @@ def test_every_page_comes_back_and_large_copies_revisit_the_largest_id(archive):
         assert named[record.refers_to_record or record.record_id].payload == payload
         assert record.payload_digest == hashlib.sha1(payload).hexdigest()
     revisits = [record for record in records if record.record_type == "revisit"]
-    assert {one.page_id: named[one.refers_to_record].page_id for one in revisits} == {60: 64, 62: 64}
+    originals = {one.page_id: named[one.refers_to_record].page_id for one in revisits}
+    assert originals == {60: 64, 62: 64}
     urls = {"about:blank", "http://example.com/%C3%A4%20b%0D%0AWARC-Type:%20x"}
     assert {record.url for record in records} == urls
 

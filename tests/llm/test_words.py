@@ -41,7 +41,7 @@ def test_a_window_chooses_its_leftmost_minimum(values, width):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=6), min_size=1), st.integers(0, 7), st.booleans())
+@given(st.lists(st.text("ab", min_size=1), min_size=1), st.integers(0, 7), st.booleans())
 def test_leaves_share_a_node_as_deep_as_their_common_words(suffixes, depth, backwards):
     tree = SuffixTree(pa.array(map(" ".join, suffixes)), backwards)
     read = [suffix[::-1] if backwards else suffix for suffix in suffixes]
