@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from lull.folders import Folder
 from lull.functions.instants import epoch_micros
 from lull.session import PARQUET_CONF, defaults, scratch_path, spread
+from lull.sinks.files import write_files
 from lull.sources.files import stream_event_files
 
 # Longer logs are played in more deliveries, so that a micro-batch stays in step with the cluster.
 _ROWS_PER_CORE = 2_000_000
 _MIN_ROWS_PER_FILE = 20_000
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Replay:
@@ -89,18 +89,13 @@ class FileReplay(Replay):
 
     def stream(self) -> DataFrame:
         files = stream_event_files(self._spark, self.watched_path)
-        file_id = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]+\z", 1)
+        file_id = F.regexp_extract("file_path", r"/(-?\d+)\.json\z", 1)
         return files.withColumn("file_id", file_id.cast("long"))
 
-    def play(self, catch_up: Callable[[], object], until: datetime | None = None) -> None:
-        # Every file has a folder of its own, and by default each folder would be listed by a task.
-        cores = str(self._spark.sparkContext.defaultParallelism)
-        with defaults(self._spark, {_LISTING_TASKS: cores}):
-            super().play(catch_up, until)
-
     def _stage(self, rows: DataFrame, path: str) -> None:
-        texts = spread(rows.select("delivery", "file_id", "file_text").dropna())
-        texts.write.partitionBy("delivery", "file_id").text(path)
+        folder = F.lit(Folder(self._spark, path).qualified())
+        file_path = F.format_string("%s/delivery=%d/%d.json", folder, "delivery", "file_id")
+        write_files(spread(rows.select(file_path.alias("file_path"), "file_text")))
 
 
 def _even_cuts(log: DataFrame, clock: str, parts: int) -> list[int]:
