@@ -53,13 +53,17 @@ _LONG_REFERENCE = re.compile(r"&#(\d{9,})", re.ASCII)
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, with single spaces and references decoded."""
+    """A run of text between block-level tags, with single spaces and references decoded.
+
+    Blocks have the same ``container`` if the elements around them have the same tags and classes.
+    """
 
     text: str
     link_density: float
     tag: str
     furniture: bool
     declared: int
+    container: int
 
 
 class _Context(NamedTuple):
@@ -72,6 +76,8 @@ class _Context(NamedTuple):
     furniture: bool = False
     title_area: bool = False
     declared: int = UNDECLARED
+    path: int = 0
+    container: int = 0
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -135,7 +141,8 @@ class _BlockReader(HTMLParser):
             context = self._block
             furniture = context.furniture or context.title_area and context.block not in _HEADINGS
             density = self._link_chars / len(text)
-            self.blocks.append(Block(text, density, context.block, furniture, context.declared))
+            place = (context.declared, context.container)
+            self.blocks.append(Block(text, density, context.block, furniture, *place))
         self._parts, self._link_chars = [], 0
 
     def _in_embedded(self) -> bool:
@@ -167,6 +174,8 @@ def _enter(parent: _Context, tag: str, attrs: dict[str, str]) -> _Context:
         furniture=parent.furniture and declared != IN_MAIN or furniture,
         title_area=parent.title_area or title_area,
         declared=max(parent.declared, declared),
+        path=hash((parent.path, tag, attrs.get("class"))),
+        container=parent.path if tag in _BLOCKS else parent.container,
     )
 
 

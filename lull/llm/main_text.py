@@ -41,6 +41,10 @@ class Label(Enum):
     SHORT = auto()
 
 
+# A block with its label; no block stands for the edge of the page or article.
+Judged = tuple[Block | None, Label]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the first pass: lengths in characters, densities as shares."""
@@ -56,8 +60,8 @@ class BlockRules:
     def judge(self, block: Block, in_article: bool) -> Label:
         """The label of a block by itself.
 
-        In an article, a block without stop words is a table, code or another language rather than
-        a list of keywords, so it is left to its neighbours.
+        In an article or paragraph, a block without stop words may be a table, code or another
+        language rather than a list of keywords, so it is left to its neighbours.
         """
         most_links = self.max_link_density_in_article if in_article else self.max_link_density
         if block.furniture or block.link_density > most_links and block.tag != "h1":
@@ -67,7 +71,9 @@ class BlockRules:
         density = self._stop_density(block.text)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.CONTENT
-        return Label.LIKELY if in_article or density >= self.low_stop_density else Label.BOILERPLATE
+        if in_article or density >= self.low_stop_density:
+            return Label.LIKELY
+        return Label.SHORT if block.tag in ("p", "pre") else Label.BOILERPLATE
 
     def _stop_density(self, text: str) -> float:
         text = text.lower()
@@ -117,44 +123,43 @@ def content_blocks(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
         any(label is Label.CONTENT or block.tag == "h1" for block, label in article)
         or all(label is not Label.CONTENT for _, label in judged)
     ):
-        return _inherit(article, edge=Label.CONTENT)
+        as_one_container = [(block._replace(container=0), label) for block, label in article]
+        return _inherit(as_one_container, edge=Label.CONTENT)
     return _inherit(judged, edge=Label.BOILERPLATE)
 
 
-def _inherit(judged: Sequence[tuple[Block, Label]], edge: Label) -> list[Block]:
+def _inherit(judged: Sequence[Judged], edge: Label) -> list[Block]:
     """The second pass; ``edge`` stands in for a missing neighbour.
 
-    Likely blocks need content on one side, and so do headings and the plain short blocks of an
-    article. Other short blocks need it on both. Without any sure content, likely blocks are it.
+    An undecided block is content if it has content on both sides, or on one side within its own
+    container, or if it is a heading above content. Likely blocks are settled first, and are the
+    content of a page that has no other.
     """
-    labels = [label for _, label in judged]
-    anchored = Label.CONTENT in labels
-    for index, sides in enumerate(_neighbours(labels, edge)):
-        if labels[index] is Label.LIKELY:
-            near = Label.CONTENT in sides or not anchored
-            labels[index] = Label.CONTENT if near else Label.BOILERPLATE
-    kept = []
-    for (block, _), label, sides in zip(judged, labels, _neighbours(labels, edge)):
-        before, after = (side is Label.CONTENT for side in sides)
-        if label is not Label.SHORT:
-            keep = label is Label.CONTENT
-        elif edge is Label.CONTENT or block.tag == "p" and not block.link_density:
-            keep = before or after
-        else:
-            keep = after and (before or block.tag in ("h1", "h2", "h3"))
-        if keep:
-            kept.append(block)
-    return kept
-
-
-def _neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:
-    """The nearest decided label before and after each block."""
-
-    def last_decided(ordered: Iterable[Label]) -> Iterator[Label]:
-        last = edge
-        for label in ordered:
-            yield last
-            if label in (Label.CONTENT, Label.BOILERPLATE):
-                last = label
-
-    return list(zip(last_decided(labels), reversed(list(last_decided(reversed(labels))))))
+    sure = any(label is Label.CONTENT for _, label in judged)
+    for undecided in (Label.LIKELY, Label.SHORT):
+        preceding = _last_decided(judged, edge)
+        following = reversed(list(_last_decided(reversed(judged), edge)))
+        settled = []
+        for (block, label), *sides in zip(judged, preceding, following):
+            if label is undecided:
+                keep = _follows(block, *sides) or label is Label.LIKELY and not sure
+                label = Label.CONTENT if keep else Label.BOILERPLATE
+            settled.append((block, label))
+        judged = settled
+    return [block for block, label in judged if label is Label.CONTENT]
+
+
+def _follows(block: Block, before: Judged, after: Judged) -> bool:
+    content = [other for other, label in (before, after) if label is Label.CONTENT]
+    heads_content = block.tag in ("h1", "h2", "h3") and after[1] is Label.CONTENT
+    beside = any(other is None or other.container == block.container for other in content)
+    return len(content) == 2 or beside or heads_content
+
+
+def _last_decided(judged: Iterable[Judged], edge: Label) -> Iterator[Judged]:
+    """For each block, the nearest decided one before it."""
+    last: Judged = (None, edge)
+    for block, label in judged:
+        yield last
+        if label in (Label.CONTENT, Label.BOILERPLATE):
+            last = (block, label)

@@ -11,7 +11,6 @@ committed by Spark, so a repeated or lost task never harms an archive.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import groupby
@@ -29,6 +28,7 @@ from lull.llm.corpus import attach, with_summary
 from lull.llm.seekable import SeekableReader, SeekableWriter
 from lull.llm.warc_records import parse, record_id, serialize
 from lull.session import SHUFFLE_PARTITIONS, materialize, scratch_scope
+from lull.sinks.files import write_file
 
 _INDEX = pa.schema(
     {
@@ -149,13 +149,8 @@ def _records(batches: Iterable[pa.RecordBatch], date: str) -> Iterator[tuple[str
 
 def _publish(folder: str, bundle: bytearray, entries: list[tuple]) -> pa.RecordBatch:
     """Store a bundle and return its rows of the index."""
-    files, path = task_file_system(folder)
     name = f"{xxhash.xxh3_128_hexdigest(bundle)}.warc.zst"
-    unfinished = f"{path}/.{uuid.uuid4().hex}.open"
-    files.create_dir(path)
-    with files.open_output_stream(unfinished, compression=None) as file:
-        file.write(bundle)
-    files.move(unfinished, f"{path}/{name}")
+    write_file(f"{folder}/{name}", bundle)
     return pa.record_batch([*zip(*entries), [name] * len(entries)], schema=_INDEX)
 
 

@@ -42,6 +42,12 @@ def test_undecided_blocks_follow_their_neighbours():
     assert main_text(html) == f"Flood {PROSE} Why? {OTHER} {MEDIUM}"
 
 
+def test_one_neighbour_is_enough_only_within_the_same_container():
+    body = f"<p>Short.</p><p>{PROSE}</p><p>{KEYWORDS}</p><p>End.</p>"
+    html = f'<div class="a1"><p>{MEDIUM}</p></div><div class="b2">{body}</div><p>© 2025</p>'
+    assert main_text(html) == f"Short. {PROSE} {KEYWORDS} End."
+
+
 @pytest.mark.parametrize(
     "opening",
     ["nav", "header", "footer", "aside", "form", "script", "style", "noscript", "div hidden"]
