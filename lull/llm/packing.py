@@ -30,7 +30,6 @@ _PIECES = pa.schema(
     [*((name, pa.int64()) for name in _NUMBERS), ("cost", pa.float64()), ("ids", pa.binary())]
 )
 _SEQUENCE_BITS_PER_TASK = 33
-_ENCODED_BYTES = 4 << 20
 _PIECES_PER_BATCH = 1024
 
 
@@ -78,19 +77,22 @@ def pack(
     than one sequence of padding. Sequence ids are unique but not consecutive. The layout follows
     from what each input partition holds, in whatever order, so a repeated task repeats it.
 
-    ``tokenizer_file`` is read where the job is submitted. ``by_word`` is for tokenizers that drop
-    white space; see :class:`WordEncoder`. Each document ends with ``end_id``, which is all that a
+    ``tokenizer_file`` is read where the job is submitted. ``by_word`` is for tokenizers that mark
+    word ends; see :class:`WordEncoder`. Each document ends with ``end_id``, which is all that a
     null or empty text has. Repeated rows are packed repeatedly; rows without an id are skipped.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast value between tasks, and with it the words it has learnt.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (WordEncoder if by_word else TextEncoder)(tokenizer.value)
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = (WordEncoder if by_word else TextEncoder)(kept["definition"])
         first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS_PER_TASK
-        for pool in _pools(batches, encoder, end_id, pool_tokens):
+        for pool in _pools(batches, kept["encoder"], end_id, pool_tokens):
             placements = balance([len(ids) for _, ids in pool], capacity, cost)
             for done in range(0, len(placements), _PIECES_PER_BATCH):
                 some = placements[done : done + _PIECES_PER_BATCH]
@@ -143,14 +145,14 @@ def balance(lengths: Sequence[int], capacity: int, cost: Cost) -> list[Placement
 
 
 def _pools(
-    batches: Iterable[pa.RecordBatch], encoder: TextEncoder | WordEncoder, end_id: int, size: int
+    batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, size: int
 ) -> Iterator[list[tuple[int, np.ndarray]]]:
     """Runs of ``(doc_id, ids)`` that hold about ``size`` tokens."""
     end = np.array([end_id], "<u4")
     pool, tokens = [], 0
-    for chunk in chunks(batches, size=_ENCODED_BYTES):
-        encoded = encoder.encode(chunk["text"])
-        by_doc = np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:-1])
+    for chunk in chunks(batches):
+        encoded, counts = encoder.encode(chunk["text"])
+        by_doc = np.split(encoded, np.cumsum(counts)[:-1])
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), by_doc):
             pool.append((doc_id, np.concatenate([ids, end], dtype=end.dtype)))
             tokens += len(ids) + 1

@@ -1,59 +1,123 @@
-"""Token ids for chunks of text, from a file of the ``tokenizers`` library."""
+"""Token ids for chunks of text, from a file of the ``tokenizers`` library.
+
+Encoders return the ids of all texts end to end, as unsigned 32-bit numbers without added special
+tokens, and how many each text has.
+"""
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lull.llm.arrays import lists
+from lull.llm.arrays import lists, offsets_of, ranges, run_lengths
 from lull.llm.words import Words
 
-MAX_KNOWN_WORDS = 1_000_000
-_TEXTS_PER_CALL = 256
+# What a word encoder remembers, in about 100 MB. The number of slots is a power of two.
+WORD_SLOTS = 1 << 22
+MAX_KNOWN_IDS = 1 << 23
+
+_ENTRY = np.dtype([("hash", "u8"), ("start", "i4"), ("count", "i4")])
+_WORDS_PER_TEXT = 256
+# Only letters that no normaliser changes: a combining mark would join the punctuation after it.
+_PUNCTUATED = r"([a-zß-öø-ÿ])([,.;:!?]+)$"
+
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class TextEncoder:
     """Encodes each text as a whole; right for every tokenizer."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text as unsigned 32-bit numbers, without added special tokens."""
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encoded]
-            lengths = np.fromiter(map(len, ids), np.int64)
-            parts.append(lists(np.fromiter(chain.from_iterable(ids), np.uint32), lengths))
-        return pa.concat_arrays(parts)
+        # Spark has a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of ``texts`` and their counts."""
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        counts = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), counts
 
 
 class WordEncoder:
-    """Encodes each distinct word once, and remembers up to ``MAX_KNOWN_WORDS`` between chunks.
+    """Remembers the ids of words by their 64-bit hashes, so that few reach the tokenizer.
 
-    Gives the ids of :class:`TextEncoder`, several times faster, for tokenizers that split at white
-    space and drop it. It is wrong for those that make white space part of their tokens.
+    Gives the ids of :class:`TextEncoder`, many times faster, for a BPE tokenizer that marks word
+    ends, drops white space and parts letters from punctuation.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        self._encoder = TextEncoder(tokenizer_json)
-        self._known = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text as unsigned 32-bit numbers, without added special tokens."""
-        words, known = Words(texts), len(self._known)
-        # Known words come first and so keep their codes; new ones follow them in the dictionary.
-        strings = words.strings(np.arange(len(words)))
-        coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encoder.encode(coded.dictionary[known:])])
-        self._known, self._ids = coded.dictionary[:MAX_KNOWN_WORDS], ids[:MAX_KNOWN_WORDS]
-        by_word = ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.first), by_word.values)
+        self._plain = TextEncoder(tokenizer_json)
+        vocabulary = self._plain.tokenizer.get_vocab()
+        suffix = getattr(self._plain.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("Only a tokenizer that marks word ends can encode word by word")
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of ``texts`` and their counts."""
+        if self._used >= MAX_KNOWN_IDS:
+            self._forget()
+        return self._look_up(texts)
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(WORD_SLOTS, _ENTRY)
+        self._ids, self._used = np.empty(MAX_KNOWN_IDS, np.uint32), 0
+
+    def _look_up(self, texts: pa.Array) -> Encoded:
+        words = Words(texts)
+        hashes = words.hashes()
+        entries = self._slots.take(_slot(hashes))
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        entries[unknown] = self._learn(new, words.strings(unknown[first]))[which]
+        counts = entries["count"].astype(np.int64)
+        return self._ids[ranges(entries["start"], counts)], np.diff(offsets_of(counts)[words.first])
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Encode new words and return their entries. Each takes its slot from any other word."""
+        entries = np.zeros(len(words), _ENTRY)
+        entries["hash"] = hashes
+        parted = pc.replace_substring_regex(words, _PUNCTUATED, r"\1 \2")
+        bare, punctuated = np.array(pc.utf8_is_alpha(words)), np.array(pc.not_equal(parted, words))
+        for chosen, encode in (
+            (bare, self._encode_together),
+            (punctuated, self._look_up),
+            (~bare & ~punctuated, self._plain.encode),
+        ):
+            if chosen.any():
+                ids, counts = encode(parted.filter(chosen))
+                entries["start"][chosen] = self._store(ids) + offsets_of(counts)[:-1]
+                entries["count"][chosen] = counts
+        self._slots[_slot(hashes)] = entries
+        return entries
+
+    def _encode_together(self, words: pa.Array) -> Encoded:
+        """Few long texts are quicker than many short ones, and word ends tell the words apart."""
+        sizes = run_lengths(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        ids, _ = self._plain.encode(pc.binary_join(lists(words, sizes), " "))
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._plain.encode(words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _store(self, ids: np.ndarray) -> int:
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[start : self._used] = ids
+        return start
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (WORD_SLOTS - 1)
