@@ -5,26 +5,31 @@ table would be quadratic. Vectors are therefore first dealt into cells of a few
 hyperplanes, several times over. Within a cell, pairs that collide on enough projections have their
 cosine computed. The count and the number of dealings both follow from the recall asked for.
 
-Equal vectors are collapsed first. A cell that is still large is cut into blocks, and every two
-blocks meet in a task of their own. Tasks return link counts and a spanning forest, never the pairs.
+Equal vectors are collapsed first. Near copies that overfill a cell form a ball: all within half the
+threshold's angle of its centre, and so linked with each other without being compared. A large cell
+is cut into blocks, and every two blocks that are not both of its ball meet in a task of their own.
+Tasks return link counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lull.llm.arrays import lists
 from lull.llm.collisions import Plan, calibrate, count_collisions, directions
 from lull.llm.components import connected_components, label
+from lull.llm.corpus import with_summary
 from lull.session import materialize, scratch_scope
 
 _CELL = ["dimension", "table", "cell"]
+_ROUNDING = 1e-9
 
 
 def near_duplicates(
@@ -55,13 +60,14 @@ def near_duplicates(
         weighed = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
         distinct = materialize(usable.groupBy("embedding").agg(*weighed))
         plan = calibrate(distinct.count(), threshold, recall, projections, cell_size)
-        tiles = _tiles(materialize(_with_cells(distinct, plan, seed)), 2 * cell_size)
-        found = materialize(
-            tiles.groupBy(*_CELL, "low", "high").applyInArrow(
-                lambda tile: _search_tile(tile, plan, threshold, seed + 1),
-                "vec_id long, links long, root long",
-            )
+        vectors, block_size = materialize(_with_cells(distinct, plan, seed)), 2 * cell_size
+        balls = materialize(_balls(vectors, block_size, threshold))
+        tiles = _tiles(vectors.join(balls, distinct.columns, "left"), block_size)
+        in_tiles = tiles.groupBy(*_CELL, "low", "high").applyInArrow(
+            lambda tile: _search_tile(tile, plan, threshold, seed + 1),
+            "vec_id long, links long, root long",
         )
+        found = materialize(in_tiles.union(_ball_links(balls)))
         originals = distinct.where("copies > 1").withColumnRenamed("vec_id", "original")
         copies = materialize(usable.join(originals, "embedding").drop("embedding").distinct())
         forest = found.select("vec_id", "root").union(copies.select("vec_id", "original"))
@@ -104,18 +110,60 @@ def _with_cells(vectors: DataFrame, plan: Plan, seed: int) -> DataFrame:
     return vectors.mapInArrow(deal, f"{vectors.schema.toDDL()}, cells array<long>")
 
 
+def _dealt(vectors: DataFrame) -> DataFrame:
+    dimension = F.size("embedding").alias("dimension")
+    return vectors.select("*", dimension, F.posexplode("cells").alias("table", "cell"))
+
+
+def _balls(vectors: DataFrame, block_size: int, threshold: float) -> DataFrame:
+    """The vectors close to the first one of an overfull cell; ``ball`` is the least such id."""
+
+    def dot(one: str, other: str) -> Column:
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    dealt = _dealt(vectors)
+    cells = dealt.groupBy(*_CELL).agg(F.min("vec_id").alias("ball"), F.count("*").alias("n"))
+    centres = vectors.select(F.col("vec_id").alias("ball"), F.col("embedding").alias("centre"))
+    overfull = materialize(cells.where(F.col("n") > block_size)).join(centres, "ball")
+    norms = F.sqrt(dot("embedding", "embedding") * dot("centre", "centre"))
+    cosine = F.try_divide(dot("embedding", "centre"), norms)
+    close = cosine.between(math.cos(math.acos(threshold) / 2) + _ROUNDING, 1 + _ROUNDING)
+    one_centre = overfull.groupBy(*_CELL, "ball").agg(F.min("centre").alias("centre"))
+    near = dealt.join(materialize(one_centre), _CELL).where(close)
+    return near.groupBy("embedding", "vec_id", "copies").agg(F.min("ball").alias("ball"))
+
+
+def _ball_links(balls: DataFrame) -> DataFrame:
+    """Each vector of a ball links with all others of it, and hangs under its centre."""
+    sizes = balls.groupBy("ball").agg(F.sum("copies").alias("size"))
+    return with_summary(balls, sizes, "ball").selectExpr("vec_id", "size - copies", "ball")
+
+
 def _tiles(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every table and every pair of blocks, ``low`` and ``high``, it is in."""
-    dealt = vectors.select(
-        "*", F.size("embedding").alias("dimension"), F.posexplode("cells").alias("table", "cell")
+    """Each vector once for every table and every pair of blocks, ``low`` and ``high``, it is in.
+
+    A cell has ``outer`` blocks, followed by ``inner`` ones that hold its largest ball.
+    """
+    dealt = _dealt(vectors)
+    largest = F.max(F.when(F.col("ball").isNotNull(), F.struct("count", "ball")))
+    in_ball = F.zeroifnull(largest["count"])
+    cells = dealt.groupBy(*_CELL, "ball").count().groupBy(*_CELL)
+    blocks = cells.agg(
+        largest["ball"].alias("largest"),
+        F.ceil(in_ball / block_size).alias("inner"),
+        F.ceil((F.sum("count") - in_ball) / block_size).alias("outer"),
     )
-    blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    large = materialize(dealt.groupBy(*_CELL).agg(blocks).where("blocks > 1"))
-    sized = dealt.join(large, _CELL, "left").fillna(1, "blocks")
-    paired = sized.select(
-        *dealt.columns,
-        F.pmod(F.hash("vec_id"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+    inner, outer = F.col("inner"), F.col("outer")
+    large = materialize(blocks.where((inner > 0) | (outer > 1)))
+    is_inner, draw = F.col("ball") == F.col("largest"), F.hash("vec_id")
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    paired = (
+        dealt.join(large, _CELL, "left")
+        .fillna({"inner": 0, "outer": 1})
+        .where(outer > 0)
+        .select(*dealt.columns, block.alias("block"), F.explode(partners).alias("partner"))
     )
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     return paired.withColumns(ends).drop("partner")
@@ -141,6 +189,8 @@ def _search_tile(tile: pa.Table, plan: Plan, threshold: float, seed: int) -> pa.
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     for earlier in cells.T[:table]:
         candidate &= earlier[queries, None] != earlier[points]
+    balls = tile["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    candidate &= (balls[queries, None] != balls[points]) | (balls[points] < 0)
     cosines = vectors[queries] @ vectors[points].T / np.outer(norms[queries], norms[points])
     query, point = np.nonzero(candidate & (cosines >= threshold))
     one, other = queries[query], points[point]

@@ -4,7 +4,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from lull.llm import embeddings
 from lull.llm.collisions import calibrate, count_collisions
 from lull.llm.embeddings import near_duplicates
 from tests.llm import brute_force
@@ -48,10 +50,11 @@ def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     assert len(expected) == 1_000 and links <= expected and len(links) >= 960
 
 
-def test_a_hot_group_is_split_and_each_link_counted_once(spark):
+@pytest.mark.parametrize("closeness", [0.999, 0.987], ids=["one ball", "partly in a ball"])
+def test_a_hot_group_is_split_and_each_link_counted_once(spark, closeness):
     rng = np.random.default_rng(2)
     centre, *others = rng.standard_normal((200, 32))
-    near = [at_cosine(rng, centre, 0.999) for _ in range(200)]
+    near = [at_cosine(rng, centre, closeness) for _ in range(200)]
     vectors = numbered(rng, [*near, *others, *[near[0]] * 50, *[others[0]] * 3, others[1] * 2])
     links = brute_force.cosine_links(vectors)
     degrees = Counter(vec_id for link in links for vec_id in link)
@@ -61,6 +64,21 @@ def test_a_hot_group_is_split_and_each_link_counted_once(spark):
     assert found == {n: (degrees[n], root, n == root) for n, root in roots.items()}
 
 
+def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, tiles, shipped = np.random.default_rng(3), embeddings._tiles, []
+    centre = rng.standard_normal(32)
+    vectors = numbered(rng, [at_cosine(rng, centre, 0.999) for _ in range(3_000)])
+
+    def counted(*arguments):
+        shipped.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    result = near_duplicates(frame(spark, vectors, VECTORS), cell_size=24)
+    assert tuples(result.select("n_links", "component_id").distinct()) == [(2_999, 0)]
+    assert shipped == [0]
+
+
 def test_unsound_vectors_link_with_nothing(spark):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     sound = [(20, [1e300, 0.0]), (21, [1e-300, 0.0]), (22, [1.0, 0.0, 0.0]), (23, [0.0, 1.0])]
