@@ -57,4 +57,5 @@ def load_logged_envelopes(spark: SparkSession, sf_dir: str, output: Table, *extr
     unknown = (F.lit(None).cast("long").alias(name) for name in extra)
     written = F.col("written_local").alias("timestamp")
     logged = read_table(spark, sf_dir, "put_item_log")
-    output.append(logged.select("operation", "table_name", "item", written, *unknown))
+    envelopes = logged.select("operation", "table_name", "item", written, *unknown)
+    output.append(envelopes, subfolder="run_no=0")

@@ -107,12 +107,15 @@ class KeyedTable:
         self._folder.retire(_FOLDED)
 
     def _layout(self) -> tuple[int, StructType]:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been put into {self._folder.path}")
         buckets, columns = self._folder.read_text(_LAYOUT).split(" ", 1)
         own = f"{_DELETED} boolean, put_no int, {_BUCKET} int"
         return int(buckets), StructType.fromDDL(f"{columns}, {own}")
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._layout()[0])).cast("int")
+        hashed = F.xxhash64(F.col(self.keys[0]).cast("string"))
+        return F.pmod(hashed, F.lit(self._layout()[0])).cast("int")
 
     def _puts(self) -> list[str]:
         return self._folder.names(f"{_PUT}.*")

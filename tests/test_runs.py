@@ -161,7 +161,7 @@ def test_a_file_run_leaves_earlier_envelopes_as_they_were(spark, tmp_path, sampl
     files = read_table(spark, sample_tables.folder, "input_files")
     report = run_each_file(files, sink, Rejects(spark, str(tmp_path)))
     assert earlier.exceptAll(sink.table.read()).isEmpty()
-    assert sink.table.read().count() == earlier.count() + report.records_written
+    assert spark.read.json(f"{tmp_path}/out").count() == earlier.count() + report.records_written
     assert sink.records_written == report.records_written
 
 
