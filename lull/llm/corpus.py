@@ -33,13 +33,13 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose id is in ``ids``, a stored table of one column named like the id."""
-    return rows.join(_broadcast_if_few(ids), ids.columns, "left_semi")
+    return rows.join(broadcast_if_few(ids), ids.columns, "left_semi")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows, with their columns in order, that have an id and not one of ``ids``."""
     (name,) = ids.columns
-    listed = _broadcast_if_few(ids).alias("listed")
+    listed = broadcast_if_few(ids).alias("listed")
     same = F.col(f"rows.{name}") == F.col(f"listed.{name}")
     return rows.where(F.col(name).isNotNull()).alias("rows").join(listed, same, "left_anti")
 
@@ -66,5 +66,6 @@ def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(materialize(summary), key, how)
 
 
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of ids or other short keys for broadcast, if it is within the limit."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

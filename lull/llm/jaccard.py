@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lull.llm.arrays import chunks, lists
 from lull.llm.components import connected_components, label
-from lull.llm.corpus import texts, with_ids, with_summary
+from lull.llm.corpus import broadcast_if_few, texts, with_ids, with_summary
 from lull.llm.shingles import SLOT_BITS, ShingleSets, slots
 from lull.session import materialize, scratch_scope
 
@@ -149,21 +149,25 @@ def _bucket_members(profiles: DataFrame, copies: DataFrame, percent: int) -> Dat
     share, they overlap by at most what follows it; ``max_partner`` is the largest set for which
     that suffices.
     """
-    postings = profiles.join(copies, ["doc_id", "digest"], "left_anti").select(
+    collapsed = broadcast_if_few(copies.select("doc_id", "digest"))
+    postings = profiles.join(collapsed, collapsed.columns, "left_anti").select(
         "doc_id",
         F.col("n_shingles").alias("size"),
         F.posexplode("prefix").alias("position", "token"),
     )
     shared = postings.groupBy("token").count().where("count > 1")
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
+    last_position = F.col("size") - least_overlap
+    extra = F.floor(F.col("size") / _SHINGLES_PER_EXTRA_TOKEN)
     max_partner = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
     return (
         with_summary(postings, shared, "token", "left_semi")
         .withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+        .withColumn("n_own", last_position + extra + 1 - F.col("n_shared"))
         .where(F.col("n_shared") > F.floor(least_overlap / _SHINGLES_PER_EXTRA_TOKEN))
-        .where(F.col("position") <= F.col("size") - least_overlap)
+        .where(F.col("position") <= last_position)
         .withColumn("max_partner", max_partner)
-        .drop("n_shared")
+        .drop("n_shared", "position")
     )
 
 
@@ -174,8 +178,11 @@ def _link_buckets(
     labelled = members.withColumn("component_id", F.col("doc_id"))
     for round_number in count():
         buckets = materialize(_choose_pivots(labelled, _PIVOT_GROWTH**round_number - 1))
-        found = _verified(_filtered(_pivot_pairs(buckets), sets), sets, similarity.percent)
-        links = connected_components(links.union(found))
+        pairs = materialize(_pivot_pairs(buckets))
+        paired = with_ids(sets, pairs.select(F.explode(F.array("one", "other")).alias("doc_id")))
+        found = materialize(_verified(_filtered(pairs, paired), paired, similarity.percent))
+        if round_number == 0 or not found.isEmpty():
+            links = connected_components(links.union(found))
         unfinished = buckets.where("NOT pivot AND NOT exhausted").select(members.columns)
         if unfinished.isEmpty():
             return links
@@ -185,15 +192,15 @@ def _link_buckets(
 def _choose_pivots(members: DataFrame, sampled: int) -> DataFrame:
     """Keep the members that can still gain a link, and flag each bucket's pivots.
 
-    One pivot is the member with the fewest rarer tokens, which tends to be the centre of a group.
-    About ``sampled`` more come from outside the bucket's largest component. Once that takes them
-    all, the bucket is ``exhausted``.
+    One pivot is the member with the fewest tokens of its own, which tends to be the centre of a
+    group and so the pivot of all its buckets. About ``sampled`` more come from outside the bucket's
+    largest component. Once that takes them all, the bucket is ``exhausted``.
     """
     parts = members.groupBy("token", "component_id").agg(
         F.count("*").alias("n"),
         F.min("size").alias("least_size"),
         F.max("max_partner").alias("most_partner"),
-        F.min(F.struct("position", "doc_id")).alias("centre"),
+        F.min(F.struct("n_own", "doc_id")).alias("centre"),
     )
     buckets = parts.groupBy("token").agg(
         (F.sum("n") - F.max("n")).alias("outsiders"),
