@@ -11,6 +11,7 @@ documents and repeated lines therefore weigh no more than a single occurrence.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from lull.session import materialize, scratch_scope
 _CLASSES = ("ordinary", "toxic")
 # Latin-1, general and CJK punctuation and spaces; those of ASCII are outside the alphabet anyway.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_LEAST_EVIDENCE = 10.0
 _NEWTON_STEPS = 50
 
 
@@ -57,14 +59,15 @@ def fit_toxicity(
     *,
     max_docs_per_class: int = 20_000,
     max_ngrams: int = 100_000,
-    min_evidence: float = 12.0,
+    chance_ngrams: int = 300,
     min_rate_ratio: float = 4.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of ``doc_id, text`` that ``doc_id, toxic`` labels 0 or 1.
 
     At most ``max_docs_per_class`` documents of each class are used, picked by a hash of their ids.
-    An n-gram is class-specific if its G statistic reaches ``min_evidence`` and one class has it
-    ``min_rate_ratio`` times as often; the model holds the ``max_ngrams`` clearest of each order.
+    An n-gram is class-specific if one class has it ``min_rate_ratio`` times as often, with evidence
+    that fewer than ``chance_ngrams`` of all n-grams would have by chance. The model holds the
+    ``max_ngrams`` clearest of each order.
 
     Null labels are ignored, and of conflicting ones toxic wins. With no class-specific n-gram every
     text gets the smoothed share of toxic labels, and without any toxic label a score of zero.
@@ -82,7 +85,7 @@ def fit_toxicity(
             for label in (0, 1)
         )
         sample = rows.join(F.broadcast(ordinary.union(toxic)), "doc_id").select("toxic", "text")
-        ratios = _estimate(_bigram_counts(sample), max_ngrams, min_evidence, min_rate_ratio)
+        ratios = _estimate(_bigram_counts(sample), max_ngrams, chance_ngrams, min_rate_ratio)
         if not sizes[1]:
             return ToxicityModel(ratios, 0.0, -np.inf)
         scored = _log_ratios(sample, ratios).toArrow()
@@ -165,7 +168,7 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
     return materialize(trigrams.groupBy("context", "word").agg(*sums))
 
 
-def _estimate(bigrams: DataFrame, limit: int, min_evidence: float, min_ratio: float) -> LogRatios:
+def _estimate(bigrams: DataFrame, limit: int, by_chance: int, min_ratio: float) -> LogRatios:
     """Collect the counts of at most ``limit`` class-specific n-grams of each order."""
     words = materialize(
         bigrams.groupBy("word").agg(
@@ -174,6 +177,8 @@ def _estimate(bigrams: DataFrame, limit: int, min_evidence: float, min_ratio: fl
         )
     )
     total = np.array([n or 0 for n in words.agg(*(F.sum(f"{c}_count") for c in _CLASSES)).first()])
+    # The chance of a G statistic of g is below exp(-g / 2).
+    min_evidence = max(2 * math.log1p(total.sum() / by_chance), _LEAST_EVIDENCE)
 
     def clearest(ngrams: DataFrame, *key: str) -> DataFrame:
         shares = (total + 1) / (total + 1).sum()
