@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label nodes with the smallest id that they can reach over ``links``, two columns of ids.
 
     Returns ``node`` and ``component`` for the nodes that are not the smallest of their component.
-    Each round hangs every node under its smallest neighbour, halves the paths so formed and moves
-    the other links up to the parents, so even a chain takes logarithmically many rounds. There are
+    Each sweep hangs every node under its smallest neighbour, halves the paths so formed and moves
+    the other links up to the parents, so even a chain takes logarithmically many sweeps. There are
     only partial aggregates and joins with stored tables, which Spark splits around a hub.
     """
     one, other = (F.col(name) for name in links.columns)

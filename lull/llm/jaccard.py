@@ -5,7 +5,7 @@ do so under several orders (Rong et al., 2013): the first order forms buckets, t
 pairs that come out of them, and only pairs that pass every filter have their sets compared.
 
 Buckets are never expanded into all their pairs. Equal sets are collapsed beforehand. Then each
-round compares a few pivots of a bucket with the members outside their own component; the pivots
+sweep compares a few pivots of a bucket with the members outside their own component; the pivots
 leave, and a bucket that is all in one component is finished. A group of near copies so costs about
 one comparison per member, and a pair is passed over only if it is connected already.
 """
@@ -176,12 +176,12 @@ def _link_buckets(
 ) -> DataFrame:
     """The components of ``links`` together with all links within the buckets."""
     labelled = members.withColumn("component_id", F.col("doc_id"))
-    for round_number in count():
-        buckets = materialize(_choose_pivots(labelled, _PIVOT_GROWTH**round_number - 1))
+    for sweep in count():
+        buckets = materialize(_choose_pivots(labelled, _PIVOT_GROWTH**sweep - 1))
         pairs = materialize(_pivot_pairs(buckets))
         paired = with_ids(sets, pairs.select(F.explode(F.array("one", "other")).alias("doc_id")))
         found = materialize(_verified(_filtered(pairs, paired), paired, similarity.percent))
-        if round_number == 0 or not found.isEmpty():
+        if sweep == 0 or not found.isEmpty():
             links = connected_components(links.union(found))
         unfinished = buckets.where("NOT pivot AND NOT exhausted").select(members.columns)
         if unfinished.isEmpty():

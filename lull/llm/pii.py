@@ -22,9 +22,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 # Where several kinds match at one place, the first wins.
 PATTERNS = {
-    "email": (
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}\.){1,12}\p{L}{2,24}"
-    ),
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}\.){1,12}\p{L}{2,24}",
     "card": r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
@@ -129,15 +127,15 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     fail.
     """
     waiting = materialize(entities)
-    taken, rounds = waiting.select(F.col("entity").alias("surrogate")), []
+    taken, settled = waiting.select(F.col("entity").alias("surrogate")), []
     for attempt in range(_MAX_ATTEMPTS):
         proposals = materialize(propose(waiting, key, attempt))
         unlike_names = proposals.where(~F.col("surrogate").isin([n.lower() for n in GIVEN_NAMES]))
         free = unlike_names.join(taken, "surrogate", "left_anti").groupBy("surrogate")
         winners = free.agg(F.min(F.struct("kind", "entity")).alias("winner"))
-        rounds.append(materialize(winners.select("winner.*", "surrogate")))
-        waiting = materialize(waiting.join(rounds[-1], ["kind", "entity"], "left_anti"))
+        settled.append(materialize(winners.select("winner.*", "surrogate")))
+        waiting = materialize(waiting.join(settled[-1], ["kind", "entity"], "left_anti"))
         if waiting.isEmpty():
             break
-        taken = taken.union(rounds[-1].select("surrogate"))
-    return reduce(DataFrame.union, rounds)
+        taken = taken.union(settled[-1].select("surrogate"))
+    return reduce(DataFrame.union, settled)

@@ -10,7 +10,7 @@ from tests.support import tuples
 
 
 def counting(monkeypatch, name):
-    """Record the number of pairs that a step of the join is given in each round."""
+    """Record the number of pairs that a step of the join is given in each sweep."""
     step, counts = getattr(jaccard, name), []
 
     def counted(pairs, *rest):
