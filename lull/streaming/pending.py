@@ -47,8 +47,7 @@ class PendingGroups:
 
     @property
     def totals(self) -> Counter[str]:
-        """Since the first step: events ``taken``, and the ``records``, ``events`` and ``skewed``
-        events that have gone out."""
+        """All events ``taken`` in, and the ``records``, ``events`` and ``skewed`` ones sent out."""
         return Counter(self.journal.note.get("totals"))
 
     @property

@@ -2,9 +2,9 @@
 
 Spark's keyed state would send all of a hot id's events through one task. The service therefore runs
 the batch operators, which split hot ids, on each micro-batch together with the pending groups that
-it affects, and stores the groups that changed. They can be queried at any time and survive any
-crash. Streams that need neither the event limit nor warnings can use
-:mod:`lull.streaming.sessions`.
+it affects, and stores the groups that changed. They can be queried at any time and survive a crash.
+
+Streams that need neither the event limit nor warnings can use :mod:`lull.streaming.sessions`.
 """
 
 from __future__ import annotations
