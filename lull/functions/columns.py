@@ -20,6 +20,12 @@ def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def with_costly_together(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like :func:`with_costly`, in one step, for small columns that do not use each other."""
+    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(fields)))
+
+
 def looked_up(key: Column, table: Mapping[str, str]) -> Column:
     """The entry of a small fixed ``table`` for ``key``, or null."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)

@@ -15,11 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lull.functions.columns import looked_up, with_costly
+from lull.functions.columns import with_costly, with_costly_together
 from lull.functions.json_source import outline
 
-# The JSON types behind Spark's names for what a variant holds; all others are objects or numbers.
-_JSON_TYPES = {"STRING": "string", "ARRAY": "array", "BOOLEAN": "boolean", "VOID": "null"}
+# The JSON type of a variant. The cast tells an object without looking at its members.
+_JSON_TYPE = """
+    CASE WHEN try_cast({0} AS struct<>) IS NOT NULL THEN 'object'
+    WHEN {0} IS NOT NULL THEN coalesce(
+        try_element_at(
+            map('STRING', 'string', 'ARRAY', 'array', 'BOOLEAN', 'boolean', 'VOID', 'null'),
+            substring_index(schema_of_variant({0}), '<', 1)),
+        'number') END"""
+_SCALAR_TEXT = """
+    CASE WHEN `{0}_type` = 'null' THEN 'null'
+    WHEN `{0}_type` NOT IN ('object', 'array') THEN cast(`{0}_value` AS string) END"""
 
 _HIGH, _LOW = r"\\u[dD][89abAB]..", r"\\u[dD][c-fC-F].."
 # Spark turns half a surrogate pair into a question mark. An escaped backslash may hide one.
@@ -36,27 +45,30 @@ def with_members(
     Of repeated members the last counts. The text of a member that is no string is its compact JSON,
     where numbers keep their value as doubles do or, in the members ``spelled``, their very digits.
     """
+    prefixes = [name, *(f"{name}_{member}" for member in members)]
+    found = (F.try_variant_get("_value", f"$['{member}']", "variant") for member in members)
+    values = {f"{p}_value": value for p, value in zip(prefixes, [F.col("_value"), *found])}
+    types = {f"{p}_type": F.expr(_JSON_TYPE.format(f"`{p}_value`")) for p in prefixes}
     parsed, doubtful = _with_variant(rows, text), _is_doubtful(text)
     if members:
-        copies = F.json_tuple(text, *members).alias(*(f"_copy_{member}" for member in members))
-        parsed = parsed.select("*", copies)
-    parsed = _described(parsed, name, F.col("_value"))
-    second_opinions = {name: F.col("_outline")}
-    for member in members:
-        prefix, copy = f"{name}_{member}", F.col(f"_copy_{member}")
-        # Printing a variant would reorder members and turn 7.0 into 7, but it keeps long decimals.
-        kinds = ["object", "array", "number"] if member in spelled else ["object", "array"]
-        copied = F.when(F.col(f"{prefix}_type").isin(kinds), copy)
-        value = F.try_variant_get("_value", f"$['{member}']", "variant")
-        parsed = _described(parsed, prefix, value, copied)
-        doubtful |= copied.rlike(r"[^-\d]") if member in spelled else copied.contains('Infinity"')
-        second_opinions[prefix] = F.col("_outline.members")[member]
-
-    settled = {
-        f"{prefix}_{field}": F.coalesce(opinion[field], f"{prefix}_{field}")
-        for prefix, opinion in second_opinions.items()
-        for field in ("type", "text")
-    }
+        parsed = parsed.select("*", F.json_tuple(text, *members).alias(*prefixes[1:]))
+
+    texts, settled = {}, {}
+    for prefix, member in zip(prefixes, [None, *members]):
+        own = F.expr(_SCALAR_TEXT.format(prefix))
+        if member is not None:
+            # Printing a variant would reorder members and turn 7.0 into 7; it keeps long decimals.
+            kinds = ["object", "array", "number"] if member in spelled else ["object", "array"]
+            copy = F.when(F.col(f"{prefix}_type").isin(kinds), F.col(prefix))
+            doubtful |= copy.rlike(r"[^-\d]") if member in spelled else copy.contains('Infinity"')
+            own = F.coalesce(copy, own)
+        texts[f"{prefix}_text"] = own
+        opinion = F.col("_outline") if member is None else F.col("_outline.members")[member]
+        for field in ("type", "text"):
+            settled[f"{prefix}_{field}"] = F.coalesce(opinion[field], f"{prefix}_{field}")
+
+    for step in (values, types, texts):
+        parsed = with_costly_together(parsed, step)
     slim = with_costly(parsed, _doubtful=doubtful).select(*rows.columns, *settled, "_doubtful")
     reviewed = with_costly(slim, _outline=outline(F.when(F.col("_doubtful"), text)))
     verdict = F.struct(*(column.alias(own) for own, column in settled.items()))
@@ -68,8 +80,8 @@ def with_member_types(rows: DataFrame, name: str, text: Column) -> DataFrame:
     parsed = _with_variant(rows, text)
     reviewed = with_costly(parsed, _outline=outline(F.when(_is_doubtful(text), text)))
     second = F.transform_values("_outline.members", lambda _, member: member["type"])
-    values = F.col("_value").try_cast("map<string,variant>")
-    first = F.transform_values(values, lambda _, value: _json_type(value))
+    values = "try_cast(_value AS map<string, variant>)"
+    first = F.expr(f"transform_values({values}, (_, one) -> {_JSON_TYPE.format('one')})")
     return with_costly(reviewed, **{name: F.coalesce(second, first)}).drop("_value", "_outline")
 
 
@@ -83,22 +95,3 @@ def _with_variant(rows: DataFrame, text: Column) -> DataFrame:
 
 def _is_doubtful(text: Column) -> Column:
     return F.col("_value").isNull() | (text.contains("\\u") & text.rlike(_LONE_SURROGATE))
-
-
-def _json_type(value: Column) -> Column:
-    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    name = F.coalesce(looked_up(spark_type, _JSON_TYPES), F.lit("number"))
-    # The cast tells an object without looking at its members.
-    return F.when(value.try_cast("struct<>").isNotNull(), "object").when(value.isNotNull(), name)
-
-
-def _described(
-    rows: DataFrame, prefix: str, value: Column, copy: Column | None = None
-) -> DataFrame:
-    """Add a value's ``<prefix>_type``, and as ``<prefix>_text`` its ``copy`` or a scalar's text."""
-    kind, own = F.col(f"{prefix}_type"), F.col("_own")
-    scalar = F.when(kind == "null", "null").when(~kind.isin("object", "array"), own.cast("string"))
-    text = scalar if copy is None else F.coalesce(copy, scalar)
-    columns = {"_own": value, f"{prefix}_type": _json_type(own), f"{prefix}_text": text}
-    return with_costly(rows, **columns).drop("_own")

@@ -120,22 +120,22 @@ def _run(
     with quarantined(judged, rejects.elements, label, F.col("started_at")) as intake:
         known = [name for name in ("file_id", "file_path") if name in files.columns]
         rejected = intake.judged.select(*known, F.col("file_error").alias("error"))
-        rejects.files.append(rejected.dropna(subset="error").hint("rebalance"), label)
+        rejects.files.append(rejected.dropna(subset="error"), label)
         opens_file = F.zeroifnull("pos") == 0
         counts = (F.count_if(opens_file), F.count("file_error"), F.count("pos"))
-        n_files, n_rejected, n_elements = intake.judged.agg(*counts).first()
+        successful, failed, n_files, n_rejected, n_elements = intake.counts(*counts)
 
         events = intake.events.withColumn("seq", F.struct("file_id", "pos"))
         final = {f"final_{name}": F.col("final_seq")[name] for name in ("file_id", "pos")}
-        conflated = conflate_run(events, started_at, settings, keys, intake.successful)
+        conflated = conflate_run(events, started_at, settings, keys, successful)
         with cached(conflated.withColumns(final)) as records:
             emitter(records, label)
             sums = (F.zeroifnull(F.sum(name)) for name in ("clock_skew_events", "total_events"))
             *totals, n_conflated = records.agg(F.count_distinct("id"), F.count("*"), *sums).first()
     finish(emitter)
-    check_sum(n_conflated, intake.failed, n_elements)
+    check_sum(n_conflated, failed, n_elements)
     if n_rejected:
         log.error("Rejected %d of %d files; see %s", n_rejected, n_files, rejects.files.folder.path)
-    report = RunReport(n_files, intake.successful, intake.failed, *totals, n_rejected)
+    report = RunReport(n_files, successful, failed, *totals, n_rejected)
     log.info("Run finished: %s", report)
     return report

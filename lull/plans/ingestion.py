@@ -23,7 +23,7 @@ def ingest(
     """
     with quarantined(judged, quarantine, label, failed_at) as intake:
         events.append(intake.events, label)
-    return intake.successful, intake.failed
+        return intake.counts()
 
 
 def rebuild_dead_letters(messages: DataFrame, quarantine: Table) -> int:

@@ -19,12 +19,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Intake:
-    """Some ``judged`` input, its valid events, and how many of its rows passed and failed."""
+    """Some ``judged`` input and its valid ``events``."""
 
     judged: DataFrame
     events: DataFrame
-    successful: int
-    failed: int
+
+    def counts(self, *more: Column) -> tuple[int, ...]:
+        """How many rows passed and how many failed, followed by ``more`` aggregates."""
+        is_valid = F.col("outcome") == VALID
+        counts = self.judged.agg(F.count_if(is_valid), F.count_if(~is_valid), *more).first()
+        log.info("Validated input: %d successful, %d failed", *counts[:2])
+        return tuple(counts)
 
 
 @contextmanager
@@ -40,9 +45,6 @@ def quarantined(
     Within the block the judged rows are cached, so no text is parsed twice.
     """
     with cached(without_inspection(judged)) as rows:
-        is_valid = F.col("outcome") == VALID
-        successful, failed = rows.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
         write = quarantine.replace if replace else quarantine.append
-        write(dead_letters(rows, failed_at), label)
-        log.info("Validated input: %d successful, %d failed", successful, failed)
-        yield Intake(rows, valid_events(rows), successful, failed)
+        log.info("Quarantined %d rows", write(dead_letters(rows, failed_at), label))
+        yield Intake(rows, valid_events(rows))

@@ -38,9 +38,12 @@ class Replay:
         self._folder = Folder(self._spark, scratch_path(self._spark, "replay"))
         self._played = 0
 
-        cores, total = self._spark.sparkContext.defaultParallelism, log.count()
+        cores = self._spark.sparkContext.defaultParallelism
+        total, cuts = _even_cuts(log, clock, deliveries)
         parts = max(deliveries, math.ceil(total / (_ROWS_PER_CORE * cores)))
-        self._ends = sorted({*_even_cuts(log, clock, parts), *map(epoch_micros, stops)})
+        if parts > deliveries:
+            _, cuts = _even_cuts(log, clock, parts)
+        self._ends = sorted({*cuts, *map(epoch_micros, stops)})
         self._rows_per_file = max(_MIN_ROWS_PER_FILE, total // (parts * cores * 2))
 
         ends = F.lit(self._ends).cast("array<bigint>")
@@ -98,9 +101,9 @@ class FileReplay(Replay):
         write_files(spread(rows.select(file_path.alias("file_path"), "file_text")))
 
 
-def _even_cuts(log: DataFrame, clock: str, parts: int) -> list[int]:
-    """Instants, in microseconds, that divide the log into parts of similar size."""
-    if parts <= 1:
-        return []
-    shares = [part / parts for part in range(1, parts)]
-    return log.agg(F.percentile_approx(F.unix_micros(clock), shares, 10 * parts)).first()[0] or []
+def _even_cuts(log: DataFrame, clock: str, parts: int) -> tuple[int, list[int]]:
+    """The log's size, and instants, in microseconds, that divide it into similar parts."""
+    shares = [part / parts for part in range(parts)]
+    starts = F.percentile_approx(F.unix_micros(clock), shares, 10 * parts)
+    total, found = log.agg(F.count("*"), starts).first()
+    return total, (found or [])[1:]

@@ -49,19 +49,19 @@ def _sessions(
     """
     # The extra millisecond keeps a burst open for an event that comes exactly when it is due.
     delay = f"{math.ceil(disorder * 1000) + 1} milliseconds"
-    is_own = F.col("is_own")
-    gap = F.when(is_own, f"{to_micros(interval)} microseconds").otherwise(_FOR_EVER)
-    kinds = F.explode(F.lit([True, False] if tally else [True]))
-    copies = as_groups(events, clock).withColumn("is_own", kinds)
-    edges = copies.select(
-        is_own,
-        F.when(is_own, F.col("id")).alias("id"),
+    keys, gap = ["id"], f"{to_micros(interval)} microseconds"
+    edges = as_groups(events, clock).select(
+        "id",
         F.col(clock).alias("clock"),
-        F.when(is_own, F.struct(*FIRST_EVENT)).alias("first_event"),
-        F.when(is_own, F.struct(*LAST_EVENT)).alias("last_event"),
+        F.struct(*FIRST_EVENT).alias("first_event"),
+        F.struct(*LAST_EVENT).alias("last_event"),
     )
-    session = F.session_window("clock", gap)
-    sessions = edges.withWatermark("clock", delay).groupBy(is_own, "id", session)
+    if tally:
+        is_own = F.col("is_own")
+        bare = {name: F.when(is_own, F.col(name)) for name in ("id", "first_event", "last_event")}
+        edges = edges.withColumn("is_own", F.explode(F.lit([True, False]))).withColumns(bare)
+        keys, gap = ["is_own", "id"], F.when(is_own, gap).otherwise(_FOR_EVER)
+    sessions = edges.withWatermark("clock", delay).groupBy(*keys, F.session_window("clock", gap))
     # The aggregates are named as the state store names them, so that both read alike.
     return sessions.agg(
         F.min("first_event").alias("min"),
@@ -107,7 +107,8 @@ class SessionStream:
         """The open bursts in the saved state, as the records that they would become."""
         if self._last_batch() is None:
             return small_table(self._spark, [], self._records.schema)
-        return _as_records(self._state().filter("is_own"))
+        state = self._state()
+        return _as_records(state.filter("is_own") if self._count_dropped else state)
 
     def events_dropped(self) -> int:
         """The events that the watermark has dropped since the first start of the stopped stream."""
