@@ -127,12 +127,13 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
     """Per ``context`` and ``word`` and for each class: ``count`` and two numbers of documents.
 
     ``docs`` have the bigram. ``word_docs`` have their first occurrence of the word in it, so their
-    sum over the contexts is the word's own number of documents.
+    sum over the contexts is the word's own number of documents. The words before a bigram are told
+    apart by 16 bits, which bounds the set that is kept of them.
     """
 
     def firsts(keys: np.ndarray) -> np.ndarray:
-        flags = np.zeros(len(keys), np.int8)
-        flags[np.unique(keys, return_index=True)[1]] = 1
+        flags = np.zeros(len(keys), bool)
+        flags[np.unique(keys, return_index=True)[1]] = True
         return flags
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,20 +153,19 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
                 }
             )
 
-    schema = "toxic int, before short, context long, word long, docs byte, word_docs byte"
-    trigrams = (
-        sample.mapInArrow(occurrences, schema)
-        .repartition("context", "word")
-        .groupBy("context", "word", "toxic", "before")
-        .agg(F.sum("docs").alias("docs"), F.sum("word_docs").alias("word_docs"))
-        .withColumn("count", F.lit(1))
-    )
-    sums = (
-        F.expr(f"sum(if(toxic = {label}, {measure}, 0))").alias(f"{name}_{measure}")
+    schema = "toxic int, before short, context long, word long, docs boolean, word_docs boolean"
+    measures = {
+        "count": "size(collect_set(before) FILTER (WHERE toxic = {}))",
+        "docs": "count_if(toxic = {} AND docs)",
+        "word_docs": "count_if(toxic = {} AND word_docs)",
+    }
+    by_class = (
+        F.expr(formula.format(label)).alias(f"{name}_{measure}")
         for label, name in enumerate(_CLASSES)
-        for measure in ("count", "docs", "word_docs")
+        for measure, formula in measures.items()
     )
-    return materialize(trigrams.groupBy("context", "word").agg(*sums))
+    bigrams = sample.mapInArrow(occurrences, schema).groupBy("context", "word")
+    return materialize(bigrams.agg(*by_class))
 
 
 def _estimate(bigrams: DataFrame, limit: int, by_chance: int, min_ratio: float) -> LogRatios:
