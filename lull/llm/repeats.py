@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lull.llm.arrays import chunks, offsets_of, run_lengths, run_starts
-from lull.llm.corpus import ROW_KEY, attach, texts, with_ids
+from lull.llm.corpus import ROW_KEY, attach, texts, with_ids, with_summary
 from lull.llm.spans import SPANS_TYPE, covered_length, merged_spans, no_spans
 from lull.llm.suffix_tree import SuffixTree
 from lull.llm.words import Words, combine, gram_hashes, window_minima
@@ -104,7 +104,7 @@ def _shared_stretches(rows: DataFrame, window: int, anchor_words: int) -> DataFr
         stretches = materialize(rows.mapInArrow(anchor, ", ".join(f"{n} long" for n in names)))
         spread = (F.min("doc_id") < F.max("doc_id")).alias("spread")
         shared = stretches.groupBy("anchor").agg(spread).where("spread")
-        return keep(stretches.join(shared, "anchor", "left_semi"))
+        return keep(with_summary(stretches, shared, "anchor", "left_semi"))
 
 
 def _leaves(rows: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
@@ -210,7 +210,7 @@ def _search_crowded(leaves: DataFrame, window: int) -> DataFrame:
     )
     nodes = windows.groupBy("prefix").agg(F.min("first_doc").alias("source"))
     one = F.lit(1).cast("long").alias("count")
-    return windows.join(nodes, "prefix").select(*_LEAF_KEY, "skip", one, "source")
+    return with_summary(windows, nodes, "prefix").select(*_LEAF_KEY, "skip", one, "source")
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
