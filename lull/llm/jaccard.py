@@ -147,7 +147,7 @@ def _bucket_members(profiles: DataFrame, copies: DataFrame, percent: int) -> Dat
     A document that shares fewer tokens than its lengthened prefix would with any partner has only
     a stray phrase in common with others, and is left out. If a token is the first that two sets
     share, they overlap by at most what follows it; ``max_partner`` is the largest set for which
-    that suffices.
+    that suffices. ``rarity`` is one over the mean size of the document's buckets.
     """
     collapsed = broadcast_if_few(copies.select("doc_id", "digest"))
     postings = profiles.join(collapsed, collapsed.columns, "left_anti").select(
@@ -159,15 +159,16 @@ def _bucket_members(profiles: DataFrame, copies: DataFrame, percent: int) -> Dat
     least_overlap = F.expr(f"(size * {percent} + 99) div 100")
     last_position = F.col("size") - least_overlap
     extra = F.floor(F.col("size") / _SHINGLES_PER_EXTRA_TOKEN)
+    per_doc = Window.partitionBy("doc_id")
+    rarity = (last_position + extra + 1) / F.sum("count").over(per_doc)
     max_partner = F.expr(f"(size - position) * {100 + percent} div {percent} - size")
     return (
-        with_summary(postings, shared, "token", "left_semi")
-        .withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
-        .withColumn("n_own", last_position + extra + 1 - F.col("n_shared"))
+        with_summary(postings, shared, "token")
+        .withColumns({"n_shared": F.count("*").over(per_doc), "rarity": rarity.cast("float")})
         .where(F.col("n_shared") > F.floor(least_overlap / _SHINGLES_PER_EXTRA_TOKEN))
         .where(F.col("position") <= last_position)
         .withColumn("max_partner", max_partner)
-        .drop("n_shared", "position")
+        .drop("n_shared", "position", "count")
     )
 
 
@@ -192,7 +193,7 @@ def _link_buckets(
 def _choose_pivots(members: DataFrame, sampled: int) -> DataFrame:
     """Keep the members that can still gain a link, and flag each bucket's pivots.
 
-    One pivot is the member with the fewest tokens of its own, which tends to be the centre of a
+    One pivot is the member whose prefix is the least rare, which tends to be the centre of a
     group and so the pivot of all its buckets. About ``sampled`` more come from outside the bucket's
     largest component. Once that takes them all, the bucket is ``exhausted``.
     """
@@ -200,7 +201,7 @@ def _choose_pivots(members: DataFrame, sampled: int) -> DataFrame:
         F.count("*").alias("n"),
         F.min("size").alias("least_size"),
         F.max("max_partner").alias("most_partner"),
-        F.min(F.struct("n_own", "doc_id")).alias("centre"),
+        F.min(F.struct("rarity", "doc_id")).alias("centre"),
     )
     buckets = parts.groupBy("token").agg(
         (F.sum("n") - F.max("n")).alias("outsiders"),
