@@ -1,4 +1,4 @@
-"""What surrogates need to know about scripts and personal names."""
+"""What surrogates need to know about scripts and the names of people and streets."""
 
 from __future__ import annotations
 
@@ -57,5 +57,8 @@ SCRIPTS = (
 GIVEN_NAME_POOLS = tuple(pool.split() for one in SCRIPTS for pool in (one.female, one.male))
 GIVEN_NAMES = tuple(name for pool in GIVEN_NAME_POOLS for name in pool)
 
+# The words that end the name of a street.
+STREET_TYPES = "Avenue Boulevard Crescent Drive Highway Lane Road Square Street Terrace".split()
+
 # Forms of address, after which capitalised words are a name.
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Sra".split()

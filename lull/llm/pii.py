@@ -2,7 +2,8 @@
 
 An entity gets one surrogate throughout the corpus, however it is spelled, and different entities
 get different ones, so the text still says who wrote to whom. Names keep their script and gender,
-numbers their layout, and card numbers their network and checksum.
+numbers their layout, card numbers their network and checksum, and bank accounts their country and
+checksum.
 """
 
 from __future__ import annotations
@@ -13,12 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lull.llm.corpus import ROW_KEY, attach
-from lull.llm.names import GIVEN_NAMES, TITLES
+from lull.llm.names import GIVEN_NAMES, STREET_TYPES, TITLES
 from lull.llm.surrogates import given_name_swaps, keyed_digest, lay_out, propose, take_apart
 from lull.session import materialize, scratch_scope
 
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = rf"{_HEX}{{1,4}}"
+_CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}+"
+
+# The length of an IBAN, and the European countries in which it has that length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
 
 # Where several kinds match at one place, the first wins.
 PATTERNS = {
@@ -29,9 +51,20 @@ PATTERNS = {
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
     ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    # Only global addresses, which begin with 2 or 3, can point to a person.
+    "ipv6": (
+        rf"[23]{_HEX}{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"
+    ),
+    "mac": rf"(?<!{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
+    "iban": "|".join(
+        rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    "street": rf"\d{{1,5}}[A-Z]?(?: {_CAPITALISED}){{1,3}} (?:{'|'.join(STREET_TYPES)})",
 }
+# How every kind but e-mail begins; looking for this first spares most words the whole search.
+_OPENING = rf"[\d+(]|[A-Z]{{2}}\d|{_HEX}{{2}}:"
 
-_CAPITALISED = r"\p{Lu}\p{Ll}\p{L}{0,40}+"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.?"
 _FULL_NAME = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}(?: {_TITLE})?|{'|'.join(GIVEN_NAMES)})"
@@ -43,9 +76,9 @@ _MAX_ATTEMPTS = 12
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` in the rows of ``docs``, and set ``n_replaced`` to the mentions replaced.
 
-    Finds e-mail addresses, card, social security and phone numbers, IPv4 addresses, and names that
-    follow a title or begin with a known given name. The parts of such a name are also replaced
-    where the same document uses them alone.
+    Finds e-mail, IP, MAC and English street addresses, card, social security and phone numbers,
+    IBANs, and names that follow a title or begin with a known given name. The parts of such a name
+    are also replaced where the same document uses them alone.
 
     No surrogate equals another or any entity of the corpus, except that given names are permuted
     among themselves. Should a format run out of free values, the mention becomes ``[kind-digest]``.
@@ -79,7 +112,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 def _pattern(names: Column) -> Column:
     """The pattern of all mentions in a document whose people have these ``names``."""
     numbers = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-    fixed = F.lit(rf"{_WORD_START}(?:{PATTERNS['email']}|(?=[\d+(])(?:{numbers})")
+    fixed = F.lit(rf"{_WORD_START}(?:{PATTERNS['email']}|(?={_OPENING})(?:{numbers})")
     return F.concat(F.array_join(F.array_prepend(names, fixed), "|"), F.lit(f"){_WORD_END}"))
 
 
@@ -89,7 +122,7 @@ def _mentions(rows: DataFrame) -> DataFrame:
     names = F.array_except(F.regexp_extract_all(full_names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
     # A generator keeps the optimiser from copying a search into the filter that follows it.
     named = rows.select("*", F.explode(F.array(names)).alias("names"))
-    possible = named.where((F.size("names") > 0) | F.col("text").rlike(r"[@\d]"))
+    possible = named.where((F.size("names") > 0) | F.col("text").rlike(r"[@:\d]"))
     mentions = F.regexp_extract_all("text", _pattern(F.col("names")), 0)
     searched = possible.select(*ROW_KEY, "names", F.explode(F.array(mentions)).alias("mentions"))
     return searched.where(F.size("mentions") > 0).distinct()

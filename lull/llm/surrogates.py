@@ -19,6 +19,7 @@ from lull.llm.names import GIVEN_NAME_POOLS, SCRIPTS
 
 _DIGIT_KINDS = ("card", "ssn", "phone")
 _DIGITS = "0123456789"
+_HEXTETS = 8
 _COUNTRY_CODE = r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d|1(?=\D))"
 _TOP_LEVEL_DOMAIN = r"\.[^.]+$"
 _FAMILY_ENDING = f"(?<=..)(?:{'|'.join(script.family_ending for script in SCRIPTS)})$"
@@ -34,12 +35,15 @@ def take_apart(mentions: DataFrame) -> DataFrame:
     tail = (
         F.when(kind == "email", F.regexp_extract(mention, _TOP_LEVEL_DOMAIN, 0))
         .when(kind == "family_name", F.regexp_extract(mention, _FAMILY_ENDING, 0))
+        .when(kind == "street", F.regexp_extract(mention, r" \w+$", 0))
         .otherwise("")
     )
     kept = F.length("head") + F.length("tail")
     entity = (
         F.when(kind.isin(*_DIGIT_KINDS), F.regexp_replace(core, r"\D", ""))
         .when(kind == "given_name", core)
+        .when(kind == "iban", F.replace(core, F.lit(" ")))
+        .when(kind == "ipv6", _written_out(F.lower(core)))
         .otherwise(F.lower(core))
     )
     return (
@@ -79,8 +83,15 @@ def propose(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
         .otherwise(entity)
     )
     octets = (_draw(F.lit(place), limit) + 1 for place, limit in enumerate((223, 254, 254, 254)))
+    network = _draw(F.lit(0), 0x1000) + 0x2000
+    hextets = (network, *(_draw(F.lit(place), 0x10000) for place in range(1, _HEXTETS)))
+    pairs = (F.substring("seed", 2 * place + 1, 2) for place in range(6))
     surrogate = (
         F.when(kind == "ipv4", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", F.lower(F.concat_ws(":", *map(F.hex, hextets))))
+        .when(kind == "mac", F.concat_ws(":", *pairs))
+        .when(kind == "iban", _like_iban(entity, drawn))
+        .when(kind == "street", F.regexp_replace(drawn, "^0", "1"))
         .when(kind == "card", _like_card(entity, drawn))
         .otherwise(drawn)
     )
@@ -102,9 +113,12 @@ def lay_out(surrogate: Column) -> Column:
         model = core.substr(index - F.length(surrogate), F.lit(1))
         return F.when(model.rlike(r"\p{Lu}"), F.upper(char)).otherwise(char)
 
+    in_fours = F.regexp_replace(surrogate, "(....)(?=.)", "$1 ")
     body = (
         F.when(kind.isin(*_DIGIT_KINDS), _map_characters(core, next_digit))
-        .when(kind == "email", _map_characters(surrogate, same_case))
+        .when(kind.isin("email", "street"), _map_characters(surrogate, same_case))
+        .when(kind.isin("ipv6", "mac") & core.rlike("[A-F]"), F.upper(surrogate))
+        .when((kind == "iban") & core.contains(" "), in_fours)
         .when(kind == "family_name", F.initcap(surrogate))
         .otherwise(surrogate)
     )
@@ -131,6 +145,24 @@ def _redraw(char: Column, index: Column) -> Column:
     return choices.substr(_draw(index, F.length(choices)) + 1, F.lit(1))
 
 
+def _written_out(address: Column) -> Column:
+    """An IPv6 address with all its groups, and without leading zeros."""
+    zeros = F.repeat(F.lit(":0"), _HEXTETS - F.regexp_count(address, F.lit(":")))
+    whole = F.replace(address, F.lit("::"), F.concat(zeros, F.lit(":")))
+    return F.regexp_replace(whole, r":0+(?=\w)", ":")
+
+
+def _like_iban(number: Column, drawn: Column) -> Column:
+    """Keep the country, and give the drawn account the check digits that make it valid."""
+    country, account = F.left(number, F.lit(2)), F.upper(F.substr(drawn, F.lit(5)))
+
+    def append(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _like_card(number: Column, drawn: Column) -> Column:
     """Keep the network's digit, and end so that Luhn's check comes out as for the original."""
     body = F.concat(F.left(number, F.lit(1)), drawn.substr(F.lit(2), F.length(number) - 2))

@@ -1,6 +1,7 @@
 """Surrogates keep kind, layout and identity. Every person and number is made up for the test."""
 
 import hmac
+import ipaddress
 import re
 
 import pytest
@@ -14,12 +15,21 @@ from tests.llm.corpora import ODD_TEXTS, by_id, frame
 from tests.support import tuples
 
 KEY = b"made up for the test"
-CLEAN = [*ODD_TEXTS, "Version 1.2.3.4.5 of 2024-05-17 costs 1,234.56 at 300.1.1.1 @home, Red Sea"]
+CLEAN = [
+    *ODD_TEXTS,
+    "Version 1.2.3.4.5 of 2024-05-17 costs 1,234.56 at 300.1.1.1 @home, Red Sea",
+    "At 12:30:45, std::map took a[2000::2] from ::1 with key 0a:1b:2c:3d:4e:5f:6a:7b",
+    "Flight DE42 ON TIME, order XX12345678901234567890, 3 shops on Wall Street",
+]
 TEXTS = {
     "email": "Ann.Lee7@mail.example.com | ann.lee7@mail.example.com | иван@почта.рф",
     "phone": "+1 (202) 555-0143 | 202.555.0143 | +44 20 7946 0958",
     "card": "4111 1111 1111 1111 | 4111111111111111 | 5555555555554440",
     "other": "192.0.2.17 | 900-12-3456 | ann.lee7@mail.example.com",
+    "iban": "GB82 WEST 1234 5698 7654 32 | GB82WEST12345698765432 | DE89 3704 0044 0532 0130 00",
+    "ipv6": "2001:db8::8a2e:70 | 2001:0DB8:0000:0:0:0:8A2E:0070 | 2001:db8:8a2e::70",
+    "mac": "ac:de:48:00:11:22 | AC:DE:48:00:11:22 | 00:00:5e:00:53:af",
+    "street": "12 Old Okafor Road | 12 Old Okafor Road | 407B Maria Street",
     "latin": "Maria Okafor | Maria | Okafor | Mr. Peter Okafor | Okaforish",
     "russian": "Иван Петров | Анна Петрова | Ελένη Παππά",
     "long": "😀 $1 \\ " * 50_000 + "write to a@b.org, " * 2_000,
@@ -53,12 +63,12 @@ def pool_of(name):
     return next(pool for pool in GIVEN_NAME_POOLS if name in pool)
 
 
-@pytest.mark.parametrize("kind", ["email", "phone", "card"])
+@pytest.mark.parametrize("kind", ["email", "phone", "card", "iban", "street"])
 def test_layout_and_script_stay_and_spellings_of_one_entity_agree(parts, kind):
     originals, (first, second, _) = TEXTS[kind].split(" | "), parts[kind]
     assert list(map(shape, parts[kind])) == list(map(shape, originals))
     assert set(parts[kind]).isdisjoint(originals)
-    assert re.sub(r"\W", "", first.lower()).endswith(re.sub(r"\W", "", second))
+    assert re.sub(r"\W", "", first.lower()).endswith(re.sub(r"\W", "", second.lower()))
 
 
 def test_numbers_stay_plausible_and_entities_agree_across_documents(parts):
@@ -71,6 +81,23 @@ def test_numbers_stay_plausible_and_entities_agree_across_documents(parts):
     assert email == parts["email"][1]
 
 
+def test_accounts_stay_valid_in_their_country_and_streets_stay_streets(parts):
+    accounts = [number.replace(" ", "") for number in parts["iban"]]
+    assert [number[:2] for number in accounts] == ["GB", "GB", "DE"]
+    for number in accounts:
+        assert int("".join(str(int(char, 36)) for char in number[4:] + number[:4])) % 97 == 1
+    assert [address.split()[-1] for address in parts["street"]] == ["Road", "Road", "Street"]
+
+
+def test_spellings_of_one_network_address_agree(parts):
+    first, second, third = map(ipaddress.IPv6Address, parts["ipv6"])
+    assert first == second != third and first in ipaddress.IPv6Network("2000::/3")
+    assert {first, third}.isdisjoint(map(ipaddress.IPv6Address, TEXTS["ipv6"].split(" | ")))
+    lower, upper, other = parts["mac"]
+    assert lower.upper() == upper and lower != other and lower not in TEXTS["mac"]
+    assert re.fullmatch(r"[0-9a-f]{2}(:[0-9a-f]{2}){5}", lower)
+
+
 def test_names_keep_gender_script_and_coreference(parts):
     full, given, family, relative, unrelated = parts["latin"]
     title, other_given, other_family = relative.split()
