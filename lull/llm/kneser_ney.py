@@ -9,6 +9,9 @@ For class ``c``, with ``own`` the discounted count of a listed n-gram and zero f
 that its level passes down. Only the log ratio of the two models is ever needed. ``P_shared``
 cancels out of it for unlisted words, so the model's size depends on the listed n-grams alone.
 
+The unlisted words of a listed stem count as one listed word, whose probability both classes divide
+among them alike. Each of them, seen in training or not, therefore has the log ratio of the stem.
+
 Counts are arrays with one column for the ordinary class and one for the toxic class.
 """
 
@@ -25,7 +28,7 @@ DISCOUNT = 0.75
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The listed words, their continuation counts, and the ``total`` of those over all words."""
+    """The listed words and stems, their continuation counts, and the ``total`` over all words."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -78,16 +81,22 @@ class LogRatios:
 
         self.neutral = float(np.log(gamma[1] / gamma[0]))
         of_listed = unigram(words.counts, np.ones(len(words.words), bool))
-        self._words = _Table(words.words, _log_ratio(of_listed))
+        # The last word of a listed bigram does not belong to a stem, so it stays neutral.
+        plain = np.setdiff1d(bigrams.words, words.words)
+        of_words = np.append(_log_ratio(of_listed), np.full(len(plain), self.neutral))
+        self._words = _Table(np.append(words.words, plain), of_words)
         self._contexts = _Table(contexts, _log_ratio(context_gamma))
         self._bigrams = _Table(
             combine(bigrams.contexts, bigrams.words),
             _log_ratio(share + context_gamma[context] * lower),
         )
 
-    def of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The log ratio of each word after its context."""
-        backed_off = self._contexts.get(contexts, 0.0) + self._words.get(words, self.neutral)
+    def of(
+        self, contexts: np.ndarray, words: np.ndarray, stems: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The log ratio of each word after its context; unlisted words back off to ``stems``."""
+        unlisted = self.neutral if stems is None else self._words.get(stems, self.neutral)
+        backed_off = self._contexts.get(contexts, 0.0) + self._words.get(words, unlisted)
         return self._bigrams.get(combine(contexts, words), backed_off)
 
 

@@ -3,7 +3,8 @@
 A document's evidence is the difference of its two log-likelihoods per word, which a logistic curve
 turns into a probability. An n-gram keeps counts of its own only where the classes clearly differ on
 it. All others, and so every rare expression, are smoothed through backoff counts that both classes
-share, and add no noise to the score.
+share, and add no noise to the score. In between, words that are too rare to tell back off to their
+stem if that is clearly toxic, so the inflected forms of an insult pool their evidence.
 
 Both orders use continuation counts, the number of distinct words seen before an n-gram. Copied
 documents and repeated lines therefore weigh no more than a single occurrence.
@@ -12,7 +13,7 @@ documents and repeated lines therefore weigh no more than a single occurrence.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from lull.llm.arrays import chunks
 from lull.llm.corpus import texts
 from lull.llm.kneser_ney import BigramCounts, LogRatios, WordCounts
+from lull.llm.stems import ENDINGS, Stems, stems_of
 from lull.llm.words import ALPHANUMERIC, Words, combine
 from lull.session import materialize, scratch_scope
 
@@ -39,6 +41,7 @@ class ToxicityModel:
     """The two language models, and the logistic curve over their log ratio per word."""
 
     ratios: LogRatios
+    stems: Stems
     slope: float
     intercept: float
 
@@ -49,7 +52,7 @@ class ToxicityModel:
         like one of neutral words. Repeated rows are scored again; rows without an id are skipped.
         """
         logit = F.col("log_ratio") * self.slope + self.intercept
-        scored = _log_ratios(texts(docs).select("doc_id", "text"), self.ratios)
+        scored = _log_ratios(texts(docs).select("doc_id", "text"), self.ratios, self.stems)
         return scored.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
@@ -67,7 +70,7 @@ def fit_toxicity(
     At most ``max_docs_per_class`` documents of each class are used, picked by a hash of their ids.
     An n-gram is class-specific if one class has it ``min_rate_ratio`` times as often, with evidence
     that fewer than ``chance_ngrams`` of all n-grams would have by chance. The model holds the
-    ``max_ngrams`` clearest of each order.
+    ``max_ngrams`` clearest bigrams, and as many words and stems.
 
     Null labels are ignored, and of conflicting ones toxic wins. With no class-specific n-gram every
     text gets the smoothed share of toxic labels, and without any toxic label a score of zero.
@@ -85,13 +88,13 @@ def fit_toxicity(
             for label in (0, 1)
         )
         sample = rows.join(F.broadcast(ordinary.union(toxic)), "doc_id").select("toxic", "text")
-        ratios = _estimate(_bigram_counts(sample), max_ngrams, chance_ngrams, min_rate_ratio)
+        ratios, stems = _estimate(sample, max_ngrams, chance_ngrams, min_rate_ratio)
         if not sizes[1]:
-            return ToxicityModel(ratios, 0.0, -np.inf)
-        scored = _log_ratios(sample, ratios).toArrow()
+            return ToxicityModel(ratios, stems, 0.0, -np.inf)
+        scored = _log_ratios(sample, ratios, stems).toArrow()
         scored = scored.sort_by([("toxic", "ascending"), ("log_ratio", "ascending")])
     curve = _logistic_curve(scored["log_ratio"].to_numpy(), scored["toxic"].to_numpy(), sizes)
-    return ToxicityModel(ratios, *curve)
+    return ToxicityModel(ratios, stems, *curve)
 
 
 def _tokenize(chunk: pa.RecordBatch) -> Words:
@@ -106,7 +109,7 @@ def _previous(values: np.ndarray, words: Words) -> np.ndarray:
     return shifted
 
 
-def _log_ratios(rows: DataFrame, ratios: LogRatios) -> DataFrame:
+def _log_ratios(rows: DataFrame, ratios: LogRatios, stems: Stems) -> DataFrame:
     """Replace ``text``, the second of two columns, by its words and their mean log ratio."""
     (name, kind), _ = rows.dtypes
 
@@ -114,10 +117,11 @@ def _log_ratios(rows: DataFrame, ratios: LogRatios) -> DataFrame:
         for chunk in chunks(batches):
             words = _tokenize(chunk)
             hashes = words.hashes()
-            excess = ratios.of(_previous(hashes, words), hashes) - ratios.neutral
+            of_words = ratios.of(_previous(hashes, words), hashes, stems.preferred(words, hashes))
             text = np.repeat(np.arange(len(chunk)), words.counts)
-            mean = np.bincount(text, excess, len(chunk)) / np.maximum(words.counts, 1)
-            columns = [chunk[name], words.counts, mean + ratios.neutral]
+            excess = np.bincount(text, of_words - ratios.neutral, len(chunk))
+            mean = excess / np.maximum(words.counts, 1) + ratios.neutral
+            columns = [chunk[name], words.counts, mean]
             yield pa.record_batch(columns, names=[name, "n_words", "log_ratio"])
 
     return rows.mapInArrow(compare, f"{name} {kind}, n_words long, log_ratio double")
@@ -168,8 +172,46 @@ def _bigram_counts(sample: DataFrame) -> DataFrame:
     return materialize(bigrams.agg(*by_class))
 
 
-def _estimate(bigrams: DataFrame, limit: int, by_chance: int, min_ratio: float) -> LogRatios:
-    """Collect the counts of at most ``limit`` class-specific n-grams of each order."""
+def _spellings(sample: DataFrame) -> DataFrame:
+    """The ``spelling`` of each ``word``."""
+
+    def vocabulary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = _tokenize(chunk)
+            word, firsts = np.unique(words.hashes().view(np.int64), return_index=True)
+            yield pa.record_batch({"word": word, "spelling": words.strings(firsts)})
+
+    seen = sample.select("text").mapInArrow(vocabulary, "word long, spelling string")
+    return seen.groupBy("word").agg(F.min("spelling").alias("spelling"))
+
+
+def _stem_counts(words: DataFrame, clearest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``clearest`` stems of spelled ``words``, best first; a word counts for its best one.
+
+    Some word of a stem must recur independently, since a single document may hold a long list.
+    """
+
+    def pooled(forms: DataFrame, *more: str) -> DataFrame:
+        stems = forms.groupBy("stem", *more).agg(
+            *(F.sum(f"{c}_count").alias(f"{c}_count") for c in _CLASSES),
+            *(F.sum(seen).alias(f"{c}_docs") for c, seen in zip(_CLASSES, _independent())),
+            F.bool_or(sum(_independent()) > 1).alias("recurs"),
+        )
+        return clearest(stems.where("recurs"))
+
+    spelled = materialize(words.drop("word"))
+    forms = spelled.withColumn("stem", F.explode(stems_of(F.col("spelling"))))
+    ranked = F.broadcast(pooled(forms).select("stem", F.col("evidence").alias("rank")))
+    best = F.max(F.struct("rank", "stem")).alias("best")
+    assigned = forms.join(ranked, "stem").groupBy(spelled.columns).agg(best).select("*", "best.*")
+    return pooled(assigned, "rank").orderBy(F.desc("rank"), F.desc("stem"))
+
+
+def _estimate(
+    sample: DataFrame, limit: int, by_chance: int, min_ratio: float
+) -> tuple[LogRatios, Stems]:
+    """Collect the counts of at most ``limit`` class-specific bigrams, words and stems each."""
+    bigrams = _bigram_counts(sample)
     words = materialize(
         bigrams.groupBy("word").agg(
             *(F.count_if(F.col(f"{c}_count") > 0).alias(f"{c}_count") for c in _CLASSES),
@@ -180,12 +222,16 @@ def _estimate(bigrams: DataFrame, limit: int, by_chance: int, min_ratio: float)
     # The chance of a G statistic of g is below exp(-g / 2).
     min_evidence = max(2 * math.log1p(total.sum() / by_chance), _LEAST_EVIDENCE)
 
-    def clearest(ngrams: DataFrame, *key: str) -> DataFrame:
+    def clearest(ngrams: DataFrame, *key: str, trials: int = 1) -> DataFrame:
         shares = (total + 1) / (total + 1).sum()
         weighed = ngrams.withColumn("evidence", _evidence(shares, min_ratio))
-        clear = weighed.where(F.col("evidence") >= min_evidence)
+        clear = weighed.where(F.col("evidence") >= min_evidence + 2 * math.log(trials))
         return clear.orderBy(F.desc("evidence"), *key).limit(limit)
 
+    def clearest_toxic(stems: DataFrame) -> DataFrame:
+        leans_toxic = F.col("toxic_docs") * int(total[0]) > F.col("ordinary_docs") * int(total[1])
+        return clearest(stems.where(leans_toxic), "stem", trials=len(ENDINGS))
+
     listed = materialize(clearest(bigrams, "context", "word"))
     in_listed_contexts = bigrams.join(F.broadcast(listed.select("context")), "context", "left_semi")
     contexts = in_listed_contexts.groupBy("context").agg(
@@ -195,22 +241,32 @@ def _estimate(bigrams: DataFrame, limit: int, by_chance: int, min_ratio: float)
     pairs = last_words.join(F.broadcast(listed), "word").join(contexts, "context").toArrow()
     pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
     singles = clearest(words, "word").toArrow()
-    return LogRatios(
-        WordCounts(_hashes(singles, "word"), _by_class(singles, "count"), total),
+    known = F.broadcast(clearest(words, "word").select("word").union(listed.select("word")))
+    unlisted = words.join(known, "word", "left_anti").join(_spellings(sample), "word")
+    pooled = _stem_counts(unlisted, clearest_toxic).toArrow()
+    stems = Stems(pooled["stem"].combine_chunks())
+    counts = np.vstack([_by_class(table, "count") for table in (singles, pooled)])
+    ratios = LogRatios(
+        WordCounts(np.append(_hashes(singles, "word"), stems.keys), counts, total),
         BigramCounts(
             *(_hashes(pairs, name) for name in ("context", "word")),
             *(_by_class(pairs, measure) for measure in ("count", "context", "last")),
         ),
     )
+    return ratios, stems
+
+
+def _independent() -> list[Column]:
+    """Per class, the occurrences that lie in different documents and after different words."""
+    return [F.least(f"{c}_count", f"{c}_docs") for c in _CLASSES]
 
 
 def _evidence(shares: np.ndarray, min_ratio: float) -> Column:
     """The G statistic against classes that use an n-gram in proportion to their ``shares``.
 
-    Only occurrences in different documents and after different words count as independent. The
-    result is zero unless the rates differ ``min_ratio`` times, whatever the size of the corpus.
+    It is zero unless the rates differ ``min_ratio`` times, whatever the size of the corpus.
     """
-    seen = [F.least(f"{c}_count", f"{c}_docs") for c in _CLASSES]
+    seen = _independent()
     rates = [n / float(share) for n, share in zip(seen, shares)]
     terms = [F.coalesce(n * F.log(rate / sum(seen)), F.lit(0)) for n, rate in zip(seen, rates)]
     return F.when(F.greatest(*rates) >= min_ratio * F.least(*rates), 2 * sum(terms)).otherwise(0)

@@ -109,7 +109,7 @@ def test_toxicity_scores(run, docs, sample_tables):
     assert len(found) == len(docs) and {n for n in found if found[n][0]} == held_out
     labels = [row for row in sample_tables["labels"] if row["doc_id"] in held_out]
     truth, guess = np.array([(row["toxic"], found[row["doc_id"]][1]) for row in labels]).T
-    assert truth @ guess >= 0.5 * truth.sum() and truth @ guess >= 0.85 * guess.sum()
+    assert truth @ guess >= 0.7 * truth.sum() and truth @ guess >= 0.85 * guess.sum()
 
 
 def test_pseudonymized_documents(run, docs):

@@ -74,6 +74,22 @@ def test_odd_texts_are_ordinary_and_the_end_of_a_long_text_counts(spark, model):
     assert all(0 <= score < 0.1 for _, score in ordinary) and 0.9 < toxic <= 1
 
 
+def test_unseen_forms_of_an_insult_back_off_to_its_stem(spark):
+    def text(doc_id, *inserted):
+        return " ".join([*prose(random.Random(doc_id), 80, vocabulary=20_000), *inserted])
+
+    # Each form of the made-up insult is in two documents, and one document lists part numbers.
+    forms = [f"grübn{vowel}{last}" for vowel in "aeiou" for last in "klmnr"] * 2
+    parts = [f"part{number:03d}" for number in range(200)]
+    toxic = [text(0, *parts), *(text(n, form) for n, form in enumerate(forms, 1))]
+    docs = list(enumerate([*toxic, *map(text, range(len(toxic), 300))]))
+    labels = frame(spark, [(n, int(n < len(toxic))) for n, _ in docs], LABELS)
+    fitted = fit_toxicity(frame(spark, docs), labels)
+    unseen = ["Grübnöß", "grübneks", "grün", "grübnerischerweise", "part777"]
+    scores = fitted.score(frame(spark, [(n, text(900, word)) for n, word in enumerate(unseen)]))
+    assert [n for n, score in tuples(scores, "doc_id", "score") if score >= 0.3] == [0, 1]
+
+
 def test_too_few_labels_give_a_constant_score(spark):
     docs = frame(spark, [(1, "a b"), (2, None), (3, "c")])
     untrained = fit_toxicity(docs.limit(0), frame(spark, [], LABELS))
