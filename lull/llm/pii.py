@@ -57,7 +57,8 @@ PATTERNS = {
     ),
     "mac": rf"(?<!{_HEX}{{2}}:){_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
     "iban": "|".join(
-        rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        rf"(?:{countries})\d\d(?: ?[A-Z\d]{{4}}){{{(length - 5) // 4}}}"
+        rf" ?[A-Z\d]{{{length % 4 or 4}}}"
         for length, countries in _IBAN_COUNTRIES.items()
     ),
     "street": rf"\d{{1,5}}[A-Z]?(?: {_CAPITALISED}){{1,3}} (?:{'|'.join(STREET_TYPES)})",

@@ -19,7 +19,7 @@ CLEAN = [
     *ODD_TEXTS,
     "Version 1.2.3.4.5 of 2024-05-17 costs 1,234.56 at 300.1.1.1 @home, Red Sea",
     "At 12:30:45, std::map took a[2000::2] from ::1 with key 0a:1b:2c:3d:4e:5f:6a:7b",
-    "Flight DE42 ON TIME, order XX12345678901234567890, 3 shops on Wall Street",
+    "Flight NO10 IS ALL BOOKED, order XX12345678901234567890, 3 shops on Wall Street",
 ]
 TEXTS = {
     "email": "Ann.Lee7@mail.example.com | ann.lee7@mail.example.com | иван@почта.рф",
