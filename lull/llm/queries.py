@@ -93,14 +93,23 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, where its secrets lie and how many are live. A source counts as an owner."""
+    """Per document, where its secrets lie and how many are live. A source counts as an owner.
+
+    The span of a certain finding is its whole match, so that of an assignment begins at its name.
+    """
 
     def count(field: str, value: str) -> Column:
         matching = F.filter("findings", lambda finding: finding[field] == value)
         return F.size(matching).cast("long").alias(f"n_{value}")
 
+    def span(finding: Column) -> Column:
+        start = F.when(finding.certain, finding.match_start).otherwise(finding.start)
+        rest = (finding[name].alias(name) for name in ("rule", "kind", "end"))
+        return F.struct(start.alias("start"), *rest)
+
     def listing(findings: Column) -> Column:
-        places = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        spans = F.array_sort(F.transform(findings, span))
+        places = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(places, ",")
 
     certain = F.filter("findings", lambda finding: finding.certain)

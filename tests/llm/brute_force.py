@@ -81,8 +81,8 @@ def without_repeats(docs, window=50):
     return result
 
 
-def certain_secrets(text):
-    """``(kind, start, end)`` by start, then kind."""
+def certain_secrets(text, whole_matches=False):
+    """``(kind, start, end)`` of the values, or of the whole matches, by start, then kind."""
     keyword = "(?ai)(password|passwd|secret|token|api_?key)"
     rules = [
         ("assign", keyword + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -90,7 +90,7 @@ def certain_secrets(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from lull.llm import queries
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, tokenizer_file
+from tests.llm.corpora import by_id, frame, tokenizer_file
 from tests.support import rows_of
 
 
@@ -76,11 +76,28 @@ def test_secret_spans(run, docs):
     found = by_id(result, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for doc_id, text in docs:
         *counts, digest, listed = found[doc_id]
-        base = [":".join(map(str, span)) for span in brute_force.certain_secrets(text)]
+        spans = brute_force.certain_secrets(text, whole_matches=True)
+        base = [":".join(map(str, span)) for span in spans]
         assert counts == ["".join(base).count(kind) for kind in ("assign", "access", "hex")]
         assert digest == sha256(",".join(base)) and set(base) <= set(listed.split(","))
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # Every credential here is made up for the test.
+    listings = {
+        '😀 Token = "abcdef"': "assign:2:17",
+        "token=abc passwd: abcdefg": "assign:10:25",
+        "secret=" + "ab12" * 6: "assign:0:31,hex:7:31",
+        "0" * 23 + "apikey=AKIA" + "Z" * 16: "hex:0:24,assign:23:50,access:30:50",
+        None: "",
+    }
+    rows = [(n, text, "web") for n, text in enumerate(listings)]
+    documents = frame(spark, rows, "doc_id long, text string, source string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(queries.secret_spans(spark, str(tmp_path)), "spans", "base_sha256")
+    assert found == {n: (spans, sha256(spans)) for n, spans in enumerate(listings.values())}
+
+
 def test_archived_pages(run, sample_tables):
     payloads = {page["page_id"]: page["html"].encode() for page in sample_tables["pages"]}
     largest = {payload: n for n, payload in sorted(payloads.items()) if len(payload) >= 1000}
