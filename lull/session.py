@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -20,6 +20,10 @@ from lull.folders import Folder, literally
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# By default Python gets thousands of rows at once, too many if each holds a whole file.
+BATCH_BYTES = 1 << 20
+_BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+
 # Results do not depend on these; they make jobs faster and their output easier to read.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -73,6 +77,11 @@ def defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.unset(key)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, end each batch for Python once it has :data:`BATCH_BYTES`."""
+    return defaults(spark, _BATCH_CONF)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks run in this process, and so see this machine's folders."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lull.operators.validation import VALID, dead_letters, valid_events, without_inspection
-from lull.session import cached
+from lull.session import cached, small_batches
 from lull.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def quarantined(
 
     Within the block the judged rows are cached, so no text is parsed twice.
     """
-    with cached(without_inspection(judged)) as rows:
+    with small_batches(judged.sparkSession), cached(without_inspection(judged)) as rows:
         write = quarantine.replace if replace else quarantine.append
         log.info("Quarantined %d rows", write(dead_letters(rows, failed_at), label))
         yield Intake(rows, valid_events(rows))
