@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lull.functions.instants import MILLISECOND, SECOND, micros_between, to_micros
-from lull.operators.bursts import ARRIVAL_TIME, burst_number, conflate
+from lull.functions.instants import DAY, MILLISECOND, SECOND, floor_to, micros_between, to_micros
+from lull.operators.bursts import ARRIVAL_TIME, EVENT_TIME, as_groups, cell_of, merge
 from lull.operators.quantiles import distribution, percentile
-from lull.operators.timeline import Timeline, key_total, previous, sum_before
+from lull.operators.timeline import Timeline, key_total, previous, rows_so_far, sum_before
 from lull.operators.timers import event_timeline, trace
 from lull.session import small_table
 from lull.settings import DEFAULT_INTERVAL, Settings
@@ -60,35 +60,102 @@ def compare_settings(events: DataFrame, candidates: Mapping[str, Settings]) -> D
 def sweep_intervals(events: DataFrame, intervals: Sequence[int]) -> DataFrame:
     """The number and size of event-time records under each of several intervals, in seconds.
 
-    A longer interval only joins the bursts of a shorter one, so events are conflated just once.
+    Events are merged into the cells of the shortest interval, and one pass over an id's cells of a
+    day finds its bursts under all intervals. They are counted on the spot, except for those near
+    midnight, which are first joined with their neighbours of other days.
     """
-    numbers = {f"burst_{i}": burst_number(seconds) for i, seconds in enumerate(intervals)}
-    sizes = (
-        conflate(events, min(intervals))
-        .withColumns(numbers)
-        .select("*", F.posexplode(F.array(*numbers)).alias("candidate", "burst"))
-        .groupBy("id", "candidate", "burst")
+    longest_pause = F.lit([*map(to_micros, intervals)]).cast("array<bigint>")[F.col("candidate")]
+    margin = F.least(micros_between("day", "opened_at"), DAY - micros_between("day", "last_at"))
+    unfinished, size = F.col("unfinished"), F.col("size")
+    tallies = (
+        _daily_bursts(events, intervals)
+        .withColumn("unfinished", margin <= longest_pause)
+        .groupBy(
+            "candidate",
+            "unfinished",
+            *(F.when(unfinished, F.col(name)).alias(name) for name in ("id", "opened_at")),
+        )
         .agg(
-            F.sum("total_events").alias("size"),
-            micros_between(F.min("opened_at"), F.max("last_at")).alias("span"),
+            F.max("last_at").alias("last_at"),
+            F.sum(size).alias("events"),
+            F.count("*").alias("records"),
+            F.count_if(size == 1).alias("singles"),
+            F.max(size).alias("largest"),
+            F.max(micros_between("opened_at", "last_at")).alias("longest"),
         )
     )
+
+    keys, total = ("candidate", "unfinished", "id"), F.sum("events")
+    in_order = Window.partitionBy(*keys).orderBy("opened_at")
+    pause = micros_between(F.lag("last_at").over(in_order), "opened_at")
+    as_one_burst = {
+        "records": F.lit(1),
+        "singles": (total == 1).cast("long"),
+        "largest": total,
+        "longest": micros_between(F.min("opened_at"), F.max("last_at")),
+    }
+    figures = (
+        F.when(unfinished, figure).otherwise(F.max(name)).alias(name)
+        for name, figure in as_one_burst.items()
+    )
+    joined = (
+        tallies.withColumn("burst", F.count_if(pause > longest_pause).over(rows_so_far(in_order)))
+        .groupBy(*keys, "burst")
+        .agg(total.alias("events"), *figures)
+    )
+
     # One placeholder per interval keeps its row in the report when there are no events.
     placeholders = events.sparkSession.range(0, len(intervals), 1, 1).toDF("candidate")
     interval = F.lit(list(intervals))[F.col("candidate")].alias("interval_seconds")
     return (
-        sizes.unionByName(placeholders, allowMissingColumns=True)
+        joined.unionByName(placeholders, allowMissingColumns=True)
         .groupBy(interval)
         .agg(
-            F.count("size").alias("records"),
-            F.count_if(F.col("size") == 1).alias("single_event_records"),
-            F.max("size").alias("largest_record"),
-            F.max("span").alias("longest_span_us"),
-            (1 - F.count("size") / F.sum("size")).alias("writes_saved_share"),
+            F.zeroifnull(F.sum("records")).alias("records"),
+            F.zeroifnull(F.sum("singles")).alias("single_event_records"),
+            F.max("largest").alias("largest_record"),
+            F.max("longest").alias("longest_span_us"),
+            (1 - F.sum("records") / total).alias("writes_saved_share"),
         )
     )
 
 
+def _daily_bursts(events: DataFrame, intervals: Sequence[int]) -> DataFrame:
+    """The bursts within each UTC ``day``, under the interval with the index ``candidate``.
+
+    The last cell of a burst stands for it and gets its ``size`` from running totals, so bursts are
+    never held in memory.
+    """
+    place = {"day": floor_to(EVENT_TIME, DAY), "cell": cell_of(EVENT_TIME, min(intervals))}
+    in_order = Window.partitionBy("id", "day").orderBy("opened_at")
+    so_far = rows_so_far(in_order)
+    cells = merge(as_groups(events).withColumns(place), ["id", *place]).withColumns(
+        {
+            "pause_before": micros_between(F.lag("last_at").over(in_order), "opened_at"),
+            "pause_after": micros_between("last_at", F.lead("opened_at").over(in_order)),
+            "seen": F.sum("total_events").over(so_far),
+        }
+    )
+
+    def finished_burst(seconds: int) -> Column:
+        opens, closes = (
+            F.col(pause).isNull() | (F.col(pause) > to_micros(seconds))
+            for pause in ("pause_before", "pause_after")
+        )
+        opened_at = F.max(F.when(opens, F.col("opened_at"))).over(so_far)
+        seen_before = F.max(F.when(opens, F.col("seen") - F.col("total_events"))).over(so_far)
+        size = F.when(closes, F.col("seen") - seen_before)
+        return F.struct(opened_at.alias("opened_at"), size.alias("size"))
+
+    bursts = F.array(*map(finished_burst, intervals)).alias("bursts")
+    return (
+        cells.select("id", "day", "last_at", bursts)
+        .select("id", "day", "last_at", F.posexplode("bursts").alias("candidate", "burst"))
+        .select("id", "day", "last_at", "candidate", "burst.*")
+        .dropna(subset="size")
+    )
+
+
 def intervals_for_budgets(events: DataFrame, budget_percents: Sequence[int]) -> DataFrame:
     """The shortest interval, in whole milliseconds, that keeps records within each share of events.
 
