@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lull.folders import task_file_system
-from lull.session import materialize
+from lull.session import materialize, small_batches
 
 
 def write_files(files: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def write_files(files: DataFrame) -> DataFrame:
                     write_file(path, text.as_buffer())
             yield batch.drop_columns("file_text")
 
-    return materialize(files.mapInArrow(write, files.drop("file_text").schema))
+    with small_batches(files.sparkSession):
+        return materialize(files.mapInArrow(write, files.drop("file_text").schema))
 
 
 def write_file(path: str, content: bytes | bytearray | pa.Buffer) -> None:

@@ -17,7 +17,7 @@ from lull.folders import Folder, literally, task_file_system
 from lull.functions.columns import looked_up, with_costly
 from lull.functions.json_source import split_array
 from lull.operators.validation import validate_text
-from lull.session import small_table
+from lull.session import BATCH_BYTES, small_table
 
 # The error text for each status of a file that gives no events.
 FILE_ERRORS = {
@@ -27,7 +27,6 @@ FILE_ERRORS = {
 }
 
 _LARGE_FILE_BYTES = 1 << 20
-_BYTES_PER_READ = 16 << 20
 _ANY_FILE = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
 _FILE_SCHEMA = "file_id string, file_path string, landed_at timestamp, file_text string"
 _LINE_SCHEMA = "msg_no struct<file_path: string, block: bigint, line: bigint>, body string"
@@ -65,7 +64,7 @@ def read_listed_files(listed: DataFrame) -> DataFrame:
             for end, path in enumerate(batch["file_path"].to_pylist(), 1):
                 contents.append(_content_of(path))
                 size += len(contents[-1] or b"")
-                if size >= _BYTES_PER_READ or end == len(batch):
+                if size >= BATCH_BYTES or end == len(batch):
                     column = pa.array(contents, pa.binary())
                     yield batch[end - len(contents) : end].append_column("file_text", column)
                     contents, size = [], 0

@@ -5,9 +5,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lull.plans.file_runs import Rejects, run_together
 from lull.plans.ingestion import ingest
+from lull.sinks.emitters import EnvelopeFolder
+from lull.sinks.files import write_files
 from lull.sinks.table import Table
-from lull.sources.files import judged_elements
+from lull.sources.files import judged_elements, read_listed_files
 from tests.support import at, tuples
 
 FILES = 50
@@ -50,3 +53,10 @@ def test_elements_stay_with_their_files_when_a_large_batch_is_cut_up(spark):
     )
     found = tuples(judged_elements(rows).where("pos = 0"), "file_id", "event_data")
     assert found == [(n, str(n)) for n in range(FILES) if n % 7]
+
+
+def test_real_files_are_written_and_run_in_small_batches(spark, files, tmp_path):
+    read_back = refusing_large_batches(read_listed_files(write_files(files)))
+    sink = EnvelopeFolder(spark, f"{tmp_path}/envelopes")
+    report = run_together(read_back, sink, Rejects(spark, f"{tmp_path}/rejects"))
+    assert (report.records_written, report.malformed_events) == (FILES, FILES)
