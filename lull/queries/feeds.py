@@ -21,7 +21,7 @@ from lull.sinks.keyed import KeyedTable
 from lull.sinks.table import Table
 from lull.sources.replay import FileReplay, Replay
 from lull.sources.tables import read_table
-from lull.streaming.batches import BatchHandler, process_available
+from lull.streaming.batches import BatchHandler, many_small_files, process_available
 from lull.streaming.feed import RedeliveryFilter, validating
 from lull.streaming.service import ConflationService
 from lull.streaming.upserts import absorb_files
@@ -82,7 +82,8 @@ def stream_file_drops(spark: SparkSession, sf_dir: str) -> DataFrame:
     records, quarantine = KeyedTable(spark, workspace.path("records")), workspace.table("malformed")
     replay = FileReplay(read_table(spark, sf_dir, "input_files"))
     handler = partial(absorb_files, records, quarantine)
-    _play_with_restarts(replay, workspace.path("progress"), handler)
+    with many_small_files(spark):
+        _play_with_restarts(replay, workspace.path("progress"), handler)
     records.compact()
     return records.read().select(
         *RECORD_COLUMNS[:-1],

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lull.session import defaults
+
 BatchHandler = Callable[[DataFrame, str], object]
 
 
@@ -36,6 +38,20 @@ def process_available(stream: DataFrame, checkpoint: str, handler: BatchHandler)
         query.awaitTermination()
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the streams that run within a block list and read many files in each task.
+
+    Left alone, Spark starts a task for every new file of a batch just to look it up. It also counts
+    each file as four megabytes, so that a task reads at most 32 of them.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    conf = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "16k",
+    }
+    return defaults(spark, conf)
+
+
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop ``query`` when the block ends, however it ends."""
