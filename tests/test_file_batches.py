@@ -5,9 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from lull.plans.file_runs import Rejects, run_together
+from lull.plans.file_runs import Rejects, run_each_file, run_together
 from lull.plans.ingestion import ingest
-from lull.sinks.emitters import EnvelopeFolder
+from lull.sinks.emitters import EnvelopeFolder, ItemTable
 from lull.sinks.files import write_files
 from lull.sinks.table import Table
 from lull.sources.files import judged_elements, read_listed_files
@@ -60,3 +60,9 @@ def test_real_files_are_written_and_run_in_small_batches(spark, files, tmp_path)
     sink = EnvelopeFolder(spark, f"{tmp_path}/envelopes")
     report = run_together(read_back, sink, Rejects(spark, f"{tmp_path}/rejects"))
     assert (report.records_written, report.malformed_events) == (FILES, FILES)
+
+
+def test_a_run_into_the_keyed_table_takes_files_in_small_batches(spark, files, tmp_path):
+    sink = ItemTable(spark, f"{tmp_path}/items", runs=("landed_at", "file_id"))
+    run_each_file(files, sink, Rejects(spark, f"{tmp_path}/rejects"))
+    assert tuples(sink.table.read(), "id") == sorted((f"k{n}",) for n in range(FILES))
