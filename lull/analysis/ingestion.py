@@ -9,7 +9,7 @@ from lull.functions.columns import with_costly
 from lull.functions.instants import HOUR, floor_to, utc_date
 from lull.operators.timeline import Timeline, min_before
 from lull.operators.validation import VALID, validate_text
-from lull.session import materialize
+from lull.session import materialize, small_batches
 from lull.sources.files import elements_of
 
 
@@ -70,7 +70,9 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.max("event_ts").alias("latest_event"),
         )
     )
-    uploads = Timeline.of(materialize(yields), ["digest"], ["landed_at", "file_id"])
+    with small_batches(files.sparkSession):
+        stored = materialize(yields)
+    uploads = Timeline.of(stored, ["digest"], ["landed_at", "file_id"])
     has_elements = F.col("successful") + F.col("failed") > 0
     return (
         uploads.scan(original=min_before(F.struct("landed_at", "file_id")))

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lull.analysis.ingestion import audit_files
 from lull.plans.file_runs import Rejects, run_each_file, run_together
 from lull.plans.ingestion import ingest
 from lull.sinks.emitters import EnvelopeFolder, ItemTable
@@ -66,3 +67,8 @@ def test_a_run_into_the_keyed_table_takes_files_in_small_batches(spark, files, t
     sink = ItemTable(spark, f"{tmp_path}/items", runs=("landed_at", "file_id"))
     run_each_file(files, sink, Rejects(spark, f"{tmp_path}/rejects"))
     assert tuples(sink.table.read(), "id") == sorted((f"k{n}",) for n in range(FILES))
+
+
+def test_an_audit_takes_files_in_small_batches(files):
+    audited = tuples(audit_files(files), "file_id", "status", "successful", "failed", "copy_of")
+    assert audited == [(n, "ok", 1, 1, None) for n in range(FILES)]
