stream_never_idle_alerts: trace each batch once

Symptom: Every micro-batch was scanned, shuffled, sorted and windowed twice, once for the alerts and once for the records.
Evidence: On 2 million events the three alert writes took 10 of 52 stages and 54 of 171 shuffled MB.
Fix: The alerting event is picked while the groups are formed and read back from the step's table before the step commits; the sort by group drops unused payloads to make room for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 841 -> 755 s, shuffle 2.05 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 10.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2992 -> 2459 s, shuffle 12.40 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 87.53 -> 61.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 835 -> 750 s, shuffle 2.12 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 14.27 -> 10.10 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -8,7 +8,7 @@ Where neither is needed, :mod:`lull.operators.bursts` shuffles far less.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from lull.settings import DEFAULT_INTERVAL, DEFAULTS, Settings
 WARNING_COUNTS = ("clock_skew_events", "out_of_order_events")
 _HELD = (*FIRST_EVENT, "total_events", *WARNING_COUNTS, "timer_due")
 _EVENT = ("at", "seq", "event_ts", "payload")
+_WATCHED = ("at", "seq", "event_ts", "pos", "burst_opened_at", "previous_at")
 _NO_LIMIT = 2**62
 
 
@@ -123,12 +124,14 @@ def trace(
     settings: Settings = DEFAULTS,
     notable: Column | None = None,
     limits: Sequence[int] = (),
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Follow every event of an :func:`event_timeline` through its key's timer.
 
     If ``notable`` is given, only the events that meet it or open a group are returned. With
     ``limits`` in place of the settings' event limit, events are placed in their bursts once and
-    returned once per limit, which is named in ``max_events``. The added columns are:
+    returned once per limit, which is named in ``max_events``. ``derived`` columns are set before
+    the groups are numbered, so what they are made of need not be carried on. The added columns are:
 
     ``record_no``, ``pos``
         the event's group, from 1 per key, and its place in the group, from 1
@@ -190,21 +193,34 @@ def trace(
     )
     if notable is not None:
         traced = traced.filter(F.col("opens_group") | notable)
+    if derived:
+        traced = traced.withColumns(dict(derived))
     record_no = F.col("records_before") + F.count_if("opens_group").over(rows_so_far(window))
     return traced.withColumn("record_no", record_no).drop("passed", "records_before")
 
 
 def records_of(
-    timeline: Timeline, settings: Settings = DEFAULTS, limits: Sequence[int] = ()
+    timeline: Timeline,
+    settings: Settings = DEFAULTS,
+    limits: Sequence[int] = (),
+    watch: Column | None = None,
 ) -> DataFrame:
     """The groups of an :func:`event_timeline`, with warning counts, emission time and reason.
 
     With ``limits``, the groups under each of these event limits, told apart by ``max_events``.
+    With ``watch``, a condition on traced events, ``watched`` is a group's last event to meet it.
     """
     # A group is fully described by its first and last event and those that raise a warning.
     closes = F.col("emit_reason").isNotNull()
     notable = closes | F.col("is_skewed") | F.col("is_out_of_order")
-    traced = trace(timeline, settings, notable, limits)
+    derived, carried = {}, []
+    if watch is not None:
+        notable, carried = notable | watch, ["watched"]
+        is_new = F.col("is_new") if "is_new" in timeline.order else F.lit(True).alias("is_new")
+        derived["watched"] = F.when(watch, F.struct(is_new, *_WATCHED))
+        # This makes room for it in the sort by group, where only the last payload counts.
+        derived["payload"] = F.when(closes, F.col("payload"))
+    traced = trace(timeline, settings, notable, limits, derived)
     opening = F.struct(
         *(_held_or(traced, name, F.col(own)).alias(name) for name, own in zip(FIRST_EVENT, _EVENT))
     )
@@ -226,14 +242,20 @@ def records_of(
             F.max(F.when(closes, closing)).alias("closing"),
             (F.max("pos") + F.max(beyond_limit)).alias("total_events"),
             *warnings,
+            *(F.max(name).alias(name) for name in carried),
         )
-        .select(*keys, "opening.*", "closing.*", "total_events", *WARNING_COUNTS)
+        .select(*keys, "opening.*", "closing.*", "total_events", *WARNING_COUNTS, *carried)
     )
 
 
+def watched_events(groups: DataFrame) -> DataFrame:
+    """The traced rows that :func:`records_of` has kept for its ``watch``, with their ``id``."""
+    return groups.filter(F.col("watched").isNotNull()).select("id", "watched.*")
+
+
 def new_events(traced: DataFrame) -> DataFrame:
     """The traced rows without those that stand for pending groups."""
-    events = traced.filter("is_new") if "held" in traced.columns else traced
+    events = traced.filter("is_new") if "is_new" in traced.columns else traced
     return events.drop("held", "is_new", "slice", "copy_no")
 
 

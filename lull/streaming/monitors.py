@@ -63,11 +63,16 @@ class NeverIdleAlerts:
     alerts: Table
     patience: float = 300.0
 
-    def __call__(self, batch: DataFrame, traced: DataFrame, label: str) -> None:
+    def watch(self) -> Column:
+        """True for the traced event that takes its group beyond the patience."""
+
         def overdue(at: str) -> Column:
             return micros_between("burst_opened_at", at) > to_micros(self.patience)
 
-        alerts = traced.filter(overdue("at") & ~overdue("previous_at")).select(
+        return overdue("at") & ~overdue("previous_at")
+
+    def __call__(self, batch: DataFrame, traced: DataFrame, label: str) -> None:
+        alerts = traced.filter(self.watch()).select(
             "id",
             F.col("burst_opened_at").alias("opened_at"),
             F.col("at").alias("alerted_at"),

@@ -8,11 +8,14 @@ are all due at about the same time, so the table is dropped as a whole once that
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lull.folders import literally
 from lull.functions.instants import epoch_micros
 from lull.operators.latest import latest_per_key
 from lull.operators.lookup import Lookup
@@ -30,6 +33,10 @@ _STEP_SCHEMA = f"{GROUP_COLUMNS}, step bigint, period int, record_no bigint, is_
 MAX_TABLES = 64
 _END_OF_TIME = 2**62
 
+# What is noted of a table: sums over its records, and aggregates of its running timers.
+_TOTALS = {"records": "1", "events": "total_events", "skewed": "clock_skew_events"}
+_TIMERS = {"held": F.count, "first": F.min, "last": F.max}
+
 
 class PendingGroups:
     """The stored outcome of a service's steps.
@@ -39,6 +46,7 @@ class PendingGroups:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.journal = Journal(spark, folder, _STEP_SCHEMA)
+        self._written: dict[str, dict[str, int]] = {}
 
     @property
     def label(self) -> str | None:
@@ -84,26 +92,43 @@ class PendingGroups:
         lookup = Lookup.of(wanted if ids is None else wanted.union(ids), "id")
         return self._pending(lookup.apply(self.journal.read()))
 
-    def commit(
-        self, groups: DataFrame, label: str, clock: datetime | None, taken: int, whole: bool
-    ) -> None:
-        """Store a step that took in ``taken`` events and, if ``whole``, every pending group."""
+    @contextmanager
+    def step(self, label: str, clock: datetime | None, taken: int, whole: bool) -> Iterator[None]:
+        """Store a step that takes in ``taken`` events and, if ``whole``, every pending group.
+
+        The block must :meth:`write` the step's groups. If it fails, they are discarded.
+        """
+        self._written = {}
+        try:
+            yield
+        except BaseException:
+            for table in self._written:
+                self.journal.folder.retire(table)
+            raise
+        self._commit(label, clock, taken, whole)
+
+    def write(self, groups: DataFrame) -> DataFrame:
+        """Write the groups of the :meth:`step` under way, and read them back."""
         held, done, seen = F.col("is_pending"), ~F.col("is_pending"), Observation()
         due = F.when(held, F.unix_micros("conflation_timestamp"))
-        totals = {"records": "1", "events": "total_events", "skewed": "clock_skew_events"}
-        sums = (F.sum(F.when(done, F.expr(one))).alias(name) for name, one in totals.items())
-        timers = {"held": F.count(due), "first": F.min(due), "last": F.max(due)}
-        observed = groups.observe(seen, *sums, *(one.alias(name) for name, one in timers.items()))
+        sums = (F.sum(F.when(done, F.expr(one))).alias(name) for name, one in _TOTALS.items())
+        timers = (aggregate(due).alias(name) for name, aggregate in _TIMERS.items())
+        observed = groups.observe(seen, *sums, *timers)
         step = F.lit(self.journal.number + 1).cast("long")
         table, _ = self.journal.write(observed.withColumn("step", step).sortWithinPartitions("id"))
+        self._written[table] = seen.get
+        path = literally(f"{self.journal.folder.path}/{table}")
+        return groups.sparkSession.read.schema(groups.schema).parquet(path)
 
+    def _commit(self, label: str, clock: datetime | None, taken: int, whole: bool) -> None:
+        ((table, seen),) = self._written.items()
         now = _END_OF_TIME if clock is None else epoch_micros(clock)
         live = [] if whole else list(self._timers.items())
         # A later table may hold the records that end an earlier one's groups, so go oldest first.
         while live and (not live[0][1]["held"] or live[0][1]["last"] < now):
             del live[0]
-        kept = dict(live) | {table: {name: seen.get[name] for name in timers}}
-        added = Counter({name: seen.get[name] or 0 for name in totals}, taken=taken)
+        kept = dict(live) | {table: {name: seen[name] for name in _TIMERS}}
+        added = Counter({name: seen[name] or 0 for name in _TOTALS}, taken=taken)
         self.journal.commit(kept, label=label, clock=now, totals=self.totals + added, timers=kept)
 
     def _due_tables(self, clock: datetime) -> list[str]:

@@ -13,9 +13,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from typing import Any
+from typing import Any, Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,7 @@ from lull.folders import Folder
 from lull.functions.instants import from_epoch_micros
 from lull.operators.bursts import ARRIVAL_TIME, drained
 from lull.operators.cleaning import is_usable, usable
-from lull.operators.timers import event_timeline, new_events, records_of, trace
+from lull.operators.timers import event_timeline, new_events, records_of, trace, watched_events
 from lull.session import cached, materialize, scratch_scope
 from lull.settings import DEFAULTS, Settings
 from lull.sinks.emitters import Emitter
@@ -38,6 +38,21 @@ Monitor = Callable[[DataFrame, DataFrame, str], object]
 RECORD_SCHEMA = f"{GROUP_COLUMNS}, emit_order struct<step: bigint, period: int, record_no: bigint>"
 
 
+@runtime_checkable
+class Watcher(Protocol):
+    """A monitor that looks for at most one event of a group in each batch.
+
+    It sees only the times and places of those events. They are picked while the groups are formed,
+    which saves tracing the batch a second time.
+    """
+
+    def watch(self) -> Column:
+        """True for the traced events that it looks for."""
+
+    def __call__(self, batch: DataFrame, traced: DataFrame, label: str) -> object:
+        """Take note of a batch and the events that were found in it."""
+
+
 @dataclass(frozen=True)
 class ServiceStats:
     """Counters over the whole life of a service, across its restarts."""
@@ -64,7 +79,7 @@ class ConflationService:
             of an earlier one carries on where that one stopped.
         emitter: receives the finished records of each step.
         settings: fixed settings, or a table of changes that is read anew for every batch.
-        monitor: called for every batch before its outcome is stored.
+        monitor: called for every batch before its outcome is committed.
     """
 
     def __init__(
@@ -170,6 +185,7 @@ class ConflationService:
             # Stored, because looking for hot ids and a monitor would each repeat the lookup.
             pending = materialize(_as_pending(self._groups.affected(events.select("id"), clock)))
         all_at = None if at is None else F.lit(at)
+        watch = self._monitor.watch() if isinstance(self._monitor, Watcher) else None
         timelines, outcomes = [], []
         for period in periods:
             arrivals = usable(events).withColumn("seq", F.col("seq").cast("long"))
@@ -180,24 +196,28 @@ class ConflationService:
             # An event may still arrive at the very instant at which a timer is due.
             not_fired = F.col("conflation_timestamp") >= period.last
             is_pending = (F.col("emit_reason") == "idle") & not_fired
-            groups = records_of(timeline, period.settings).withColumns(
+            groups = records_of(timeline, period.settings, watch=watch).withColumns(
                 {"period": F.lit(len(timelines)), "is_pending": is_pending}
             )
             if period is not periods[-1]:
                 groups = materialize(groups)
                 pending, groups = _as_pending(groups), groups.filter(~F.col("is_pending"))
             outcomes.append(groups)
-        if self._monitor is not None:
-            traces = (trace(line, period.settings) for line, period in zip(timelines, periods))
-            self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
-        self._groups.commit(reduce(DataFrame.unionByName, outcomes), label, clock, taken, whole)
+        with self._groups.step(label, clock, taken, whole):
+            stored = self._groups.write(reduce(DataFrame.unionByName, outcomes))
+            if watch is not None:
+                self._monitor(events, new_events(watched_events(stored)), label)
+            elif self._monitor is not None:
+                traces = (trace(line, period.settings) for line, period in zip(timelines, periods))
+                self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
 
     def _finish_all(self, held: DataFrame) -> None:
         self._timer_step(held.withColumn("is_pending", F.lit(False)), clock=None, whole=True)
 
     def _timer_step(self, groups: DataFrame, clock: datetime | None, whole: bool) -> None:
         self.flush()
-        self._groups.commit(groups, checked_label(None), clock, 0, whole)
+        with self._groups.step(checked_label(None), clock, 0, whole):
+            self._groups.write(groups)
         self.flush()
 
 
