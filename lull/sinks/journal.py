@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,13 @@ class Journal:
             self.note = json.loads(self.folder.read_text(name))
             self.number, self.tables = self.note.pop("number"), self.note.pop("tables")
 
-    def write(self, rows: DataFrame) -> tuple[str, int]:
-        """Store a table for the coming step; return its name and its number of rows."""
+    def write(self, rows: DataFrame, by: Sequence[str] = ()) -> tuple[str, int]:
+        """Store a table for the coming step; return its name and its number of rows.
+
+        The columns ``by`` only divide the rows into subfolders; :meth:`read` leaves them out.
+        """
         name = f"rows-{uuid.uuid4().hex}"
-        return name, self.folder.publish(rows, name)
+        return name, self.folder.publish(rows, name, by=by)
 
     def read(self, tables: Iterable[str] | None = None) -> DataFrame:
         """The rows of some of the tables, by default of all."""
@@ -45,7 +48,7 @@ class Journal:
         paths = [literally(f"{self.folder.path}/{name}") for name in names]
         if not paths:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.load(paths, "parquet", self._schema)
+        return self._spark.read.load(paths, "parquet", self._schema, recursiveFileLookup=True)
 
     def commit(self, tables: Iterable[str] = (), **note: Any) -> None:
         """Finish a step that needs these ``tables`` from now on, and retire everything older."""

@@ -1,8 +1,9 @@
 """The groups that a service holds, stored so that a step costs what its own batch costs.
 
-A step writes one table, with the groups that it changed: its finished records and the pending
-groups of the ids that it saw. An id's newest row tells whether it is pending. The groups of a table
-are all due at about the same time, so the table is dropped as a whole once that time has passed.
+A step writes one table for each period of settings, with the groups that it changed: its finished
+records and, in files of their own, the pending groups of the ids that it saw. An id's newest row
+tells whether it is pending. The groups of a table are all due at about the same time, so the table
+is dropped as a whole once that time has passed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from lull.folders import literally
 from lull.functions.instants import epoch_micros
 from lull.operators.latest import latest_per_key
 from lull.operators.lookup import Lookup
+from lull.session import defaults
 from lull.sinks.journal import Journal
 
 GROUP_COLUMNS = (
@@ -37,6 +39,9 @@ _END_OF_TIME = 2**62
 _TOTALS = {"records": "1", "events": "total_events", "skewed": "clock_skew_events"}
 _TIMERS = {"held": F.count, "first": F.min, "last": F.max}
 
+# Lets a task fill both of its files at once instead of sorting its groups between them.
+_WRITE_CONF = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class PendingGroups:
     """The stored outcome of a service's steps.
@@ -69,11 +74,12 @@ class PendingGroups:
 
     def last_records(self) -> DataFrame:
         """The groups that the last step finished."""
-        return self.journal.read(self.journal.tables[-1:]).filter(~F.col("is_pending"))
+        periods = self.journal.note.get("periods", 1)
+        return self.journal.read(self.journal.tables[-periods:]).filter(~F.col("is_pending"))
 
     def all(self) -> DataFrame:
         """Every pending group."""
-        return self._pending(self.journal.read())
+        return self._pending()
 
     def is_worth_rewriting(self, events: int) -> bool:
         """Whether a step with so many events had better take up all groups than look some up."""
@@ -90,7 +96,7 @@ class PendingGroups:
         timers = self.journal.read(self._due_tables(clock)).filter("is_pending")
         wanted = timers.filter((due >= since) & (due < clock)).select("id")
         lookup = Lookup.of(wanted if ids is None else wanted.union(ids), "id")
-        return self._pending(lookup.apply(self.journal.read()))
+        return self._pending(lookup)
 
     @contextmanager
     def step(self, label: str, clock: datetime | None, taken: int, whole: bool) -> Iterator[None]:
@@ -108,28 +114,39 @@ class PendingGroups:
         self._commit(label, clock, taken, whole)
 
     def write(self, groups: DataFrame) -> DataFrame:
-        """Write the groups of the :meth:`step` under way, and read them back."""
+        """Write one period of the :meth:`step` under way; return its pending and watched groups.
+
+        A further period of the same step must take up all of those that are pending.
+        """
         held, done, seen = F.col("is_pending"), ~F.col("is_pending"), Observation()
         due = F.when(held, F.unix_micros("conflation_timestamp"))
         sums = (F.sum(F.when(done, F.expr(one))).alias(name) for name, one in _TOTALS.items())
         timers = (aggregate(due).alias(name) for name, aggregate in _TIMERS.items())
         observed = groups.observe(seen, *sums, *timers)
         step = F.lit(self.journal.number + 1).cast("long")
-        table, _ = self.journal.write(observed.withColumn("step", step).sortWithinPartitions("id"))
+        needed = held | F.col("watched").isNotNull() if "watched" in groups.columns else held
+        rows = observed.withColumns({"step": step, "in_use": needed.eqNullSafe(True)})
+        with defaults(rows.sparkSession, _WRITE_CONF):
+            table, _ = self.journal.write(rows.sortWithinPartitions("id"), by=["in_use"])
         self._written[table] = seen.get
         path = literally(f"{self.journal.folder.path}/{table}")
-        return groups.sparkSession.read.schema(groups.schema).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).filter("in_use")
 
     def _commit(self, label: str, clock: datetime | None, taken: int, whole: bool) -> None:
-        ((table, seen),) = self._written.items()
+        *earlier, table = self._written
         now = _END_OF_TIME if clock is None else epoch_micros(clock)
         live = [] if whole else list(self._timers.items())
         # A later table may hold the records that end an earlier one's groups, so go oldest first.
         while live and (not live[0][1]["held"] or live[0][1]["last"] < now):
             del live[0]
-        kept = dict(live) | {table: {name: seen[name] for name in _TIMERS}}
-        added = Counter({name: seen[name] or 0 for name in _TOTALS}, taken=taken)
-        self.journal.commit(kept, label=label, clock=now, totals=self.totals + added, timers=kept)
+        kept = dict(live) | dict.fromkeys(earlier, {"held": 0})
+        kept[table] = {name: self._written[table][name] for name in _TIMERS}
+        totals = self.totals + Counter(taken=taken)
+        for seen in self._written.values():
+            totals += Counter({name: seen[name] or 0 for name in _TOTALS})
+        self.journal.commit(
+            kept, label=label, clock=now, totals=totals, timers=kept, periods=len(self._written)
+        )
 
     def _due_tables(self, clock: datetime) -> list[str]:
         since, until = self.journal.note.get("clock"), epoch_micros(clock)
@@ -139,7 +156,13 @@ class PendingGroups:
             if timers["held"] and timers["first"] < until and timers["last"] >= since
         ]
 
-    def _pending(self, rows: DataFrame) -> DataFrame:
-        if len(self.journal.tables) > 1:
-            rows = latest_per_key(rows, ["id"], ["step", "is_pending"])
+    def _pending(self, lookup: Lookup | None = None) -> DataFrame:
+        tables = list(self.journal.tables)
+        while len(tables) > 1 and not self._timers[tables[0]]["held"]:
+            del tables[0]
+        rows = self.journal.read(tables)
+        if lookup is not None:
+            rows = lookup.apply(rows)
+        if len(tables) > 1:
+            rows = latest_per_key(rows, ["id"], ["step", "period", "is_pending"])
         return rows.filter("is_pending")

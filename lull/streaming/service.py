@@ -186,29 +186,27 @@ class ConflationService:
             pending = materialize(_as_pending(self._groups.affected(events.select("id"), clock)))
         all_at = None if at is None else F.lit(at)
         watch = self._monitor.watch() if isinstance(self._monitor, Watcher) else None
-        timelines, outcomes = [], []
-        for period in periods:
-            arrivals = usable(events).withColumn("seq", F.col("seq").cast("long"))
-            if len(periods) > 1:
-                arrivals = arrivals.filter(F.col(ARRIVAL_TIME).between(period.first, period.last))
-            timeline = event_timeline(arrivals, ARRIVAL_TIME, ["id"], pending, all_at, at_most)
-            timelines.append(timeline)
-            # An event may still arrive at the very instant at which a timer is due.
-            not_fired = F.col("conflation_timestamp") >= period.last
-            is_pending = (F.col("emit_reason") == "idle") & not_fired
-            groups = records_of(timeline, period.settings, watch=watch).withColumns(
-                {"period": F.lit(len(timelines)), "is_pending": is_pending}
-            )
-            if period is not periods[-1]:
-                groups = materialize(groups)
-                pending, groups = _as_pending(groups), groups.filter(~F.col("is_pending"))
-            outcomes.append(groups)
+        traces = []
         with self._groups.step(label, clock, taken, whole):
-            stored = self._groups.write(reduce(DataFrame.unionByName, outcomes))
-            if watch is not None:
-                self._monitor(events, new_events(watched_events(stored)), label)
-            elif self._monitor is not None:
-                traces = (trace(line, period.settings) for line, period in zip(timelines, periods))
+            for number, period in enumerate(periods, 1):
+                arrivals = usable(events).withColumn("seq", F.col("seq").cast("long"))
+                if len(periods) > 1:
+                    in_period = F.col(ARRIVAL_TIME).between(period.first, period.last)
+                    arrivals = arrivals.filter(in_period)
+                timeline = event_timeline(arrivals, ARRIVAL_TIME, ["id"], pending, all_at, at_most)
+                # An event may still arrive at the very instant at which a timer is due.
+                not_fired = F.col("conflation_timestamp") >= period.last
+                is_pending = (F.col("emit_reason") == "idle") & not_fired
+                groups = records_of(timeline, period.settings, watch=watch).withColumns(
+                    {"period": F.lit(number), "is_pending": is_pending}
+                )
+                in_use = self._groups.write(groups)
+                pending = _as_pending(in_use)
+                if watch is not None:
+                    traces.append(watched_events(in_use))
+                elif self._monitor is not None:
+                    traces.append(trace(timeline, period.settings))
+            if self._monitor is not None:
                 self._monitor(events, reduce(DataFrame.unionByName, map(new_events, traces)), label)
 
     def _finish_all(self, held: DataFrame) -> None:

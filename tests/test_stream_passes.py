@@ -7,9 +7,12 @@ from pyspark.sql import DataFrameWriter
 
 from lull import ConflationService, Settings, Table
 from lull.operators.timeline import MIN_SLICE_ROWS
+from lull.operators.timers import numbered
 from lull.session import small_table
-from lull.sources.tables import EVENT_SCHEMA
+from lull.sources.tables import EVENT_SCHEMA, SCHEMAS
 from lull.streaming.monitors import NeverIdleAlerts
+from lull.streaming.reload import SettingChanges
+from lull.streaming.service import ServiceStats
 from tests.support import at, conf, event_rows, events_frame, tuples
 
 
@@ -36,6 +39,14 @@ def written_plans(monkeypatch):
     return plans
 
 
+def parquet_scans(plans):
+    return sum(plan.count("] parquet") for plan in plans)
+
+
+def changes_of(spark, *changes):
+    return SettingChanges(lambda: small_table(spark, changes, SCHEMAS["setting_changes"]))
+
+
 def test_alerts_and_records_come_from_one_trace(spark, records, state, written_plans):
     monitor = NeverIdleAlerts(records, patience=40)
     service = ConflationService(spark, state, lambda *_: None, monitor=monitor)
@@ -79,3 +90,44 @@ def test_a_batch_whose_alerts_fail_can_be_pushed_again(spark, records, state, mo
     service.push(batch, "b0")
     assert tuples(records.read()) == [("a", at(0), at(20), 1, 2)]
     assert tuples(service.pending(), "total_events") == [(2,)]
+
+
+def test_pending_groups_are_read_without_the_finished_records(spark, records, state):
+    service = ConflationService(spark, state, records.append)
+    service.push(events_frame(spark, *(("a", 100 * n) for n in range(50))))
+    pending = service.pending()
+    assert len(pending.collect()) == 1
+    scan = pending._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
+def test_the_records_of_a_period_are_stored_once(spark, records, state, written_plans):
+    changes = changes_of(spark, (1, at(100), 5.0, None), (2, at(200), 7.0, None))
+    service = ConflationService(spark, state, records.append, changes)
+    service.push(events_frame(spark, ("a", 0), ("a", 100), ("a", 200)))
+    assert tuples(records.read(), "conflation_timestamp") == [(at(30),), (at(105),)]
+    # Two periods read what is pending before them, and the emitter reads the records.
+    assert parquet_scans(written_plans) == 3
+
+
+def test_periods_of_a_small_step_survive_odd_rows_and_restarts(spark, records, state):
+    changes = changes_of(spark, (1, at(4), 2.0, 2), (2, at(8), None, 0), (3, at(9), 50.0, None))
+    crowd = event_rows(*((key, 0) for key in "abcdefgh"))
+    # No event falls into the third of these four periods, and b is pending only after the first.
+    odd = event_rows(("a", 1), ("b", 2), (None, 3), ("a", 4), ("b", 5), ("", 9), first_seq=8)
+    odd += [odd[0], (14, "c", None, at(5), None)]
+    for rows in (crowd, odd, [], event_rows(("b", 10), first_seq=15)):
+        service = ConflationService(spark, state, records.append, changes)
+        service.push(small_table(spark, rows, EVENT_SCHEMA))
+    assert service.stats() == ServiceStats(15, 4, 8, 0)
+    service.expire()
+    columns = ("id", "record_no", "total_events", "emit_reason", "conflation_timestamp")
+    assert tuples(numbered(records.read()), *columns) == [
+        ("", 1, 1, "idle", at(59)),
+        ("a", 1, 3, "cap", at(4)),
+        ("a", 2, 1, "idle", at(6)),
+        ("b", 1, 2, "cap", at(5)),
+        ("b", 2, 1, "idle", at(7)),
+        ("b", 3, 1, "idle", at(60)),
+        *((key, 1, 1, "idle", at(30)) for key in "cdefgh"),
+    ]
