@@ -19,6 +19,11 @@ log = logging.getLogger(__name__)
 
 DEFAULT_REDELIVERY_WINDOW = 300.0
 _EVENT_NAMES = {"msg_no": "seq", "received_at": ARRIVAL_TIME}
+_BURST_SCHEMA = (
+    "digest binary, id string, opened_at timestamp, first_seq bigint, "
+    "first_event_timestamp timestamp, last_at timestamp, final_payload string, "
+    "seen_before boolean, conflation_timestamp timestamp"
+)
 
 
 class RedeliveryFilter:
@@ -31,7 +36,7 @@ class RedeliveryFilter:
     def __init__(
         self, spark: SparkSession, folder: str, window: float = DEFAULT_REDELIVERY_WINDOW
     ) -> None:
-        self._bursts = Journal(spark, folder)
+        self._bursts = Journal(spark, folder, _BURST_SCHEMA)
         self._window = window
 
     @property
@@ -60,15 +65,23 @@ class RedeliveryFilter:
         if self._bursts.tables:
             copies = copies.unionByName(self._remembered(), allowMissingColumns=True)
         bursts = merge_nearby(copies, self._window, ["digest", "id"], {"seen_before": F.max})
-        counted = Observation()
+        seen = Observation()
         dropped = F.zeroifnull(F.sum("total_events")) - F.count_if(~F.col("seen_before"))
-        table, _ = self._bursts.write(bursts.observe(counted, dropped.alias("dropped")))
-        self._bursts.commit([table], label=label, dropped=self.dropped + counted.get["dropped"])
+        clock = F.max(F.unix_micros("last_at"))
+        observed = bursts.observe(seen, dropped.alias("dropped"), clock.alias("clock"))
+        table, _ = self._bursts.write(observed)
+        self._bursts.commit(
+            [table],
+            label=label,
+            dropped=self.dropped + seen.get["dropped"],
+            clock=seen.get["clock"],
+        )
         log.info("Dropped %d redeliveries so far", self.dropped)
 
     def _remembered(self) -> DataFrame:
         bursts = self._bursts.read()
-        clock = self._bursts.read().agg(F.max("last_at")).scalar()
+        # State that was saved without its clock keeps all its bodies for one more batch.
+        clock = F.timestamp_micros(F.lit(self._bursts.note.get("clock", 0)).cast("long"))
         return bursts.filter(F.col("conflation_timestamp") >= clock).select(
             "digest",
             "id",

@@ -1,5 +1,6 @@
 """Streaming jobs pass over their rows no more often than they must, whatever the rows are."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,8 @@ from lull import ConflationService, Settings, Table
 from lull.operators.timeline import MIN_SLICE_ROWS
 from lull.operators.timers import numbered
 from lull.session import small_table
-from lull.sources.tables import EVENT_SCHEMA, SCHEMAS
+from lull.sources.tables import EVENT_SCHEMA, MESSAGE_SCHEMA, SCHEMAS
+from lull.streaming.feed import RedeliveryFilter, validating
 from lull.streaming.monitors import NeverIdleAlerts
 from lull.streaming.reload import SettingChanges
 from lull.streaming.service import ServiceStats
@@ -47,6 +49,10 @@ def changes_of(spark, *changes):
     return SettingChanges(lambda: small_table(spark, changes, SCHEMAS["setting_changes"]))
 
 
+def body_of(key):
+    return json.dumps({"id": key, "timestamp": 1, "payload": {}})
+
+
 def test_alerts_and_records_come_from_one_trace(spark, records, state, written_plans):
     monitor = NeverIdleAlerts(records, patience=40)
     service = ConflationService(spark, state, lambda *_: None, monitor=monitor)
@@ -131,3 +137,32 @@ def test_periods_of_a_small_step_survive_odd_rows_and_restarts(spark, records, s
         ("b", 3, 1, "idle", at(60)),
         *((key, 1, 1, "idle", at(30)) for key in "cdefgh"),
     ]
+
+
+def test_remembered_bodies_are_scanned_once(spark, records, state, written_plans):
+    redeliveries = RedeliveryFilter(spark, state)
+    handle = validating(lambda *_: None, records, redeliveries)
+    for number in range(2):
+        message = (number, at(number), body_of("a"))
+        handle(small_table(spark, [message], MESSAGE_SCHEMA), f"b{number}")
+    assert redeliveries.dropped == 1
+    assert parquet_scans(written_plans) == 1
+
+
+def test_redeliveries_are_found_across_odd_batches_and_restarts(spark, records, state, tmp_path):
+    letters, a, b = Table(spark, f"{tmp_path}/letters"), body_of("a"), body_of("b")
+    # The malformed bodies are made up for the test.
+    batches = [
+        [(0, at(0), None), (1, at(0), "")],
+        [(2, at(1), a), (2, at(1), a), (3, at(301), b)],
+        [],
+        [(4, at(301), body_of(None))],
+        [(5, at(301), a), (6, at(601.000001), b)],
+    ]
+    for number, rows in enumerate(batches):
+        redeliveries = RedeliveryFilter(spark, state)
+        handle = validating(records.append, letters, redeliveries)
+        handle(small_table(spark, rows, MESSAGE_SCHEMA), f"b{number}")
+    assert tuples(records.read(), "seq") == [(2,), (3,), (6,)]
+    assert tuples(letters.read(), "msg_no") == [(0,), (1,), (4,)]
+    assert redeliveries.dropped == 2
